@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType
 from skyledger import schemas
 from skyledger.jobs.keys import append_with_unique_key, bad_keys, require_unique_key
 from skyledger.scratch import materialize
-from skyledger.sources.merge import append_new, fold_into
+from skyledger.sources.merge import append_new
 from skyledger.sources.warehouse import Warehouse, without_removed
 
 log = logging.getLogger(__name__)
@@ -41,11 +41,12 @@ def refusals(uploads: DataFrame, listed: DataFrame) -> DataFrame:
 def add_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the uploads that keep the key intact, each whole or not at all.
 
-    Returns the `refusals`, which are also kept in the table `refused_uploads`.
+    Returns the `refusals`, which are also appended to the table `refused_uploads`.
     """
     edit = warehouse.watchlist.edit()
     refused = materialize(refusals(uploads, without_removed(edit.rows)))
-    fold_into(warehouse.table("refused_uploads", REFUSALS), refused, lambda rows: rows.distinct())
+    report = warehouse.table("refused_uploads", REFUSALS)
+    log.info("%d offending keys of refused uploads listed in %s", report.append(refused), report.path)
     accepted = uploads.join(refused, "upload_id", "left_anti")
     added = edit.append(edit.rows.limit(0).unionByName(accepted, allowMissingColumns=True))
     log.info("%d entries added to %s", added, warehouse.watchlist.path)

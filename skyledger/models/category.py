@@ -67,7 +67,11 @@ def _predict(aircraft: DataFrame, examples: DataFrame) -> DataFrame:
         return aircraft.withColumn("predicted", F.lit(None).cast("string"))
     with cached(training.in_fixed_layout(examples, count, ["aircraft"])) as laid_out:
         indexer = StringIndexer(inputCol="label", outputCol="target").fit(laid_out)
-        forest = RandomForestClassifier(labelCol="target", numTrees=40, maxDepth=6, seed=training.SEED)
-        model = forest.fit(indexer.transform(laid_out))
+        # With exactly two classes Spark ties the session to the model, and cannot ship it to tasks.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(3, len(indexer.labels))}}
+        forest = RandomForestClassifier(
+            labelCol="target", numTrees=40, maxDepth=6, seed=training.SEED
+        )
+        model = forest.fit(indexer.transform(laid_out).withMetadata("target", classes))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return names.transform(model.transform(aircraft))

@@ -2,15 +2,14 @@
 
 import math
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock, fields
 from skyledger.functions.geo import Receiver
-from skyledger.models import training
+from skyledger.models.clustering import with_cluster
 from skyledger.operators.sessions import SESSION_KEY, identified, with_session_start
-from skyledger.scratch import cached, materialize
+from skyledger.scratch import materialize
 
 WAYPOINTS = 6
 COORDINATES = [f"{axis}{waypoint}" for waypoint in range(WAYPOINTS) for axis in "xyz"]
@@ -21,6 +20,9 @@ FEET_PER_UNIT = 1000
 # A track that ends nearer to its start than this went nowhere, like a circuit or a patrol.
 MIN_LENGTH_NM = 10.0
 
+# Clusters whose waypoints lie this close, as a root mean square, are lanes of one corridor.
+SAME_CORRIDOR_NM = 12.0
+
 # A corridor that gains or loses this much height is for departures or arrivals.
 CLIMB_FEET = 5000
 
@@ -78,7 +80,9 @@ def learn_corridors(
     `width_nm` takes in nine tenths of those flights. `centre_line` is a GeoJSON geometry.
     """
     shapes = materialize(track_shapes(messages, receiver))
-    clustered = _with_cluster(shapes, max_corridors, min_flights)
+    clusters = min(max_corridors, math.isqrt(3 * shapes.count()))
+    same_shape = SAME_CORRIDOR_NM * math.sqrt(WAYPOINTS)
+    clustered = with_cluster(shapes, COORDINATES, clusters, merge_within=same_shape)
     centres = clustered.groupBy("cluster").agg(
         F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in COORDINATES)).alias("centre")
     )
@@ -100,16 +104,6 @@ def learn_corridors(
     )
 
 
-def _with_cluster(shapes: DataFrame, max_corridors: int, min_flights: int) -> DataFrame:
-    count = shapes.count()
-    if not count:
-        return shapes.withColumn("cluster", F.lit(0))
-    clusters = min(max_corridors, math.isqrt(3 * count), count // min_flights)
-    points = shapes.withColumn("features", array_to_vector(F.array(*COORDINATES)))
-    with cached(training.in_fixed_layout(points, count, SESSION_KEY)) as laid_out:
-        return training.best_clustering(laid_out, clusters, tries=1).transform(points)
-
-
 def _path(prefix: str = "") -> Column:
     return F.array(
         *(

@@ -1,13 +1,12 @@
 """The main traffic flows, by where sightings enter and leave coverage."""
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import Receiver
-from skyledger.models import training
+from skyledger.models.clustering import with_cluster
 from skyledger.operators.sessions import SESSION_KEY, identified, sessions
-from skyledger.scratch import cached, materialize
+from skyledger.scratch import materialize
 
 ENDS = ("entry_x", "entry_y", "exit_x", "exit_y")
 
@@ -28,11 +27,4 @@ def cluster_flows(
     messages: DataFrame, receiver: Receiver, flows: int = 12, tries: int = 2
 ) -> DataFrame:
     """The `crossings`, each with the number of its k-means `cluster`."""
-    found = materialize(crossings(messages, receiver))
-    count = found.count()
-    if not count:
-        return found.withColumn("cluster", F.lit(0))
-    points = found.withColumn("features", array_to_vector(F.array(*ENDS)))
-    with cached(training.in_fixed_layout(points, count, SESSION_KEY)) as laid_out:
-        model = training.best_clustering(laid_out, flows, tries)
-    return model.transform(points).drop("features")
+    return with_cluster(materialize(crossings(messages, receiver)), ENDS, flows, tries)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +40,3 @@ def feature_vector(numbers: Sequence[ColumnOrName], missing: float = -1e6) -> Co
 def in_fixed_layout(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
     """Spark ML samples by partition and position, so fix both and a seed gives one model."""
     return rows.repartition(1 + count // ROWS_PER_PARTITION, *key).sortWithinPartitions(*key)
-
-
-def best_clustering(rows: DataFrame, clusters: int, tries: int) -> KMeansModel:
-    """The tightest of several k-means runs over `features`, which should be cached."""
-    kmeans = KMeans(k=max(2, clusters), maxIter=100, tol=0.1, predictionCol="cluster")
-    models = (kmeans.fit(rows, {kmeans.seed: SEED + attempt}) for attempt in range(tries))
-    return min(models, key=lambda model: model.summary.trainingCost)

@@ -7,9 +7,15 @@ can state the result, `sql/<name>.sql` does so independently, in DuckDB's dialec
 
 from importlib.resources import files
 
+_SQL = files(__name__) / "sql"
+
+
+def has_sql(name: str) -> bool:
+    """Whether plain SQL can state the named result."""
+    return (_SQL / f"{name}.sql").is_file()
+
 
 def equivalent_sql(name: str) -> str:
     """The named result as one DuckDB statement over views of the input tables."""
-    folder = files(__name__) / "sql"
-    shared, query = ((folder / f"{part}.sql").read_text("utf-8") for part in ("_shared", name))
+    shared, query = ((_SQL / f"{part}.sql").read_text("utf-8") for part in ("_shared", name))
     return f"{shared}\nSELECT * FROM (\n{query})"

@@ -1,8 +1,15 @@
-"""A folder of input files, one `<name>.parquet` for each of the tables below."""
+"""A folder of input files, one `<name>.parquet` for each of the tables below.
+
+A warehouse is such a folder too: its message table, flight log and watch list stand in for the
+files of those names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.sources.files import Folder
+from skyledger.sources.table import VERSIONS_FOLDER
+from skyledger.sources.warehouse import Warehouse
 
 INPUTS = {
     "squitters": schemas.ARCHIVE,
@@ -17,7 +24,15 @@ INPUTS = {
     "airfields": schemas.AIRFIELDS,
 }
 
+STORED = {
+    "squitters": Warehouse.squitters,
+    "flight_log": Warehouse.flight_log,
+    "plane_tracker": Warehouse.plane_tracker,
+}
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema."""
+    """One input table, in its declared schema."""
+    if name in STORED and Folder(spark, data_dir).exists(f"{name}/{VERSIONS_FOLDER}"):
+        return STORED[name](Warehouse(spark, data_dir)).select(*INPUTS[name].names)
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")

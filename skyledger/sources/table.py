@@ -8,7 +8,7 @@ numbered manifest then names the folders that make up the table:
     <table>/_versions/<number>.json
 
 A job that stops before its manifest appears has changed nothing. Nothing is overwritten or
-deleted, so a query keeps the version it started with; `Table.unused_folders` lists what an
+deleted, so a query keeps the version it started with; `unused_folders` lists what an
 administrator may clear away.
 """
 
@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources.files import Folder
 
+VERSIONS_FOLDER = "_versions"
+
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -171,18 +173,6 @@ class Table:
             if self._folder.publish_text(_manifest(current.number + 1), json.dumps(manifest)):
                 return True
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the latest version does not use.
-
-        Safe to delete once no job is writing to the table and no query on an older version runs.
-        """
-        if not self._folder.exists(""):
-            return []
-        writes = [each.name for each in self._folder.entries("") if each.name.startswith("write=")]
-        written = [segment.path for folder in writes for segment in self._segments_in(folder)]
-        used = {segment.path for segment in self.version().segments}
-        return [f"{self.path}/{path}" for path in written if path not in used]
-
     def _segments_in(self, folder: str) -> list[Segment]:
         entries = self._folder.entries(folder)
         if self.partitioning is None:
@@ -221,6 +211,25 @@ class Edit:
         return count if self._table.commit(added, removed, batch, self._version) else 0
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders of the table at `path` that its latest version does not use.
+
+    Safe to delete once no job is writing to the table and no query on an older version runs.
+    """
+    root = Folder(spark, path)
+    used = {segment.path for segment in Table(spark, path, StructType()).version().segments}
+    partly_used = {name.partition("/")[0] for name in used}
+    unused = []
+    for write in (entry.name for entry in root.entries("")):
+        if not write.startswith("write=") or write in used:
+            continue
+        if write in partly_used:
+            unused += {f"{write}/{entry.name}" for entry in root.entries(write)} - used
+        else:
+            unused.append(write)
+    return [f"{root.path}/{name}" for name in sorted(unused)]
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop whatever depends on them."""
     columns = (F.lit(None).cast(each.dataType).alias(each.name) for each in schema)
@@ -228,7 +237,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _manifest(number: int) -> str:
-    return f"_versions/{number:012d}.json"
+    return f"{VERSIONS_FOLDER}/{number:012d}.json"
 
 
 def _partition(folder: str) -> Partition:
