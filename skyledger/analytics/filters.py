@@ -1,4 +1,4 @@
-"""Filters that judge each report by what they made of the reports before it."""
+"""Filters that weigh each report against what they made of the reports before it."""
 
 import math
 from collections.abc import Iterable
@@ -29,8 +29,8 @@ def flag_outliers(messages: DataFrame, piece_points: int = PIECE_POINTS) -> Data
     """Every fix, and whether it is `kept` as reachable from the last kept one of its sighting."""
     rows = identified(messages)
     tracks = cut_into_pieces(rows, fields.has_position(), fixes(rows), piece_points)
-    judged = unpack(scan(tracks, _judge_fixes, struct(kept=BooleanType())), "points", "results")
-    return judged.select("aircraft", "parsed_time", "session_start", "lat", "lon", "kept")
+    screened = unpack(scan(tracks, _screen_fixes, struct(kept=BooleanType())), "points", "results")
+    return screened.select("aircraft", "parsed_time", "session_start", "lat", "lon", "kept")
 
 
 def smooth_altitudes(messages: DataFrame, piece_points: int = PIECE_POINTS) -> DataFrame:
@@ -45,7 +45,7 @@ def smooth_altitudes(messages: DataFrame, piece_points: int = PIECE_POINTS) -> D
     )
 
 
-def _judge_fixes(points: Iterable[tuple], state: State) -> tuple[list[tuple], State]:
+def _screen_fixes(points: Iterable[tuple], state: State) -> tuple[list[tuple], State]:
     """The state is the last kept fix and the number of fixes dropped since."""
     kept_at, kept_phi, kept_lam, drops = state or (0.0, 0.0, 0.0, MAX_DROPS)
     verdicts = []

@@ -20,12 +20,15 @@ def listed_addresses(lists: Mapping[str, DataFrame], messages: DataFrame) -> Dat
         lambda first, second: first.union(second),
         (rows.select(F.lit(name), "*") for name, rows in lists.items()),
     ).toDF("source_table", "tail_number")
-    heard = messages.groupBy(F.lower("hex_ident").alias("icao_address")).agg(
-        F.count("*").alias("messages")
+    # At most 2 ** 20 lower-case addresses pass the filter, so their counts are safe to broadcast.
+    heard = (
+        messages.filter(registration.is_decodable_address("hex_ident"))
+        .groupBy(F.lower("hex_ident").alias("icao_address"))
+        .agg(F.count("*").alias("messages"))
     )
     return (
         with_icao_address(entries, "tail_number")
-        .join(heard, "icao_address", "left")
+        .join(F.broadcast(heard), "icao_address", "left")
         .select("source_table", "tail_number", "icao_address", "messages")
         .fillna({"messages": 0})
     )
@@ -38,12 +41,12 @@ def tail_number_collisions(
     heard = messages.groupBy(F.upper("hex_ident").alias("aircraft")).agg(
         F.count("*").alias("messages")
     )
-    decoded = with_tail_number(heard, "aircraft")
-    strays = with_icao_address(decoded, "n_num").withColumn(
-        "true_address", F.when(registration.is_tail_number("n_num"), F.upper("icao_address"))
-    )
+    is_issued = registration.is_issued_rank(registration.address_rank("aircraft"))
+    decoded = with_tail_number(heard.filter(~is_issued), "aircraft")
+    true_address = F.when(registration.is_tail_number("n_num"), F.upper("icao_address"))
     strays = (
-        strays.filter(F.col("n_num").isNotNull() & ~F.col("true_address").eqNullSafe(F.col("aircraft")))
+        with_icao_address(decoded, "n_num")
+        .withColumn("true_address", true_address)
         .join(heard.toDF("true_address", "true_messages"), "true_address", "left")
         .fillna({"true_messages": 0})
     )
@@ -91,7 +94,8 @@ def callsign_sharing_groups(messages: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("aircraft").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select("aircraft", "group_id", "group_size", "callsigns")
+    grouped = members.join(groups, "component")
+    return grouped.select("aircraft", "group_id", "group_size", "callsigns")
 
 
 def fleet_utilization(fleet: DataFrame, messages: DataFrame) -> DataFrame:
@@ -102,10 +106,11 @@ def fleet_utilization(fleet: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("aircraft")
         .agg(F.count("*").alias("sessions"), F.sum(hours).alias("hours"))
     )
+    use_by_tail = with_tail_number(use, "aircraft", strict=True, name="tail_number")
     return (
         fleet.select("owner_name", "tail_number")
         .distinct()
-        .join(with_tail_number(use, "aircraft", strict=True, name="tail_number"), "tail_number", "left")
+        .join(use_by_tail, "tail_number", "left")
         .groupBy("owner_name")
         .agg(
             F.count("tail_number").alias("tail_numbers"),

@@ -9,6 +9,7 @@ from skyledger.analytics.tracks import FIX, with_legs
 from skyledger.functions import clock, fields, registration
 from skyledger.operators import intervals, views
 from skyledger.operators.enrichment import with_tail_number
+from skyledger.operators.interval_totals import interval_totals
 from skyledger.operators.sessions import SESSION_KEY, identified, row_count, sessions
 from skyledger.operators.timeline import with_running_max
 
@@ -16,31 +17,37 @@ from skyledger.operators.timeline import with_running_max
 def flight_summaries(flight_log: DataFrame, messages: DataFrame) -> DataFrame:
     """Each logged flight with when it was heard, and how high, how fast and how far it flew.
 
-    Legs are measured once per tail number. One counts for a flight if both its ends lie in it.
+    Legs are measured once per tail number. A flight has those that end within it, less the one
+    that leads into it from before its start.
     """
-    flights = views.flights(flight_log).drop("pilot_name")
+    flights = views.flights(flight_log)
     rows = views.only_tails(messages.filter(F.col("parsed_time").isNotNull()), flights)
     positions = rows.filter(fields.has_position()).select("n_num", *FIX).distinct()
+    leg = F.struct(F.col("previous.parsed_time").alias("start"), "parsed_time", "leg_nm")
     legs = with_legs(positions, "n_num").filter("is_flyable")
     facts = rows.select("n_num", "parsed_time", "altitude", "ground_speed").unionByName(
-        legs.select("n_num", "parsed_time", "leg_nm", F.col("previous.parsed_time").alias("leg_start")),
-        allowMissingColumns=True,
+        legs.select("n_num", "parsed_time", leg.alias("leg")), allowMissingColumns=True
     )
-    flown = F.when(F.col("leg_start") > F.col("start_time"), F.col("leg_nm"))
-    totals = (
-        intervals.join_intervals(facts, flights)
-        .groupBy("log_id")
-        .agg(
-            F.count_if(F.col("leg_nm").isNull()).alias("messages"),
-            F.min("parsed_time").alias("first_seen"),
-            F.max("parsed_time").alias("last_seen"),
-            F.max("altitude").alias("max_altitude"),
-            F.max("ground_speed").alias("max_ground_speed"),
-            F.sum(flown).alias("flown_nm"),
-        )
+    totals = interval_totals(
+        facts,
+        flights,
+        "log_id",
+        messages=(F.sum, F.isnull("leg").cast("long")),
+        first_seen=(F.min, "parsed_time"),
+        last_seen=(F.max, "parsed_time"),
+        max_altitude=(F.max, "altitude"),
+        max_ground_speed=(F.max, "ground_speed"),
+        flown_nm=(F.sum, "leg.leg_nm"),
+        first_leg=(F.min, "leg"),
+    )
+    lead_in = F.when(F.col("first_leg.start") <= F.col("start_time"), F.col("first_leg.leg_nm"))
+    return (
+        flight_log.select("log_id", "n_num_log", "start_time")
+        .join(totals, "log_id", "left")
+        .withColumn("flown_nm", F.col("flown_nm") - lead_in.otherwise(0.0))
+        .drop("start_time", "first_leg")
+        .fillna({"messages": 0, "flown_nm": 0.0})
     )
-    summaries = flight_log.select("log_id", "n_num_log").join(totals, "log_id", "left")
-    return summaries.fillna({"messages": 0, "flown_nm": 0.0})
 
 
 def pilot_hours(flight_log: DataFrame) -> DataFrame:
@@ -64,9 +71,7 @@ def pilot_hours(flight_log: DataFrame) -> DataFrame:
     longest = monthly.groupBy(*key, start).agg(F.max(end).alias("end_time"))
     new_time = F.greatest(clock.micros_between(F.greatest(start, "covered_until"), end), F.lit(0))
     hours = (
-        with_running_max(
-            longest, key, ["start_time"], inclusive=False, slice_length=clock.HOUR, covered_until=end
-        )
+        with_running_max(longest, key, ["start_time"], inclusive=False, covered_until=end)
         .groupBy(*key)
         .agg(clock.micros_to(F.sum(new_time), clock.HOUR).alias("hours"))
     )
@@ -84,20 +89,22 @@ def audit(flight_log: DataFrame, messages: DataFrame) -> DataFrame:
         "no_duration": end <= start,
     }
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in flaws.items())))
+    rows = views.only_tails(messages, flights)
+    heard = interval_totals(rows, flights, "log_id", messages=row_count())
+    unheard = flights.filter(start < end).join(heard, "log_id", "left_anti")
     return (
         flights.select("log_id", F.explode(found).alias("problem"))
         .union(intervals.overlapping(flights).select("log_id", F.lit("overlap")))
-        .union(_unheard(flights.filter(start < end), messages).select("log_id", F.lit("unheard")))
+        .union(unheard.select("log_id", F.lit("unheard")))
     )
 
 
 def unlogged_sightings(flight_log: DataFrame, messages: DataFrame) -> DataFrame:
     """Sightings of aircraft that keep a log, of which no message lies in a logged flight."""
     flights = views.flights(flight_log)
-    rows = views.only_tails(identified(messages), flights).select("aircraft", "n_num", "parsed_time")
-    found = sessions(
-        intervals.with_coverage(rows, flights, "logged"), messages=row_count(), logged=(F.max, "logged")
-    )
+    rows = views.only_tails(identified(messages), flights)
+    covered = intervals.with_coverage(rows, flights, "logged")
+    found = sessions(covered, messages=row_count(), logged=(F.max, "logged"))
     unlogged = with_tail_number(found.filter(~F.col("logged")), "aircraft")
     return unlogged.select(*SESSION_KEY, "session_end", "n_num", "messages")
 
@@ -122,16 +129,3 @@ def proposed_ends(
         .agg(F.min("end_time").alias("proposed_end"))
     )
     return open_flights.join(proposals, "log_id", "left")
-
-
-def _unheard(flights: DataFrame, messages: DataFrame) -> DataFrame:
-    """The flights whose aircraft was last heard, before their end, no later than their start."""
-    heard = views.only_tails(messages, flights).select("n_num", "parsed_time", F.lit(True))
-    ends = flights.select("n_num", "end_time", F.lit(False))
-    events = heard.union(ends).toDF("tail", "time", "is_message").dropna().distinct()
-    is_message, time = F.col("is_message"), F.col("time")
-    at_ends = with_running_max(
-        events, ["tail"], ["time", "is_message"], inclusive=False, last_heard=F.when(is_message, time)
-    ).filter(~is_message)
-    same_end = (F.col("n_num") == F.col("tail")) & (F.col("end_time") == time)
-    return flights.join(at_ends, same_end & (F.col("last_heard") > F.col("start_time")), "left_anti")

@@ -62,7 +62,8 @@ def airfield_routes(messages: DataFrame, airfields: DataFrame) -> DataFrame:
     totals = flights.groupBy(*route).agg(
         F.count("*").alias("flights"), F.count_distinct("aircraft").alias("aircraft_count")
     )
-    middles = ranking.middle_values(ranking.value_counts(flights, route, "duration"), route, "duration")
+    durations = ranking.value_counts(flights, route, "duration")
+    middles = ranking.middle_values(durations, route, "duration")
     median = clock.micros_to((F.col("lower_median") + F.col("upper_median")) / 2, clock.MINUTE)
     return totals.join(middles.select(*route, median.alias("median_minutes")), route)
 
@@ -115,6 +116,32 @@ def ground_sites(
 
 def _movements(messages: DataFrame) -> DataFrame:
     """The movements, each with the position reported nearest in time or with nulls."""
+    readings = [F.col(name) for name in ("first", "second", "third", "fourth")]
+    first, second, third, fourth = (reading["value"] for reading in readings)
+    is_movement = (first == second) & (second != third) & (third == fourth)
+    for earlier, later in pairwise(readings):
+        is_movement &= clock.within(earlier.parsed_time, later.parsed_time, SESSION_GAP)
+
+    def ranked(fix: str) -> Column:
+        off = F.abs(F.col(fix).parsed_time - F.col("parsed_time"))
+        return F.when(off <= F.lit(PLACE_TOLERANCE), F.struct(off, F.col(fix).alias("fix")))
+
+    place = F.least(ranked("fix_before"), ranked("fix_after"))["fix"]
+    return (
+        _ground_readings(messages)
+        .filter(is_movement)
+        .select(
+            "aircraft",
+            F.col("parsed_time").alias("event_time"),
+            F.when(third, "landing").otherwise("takeoff").alias("movement"),
+            place.lat.alias("lat"),
+            place.lon.alias("lon"),
+        )
+    )
+
+
+def _ground_readings(messages: DataFrame) -> DataFrame:
+    """Each instant's on-ground reading as the third of four in a row, with the fixes around it."""
     on_ground = F.max(F.col("is_on_ground") != 0)
     instants = (
         identified(messages)
@@ -123,34 +150,15 @@ def _movements(messages: DataFrame) -> DataFrame:
         .agg(fields.timed(on_ground).alias("third"), F.min(fields.timed_position()).alias("fix"))
     )
     nearby = Neighbourhood("aircraft", "parsed_time", back=2 * SESSION_GAP, ahead=SESSION_GAP)
-    lookups = {
-        "first": "lag(third, 2)",
-        "second": "lag(third)",
-        "fourth": "lead(third)",
-        "fix_before": "last(fix)",
-        "fix_after": "lead(fix)",
-    }
-    in_context = nearby.with_columns(
-        instants,
-        **{name: F.expr(f"{call} IGNORE NULLS").over(nearby.order) for name, call in lookups.items()},
-    )
 
-    first, second, third, fourth = readings = [F.col(n) for n in ("first", "second", "third", "fourth")]
-    is_movement = (
-        (first.value == second.value) & (second.value != third.value) & (third.value == fourth.value)
-    )
-    for earlier, later in pairwise(readings):
-        is_movement &= clock.within(earlier.parsed_time, later.parsed_time, SESSION_GAP)
+    def skipping_nulls(call: str) -> Column:
+        return F.expr(f"{call} IGNORE NULLS").over(nearby.order)
 
-    def ranked(fix: str) -> Column:
-        off = F.abs(F.col(fix).parsed_time - F.col("parsed_time"))
-        return F.when(off <= F.lit(PLACE_TOLERANCE), F.struct(off, F.col(fix).alias("fix")))
-
-    place = F.least(ranked("fix_before"), ranked("fix_after"))["fix"]
-    return in_context.filter(is_movement).select(
-        "aircraft",
-        F.col("parsed_time").alias("event_time"),
-        F.when(third.value, "landing").otherwise("takeoff").alias("movement"),
-        place.lat.alias("lat"),
-        place.lon.alias("lon"),
+    return nearby.with_columns(
+        instants,
+        first=skipping_nulls("lag(third, 2)"),
+        second=skipping_nulls("lag(third)"),
+        fourth=skipping_nulls("lead(third)"),
+        fix_before=skipping_nulls("last(fix)"),
+        fix_after=skipping_nulls("lead(fix)"),
     )

@@ -43,13 +43,47 @@ def outages(messages: DataFrame, tolerated: timedelta = timedelta(minutes=5)) ->
         .agg(F.min("parsed_time").alias("silent_until"), F.max("parsed_time").alias("last"))
     )
     gaps = with_running_max(
-        slots, [], ["silent_until"], inclusive=False, slice_length=clock.DAY, silent_from=F.col("last")
+        slots,
+        keys=[],
+        order=["silent_until"],
+        inclusive=False,
+        slice_length=clock.DAY,
+        silent_from=F.col("last"),
     )
     start, end = F.col("silent_from"), F.col("silent_until")
     seconds = clock.elapsed(start, end, clock.SECOND).alias("silent_seconds")
     return gaps.filter(end - start > F.lit(tolerated)).select(start, end, seconds)
 
 
+def connections(reads: DataFrame) -> DataFrame:
+    """Each connection to the receiver: its span, its volume and how it ended.
+
+    `cut_reads` end inside a line. `closed_by_receiver` means that the last read was empty.
+    `seconds_offline` is how long no connection had been open before; null for the first.
+    """
+    size = F.octet_length("payload")
+    is_cut = (size > 0) & ~F.endswith("payload", F.lit(b"\n"))
+    spans = (
+        reads.select("connection_id", "read_id", "arrival", size.alias("size"), is_cut.alias("cut"))
+        .distinct()
+        .groupBy("connection_id")
+        .agg(
+            F.min("arrival").alias("first_read"),
+            F.max("arrival").alias("last_read"),
+            F.count("*").alias("reads"),
+            F.sum("size").alias("bytes"),
+            F.count_if("cut").alias("cut_reads"),
+            (F.max_by("size", "read_id") == 0).alias("closed_by_receiver"),
+        )
+    )
+    ordered = with_running_max(
+        spans, [], ["first_read", "connection_id"], inclusive=False, online_until=F.col("last_read")
+    )
+    back_online = F.greatest("first_read", "online_until")
+    offline = clock.elapsed("online_until", back_online, clock.SECOND)
+    return ordered.withColumn("seconds_offline", offline).drop("online_until")
+
+
 def clock_offsets(messages: DataFrame, late: timedelta = clock.MINUTE) -> DataFrame:
     """Per hour, how many seconds the ingest clock was ahead of the receiver's.
 
@@ -57,11 +91,12 @@ def clock_offsets(messages: DataFrame, late: timedelta = clock.MINUTE) -> DataFr
     more than `late` above the median were held up on the way.
     """
     hour, offset, copies = ["hour_start"], F.col("offset"), F.col("copies")
+    micros_ahead = clock.micros_between(fields.generated_at(), "parsed_time")
     offsets = (
         messages.filter(F.col("parsed_time").isNotNull())
         .select(
             clock.floor_time("parsed_time", clock.HOUR).alias("hour_start"),
-            evaluated_once(clock.micros_between(fields.generated_at(), "parsed_time")).alias("offset"),
+            evaluated_once(micros_ahead).alias("offset"),
         )
         .filter(offset.isNotNull())
     )
@@ -83,9 +118,10 @@ def clock_offsets(messages: DataFrame, late: timedelta = clock.MINUTE) -> DataFr
 def field_profile(messages: DataFrame) -> DataFrame:
     """Which measurements each kind of transmission really carries, and their ranges."""
     group, value = ["transmission_type", "field_name"], F.col("value")
-    numbers = (F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in PROFILED_FIELDS)
-    cells = messages.select("transmission_type", *numbers).unpivot(
-        "transmission_type", PROFILED_FIELDS, "field_name", "value"
+    cells = (
+        messages.withColumns({name: F.col(name).cast("double") for name in PROFILED_FIELDS})
+        .unpivot("transmission_type", PROFILED_FIELDS, "field_name", "value")
+        .withColumn("value", F.nanvl(value, F.lit(None)))
     )
     return (
         ranking.value_counts(cells, group, "value")

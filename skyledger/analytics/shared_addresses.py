@@ -48,7 +48,8 @@ def split_tracks(messages: DataFrame, piece_points: int = PIECE_POINTS) -> DataF
         "component", F.lit("shared").alias("track_kind")
     )
     kind = F.coalesce("track_kind", F.when(is_stray, "stray").otherwise("sole"))
-    return labelled.join(tracks.join(shared, "component", "left"), ["aircraft", "component"]).select(
+    described = tracks.join(shared, "component", "left")
+    return labelled.join(described, ["aircraft", "component"]).select(
         "aircraft",
         "parsed_time",
         "lat",
@@ -72,7 +73,9 @@ def _with_track(rows: DataFrame, piece_points: int) -> DataFrame:
         F.struct(*SESSION_KEY, "micros", "lat", "lon").alias("a"),
         F.struct(*SESSION_KEY, "anchor.*").alias("b"),
     )
-    handovers = fixes.join(fixes.filter("inherited").select("b").distinct().toDF("a"), "a", "left_semi")
+    # A fix that a later piece took over as an anchor links that anchor to the fix's own.
+    handed_on = fixes.filter("inherited").select(F.col("b").alias("a")).distinct()
+    handovers = fixes.join(handed_on, "a", "left_semi")
     return with_component(fixes, "b", handovers).select(*columns, "component")
 
 

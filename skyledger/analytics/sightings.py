@@ -120,7 +120,7 @@ def flight_phases(messages: DataFrame, level_rate: int = 300) -> DataFrame:
     so only those two are put in order with the rest of the aircraft's.
     """
     rate = F.max("vertical_rate")
-    phase = F.when(rate > level_rate, "climb").when(rate < -level_rate, "descent").otherwise("level")
+    phase = F.when(rate > level_rate, "climb").when(rate < -level_rate, "descent")
     readings = (
         identified(messages)
         .filter(F.col("vertical_rate").isNotNull())
@@ -129,7 +129,7 @@ def flight_phases(messages: DataFrame, level_rate: int = 300) -> DataFrame:
             session_slot().alias("slot"),
             F.col("parsed_time").alias("phase_start"),
             F.col("parsed_time").alias("phase_end"),
-            phase.alias("phase"),
+            phase.otherwise("level").alias("phase"),
             F.lit(1).alias("readings"),
             rate.alias("rate_sum"),
         )

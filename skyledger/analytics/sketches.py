@@ -19,8 +19,10 @@ PERCENTILES = (50, 90, 99)
 
 def daily_sketches(messages: DataFrame) -> DataFrame:
     """Per day, the number of messages and a sketch of the set of aircraft."""
-    sketch = F.hll_sketch_agg("aircraft", REGISTER_BITS).alias("sketch")
-    return identified(messages).groupBy(fields.date_seen()).agg(F.count("*").alias("messages"), sketch)
+    days = identified(messages).groupBy(fields.date_seen())
+    return days.agg(
+        F.count("*").alias("messages"), F.hll_sketch_agg("aircraft", REGISTER_BITS).alias("sketch")
+    )
 
 
 def merge_days(sketches: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def range_quantiles(messages: DataFrame, receiver: Receiver) -> DataFrame:
         .groupBy("date_seen")
         .agg(
             F.count("*").alias("positions"),
-            *(quantiles[place].alias(f"p{percent}_nm") for place, percent in enumerate(PERCENTILES)),
+            *(quantiles[index].alias(f"p{value}_nm") for index, value in enumerate(PERCENTILES)),
         )
     )
 

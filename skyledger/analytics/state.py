@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import clock, fields
+from skyledger.functions import fields
 from skyledger.operators.sessions import identified
 from skyledger.operators.timeline import Neighbourhood
 
@@ -36,24 +36,27 @@ def state_vectors(messages: DataFrame, max_age: timedelta = timedelta(minutes=5)
     reports never pass through a window.
     """
     rows, instant = identified(messages), ["aircraft", "parsed_time"]
-    instants = rows.groupBy(*instant).agg(
-        F.max(fields.has_position()).alias("has_position"),
-        *(F.max(_reported(name)).alias(name) for name in CARRIED_FORWARD),
+    reports_any = F.greatest(*(_reported(name).isNotNull() for name in CARRIED_FORWARD))
+    instants = (
+        rows.filter(fields.has_position() | reports_any)
+        .groupBy(*instant)
+        .agg(
+            F.max(fields.has_position()).alias("has_position"),
+            *(F.max(_reported(name)).alias(name) for name in CARRIED_FORWARD),
+        )
     )
     recent = Neighbourhood("aircraft", "parsed_time", back=max_age)
-    latest = {
-        name: F.last(fields.timed(name), ignorenulls=True).over(recent.order)
-        for name in CARRIED_FORWARD
-    }
 
-    def unless_expired(name: str) -> Column:
-        is_recent = clock.within(f"{name}.parsed_time", "parsed_time", max_age)
-        return F.when(is_recent, F.col(f"{name}.value")).alias(name)
+    def carried(name: str) -> Column:
+        time = F.col("parsed_time")
+        reported_at = F.max(F.when(F.col(name).isNotNull(), time)).over(recent.order)
+        value = F.last(name, ignorenulls=True).over(recent.order)
+        return F.when(reported_at >= time - F.lit(max_age), value)
 
     states = (
-        recent.with_columns(instants, **latest)
+        recent.with_columns(instants, **{name: carried(name) for name in CARRIED_FORWARD})
         .filter("has_position")
-        .select(*instant, *map(unless_expired, CARRIED_FORWARD))
+        .drop("has_position")
     )
     positions = rows.filter(fields.has_position()).select(*instant, "lat", "lon", "altitude")
     return positions.join(states, instant)

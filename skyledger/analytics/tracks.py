@@ -51,7 +51,9 @@ def resample(
         fixes(identified(messages)), previous=F.lag(F.struct(*FIX)).over(recent.order)
     )
     start, end = F.col("previous.parsed_time"), F.col("parsed_time")
-    after = F.when(clock.within(start, end, max_gap), start).otherwise(end - F.lit(clock.MICROSECOND))
+    # Without a recent fix before it, a fix gives a tick only if it lies exactly on one.
+    just_before = end - F.lit(clock.MICROSECOND)
+    after = F.when(clock.within(start, end, max_gap), start).otherwise(just_before)
     first, last = clock.slot_of(after, step) + 1, clock.slot_of(end, step)
     share = clock.micros_between(start, "tick") / clock.micros_between(start, end)
 

@@ -42,26 +42,16 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
 def peak_aircraft_in_view(messages: DataFrame) -> DataFrame:
     """Per day, the most aircraft in view at one instant, and the first instant with that many.
 
-    Sightings are cut at midnight and become steps of +1 and -1. The steps are summed within each
-    minute, and the at most 1,441 minutes of a day are then stacked on one another.
+    The steps up and down are summed within each minute, and a day's minutes are then stacked on
+    one another, so no task sees all the sightings of a day.
     """
-    first_day, last_day = (clock.slot_of(end, clock.DAY) for end in ("session_start", "session_end"))
-    appears = F.greatest("session_start", clock.slot_start("day", clock.DAY))
-    is_gone = F.least(
-        F.col("session_end") + F.lit(clock.MICROSECOND), clock.slot_start(F.col("day") + 1, clock.DAY)
-    )
-    steps = (
-        sessions(identified(messages))
-        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
-        .select("day", F.stack(F.lit(2), appears, F.lit(1), is_gone, F.lit(-1)).alias("time", "step"))
-        .groupBy("day", "time")
-        .agg(F.sum("step").alias("step"))
-        .withColumn("minute", clock.slot_of("time", clock.MINUTE))
-    )
     # Levels are negated so that the least struct is the highest level at its earliest time.
     highest = F.min(F.struct((-F.col("level")).alias("negated"), "time")).alias("peak")
+    in_minute = Window.partitionBy("day", "minute").orderBy("time")
     minutes = (
-        steps.withColumn("level", F.sum("step").over(Window.partitionBy("day", "minute").orderBy("time")))
+        _steps_in_view(messages)
+        .withColumn("minute", clock.slot_of("time", clock.MINUTE))
+        .withColumn("level", F.sum("step").over(in_minute))
         .groupBy("day", "minute")
         .agg(F.sum("step").alias("step"), highest)
     )
@@ -134,3 +124,19 @@ def visit_streaks(messages: DataFrame) -> DataFrame:
             F.min_by("start", F.struct(-F.col("days"), "start")).alias("streak_start"),
         )
     )
+
+
+def _steps_in_view(messages: DataFrame) -> DataFrame:
+    """By how much the number in view changes at each instant. Every day starts again from 0."""
+    start, end, day = F.col("session_start"), F.col("session_end"), F.col("day")
+    days = F.sequence(clock.slot_of(start, clock.DAY), clock.slot_of(end, clock.DAY))
+    appears = F.greatest(start, clock.slot_start(day, clock.DAY))
+    is_gone = F.least(end + F.lit(clock.MICROSECOND), clock.slot_start(day + 1, clock.DAY))
+    up_and_down = F.stack(F.lit(2), appears, F.lit(1), is_gone, F.lit(-1))
+    return (
+        sessions(identified(messages))
+        .withColumn("day", F.explode(days))
+        .select(day, up_and_down.alias("time", "step"))
+        .groupBy(day, "time")
+        .agg(F.sum("step").alias("step"))
+    )

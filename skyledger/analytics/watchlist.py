@@ -1,4 +1,4 @@
-"""The watch list, held against what the receiver heard. Messages must have `n_num`."""
+"""The watch list, held against what the receiver heard."""
 
 from datetime import datetime
 
@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import clock, fields
 from skyledger.operators import views
+from skyledger.operators.enrichment import with_tail_number
 from skyledger.operators.timeline import with_running_max
 
 
 def status(plane_tracker: DataFrame, messages: DataFrame) -> DataFrame:
     """How often, when and where each entry was last heard, active or not and heard or not."""
-    listed = plane_tracker.select(F.col("n_num_tracked").alias("n_num"))
-    heard = (
-        views.only_tails(messages.filter(F.col("parsed_time").isNotNull()), listed)
-        .groupBy(F.col("n_num").alias("n_num_tracked"))
+    daily = (
+        messages.filter(F.col("parsed_time").isNotNull())
+        .groupBy("hex_ident", fields.date_seen())
         .agg(
             F.count("*").alias("messages"),
-            F.count_distinct(fields.date_seen()).alias("days_seen"),
             F.max("parsed_time").alias("last_seen"),
             F.max(fields.timed_position()).alias("position"),
         )
     )
+    heard = (
+        with_tail_number(daily, name="n_num_tracked")
+        .groupBy("n_num_tracked")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.count_distinct("date_seen").alias("days_seen"),
+            *(F.max(name).alias(name) for name in ("last_seen", "position")),
+        )
+    )
     return (
         plane_tracker.join(heard, "n_num_tracked", "left")
         .fillna({"messages": 0, "days_seen": 0})
@@ -42,7 +50,7 @@ def status(plane_tracker: DataFrame, messages: DataFrame) -> DataFrame:
 def watched_on_arrival(
     messages: DataFrame, plane_tracker: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    """The messages whose aircraft was active on the list at the moment they arrived.
+    """The enriched messages whose aircraft was active on the list at the moment they arrived.
 
     `plane_tracker` is the list before any of `changes`. `change_id` names the change that was in
     force, or is null where the original list decided. Each instant of a tail number is decided
@@ -69,4 +77,5 @@ def watched_on_arrival(
         .filter(F.col("is_arrival") & F.col("decision.watched"))
         .select(*instant, "decision.change_id")
     )
-    return rows.join(watched, instant).select("hex_ident", *instant, "altitude", "lat", "lon", "change_id")
+    shown = ("hex_ident", *instant, "altitude", "lat", "lon", "change_id")
+    return rows.join(watched, instant).select(*shown)

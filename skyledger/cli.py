@@ -20,7 +20,7 @@ from skyledger.session import build_session
 from skyledger.sources.catalog import register_warehouse
 from skyledger.sources.database import Database
 from skyledger.sources.feed import read_capture, read_feed
-from skyledger.sources.table import Batch, unused_folders
+from skyledger.sources.table import GRACE, Batch, unused_paths
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import dashboards, history, recording
 from skyledger.streaming.ingest import ingest_stream, stream_into_database
@@ -136,9 +136,10 @@ def _expire(args: argparse.Namespace) -> None:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """List the folders that a table no longer uses. Nothing is deleted."""
-    for folder in unused_folders(_spark(), f"{args.warehouse}/{args.table}"):
-        print(folder)
+    """List the folders and files that a table no longer needs. Nothing is deleted."""
+    grace = args.grace_hours * clock.HOUR
+    for path in unused_paths(_spark(), f"{args.warehouse}/{args.table}", grace):
+        print(path)
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -181,7 +182,8 @@ def _receiver(args: argparse.Namespace) -> Receiver:
 def _database(args: argparse.Namespace) -> Database | None:
     if not args.database_url:
         return None
-    given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    credentials = {option: os.environ.get(name) for option, name in CREDENTIAL_VARIABLES.items()}
+    given = {option: value for option, value in credentials.items() if value is not None}
     return Database(args.database_url, args.database_table, args.batch_size, properties=given)
 
 
@@ -199,7 +201,9 @@ def _parser() -> argparse.ArgumentParser:
     located.add_argument("--lon", type=float, required=True, help="longitude of the receiver")
     database.add_argument("--database-url", help="JDBC URL; ingested messages go there instead")
     database.add_argument("--database-table", default=Database.table)
-    database.add_argument("--batch-size", type=int, default=Database.batch_size, help="rows per insert")
+    database.add_argument(
+        "--batch-size", type=int, default=Database.batch_size, help="rows per database insert"
+    )
     output.add_argument("--output", help="new folder for the whole result, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 
@@ -207,7 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        purpose = inspect.getdoc(run)
+        command = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
         command.set_defaults(command=run)
         return command
 
@@ -234,7 +239,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--file-mb", type=int, default=archive.TARGET_FILE_BYTES // 2**20)
 
     add("expire", _expire, stored).add_argument("--keep-days", type=int, default=archive.KEEP_DAYS)
-    add("unused", _unused, stored).add_argument("--table", default="squitters")
+
+    command = add("unused", _unused, stored)
+    command.add_argument("--table", default="squitters")
+    command.add_argument("--grace-hours", type=float, default=GRACE / clock.HOUR)
 
     command = add("export", _export, stored)
     command.add_argument("kind", choices=EXPORTS)

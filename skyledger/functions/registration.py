@@ -31,6 +31,7 @@ def _block_size(digits: int) -> int:
 # ...and then one block for each next digit.
 FIRST_BLOCK, *INNER_BLOCKS = (_block_size(digits) for digits in (1, 2, 3, 4))
 TAIL_NUMBERS = 9 * FIRST_BLOCK
+RANK_ZERO = 0xA00000
 
 _AFTER_FIRST_DIGIT = f"(?:[0-9]{{0,2}}[{LETTERS}]{{0,2}}|[0-9]{{3}}[{SYMBOLS}]?)"
 
@@ -45,11 +46,14 @@ def is_decodable_tail(text: ColumnOrName) -> Column:
     return as_column(text).rlike(rf"\AN(?:(?:[1-9]|10|11){_AFTER_FIRST_DIGIT})?\z")
 
 
+def is_decodable_address(address: ColumnOrName) -> Column:
+    """Whether an address is 'A' and five hex digits. In one letter case, 2 ** 20 strings are."""
+    return as_column(address).rlike(r"\A[Aa][0-9A-Fa-f]{5}\z")
+
+
 def address_rank(address: ColumnOrName) -> Column:
     """The five hex digits after a leading 'A' as a number; null for any other address."""
-    address = as_column(address)
-    digits = F.conv(F.substring(address, 2, 5), 16, 10).cast("int")
-    return F.when(address.rlike(r"\A[Aa][0-9A-Fa-f]{5}\z"), digits)
+    return F.when(is_decodable_address(address), F.conv(address, 16, 10).cast("int") - RANK_ZERO)
 
 
 def is_issued_rank(rank: ColumnOrName) -> Column:
@@ -108,4 +112,4 @@ def tail_rank(tail: ColumnOrName) -> Column:
 
 def address_at_rank(rank: ColumnOrName) -> Column:
     """The lower-case address that encodes a rank."""
-    return F.lower(F.hex(as_column(rank) + 0xA00000))
+    return F.lower(F.hex(as_column(rank) + RANK_ZERO))

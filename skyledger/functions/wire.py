@@ -62,7 +62,9 @@ def plain_line_pattern() -> str:
     followed by a longitude.
     """
     month_and_day = (
-        r"(?:0[1-9]|1[0-2])/(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])/(?:29|30)|(?:0[13578]|1[02])/31"
+        r"(?:0[1-9]|1[0-2])/(?:0[1-9]|1\d|2[0-8])"
+        r"|(?:0[13-9]|1[0-2])/(?:29|30)"
+        r"|(?:0[13578]|1[02])/31"
     )
     plain = {
         INTEGER: r"-?+(?:[12]\d{4}|\d{1,4}+)",

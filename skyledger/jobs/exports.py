@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import maps
 from skyledger.functions import clock, wire
-from skyledger.operators.parsing import parse_lines
+from skyledger.functions.common import evaluated_once
+from skyledger.operators.parsing import with_reason
 from skyledger.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -19,20 +20,15 @@ def export_feed(messages: DataFrame, path: str) -> DataFrame:
     `<path>/feed` gets a folder per arrival day whose files, in name order, are in arrival order.
     A message that would not survive being ingested again goes to `<path>/unexportable`.
     """
-    lines = messages.select(
-        F.col("hex_ident").alias("address"), "parsed_time", wire.feed_line().alias("value")
+    address, value = F.col("hex_ident").alias("address"), F.col("value")
+    lines = messages.select(address, "parsed_time", evaluated_once(wire.feed_line()).alias("value"))
+    line_break = F.when(value.contains("\r") | value.contains("\n"), "line_break")
+    checked = materialize(
+        with_reason(lines, "parsed_time")
+        .withColumnRenamed("address", "hex_ident")
+        .withColumn("reason", F.coalesce(line_break, "reason"))
     )
-    value = F.col("value")
-    reason = F.when(value.contains("\r") | value.contains("\n"), "line_break")
-    judged = materialize(
-        parse_lines(lines, "parsed_time").select(
-            F.col("address").alias("hex_ident"),
-            "parsed_time",
-            value,
-            F.coalesce(reason, "reason").alias("reason"),
-        )
-    )
-    exported = judged.filter(F.col("reason").isNull()).drop("reason")
+    exported = checked.filter(F.col("reason").isNull()).drop("reason")
     (
         exported.withColumn("parsed_date", clock.day_of("parsed_time"))
         .orderBy("parsed_date", "parsed_time", value)
@@ -41,7 +37,7 @@ def export_feed(messages: DataFrame, path: str) -> DataFrame:
         .text(f"{path}/feed", lineSep="\n")
     )
     aside = Observation()
-    unexportable = judged.filter(F.col("reason").isNotNull())
+    unexportable = checked.filter(F.col("reason").isNotNull())
     unexportable.observe(aside, F.count("*").alias("rows")).write.parquet(f"{path}/unexportable")
     log.info("%d messages could not be exported to %s", aside.get["rows"], path)
     return exported

@@ -35,13 +35,15 @@ def load_flight_log(entries: DataFrame, existing: DataFrame | None = None) -> Da
 
 def import_flights(flight_log: DataFrame, warehouse: Warehouse) -> int:
     """Store flights that already have their ids; raises `KeyViolation` if any id is unusable."""
-    return append_with_unique_key(warehouse.flights.edit(), flight_log, "log_id")
+    edit = warehouse.flights.edit()
+    return append_with_unique_key(edit, edit.rows, flight_log, "log_id")
 
 
 def add_flights(entries: DataFrame, warehouse: Warehouse, batch: Batch | None = None) -> int:
     """Append the new flights among `entries` to the stored log, and return their number."""
     edit = warehouse.flights.edit()
-    added = append_with_unique_key(edit, numbered_flights(entries, edit.rows), "log_id", batch)
+    new = numbered_flights(entries, edit.rows)
+    added = append_with_unique_key(edit, edit.rows, new, "log_id", batch)
     log.info("%d flights added to %s", added, warehouse.flights.path)
     return added
 

@@ -28,7 +28,8 @@ def load_watchlist(new: DataFrame, existing: DataFrame | None = None) -> DataFra
 
 def import_watchlist(plane_tracker: DataFrame, warehouse: Warehouse) -> int:
     """Store entries as one load; raises `KeyViolation` on a null or repeated key."""
-    return append_with_unique_key(warehouse.watchlist.edit(), plane_tracker, KEY)
+    edit = warehouse.watchlist.edit()
+    return append_with_unique_key(edit, without_removed(edit.rows), plane_tracker, KEY)
 
 
 def refusals(uploads: DataFrame, listed: DataFrame) -> DataFrame:
@@ -46,8 +47,9 @@ def add_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     edit = warehouse.watchlist.edit()
     refused = materialize(refusals(uploads, without_removed(edit.rows)))
     report = warehouse.table("refused_uploads", REFUSALS)
-    log.info("%d offending keys of refused uploads listed in %s", report.append(refused), report.path)
-    accepted = uploads.join(refused, "upload_id", "left_anti")
+    offences = report.append(refused)
+    log.info("%d offending keys of refused uploads listed in %s", offences, report.path)
+    accepted = uploads.join(refused.select("upload_id").distinct(), "upload_id", "left_anti")
     added = edit.append(edit.rows.limit(0).unionByName(accepted, allowMissingColumns=True))
     log.info("%d entries added to %s", added, warehouse.watchlist.path)
     return refused

@@ -26,6 +26,9 @@ BAND_HOURS = 3
 # The area's expectation weighs as much as this many of the aircraft's own sightings.
 AREA_WEIGHT = 3.0
 
+# An aspect seen for only this long counts half, so that one garbled message does not top the list.
+HALF_WEIGHT_MINUTES = 2.0
+
 
 def score_sightings(messages: DataFrame, receiver: Receiver) -> DataFrame:
     """Each sighting with a score per aspect, an overall `score` and the aspect that drives it.
@@ -34,19 +37,25 @@ def score_sightings(messages: DataFrame, receiver: Receiver) -> DataFrame:
     if the sighting shows nothing of it. `score` is the length of the vector of the positive ones.
     """
     surprises = materialize(_surprises(materialize(_observations(messages, receiver))))
+    # One row for each of the four aspects.
     norms = surprises.groupBy("aspect").agg(
         F.avg("surprise").alias("usual"), F.stddev_pop("surprise").alias("spread")
     )
-    spread = F.col("spread")
+    spread, minutes, score = F.col("spread"), F.col("minutes"), F.col("aspect_score")
     deviation = F.when(spread > 1e-9, (F.col("surprise") - F.col("usual")) / spread).otherwise(0.0)
+
+    def score_of(aspect: str) -> Column:
+        return F.max(F.when(F.col("aspect") == aspect, score)).alias(f"{aspect}_score")
+
     return (
-        surprises.join(norms, "aspect")
+        surprises.join(F.broadcast(norms), "aspect")
+        .withColumn("aspect_score", deviation * minutes / (minutes + HALF_WEIGHT_MINUTES))
         .groupBy(*SESSION_KEY)
         .agg(
-            F.max("minutes").alias("minutes_heard"),
-            *(F.max(F.when(F.col("aspect") == name, deviation)).alias(f"{name}_score") for name in ASPECTS),
-            F.sqrt(F.sum(F.greatest(deviation, F.lit(0.0)) ** 2)).alias("score"),
-            F.max(F.when(deviation > 0, F.struct(deviation, "aspect")))["aspect"].alias("main_cause"),
+            F.max(minutes).alias("minutes_heard"),
+            *map(score_of, ASPECTS),
+            F.sqrt(F.sum(F.greatest(score, F.lit(0.0)) ** 2)).alias("score"),
+            F.max(F.when(score > 0, F.struct(score, "aspect")))["aspect"].alias("main_cause"),
         )
     )
 

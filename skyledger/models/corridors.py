@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock, fields
 from skyledger.functions.geo import Receiver
 from skyledger.models.clustering import with_cluster
-from skyledger.operators.sessions import SESSION_KEY, identified, with_session_start
+from skyledger.operators.sessions import SESSION_KEY, identified, session_slot, session_slots
 from skyledger.scratch import materialize
 
 WAYPOINTS = 6
@@ -34,19 +34,22 @@ def track_shapes(messages: DataFrame, receiver: Receiver) -> DataFrame:
     reports lies midway between the nearest ones that have some.
     """
     rows = identified(messages)
-    airborne = rows.filter(
+    airborne = (
         receiver.could_hear("lat", "lon")
         & F.col("altitude").isNotNull()
         & ~fields.flag_is_on("is_on_ground")
     )
-    place = (*receiver.to_plane("lat", "lon"), F.col("altitude") / FEET_PER_UNIT)
-    points = with_session_start(airborne, rows).withColumns(dict(zip("xyz", place)))
-    spans = points.groupBy(*SESSION_KEY).agg(
-        F.min("parsed_time").alias("first"), F.max("parsed_time").alias("last")
+    airborne_at, session = F.when(airborne, F.col("parsed_time")), Window.partitionBy(*SESSION_KEY)
+    slots = session_slots(rows, first=(F.min, airborne_at), last=(F.max, airborne_at)).withColumns(
+        {"first": F.min("first").over(session), "last": F.max("last").over(session)}
     )
-    progress = clock.micros_between("first", "parsed_time") / (clock.micros_between("first", "last") + 1)
+    place = (*receiver.to_plane("lat", "lon"), F.col("altitude") / FEET_PER_UNIT)
+    duration = clock.micros_between("first", "last") + 1
+    progress = clock.micros_between("first", "parsed_time") / duration
     stretches = (
-        points.join(spans, SESSION_KEY)
+        rows.filter(airborne)
+        .withColumns({"slot": session_slot(), **dict(zip("xyz", place))})
+        .join(slots, ["aircraft", "slot"])
         .groupBy(*SESSION_KEY, F.floor(progress * WAYPOINTS).alias("waypoint"))
         .agg(*(F.percentile_approx(axis, 0.5, 1000).alias(axis) for axis in "xyz"))
     )
@@ -56,7 +59,8 @@ def track_shapes(messages: DataFrame, receiver: Receiver) -> DataFrame:
     for number in range(WAYPOINTS):
         before = F.max(F.when(waypoint <= number, known))
         after = F.min(F.when(waypoint >= number, known))
-        coordinates += [((before[axis] + after[axis]) / 2).alias(f"{axis}{number}") for axis in "xyz"]
+        for axis in "xyz":
+            coordinates.append(((before[axis] + after[axis]) / 2).alias(f"{axis}{number}"))
     length = F.hypot(*(F.col(f"{axis}{WAYPOINTS - 1}") - F.col(f"{axis}0") for axis in "xy"))
     return (
         stretches.groupBy(*SESSION_KEY)
@@ -83,17 +87,18 @@ def learn_corridors(
     clusters = min(max_corridors, math.isqrt(3 * shapes.count()))
     same_shape = SAME_CORRIDOR_NM * math.sqrt(WAYPOINTS)
     clustered = with_cluster(shapes, COORDINATES, clusters, merge_within=same_shape)
-    centres = clustered.groupBy("cluster").agg(
-        F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in COORDINATES)).alias("centre")
+    medians = (F.percentile_approx(name, 0.5).alias(name) for name in COORDINATES)
+    # At most `max_corridors` rows.
+    centres = F.broadcast(clustered.groupBy("cluster").agg(F.struct(*medians).alias("centre")))
+    offsets = clustered.join(centres, "cluster").select(
+        *SESSION_KEY, "cluster", "centre", _offset().alias("offset_nm")
     )
-    members = materialize(
-        clustered.join(centres, "cluster")
-        .select(*SESSION_KEY, "cluster", "centre", _offset().alias("offset_nm"))
-    ).filter(F.col("offset_nm") <= max_offset_nm)
+    members = materialize(offsets).filter(F.col("offset_nm") <= max_offset_nm)
     corridors = members.groupBy("cluster").agg(
         F.count("*").alias("flights"), (2 * F.percentile_approx("offset_nm", 0.9)).alias("width_nm")
     )
-    return members.join(corridors.filter(F.col("flights") >= min_flights), "cluster").select(
+    established = F.broadcast(corridors.filter(F.col("flights") >= min_flights))
+    return members.join(established, "cluster").select(
         F.col("cluster").alias("corridor_id"),
         _kind().alias("corridor_kind"),
         _centre_line(receiver).alias("centre_line"),
@@ -133,7 +138,8 @@ def _to_segment(point: Column, start: Column, end: Column) -> Column:
 
 def _kind() -> Column:
     gain = (F.col(f"centre.z{WAYPOINTS - 1}") - F.col("centre.z0")) * FEET_PER_UNIT
-    return F.when(gain >= CLIMB_FEET, "departure").when(gain <= -CLIMB_FEET, "arrival").otherwise("airway")
+    sloping = F.when(gain >= CLIMB_FEET, "departure").when(gain <= -CLIMB_FEET, "arrival")
+    return sloping.otherwise("airway")
 
 
 def _centre_line(receiver: Receiver) -> Column:

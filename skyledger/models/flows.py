@@ -12,13 +12,13 @@ ENDS = ("entry_x", "entry_y", "exit_x", "exit_y")
 
 
 def crossings(messages: DataFrame, receiver: Receiver) -> DataFrame:
-    """The first and last position in range of each sighting that has two, in miles from the antenna."""
+    """Each sighting's first and last position in range, in miles from the antenna."""
     fix = F.when(receiver.could_hear("lat", "lon"), F.struct("parsed_time", "lat", "lon"))
-    ends = (*receiver.to_plane("entry.lat", "entry.lon"), *receiver.to_plane("exit.lat", "exit.lon"))
+    first, last = (receiver.to_plane(f"{end}.lat", f"{end}.lon") for end in ("entry", "exit"))
     return (
         sessions(identified(messages), entry=(F.min, fix), exit=(F.max, fix))
         .filter(F.col("entry.parsed_time") < F.col("exit.parsed_time"))
-        .select(*SESSION_KEY, *ends)
+        .select(*SESSION_KEY, *first, *last)
         .toDF(*SESSION_KEY, *ENDS)
     )
 

@@ -22,7 +22,8 @@ def openings(messages: DataFrame, receiver: Receiver) -> DataFrame:
     """Each sighting that outlasts its opening: `features` of the opening, and the minutes left."""
     rows = identified(messages)
     x, y = receiver.to_plane("lat", "lon")
-    fix = F.when(receiver.could_hear("lat", "lon"), F.struct("parsed_time", x.alias("x"), y.alias("y")))
+    place = F.struct("parsed_time", x.alias("x"), y.alias("y"))
+    fix = F.when(receiver.could_hear("lat", "lon"), place)
     observed = (
         with_session_start(rows, rows)
         .filter(clock.within("session_start", "parsed_time", OPENING))

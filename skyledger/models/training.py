@@ -33,7 +33,7 @@ def finite_or_null(number: ColumnOrName) -> Column:
 
 def feature_vector(numbers: Sequence[ColumnOrName], missing: float = -1e6) -> Column:
     """A vector for tree models, which can split an unknown value off from all real ones."""
-    known = (F.coalesce(finite_or_null(number).cast("double"), F.lit(missing)) for number in numbers)
+    known = (F.coalesce(finite_or_null(each).cast("double"), F.lit(missing)) for each in numbers)
     return array_to_vector(F.array(*known))
 
 

@@ -29,7 +29,9 @@ def join_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
 def with_coverage(points: DataFrame, intervals: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether any interval holds the point. No point is multiplied."""
     bounds = intervals.select("n_num", "start_time", "end_time")
-    matched = _join(points, _merge_overlaps(_per_bucket(bounds, points)), "left")
+    # Spark splits a hot join key only if both sides come to the join straight from a shuffle.
+    disjoint = _merge_overlaps(_per_bucket(bounds, points)).hint("rebalance")
+    matched = _join(points, disjoint, "left")
     return matched.withColumn(name, F.col("end_time").isNotNull()).drop("start_time", "end_time")
 
 

@@ -42,19 +42,21 @@ def stamp_arrival(df: DataFrame, at: ColumnOrName | None = None) -> DataFrame:
     return df.withColumn("parsed_time", clock.utc_now() if at is None else as_column(at))
 
 
-def split_messages(lines: DataFrame) -> DataFrame:
+def split_messages(lines: DataFrame, skip_plain: bool = False) -> DataFrame:
     """Split the lines that have content at every comma.
 
     Adds `reason`, as far as the shape of the text gives one, and `fields`, the 22 strings of a
-    line that has none.
+    line that has none. With `skip_plain`, lines that are plainly storable get no `fields` either.
     """
-    text = F.col("_text")
+    text, is_plain = F.col("_text"), F.col("_is_plain")
+    wanted = _is_accepted() & ~is_plain if skip_plain else _is_accepted()
     return (
         lines.filter(has_content())
         .withColumn("_text", line_text())
+        .withColumn("_is_plain", text.rlike(wire.plain_line_pattern()))
         .withColumn("reason", evaluated_once(_shape_reason()))
-        .withColumn("fields", evaluated_once(F.when(_is_accepted(), F.split(text, ",", -1))))
-        .drop("_text")
+        .withColumn("fields", evaluated_once(F.when(wanted, F.split(text, ",", -1))))
+        .drop("_text", "_is_plain")
     )
 
 
@@ -79,10 +81,7 @@ def parse_lines(lines: DataFrame, at: ColumnOrName | None = None) -> DataFrame:
 
     The typed fields mean something only where `reason` is null.
     """
-    split = split_messages(stamp_arrival(lines, at))
-    typed = cast_measurements(cast_header(normalize_message_type(split)))
-    reason = evaluated_once(F.coalesce("reason", _value_reason()))
-    return typed.withColumn("reason", reason).drop("fields")
+    return _typed_and_checked(split_messages(stamp_arrival(lines, at)))
 
 
 def ingest(lines: DataFrame, receiver: Receiver, at: ColumnOrName | None = None) -> DataFrame:
@@ -90,10 +89,26 @@ def ingest(lines: DataFrame, receiver: Receiver, at: ColumnOrName | None = None)
     return enrich(parse_lines(lines, at).filter(_is_accepted()).drop("value", "reason"), receiver)
 
 
+def with_reason(lines: DataFrame, at: ColumnOrName | None = None) -> DataFrame:
+    """Like `parse_lines` without the typed fields, which spares most lines most of the work."""
+    split = split_messages(stamp_arrival(lines, at), skip_plain=True)
+    return _typed_and_checked(split).drop(*WIRE.names)
+
+
 def rejected_messages(lines: DataFrame, at: ColumnOrName | None = None) -> DataFrame:
     """The lines that cannot be stored, unchanged, with `parsed_time` and the first `reason`."""
-    is_plain = F.is_valid_utf8("value") & line_text().rlike(wire.plain_line_pattern())
-    return parse_lines(lines.filter(~is_plain), at).filter(~_is_accepted()).drop(*WIRE.names)
+    return with_reason(lines, at).filter(~_is_accepted())
+
+
+def salvage(lines: DataFrame, receiver: Receiver, at: ColumnOrName | None = None) -> DataFrame:
+    """The storable messages inside lines that were rejected because their line ends got lost.
+
+    Such a line is cut before every 'MSG,'. `part` says how many of those cuts precede a message.
+    """
+    glued = rejected_messages(lines, at).filter(F.col("reason") == "field_count").drop("reason")
+    parts = glued.select("*", F.posexplode(F.split(line_text(), "MSG,")).alias("part", "_rest"))
+    restored = F.concat(F.when(F.col("part") > 0, "MSG,").otherwise(""), "_rest")
+    return ingest(parts.withColumn("value", restored).drop("_rest"), receiver, "parsed_time")
 
 
 def line_outcomes(
@@ -124,6 +139,12 @@ def daily_counts(lines: DataFrame, at: str) -> DataFrame:
     )
 
 
+def _typed_and_checked(split: DataFrame) -> DataFrame:
+    typed = cast_measurements(cast_header(normalize_message_type(split)))
+    reason = evaluated_once(F.coalesce("reason", F.when(F.isnotnull("fields"), _value_reason())))
+    return typed.withColumn("reason", reason).drop("fields")
+
+
 def _is_accepted() -> Column:
     return F.col("reason").isNull()
 
@@ -145,7 +166,7 @@ def _shape_reason() -> Column:
     half_position = {"lat": "[^,]++", "lon": ""}
     return (
         F.when(~F.is_valid_utf8("value"), "bad_encoding")
-        .when(text.rlike(wire.plain_line_pattern()), None)
+        .when(F.col("_is_plain"), None)
         .when(~text.rlike(wire.line_pattern()), "field_count")
         .when(~text.rlike(wire.line_pattern(optional=wire.MEASUREMENTS)), "bad_number")
         .when(text.rlike(wire.line_pattern(required=half_position)), "lat_without_lon")

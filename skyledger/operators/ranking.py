@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.common import ColumnOrName, as_column
+from skyledger.functions.common import ColumnOrName, as_column, evaluated_once
 
 # A block is this many bits of the ordering integer: about a million values, or a second of time.
 BLOCK_BITS = 20
@@ -51,7 +51,7 @@ def middle_values(counts: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
     A histogram of blocks shows which one or two hold the middle, and only those are sorted.
     """
-    blocked = counts.withColumn("_block", F.shiftright(value, BLOCK_BITS))
+    blocked = counts.withColumn("_block", evaluated_once(F.shiftright(value, BLOCK_BITS)))
     copies, through, total = F.col("copies"), F.col("_through"), F.col("_total")
     # Doubled, the middle places are total and total + 1; a run of copies ends at `through`.
     holds_middle = (2 * through >= total) & (2 * (through - copies) <= total)

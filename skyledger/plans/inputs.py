@@ -37,7 +37,9 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def streamed(rows: DataFrame, time: str, job: Callable[..., StreamingJob], **arguments) -> Warehouse:
+def streamed(
+    rows: DataFrame, time: str, job: Callable[..., StreamingJob], **arguments
+) -> Warehouse:
     """A new warehouse that `job` has filled from all of `rows`, restarting between deliveries."""
     warehouse = new_warehouse(rows.sparkSession)
     Replay(warehouse, partial(job, **arguments)).deliver_all(in_time_order(rows, time))

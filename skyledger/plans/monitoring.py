@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analytics import receiver, sketches, traffic
 from skyledger.jobs.summaries import refresh_aircraft_sketches
 from skyledger.plans.inputs import archive, new_warehouse, receiver_of
+from skyledger.sources.dataset import load
 
 
 def receiver_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +18,11 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return receiver.outages(archive(spark, data_dir))
 
 
+def connection_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connection to the receiver, how it ended, and how long reconnecting took."""
+    return receiver.connections(load(spark, data_dir, "feed_reads"))
+
+
 def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receiver's clock against the ingest clock, hour by hour."""
     return receiver.clock_offsets(archive(spark, data_dir))

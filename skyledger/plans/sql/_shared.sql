@@ -43,20 +43,29 @@ read_lines AS (
     FROM (SELECT connection_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM connections)
 ),
 
--- Every line of either source, judged and typed.
+-- Lines with the wrong number of fields, cut before every 'MSG,'.
+glued_lines AS (
+    SELECT *, string_split(replace(value, chr(13), ''), 'MSG,') AS parts
+    FROM feed_lines WHERE len(string_split(value, ',')) <> 22
+),
+
+-- Every line of each source, checked and typed.
 all_lines AS NOT MATERIALIZED (
-    SELECT 'feed' AS source, NULL::BIGINT AS connection_id, line_id, value, arrival, true AS decodes
-    FROM feed_lines
-    UNION ALL
-    SELECT 'reads', l.connection_id, line_no, rtrim(try(decode(unhex(line))), chr(10)) AS text, arrival,
-           text IS NOT NULL
+    SELECT 'feed' AS source, line_id, value, arrival, true AS decodes FROM feed_lines
+    UNION ALL BY NAME
+    SELECT 'glued' AS source, line_id, generate_subscripts(parts, 1)::INT - 1 AS part,
+           unnest(parts[1:1] || ['MSG,' || rest FOR rest IN parts[2:]]) AS value, arrival, true AS decodes
+    FROM glued_lines
+    UNION ALL BY NAME
+    SELECT 'reads' AS source, l.connection_id, line_no AS line_id,
+           rtrim(try(decode(unhex(line))), chr(10)) AS value, arrival, value IS NOT NULL AS decodes
     FROM read_lines AS l ASOF JOIN reads AS r ON l.connection_id = r.connection_id AND line_end <= read_end
 ),
 split_lines AS NOT MATERIALIZED (
     SELECT *, string_split(replace(value, chr(13), ''), ',') AS f
     FROM all_lines WHERE replace(value, chr(13), '') <> '' OR NOT decodes
 ),
-judged_lines AS NOT MATERIALIZED (
+checked_lines AS NOT MATERIALIZED (
     SELECT *, CASE
         WHEN NOT decodes THEN 'bad_encoding'
         WHEN len(f) <> 22 THEN 'field_count'
@@ -79,7 +88,7 @@ judged_lines AS NOT MATERIALIZED (
     FROM split_lines
 ),
 typed AS NOT MATERIALIZED (
-    SELECT source, connection_id, line_id, 'MSG' AS message_type,
+    SELECT source, connection_id, line_id, part, 'MSG' AS message_type,
            TRY_CAST(f[2] AS INT) AS transmission_type,
            TRY_CAST(f[3] AS INT) AS session_id,
            TRY_CAST(f[4] AS INT) AS aircraft_id,
@@ -102,7 +111,7 @@ typed AS NOT MATERIALIZED (
            TRY_CAST(f[21] AS SMALLINT) AS spi,
            TRY_CAST(f[22] AS SMALLINT) AS is_on_ground,
            arrival AS parsed_time
-    FROM judged_lines WHERE reason IS NULL
+    FROM checked_lines WHERE reason IS NULL
     UNION ALL BY NAME
     SELECT 'archive' AS source, * FROM squitters
 ),
@@ -115,10 +124,10 @@ enriched AS NOT MATERIALIZED (
     FROM typed LEFT JOIN tail_list ON upper(hex_ident) = address
 ),
 archived AS NOT MATERIALIZED (
-    SELECT * EXCLUDE (source, connection_id, line_id) FROM enriched WHERE source = 'archive'
+    SELECT * EXCLUDE (source, connection_id, line_id, part) FROM enriched WHERE source = 'archive'
 ),
 ingested AS NOT MATERIALIZED (
-    SELECT * EXCLUDE (source, connection_id, n_num_strict) FROM enriched WHERE source = 'feed'
+    SELECT * EXCLUDE (source, connection_id, part, n_num_strict) FROM enriched WHERE source = 'feed'
 ),
 
 -- Aircraft, their sessions and their fixes.

@@ -3,4 +3,4 @@ SELECT callsign, hex_ident, n_num, parsed_time::DATE AS date_seen,
        CASE WHEN bool_and(source = 'feed') THEN 'inserted'
             WHEN bool_and(source = 'archive') THEN 'kept'
             ELSE 'updated' END AS merge_action
-FROM enriched WHERE source <> 'reads' AND callsign <> '' GROUP BY ALL
+FROM enriched WHERE source IN ('archive', 'feed') AND callsign <> '' GROUP BY ALL

@@ -1,2 +1,2 @@
 SELECT line_id, value, arrival AS parsed_time, reason
-FROM judged_lines WHERE source = 'feed' AND reason IS NOT NULL
+FROM checked_lines WHERE source = 'feed' AND reason IS NOT NULL

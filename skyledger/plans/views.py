@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.analytics.identity import listed_addresses
-from skyledger.functions import clock
+from skyledger.functions import clock, registration
 from skyledger.operators import views
 from skyledger.operators.enrichment import with_receiver_distance, with_tail_number
 from skyledger.plans.inputs import archive, enriched_archive, new_warehouse, receiver_of
@@ -33,7 +33,8 @@ def log_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail numbers ranked by the number of days on which they were seen."""
-    return views.most_seen(enriched_archive(spark, data_dir))
+    days_heard = archive(spark, data_dir).select("hex_ident", "generated_date").distinct()
+    return views.most_seen(with_tail_number(days_heard))
 
 
 def tracked_planes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def tracked_planes(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_number_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the tail number that its address encodes, leniently and strictly."""
     lenient = with_tail_number(archive(spark, data_dir).select("hex_ident", "parsed_time"))
-    return with_tail_number(lenient, strict=True, name="n_num_strict")
+    is_issued = registration.is_issued_rank(registration.address_rank("hex_ident"))
+    return lenient.withColumn("n_num_strict", F.when(is_issued, F.col("n_num")))
 
 
 def address_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
+import re
 import uuid
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -37,6 +39,16 @@ class Folder:
                 found.append(Entry(child, content.getFileCount(), content.getLength()))
         return sorted(found)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, which may lead through subfolders."""
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
+    def modified(self, name: str) -> datetime:
+        millis = self._fs.getFileStatus(self._child(name)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

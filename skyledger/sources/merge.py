@@ -24,7 +24,7 @@ def fold_into(
 def append_new(
     table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None
 ) -> int:
-    """Append the rows whose key the table lacks. Keys are unique, not null and fix the partition."""
+    """Append the rows whose key is new. Keys must be unique, not null, and fix the partition."""
     with cached(rows):
         edit = table.edit(table.partitions_of(rows))
         known = edit.rows.select(*keys).join(rows, list(keys), "left_semi")

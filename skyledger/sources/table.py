@@ -4,11 +4,11 @@ Spark's own Parquet sinks cannot share a folder between a stream and batch jobs,
 loses data if the job stops midway. So Spark writes every change to a new folder, and a small
 numbered manifest then names the folders that make up the table:
 
-    <table>/write=<id>/<partition column>=<value>/part-*.parquet
+    <table>/write=<time>-<id>/<partition column>=<value>/part-*.parquet
     <table>/_versions/<number>.json
 
 A job that stops before its manifest appears has changed nothing. Nothing is overwritten or
-deleted, so a query keeps the version it started with; `unused_folders` lists what an
+deleted, so a query keeps the version it started with; `unused_paths` lists what an
 administrator may clear away.
 """
 
@@ -16,6 +16,8 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,6 +27,7 @@ from pyspark.sql.types import StructType
 from skyledger.sources.files import Folder
 
 VERSIONS_FOLDER = "_versions"
+GRACE = timedelta(days=1)
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -115,17 +118,10 @@ class Table:
         return {row[0] for row in values.select(F.col("value").cast("string")).collect()}
 
     def version(self) -> Version:
-        """The latest version. Numbers have no gaps, so it is found without listing them all."""
-        number, step = self._last_seen.number, 1
-        while step:
-            if self._folder.exists(_manifest(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != self._last_seen.number:
-            stored = json.loads(self._folder.read_text(_manifest(number)))
-            segments = tuple(Segment(**segment) for segment in stored["segments"])
-            self._last_seen = Version(number, segments, stored["batches"])
+        """The latest version."""
+        latest = _latest_number(self._folder)
+        if latest != self._last_seen.number:
+            self._last_seen = _read_version(self._folder, latest)
         return self._last_seen
 
     def stage(self, rows: DataFrame, gather: bool = False) -> tuple[list[Segment], int]:
@@ -134,8 +130,8 @@ class Table:
         After a shuffle every task holds a little of every partition. `gather` regroups such rows
         into few files per partition, and still splits a partition that is large.
         """
-        folder = f"write={uuid.uuid4().hex}"
-        rows = rows.select(*(F.col(each.name).cast(each.dataType) for each in self.schema))
+        folder = f"{_write_name(datetime.now(UTC))}-{uuid.uuid4().hex}"
+        rows = rows.to(self.schema)
         partition_by = []
         if self.partitioning is not None:
             partition_by = [self.partitioning.name]
@@ -211,21 +207,25 @@ class Edit:
         return count if self._table.commit(added, removed, batch, self._version) else 0
 
 
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """The data folders of the table at `path` that its latest version does not use.
+def unused_paths(spark: SparkSession, path: str, grace: timedelta = GRACE) -> list[str]:
+    """The data folders and manifests that the table at `path` has not needed for `grace`.
 
-    Safe to delete once no job is writing to the table and no query on an older version runs.
+    They are safe to delete, even beside running jobs, if no query or write lasts that long.
     """
-    root = Folder(spark, path)
-    used = {segment.path for segment in Table(spark, path, StructType()).version().segments}
-    partly_used = {name.partition("/")[0] for name in used}
-    unused = []
+    root, cutoff = Folder(spark, path), datetime.now(UTC) - grace
+    used, oldest = set(), 0
+    for oldest in range(_latest_number(root), 0, -1):
+        used |= {segment.path for segment in _read_version(root, oldest).segments}
+        if root.modified(_manifest(oldest)) <= cutoff or not root.exists(_manifest(oldest - 1)):
+            break
+    older = (_manifest(number) for number in range(oldest - 1, 0, -1))
+    unused = list(takewhile(root.exists, older))
+
+    partly_used = {name.partition("/")[0] for name in used} - used
     for write in (entry.name for entry in root.entries("")):
-        if not write.startswith("write=") or write in used:
-            continue
         if write in partly_used:
             unused += {f"{write}/{entry.name}" for entry in root.entries(write)} - used
-        else:
+        elif write not in used and write.startswith("write=") and write < _write_name(cutoff):
             unused.append(write)
     return [f"{root.path}/{name}" for name in sorted(unused)]
 
@@ -236,6 +236,20 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).filter(F.lit(False))
 
 
+def _latest_number(root: Folder) -> int:
+    name = root.last_match(f"{VERSIONS_FOLDER}/*.json")
+    return int(name.removesuffix(".json")) if name else 0
+
+
+def _read_version(root: Folder, number: int) -> Version:
+    stored = json.loads(root.read_text(_manifest(number)))
+    return Version(number, tuple(Segment(**each) for each in stored["segments"]), stored["batches"])
+
+
+def _write_name(began: datetime) -> str:
+    return f"write={began:%Y%m%dT%H%M%S.%f}"
+
+
 def _manifest(number: int) -> str:
     return f"{VERSIONS_FOLDER}/{number:012d}.json"
 

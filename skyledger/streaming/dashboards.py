@@ -16,7 +16,7 @@ from skyledger.schemas import SQUITTERS, struct
 from skyledger.sources.merge import upsert
 from skyledger.sources.table import Batch, Table
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import StreamingJob, StreamOptions
+from skyledger.streaming.runner import StreamingJob, StreamOptions, aggregation_job
 
 AIRCRAFT_STATE = struct(
     struct(aircraft=StringType(), messages=LongType(), last_seen=TimestampNTZType()),
@@ -85,10 +85,6 @@ def maintain_traffic_windows(
 
 def _maintain(totals: DataFrame, table: Table, key: str, options: StreamOptions) -> StreamingJob:
     def write(changed: DataFrame, batch: Batch) -> int:
-        if table.version().includes(batch):
-            # The table has this batch, but the state store only takes it in when it is computed.
-            changed.write.format("noop").mode("append").save()
-            return 0
         return upsert(table, changed, [key], batch)
 
-    return StreamingJob(totals, write, options, "update")
+    return aggregation_job(totals, table, write, options)

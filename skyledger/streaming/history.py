@@ -95,7 +95,7 @@ def maintain_map_updates(
 
 
 def _within_reach(table: Table, fresh: DataFrame) -> DataFrame:
-    """The stored sessions that share a day with a fresh one of their aircraft, give or take a gap."""
+    """The stored sessions on the days that a fresh one of their aircraft could reach."""
 
     def days(spans: DataFrame, margin: timedelta) -> DataFrame:
         first = clock.day_of(F.col("session_start") - F.lit(margin))

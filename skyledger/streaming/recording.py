@@ -1,17 +1,14 @@
-"""Streams that only ever append: recordings, alerts and the feed without its repeats.
-
-Alerts and lines must never come twice, however late a repeat arrives, so no watermark could ever
-clear a state store of them. The output table is the memory instead: it is partitioned by part of
-the key, and a micro-batch looks only into the partitions that its own keys fall in.
-"""
+"""Streams that only ever append: recordings, alerts and the feed without its repeats."""
 
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampNTZType
 
-from skyledger.functions import fields, wire
+from skyledger.functions import fields
 from skyledger.functions.geo import Receiver
 from skyledger.operators import parsing, views
 from skyledger.operators.enrichment import with_tail_number
@@ -19,9 +16,9 @@ from skyledger.operators.sessions import identified
 from skyledger.schemas import SQUITTERS, struct
 from skyledger.scratch import cached
 from skyledger.sources.merge import append_new
-from skyledger.sources.table import Batch, Partitioning, Table
+from skyledger.sources.table import Batch, Table
 from skyledger.sources.warehouse import Warehouse, by_arrival_day, by_day
-from skyledger.streaming.runner import StreamingJob, StreamOptions
+from skyledger.streaming.runner import StreamingJob, StreamOptions, aggregation_job
 
 # Gives a list as it stands. It is called for every micro-batch, so edits take effect at once.
 CurrentList = Callable[[], DataFrame]
@@ -56,10 +53,7 @@ def alerts(warehouse: Warehouse) -> Table:
 
 
 def distinct_lines(warehouse: Warehouse) -> Table:
-    """Partitioned by the first date in a line's text, which all its copies share."""
-    text = F.regexp_substr("line_text", F.lit(wire.DATE))
-    first_date = Partitioning("day", wire.read_field("generated_date", text))
-    return warehouse.table("distinct_lines", DISTINCT_LINES, first_date)
+    return warehouse.table("distinct_lines", DISTINCT_LINES, by_day("arrival"))
 
 
 def record_tracked(
@@ -101,7 +95,7 @@ def record_flights(
 
 def triggered_alerts(messages: DataFrame, plane_tracker: DataFrame) -> DataFrame:
     """The first trigger per aircraft, day and kind: being watched, or an emergency squawk."""
-    kinds = F.create_map(*(F.lit(item) for pair in fields.EMERGENCY_SQUAWKS.items() for item in pair))
+    kinds = F.create_map(*map(F.lit, chain(*fields.EMERGENCY_SQUAWKS.items())))
     heard = (
         identified(messages)
         .groupBy("aircraft", fields.date_seen(), kinds[F.col("squawk")].alias("declared"))
@@ -123,7 +117,10 @@ def raise_alerts(
     options: StreamOptions,
     plane_tracker: CurrentList | None = None,
 ) -> StreamingJob:
-    """Append each of the `triggered_alerts` to `alerts` once, in the batch that first has it."""
+    """Append each of the `triggered_alerts` to `alerts` once, in the batch that first has it.
+
+    The table itself remembers what was raised; a micro-batch looks up only its own days.
+    """
     table, plane_tracker = alerts(warehouse), plane_tracker or warehouse.plane_tracker
 
     def write(rows: DataFrame, batch: Batch) -> int:
@@ -135,12 +132,22 @@ def raise_alerts(
 def drop_repeated_lines(
     lines: DataFrame, warehouse: Warehouse, options: StreamOptions
 ) -> StreamingJob:
-    """Append each line, CRs aside, to `distinct_lines` once, in the batch that first brings it."""
-    table = distinct_lines(warehouse)
+    """Append each line, CRs aside, to `distinct_lines` once, in the batch that first brings it.
 
-    def write(rows: DataFrame, batch: Batch) -> int:
-        first_copy = F.min(F.struct("arrival", "line_id")).alias("first")
-        texts = rows.groupBy(parsing.line_text().alias("line_text")).agg(first_copy)
-        return append_new(table, texts.select("line_text", "first.*"), ["line_text"], batch)
-
-    return StreamingJob(lines.filter(parsing.has_content()), write, options)
+    A repeat may come at any time, so the state holds every line and belongs in RocksDB. Unlike
+    `dropDuplicates`, an aggregation folds a flood of copies before the shuffle. A line is new if
+    all its copies so far came in one micro-batch, which is then the current one.
+    """
+    table = distinct_lines(warehouse)
+    new_lines = (
+        lines.filter(parsing.has_content())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(parsing.line_text().alias("line_text"))
+        .agg(
+            F.min(F.struct("arrival", "line_id")).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        .filter("is_new")
+        .select("line_text", "first.*")
+    )
+    return aggregation_job(new_lines, table, partial(table.append, gather=True), options)

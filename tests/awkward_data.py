@@ -15,10 +15,16 @@ NAN, INF = float("nan"), float("inf")
 TICK = timedelta(microseconds=1)
 
 ADDRESSES = ["A061D9"] * 6 + ["a061d9", "A0025A", "A0025A", "ADF7C8", "A00001", "7C0001", "A05ED9"]
-ODD_ADDRESSES = [None, "", " A061D9", "~A00001", "A0000G", "A00000", "AFFFFF", "A061D9\n", "-A0001", "é"]
+ODD_ADDRESSES = [
+    *(None, "", " A061D9", "~A00001", "A0000G"),
+    *("A00000", "AFFFFF", "A061D9\n", "-A0001", "é"),
+]
 TAILS = ["N12345"] * 4 + ["N10", "N1", "N123AB", "N2", "N", "N113XD", "n12345", "N1 ", "", None]
 CALLSIGNS = ["ABC12   ", "abc12", " XYZ9", "XYZ77", "N12345", "n10 ", "   ", '"Q"', "É1", None]
-PLACES = [(40.0, -105.0), (40.02, -105.01), (40.3, -104.6), (0.0, 179.999), (0.0, -179.999), (89.999, 10)]
+PLACES = [
+    *((40.0, -105.0), (40.02, -105.01), (40.3, -104.6)),
+    *((0.0, 179.999), (0.0, -179.999), (89.999, 10)),
+]
 ODD_COORDINATES = [None, NAN, INF, -INF, 0.0, -33.9, 85.0, 90.0, 106.0, 180.0, -180.0, 255.0]
 
 ODD_FIELDS = [
@@ -30,6 +36,21 @@ ODD_FIELDS = [
     *("03:04:05.1234567", "03:60:00"),
 ]
 
+UPLOADS = [
+    *((1, "N7", True), (1, "n10", None), (2, "N8", True), (2, None, True), (3, "N10", True)),
+    *((4, "N9", True), (4, "N9", True), (5, "N8", False), (6, "", False)),
+]
+
+AIRFIELDS = [
+    (7, "Twin", 40.02, -105.0),
+    (3, "Twin", 40.02, -105.0),
+    (4, "Far", 40.36, -104.6),
+    (5, "Seam", 0.0, 180.0),
+    (6, "Pole", 90.0, 0.0),
+    (1, "Lost", 40.0, None),
+    (2, "Wrapped", 40.0, 255.0),
+]
+
 
 def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
@@ -41,22 +62,12 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         feed_lines=[(number, text, rng.choice(times)) for number, text in enumerate(lines)],
         feed_reads=_reads(rng, lines, times),
         flight_log=[(3 * number - 5, *_flight(rng, times)) for number in range(90)],
-        flight_entries=[
-            (entry_id, rng.choice([None, None, 1, 4, 7, 8]), *_flight(rng, times), rng.choice(times[:3]))
-            for entry_id in [-(2**63), 2**63 - 1, *range(-5, 20), *rng.sample(range(99, 2**50), 9)]
-        ],
+        flight_entries=_entries(rng, times),
         plane_tracker=[("N12345", False), ("N10", True), ("N1", None), ("N", True), ("n2", True)],
-        tracker_uploads=[
-            *((1, "N7", True), (1, "n10", None), (2, "N8", True), (2, None, True), (3, "N10", True)),
-            *((4, "N9", True), (4, "N9", True), (5, "N8", False), (6, "", False)),
-        ],
+        tracker_uploads=UPLOADS,
         tracker_changes=_changes(rng, times),
         fleet=[(rng.choice(TAILS), rng.choice(["Ada", "ada", None]), "piston") for _ in range(25)],
-        airfields=[
-            *((7, "Twin", 40.02, -105.0, 0), (3, "Twin", 40.02, -105.0, 0), (4, "Far", 40.36, -104.6, 0)),
-            *((5, "Seam", 0.0, 180.0, 0), (6, "Pole", 90.0, 0.0, 0), (1, "Lost", 40.0, None, 0)),
-            (2, "Wrapped", 40.0, 255.0, 0),
-        ],
+        airfields=AIRFIELDS,
     )
 
 
@@ -74,50 +85,54 @@ def _times(rng: random.Random, count: int) -> list[datetime]:
 
 
 def _messages(rng: random.Random, times: list[datetime]) -> list[dict]:
-    def sometimes(share: float, usual, odd: list):
-        return rng.choice(odd) if rng.random() < 0.04 else usual if rng.random() < share else None
-
-    rows = []
-    for number, time in enumerate(times):
-        for _ in range(rng.choice([1, 2, 4])):
-            lat, lon = PLACES[number // 25 % len(PLACES)] if rng.random() < 0.95 else PLACES[0]
-            generated = time - timedelta(hours=7, seconds=rng.choice([0, 0, 0.5, 60, 60.5, 61]))
-            time_of_day = generated.strftime("%H:%M:%S.%f")
-            rows.append(
-                {
-                    "message_type": sometimes(1, "MSG", [None, "A,B"]),
-                    "transmission_type": sometimes(1, rng.randint(1, 3), [None]),
-                    "session_id": 1,
-                    "aircraft_id": 1,
-                    "hex_ident": sometimes(1, rng.choice(ADDRESSES), ODD_ADDRESSES),
-                    "generated_date": sometimes(1, generated.date(), [None, date(1970, 1, 1)]),
-                    "generated_time": sometimes(1, time_of_day, [None, "24:00:00.000000", "3:04:05"]),
-                    "logged_date": generated.date(),
-                    "logged_time": time_of_day,
-                    "callsign": rng.choice(CALLSIGNS) if rng.random() < 0.2 else "",
-                    "altitude": sometimes(0.7, rng.choice([7000, 7500, 7501, 8000]), [-(2**31), 2**31 - 1, -1]),
-                    "ground_speed": sometimes(0.4, rng.choice([0.0, 99.9, 250.5]), [NAN, INF, 3e38]),
-                    "track": sometimes(0.6, 22.5 * number % 360, [NAN, -1.0, 0.0, 180.0, 360.0, 361.0]),
-                    "lat": sometimes(0.7, lat - rng.randrange(4) / 200, ODD_COORDINATES),
-                    "lon": sometimes(0.95, lon, ODD_COORDINATES),
-                    "vertical_rate": sometimes(0.4, [300, 301, -300, -301][number // 40 % 4], [-32768, 32767]),
-                    "squawk": sometimes(0.2, rng.choice([0, 400, 1200]), [7500, 7600, 7700, -1]),
-                    "emergency": sometimes(0.3, 0, [-1, 1]),
-                    "is_on_ground": sometimes(0.6, -(number // 12 % 2), [0, 1]),
-                    "parsed_time": sometimes(1, time, [None, time, datetime(1969, 12, 31, 23, 59, 59)]),
-                }
-            )
+    rows = [
+        _message(rng, number, time)
+        for number, time in enumerate(times)
+        for _ in range(rng.choice([1, 2, 4]))
+    ]
     rows += rng.sample(rows, 100) + [rows[0]] * 50
     rng.shuffle(rows)
     return rows
 
 
+def _message(rng: random.Random, number: int, time: datetime) -> dict:
+    def sometimes(share: float, usual, odd: list):
+        return rng.choice(odd) if rng.random() < 0.04 else usual if rng.random() < share else None
+
+    lat, lon = PLACES[number // 25 % len(PLACES)] if rng.random() < 0.95 else PLACES[0]
+    generated = time - timedelta(hours=7, seconds=rng.choice([0, 0, 0.5, 60, 60.5, 61]))
+    time_of_day = generated.strftime("%H:%M:%S.%f")
+    return {
+        "message_type": sometimes(1, "MSG", [None, "A,B"]),
+        "transmission_type": sometimes(1, rng.randint(1, 3), [None]),
+        "session_id": 1,
+        "aircraft_id": 1,
+        "hex_ident": sometimes(1, rng.choice(ADDRESSES), ODD_ADDRESSES),
+        "generated_date": sometimes(1, generated.date(), [None, date(1970, 1, 1)]),
+        "generated_time": sometimes(1, time_of_day, [None, "24:00:00.000000", "3:04:05"]),
+        "logged_date": generated.date(),
+        "logged_time": time_of_day,
+        "callsign": rng.choice(CALLSIGNS) if rng.random() < 0.2 else "",
+        "altitude": sometimes(0.7, rng.choice([7000, 7500, 7501, 8000]), [-(2**31), 2**31 - 1, -1]),
+        "ground_speed": sometimes(0.4, rng.choice([0.0, 99.9, 250.5]), [NAN, INF, 3e38]),
+        "track": sometimes(0.6, 22.5 * number % 360, [NAN, -1.0, 0.0, 180.0, 360.0, 361.0]),
+        "lat": sometimes(0.7, lat - rng.randrange(4) / 200, ODD_COORDINATES),
+        "lon": sometimes(0.95, lon, ODD_COORDINATES),
+        "vertical_rate": sometimes(0.4, [300, 301, -300, -301][number // 40 % 4], [-32768, 32767]),
+        "squawk": sometimes(0.2, rng.choice([0, 400, 1200]), [7500, 7600, 7700, -1]),
+        "emergency": sometimes(0.3, 0, [-1, 1]),
+        "is_on_ground": sometimes(0.6, -(number // 12 % 2), [0, 1]),
+        "parsed_time": sometimes(1, time, [None, time, datetime(1969, 12, 31, 23, 59, 59)]),
+    }
+
+
 def _lines(rng: random.Random) -> list[str | None]:
     sound = {"lat": "40.5", "lon": "-105.5"}
     lines = [line(**sound | {name: text}) for name in WIRE.names for text in ODD_FIELDS]
     lines += [line(hex_ident=rng.choice(ADDRESSES), callsign="ABC12   ") + "\r" for _ in range(99)]
     lines += [line(lat="x"), line(lat="1", session_id=""), line(logged_time="", squawk="99999")]
-    return lines + [None, "", "\r\r", " ", ",", line() + ",", line() * 400, line(callsign="z" * 40_000)]
+    lines += [None, "", "\r\r", " ", ",", line() + ",", line()[:9] + line() + "\r" + line(lat="x")]
+    return lines + [line() * 400, line(callsign="z" * 40_000)]
 
 
 def _reads(rng: random.Random, lines: list[str | None], times: list[datetime]) -> list[tuple]:
@@ -128,7 +143,8 @@ def _reads(rng: random.Random, lines: list[str | None], times: list[datetime]) -
         sent = rng.sample(texts, 40) + undecodable + [b"", b"\r", line(callsign="é€").encode()]
         stream = b"\r\n".join(rng.sample(sent, len(sent))) + b"\n" * (connection % 2)
         while stream:
-            size, read_id = rng.choice([0, 1, 2, 30, 70, 400]), read_id + rng.choice([1, 1, 900, 2**33])
+            size = rng.choice([0, 1, 2, 30, 70, 400])
+            read_id += rng.choice([1, 1, 900, 2**33])
             reads.append((read_id, connection, stream[:size], rng.choice(times)))
             stream = stream[size:]
     return reads + rng.sample(reads, 9)
@@ -143,10 +159,19 @@ def _flight(rng: random.Random, times: list[datetime]) -> tuple:
     return tail, pilot, rng.choice([start] * 9 + [None]), rng.choice([end] * 4 + [None])
 
 
+def _entries(rng: random.Random, times: list[datetime]) -> list[tuple]:
+    entry_ids = [-(2**63), 2**63 - 1, *range(-5, 20), *rng.sample(range(99, 2**50), 9)]
+    log_ids = [None, None, 1, 4, 7, 8]
+    return [
+        (entry_id, rng.choice(log_ids), *_flight(rng, times), rng.choice(times[:3]))
+        for entry_id in entry_ids
+    ]
+
+
 def _changes(rng: random.Random, times: list[datetime]) -> list[tuple]:
-    moments = rng.sample(times, 25)
+    moments, states = rng.sample(times, 25), [True, True, False, None]
     changes = [
-        (number, rng.choice(TAILS), rng.choice([True, True, False, None]), rng.random() < 0.2, rng.choice(moments))
+        (number, rng.choice(TAILS), rng.choice(states), rng.random() < 0.2, rng.choice(moments))
         for number in range(80)
     ]
     return changes + changes[:9]

@@ -32,7 +32,7 @@ LINES = [
     (16, line(generated_date=""), on_day(1, 10, 26, 5)),
 ]
 
-REASONS = ["field_count", "field_count", "bad_number", "out_of_range", "lat_without_lon", "bad_header"]
+REASONS = ["field_count"] * 2 + ["bad_number", "out_of_range", "lat_without_lon", "bad_header"]
 
 FLIGHTS = [
     (1, "N12345", "pilot_a", on_day(1, 10), on_day(1, 11)),

@@ -75,7 +75,8 @@ def test_expiry_spares_recent_watched_logged_and_timeless_messages(spark, wareho
     table = warehouse.messages
     table.append(enriched(spark, kept + expired))
     spans = [(at(), at(10)), (at(1), at(9)), (at(10), at(20))]
-    flights = frame(spark, [(n, "N1A", None, *span) for n, span in enumerate(spans)], schemas.FLIGHT_LOG)
+    logged = [(number, "N1A", None, *span) for number, span in enumerate(spans)]
+    flights = frame(spark, logged, schemas.FLIGHT_LOG)
     watchlist = frame(spark, [("N1", True), ("N1A", False)], schemas.PLANE_TRACKER)
     before = set(table.version().segments)
 

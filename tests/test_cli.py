@@ -44,7 +44,7 @@ def test_ingest_query_and_tidy_up(run, parquet, tmp_path):
     assert pq.read_table(tmp_path / "result")["n_num"].to_pylist() == ["N10"] * 4
 
     assert run("compact") == "3 days compacted\n"
-    assert len(run("unused").splitlines()) == 2
+    assert run("unused", "--grace-hours", 0).count("/write=") == 2
     expired = run("expire", "--keep-days", 1)
     assert expired == "2024-01-01: 8 rows deleted\n2024-01-02: 2 rows deleted\n"
 

@@ -38,7 +38,8 @@ MALFORMED += ["N1 ", "N-1", "N1\n", "N１"]
 
 
 def converted(spark, values, convert):
-    return dict(convert(spark.createDataFrame([(value,) for value in values], "text string")).collect())
+    texts = spark.createDataFrame([(value,) for value in values], "text string")
+    return dict(convert(texts).collect())
 
 
 @pytest.mark.parametrize("strict", [False, True])

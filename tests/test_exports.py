@@ -26,7 +26,8 @@ HEADER = {
 
 
 def lines_in(folder):
-    return [text for file in sorted(folder.glob("part-*")) for text in file.read_text().splitlines()]
+    files = sorted(folder.glob("part-*"))
+    return [text for file in files for text in file.read_text().splitlines()]
 
 
 def test_an_exported_archive_is_ingested_back_exactly(spark, tmp_path):
@@ -49,12 +50,13 @@ def test_feed_files_are_per_day_and_in_order_and_odd_rows_are_set_aside(spark, t
     exported = exports.export_feed(messages, str(tmp_path))
     first_day = lines_in(tmp_path / "feed" / "parsed_date=2025-03-08")
     assert [text.split(",")[4] for text in first_day] == ["A10", "A20", "A40", "A50"]
-    assert first_day[0] == ",3,1,1,A10,,2025/03/08,01:02:03.000004,2025/03/08,1:02:03,,,,,,,,0040,,,,"
+    clocks = "2025/03/08,01:02:03.000004,2025/03/08,1:02:03"
+    assert first_day[0] == f",3,1,1,A10,,{clocks},,,,,,,,0040,,,,"
     written = read_feed(spark, str(tmp_path / "feed")).select("value")
     assert written.count() == 6
     assert_same_rows(exported.select("value"), written)
     reasons = tuples(spark.read.parquet(str(tmp_path / "unexportable")), "reason")
-    assert [why for (why,) in reasons] == ["bad_header", "bad_number", "field_count", *["line_break"] * 2]
+    assert reasons == [("bad_header",), ("bad_number",), ("field_count",)] + [("line_break",)] * 2
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         exports.export_feed(messages, str(tmp_path))
 

@@ -30,8 +30,9 @@ def test_the_stored_log_keeps_its_key(spark, warehouse):
     new = entries(spark, (1, None, "pilot"))
     assert [flight_log.add_flights(new, warehouse, Batch("monday")) for _ in range(2)] == [1, 0]
     for log_id in (1, None):
+        clashing = frame(spark, [(2,), (log_id,)], schemas.FLIGHT_LOG)
         with pytest.raises(KeyViolation):
-            flight_log.import_flights(frame(spark, [(2,), (log_id,)], schemas.FLIGHT_LOG), warehouse)
+            flight_log.import_flights(clashing, warehouse)
     assert tuples(warehouse.flight_log(), "log_id") == [(1,)]
 
 
@@ -39,7 +40,8 @@ def test_an_older_correction_never_undoes_a_newer_one(spark, warehouse):
     flight_log.import_flights(frame(spark, [(1, "N1", "typo")], schemas.FLIGHT_LOG), warehouse)
     newer = entries(spark, (1, 1, "newer", at(9)), (2, 404, "unknown", at()))
     older = entries(spark, (3, 1, "older", at()))
-    assert [flight_log.correct_flights(rows, warehouse) for rows in (newer, newer, older)] == [1, 0, 0]
+    set_aside = [flight_log.correct_flights(rows, warehouse) for rows in (newer, newer, older)]
+    assert set_aside == [1, 0, 0]
     assert tuples(warehouse.flight_log("entry_id")) == [(1, None, "newer", None, None, 1)]
     aside = warehouse.table("unknown_corrections", schemas.FLIGHT_ENTRIES).read()
     assert tuples(aside, "log_id") == [(404,)]

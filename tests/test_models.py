@@ -40,8 +40,11 @@ def test_categories_are_learned_and_held_out_labels_play_no_part(spark, traffic)
     assert accuracy.min() >= 0.7
     assert scores["accuracy"] == pytest.approx(accuracy[True])
 
-    addressed = with_icao_address(fleet, "tail_number").withColumn("aircraft", F.upper("icao_address"))
-    spoiled = addressed.withColumn("category", F.when(is_held_out(), "balloon").otherwise(F.col("category")))
+    addressed = with_icao_address(fleet, "tail_number")
+    wrong_if_held_out = F.when(is_held_out(), "balloon").otherwise(F.col("category"))
+    spoiled = addressed.withColumn("aircraft", F.upper("icao_address")).withColumn(
+        "category", wrong_if_held_out
+    )
     again, _ = category.classify_aircraft(traffic, spoiled)
     assert tuples(again, "aircraft", "predicted") == tuples(predictions, "aircraft", "predicted")
 
@@ -51,7 +54,8 @@ def test_only_an_undisputed_category_is_a_label(spark):
     rows = [message(name, at(), altitude=1, ground_speed=float("nan")) for name in addresses]
     listed = [("N1", "piston"), ("N1", None), ("N1A", "piston"), ("N1A", "jet"), ("N1AB", "jet")]
     fleet = frame(spark, [(tail, None, kind) for tail, kind in [*listed, ("N10", "jet")]], FLEET)
-    result = category.classify_aircraft(frame(spark, [*rows, message("B", at(), altitude=1)]), fleet)
+    rows.append(message("NO SPEED", at(), altitude=1))
+    result = category.classify_aircraft(frame(spark, rows), fleet)
     assert tuples(result.predictions) == [
         ("A00001", "piston", False, "piston"),
         ("A00002", None, False, "piston"),
@@ -86,10 +90,11 @@ def test_flows_are_nearly_as_tight_as_the_best_of_many_runs(traffic):
 
 
 def test_a_crossing_needs_two_instants_in_range(spark):
-    places = [(0, 10.0, -105.0), (1, 41.0, -105.0), (1, 40.5, -104.0), (2, 45.0, -110.0), (3, None, 0.0)]
+    places = [(0, 10, -105), (1, 41, -105), (1, 40.5, -104), (2, 45, -110), (3, None, 0)]
     rows = [message("A", at(minute), lat=lat, lon=lon) for minute, lat, lon in places]
     rows += [message("B", at(), lat=lat, lon=-105.0) for lat in (40.0, 41.0)]
-    assert tuples(flows.cluster_flows(frame(spark, rows), RECEIVER)) == [("A", at(), 46, 30, -230, 300, 0)]
+    found = flows.cluster_flows(frame(spark, rows), RECEIVER)
+    assert tuples(found) == [("A", at(), 46, 30, -230, 300, 0)]
 
 
 def test_the_forecast_beats_a_constant(traffic):
@@ -103,9 +108,11 @@ def test_the_forecast_uses_only_whole_days_before_the_test_week(spark):
         return [message(f"A{number}", at(days=day)) for number in range(size)] * 2
 
     rows = crowd(0, 50) + crowd(1, 2) + crowd(2, 4) + crowd(3, 30) + crowd(7, 1) + crowd(10, 9)
-    found = tuples(forecast.forecast_traffic(frame(spark, [*rows, message("", at(days=5))])).predictions)
+    rows.append(message("", at(days=5)))
+    found = tuples(forecast.forecast_traffic(frame(spark, rows)).predictions)
     assert len(found) == 48
-    assert [row for row in found if row[1] or row[2]] == [(at(days=3), 30, 3.0), (at(days=7), 1, 3.0)]
+    busy_hours = [row for row in found if row[1] or row[2]]
+    assert busy_hours == [(at(days=3), 30, 3.0), (at(days=7), 1, 3.0)]
 
     untrained = forecast.forecast_traffic(frame(spark, crowd(0, 1) + crowd(1, 1) + crowd(2, 1)))
     assert tuples(untrained.predictions, "forecast") == [(0.0,)] * 24
@@ -123,12 +130,13 @@ def test_time_in_view_beats_the_training_mean(traffic):
 
 
 def test_time_in_view_sees_nothing_of_a_held_out_sighting_after_its_opening(spark):
-    known = [row for n in range(20) for row in flight(f"{n}1", at(), (-9 * n, 0), (9 * n, 0), steps=6 + n)]
+    flights = (flight(f"{n}1", at(), (-9 * n, 0), (9 * n, 0), steps=6 + n) for n in range(20))
+    known = [row for rows in flights for row in rows]
     target = flight("A0", at(), (-90, 0), (90, 0))
 
     def predicted(rows):
         result = time_in_view.predict_time_in_view(frame(spark, rows), RECEIVER).predictions
-        return {row[0]: row[1:] for row in tuples(result, "aircraft", "actual_minutes", "predicted_minutes")}
+        return {row.aircraft: row[-2:] for row in result.collect()}
 
     short, long = predicted(known + target[:7]), predicted(known + target)
     assert "01" not in short
@@ -145,11 +153,13 @@ def test_planted_corridors_are_found_with_their_flights(spark):
         "D": ("departure", (0, 0), (140, 0), (6_000, 30_000)),
         "A": ("arrival", (-140, -50), (0, -50), (30_000, 6_000)),
     }
-    rows = flight("CIRCUIT", at(), (0, 0), (1, 1)) + [message("E0", at(3.5), lat=44.0, lon=-101.0, altitude=0)]
+    bad_fix = message("E0", at(3.5), lat=44.0, lon=-101.0, altitude=0)
+    rows = [bad_fix, *flight("CIRCUIT", at(), (0, 0), (1, 1))]
     for name, (_, (x0, y0), (x1, y1), altitudes) in routes.items():
         for number in range(40):
             side = rng.uniform(-2, 2)
-            rows += flight(f"{name}{number}", at(number), (x0, y0 + side), (x1, y1 + side), altitudes)
+            lane = (x0, y0 + side), (x1, y1 + side)
+            rows += flight(f"{name}{number}", at(number), *lane, altitudes)
 
     found = corridors.learn_corridors(frame(spark, rows), RECEIVER).toPandas()
     assert len(found) == 160
@@ -165,15 +175,18 @@ def test_planted_corridors_are_found_with_their_flights(spark):
 
 def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
     route = ((-100, 5), (100, 5))
-    rows = [row for n in range(6) for day in range(10) for row in flight(f"A{n}", at(days=day), *route)]
+    usual = (flight(f"A{n}", at(days=day), *route) for n in range(6) for day in range(10))
+    rows = [row for reports in usual for row in reports]
     rows += flight("A0", at(days=11), (5, -100), (5, 100))
     rows += flight("A1", at(days=11), *route, altitudes=(8_000, 8_000))
     rows += flight("A2", at(days=11), *route, speed=90.0)
     rows += flight("A3", at(days=11, hours=9), *route)
     rows += [message("QUIET", at()), message(None, at(), altitude=1)]
 
-    scored = anomalies.score_sightings(frame(spark, rows), RECEIVER).orderBy(F.desc("score")).collect()
+    scores = anomalies.score_sightings(frame(spark, rows), RECEIVER)
+    scored = scores.orderBy(F.desc("score")).collect()
     assert len(scored) == 65
-    causes = {row.aircraft: row.main_cause for row in scored[:4] if row.session_start >= at(days=11)}
+    assert all(row.session_start >= at(days=11) for row in scored[:4])
+    causes = {row.aircraft: row.main_cause for row in scored[:4]}
     assert causes == {"A0": "path", "A1": "altitude", "A2": "speed", "A3": "hour"}
     assert scored[3].score > 3 * scored[4].score

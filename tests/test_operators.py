@@ -3,15 +3,18 @@
 import random
 import statistics
 from collections import defaultdict
-from itertools import accumulate
+from datetime import datetime, timedelta
+from itertools import accumulate, product
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from skyledger.operators import ranking
+from skyledger.operators import ranking, views
 from skyledger.operators.components import with_component
+from skyledger.operators.interval_totals import BLOCK_BITS, interval_totals
+from skyledger.operators.sessions import row_count
 from skyledger.operators.timeline import with_previous
-from skyledger.schemas import struct
+from skyledger.schemas import FLIGHT_LOG, SQUITTERS, struct
 from tests.support import at, frame, message, tuples
 
 
@@ -36,9 +39,8 @@ def test_running_totals_across_blocks(spark):
     places = sorted(rng.sample(range(-500, 500), 200))
     amounts = [rng.randint(-3, 9) for _ in places]
     rows = [(key, *pair) for key in (1, 2) for pair in zip(places, amounts)]
-    totals = ranking.with_total_before(
-        integers(spark, rows, "key", "place", "amount"), ["key"], "place", "amount", "before", (3, 2)
-    )
+    table = integers(spark, rows, "key", "place", "amount")
+    totals = ranking.with_total_before(table, ["key"], "place", "amount", "before", (3, 2))
     assert [row[-1] for row in tuples(totals)] == [0, *accumulate(amounts[:-1])] * 2
 
 
@@ -46,7 +48,8 @@ def test_exact_medians(spark):
     rng = random.Random(0)
     values = [-(2**40), -1, 0, 1, 2, 2**20 - 1, 2**20, 2**21]
     groups = {key: rng.choices(values, k=1 + key % 12) for key in range(150)}
-    rows = integers(spark, [(key, value) for key in groups for value in groups[key]], "key", "value")
+    pairs = [(key, value) for key in groups for value in groups[key]]
+    rows = integers(spark, pairs, "key", "value")
     medians = ranking.middle_values(ranking.value_counts(rows, ["key"], "value"), ["key"], "value")
     assert tuples(medians) == [
         (key, statistics.median_low(group), statistics.median_high(group))
@@ -58,5 +61,24 @@ def test_the_previous_row_is_found_however_far_back(spark):
     times = [at(), at(1), at(15), at(days=400), at(1, days=400)]
     rows = frame(spark, [message(name, time) for name in ("A", None) for time in times])
     found = with_previous(rows, ["hex_ident"], ["parsed_time"])
-    pairs = tuples(found.select("hex_ident", F.col("previous.parsed_time").alias("before"), "parsed_time"))
+    pairs = tuples(found, "hex_ident", "previous.parsed_time", "parsed_time")
     assert pairs == [(name, *pair) for name in (None, "A") for pair in zip([None, *times], times)]
+
+
+def test_interval_totals_at_and_beside_the_edges_of_every_block(spark):
+    origin = datetime.min + timedelta(microseconds=900_000 << BLOCK_BITS[-2])
+    edges = {count << bits for bits in BLOCK_BITS[:-1] for count in (0, 1, 3)}
+    micros = sorted({edge + nudge for edge in edges for nudge in (-1, 0, 1)})
+    times = [origin + timedelta(microseconds=each) for each in micros]
+    bounds = list(product([datetime.min, *times, datetime.max], repeat=2))
+
+    reports = [{"n_num": tail, "parsed_time": time} for tail in ("N1", None) for time in times]
+    points = frame(spark, [*reports, *reports, {"n_num": "N1"}], SQUITTERS)
+    logged = [(number, "N1", None, *span) for number, span in enumerate(bounds)]
+    odd = [(-1, None, None, datetime.min, datetime.max), (-2, "N1", None, datetime.min, None)]
+    intervals = views.flights(frame(spark, logged + odd, FLIGHT_LOG))
+
+    measures = {"points": row_count(), "last": (F.max, "parsed_time")}
+    totals = interval_totals(points, intervals, "log_id", **measures)
+    inside = [[time for time in times if start < time < end] for start, end in bounds]
+    assert tuples(totals) == [(n, 2 * len(held), held[-1]) for n, held in enumerate(inside) if held]

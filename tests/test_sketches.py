@@ -49,4 +49,5 @@ def test_heavy_aircraft_are_found_among_far_more_aircraft_than_counters(spark):
     names = [name for name, count in (heavy | {"UNDER": 99}).items() for _ in range(count)]
     names += [f"{number:06X}" for number in range(50_000 - len(names))]
     messages = frame(spark, [message(name, None) for name in [*names, "", None]])
-    assert tuples(sketches.heavy_aircraft(messages)) == [(*pair, 50_000) for pair in sorted(heavy.items())]
+    expected = [(name, count, 50_000) for name, count in sorted(heavy.items())]
+    assert tuples(sketches.heavy_aircraft(messages)) == expected

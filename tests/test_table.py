@@ -1,6 +1,7 @@
 """Atomic, repeatable changes to stored tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql.types import IntegerType, StringType
 
 from skyledger.schemas import struct
 from skyledger.sources.merge import append_new, upsert
-from skyledger.sources.table import Batch, ConflictError, Partitioning, Table, unused_folders
+from skyledger.sources.table import Batch, ConflictError, Partitioning, Table, unused_paths
 from tests.support import frame, tuples
 
 SCHEMA = struct(key=IntegerType(), text=StringType())
@@ -48,7 +49,7 @@ def test_failed_and_uncommitted_writes_are_invisible(open_table, rows):
     assert tuples(open_table().read()) == [(1, "kept")]
 
 
-def test_an_edit_replaces_only_its_partitions_and_deletes_no_file(spark, open_table, rows):
+def test_an_edit_replaces_only_its_partitions_and_deletes_no_file(open_table, rows):
     table = open_table()
     table.append(rows((1, "old"), (11, "other"), (None, "old")))
     earlier = table.read()
@@ -57,8 +58,20 @@ def test_an_edit_replaces_only_its_partitions_and_deletes_no_file(spark, open_ta
 
     assert tuples(table.read()) == [(1, "new"), (11, "other")]
     assert earlier.count() == 3
-    unused = [Path(folder).name for folder in unused_folders(spark, table.path)]
-    assert unused == ["tens=0", "tens=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_only_what_was_not_needed_lately_is_listed_as_unused(spark, open_table, rows):
+    table = open_table()
+    table.append(rows((1, "old"), (11, "other")))
+    table.edit({"0"}).replace(rows((1, "new")))
+    (abandoned,), _ = table.stage(rows((2, "never committed")))
+    assert unused_paths(spark, table.path) == []
+
+    unused = [Path(path) for path in unused_paths(spark, table.path, timedelta(0))]
+    expected = ["000000000001.json", "tens=0", Path(abandoned.path).parent.name]
+    assert [path.name for path in unused] == expected
+    unused[0].unlink()
+    assert tuples(open_table().read()) == [(1, "new"), (11, "other")]
 
 
 def test_an_edit_fails_if_the_table_changed_meanwhile(open_table, rows):

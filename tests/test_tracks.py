@@ -24,7 +24,8 @@ def rows():
     for step in range(400):
         minute += rng.choice([0, 0.05, 0.1, 0.5]) + {150: 14.5, 300: 16}.get(step, 0)
         lost = rng.random() < 0.15 or 200 <= step < 206
-        lat = rng.choice([10.0, 45.0, 91.0, None, math.nan]) if lost else 40 + math.sin(minute / 5) / 9
+        on_course = 40 + math.sin(minute / 5) / 9
+        lat = rng.choice([10.0, 45.0, 91.0, None, math.nan]) if lost else on_course
         altitude = rng.choice([None, 90_000, -(2**31)]) if lost else int(7000 + 90 * minute)
         patrol.append(message("a00001", at(minute), lat=lat, lon=minute / 99, altitude=altitude))
     patrol += patrol[::7] + [message(None, at(), lat=1.0, lon=1.0), message("B", None, altitude=1)]
@@ -94,12 +95,15 @@ def test_altitude_smoothing(spark, rows, piece_points):
             spike = abs(innovation) > 10 * math.sqrt(variance)
             if not spike:
                 gain = covariance[:, 0] / variance
-                state, covariance = state + gain * innovation, covariance - np.outer(gain, covariance[0])
+                state = state + gain * innovation
+                covariance = covariance - np.outer(gain, covariance[0])
             expected.append((aircraft, time, reported, state[0], round(60 * state[1]), spike))
 
     actual = tuples(filters.smooth_altitudes(frame(spark, rows), piece_points))
     assert any(row[-1] for row in actual)
-    assert actual == [(*row[:3], pytest.approx(row[3], rel=1e-9), *row[4:]) for row in sorted(expected)]
+    assert actual == [
+        (*row[:3], pytest.approx(row[3], rel=1e-9), *row[4:]) for row in sorted(expected)
+    ]
 
 
 def off_segment(point, start, end):
@@ -120,13 +124,15 @@ def inner_points_needed(fixes):
 @pytest.mark.parametrize(("piece_points", "allowance"), [(WHOLE, 1), (100, 1.25)])
 def test_simplification_is_within_tolerance_and_thrifty(spark, rows, piece_points, allowance):
     loop = [message("LOOP", at(n), lat=lat, lon=0.0) for n, lat in enumerate([0.0, 0.0, 1.0, 0.0])]
-    kept = set(tuples(tracks.simplify(frame(spark, rows + loop), RECEIVER, piece_points=piece_points)))
+    messages = frame(spark, rows + loop)
+    kept = set(tuples(tracks.simplify(messages, RECEIVER, piece_points=piece_points)))
     needed = accounted = 0
     for (aircraft, start), fixes in sessions_of(rows + loop, position).items():
         places = [n for n, (time, fix) in enumerate(fixes) if (aircraft, time, start, *fix) in kept]
         assert (places[0], places[-1]) == (0, len(fixes) - 1)
         for first, last in pairwise(places):
-            assert all(off_segment(fix, fixes[first], fixes[last]) <= 0.1 for fix in fixes[first:last])
+            segment = fixes[first], fixes[last]
+            assert all(off_segment(fix, *segment) <= 0.1 for fix in fixes[first:last])
         needed += min(len(fixes), 2) + inner_points_needed(fixes)
         accounted += len(places)
     assert accounted == len(kept) <= allowance * needed
@@ -135,7 +141,9 @@ def test_simplification_is_within_tolerance_and_thrifty(spark, rows, piece_point
 @pytest.mark.parametrize("piece_points", [WHOLE, 16])
 def test_two_aircraft_on_one_address_are_untangled(spark, piece_points):
     eastbound = [message("A1", at(seconds=10 * n), lat=40.0, lon=-105 + n / 50) for n in range(40)]
-    westbound = [message("a1", at(seconds=15 * n), lat=40.2, lon=-104.2 - n / 40) for n in range(30)]
+    westbound = [
+        message("a1", at(seconds=15 * n), lat=40.2, lon=-104.2 - n / 40) for n in range(30)
+    ]
     bad_fix = [message("A1", at(seconds=101), lat=-33.0, lon=0.0)]
     other = [message("B2", at(n), lat=40.0, lon=-105.0) for n in range(6)]
     groups = [(eastbound, "shared"), (westbound, "shared"), (bad_fix, "stray"), (other, "sole")]
@@ -144,7 +152,8 @@ def test_two_aircraft_on_one_address_are_untangled(spark, piece_points):
 
     found = defaultdict(list)
     for row in sorted(split_tracks(messages, piece_points).collect()):
-        found[row.track_id, row.track_points, row.track_kind].append((row.parsed_time, row.lat, row.lon))
+        track = row.track_id, row.track_points, row.track_kind
+        found[track].append((row.parsed_time, row.lat, row.lon))
     assert sorted((fixes, points, kind) for (_, points, kind), fixes in found.items()) == sorted(
         ([(row["parsed_time"], row["lat"], row["lon"]) for row in group], len(group), kind)
         for group, kind in groups
@@ -156,5 +165,5 @@ def test_every_position_lands_on_a_flyable_track(spark, rows):
     for row in sorted(split_tracks(frame(spark, rows)).collect()):
         found[row.track_id].append((row.parsed_time, (row.lat, row.lon), row.aircraft))
     assert all(is_flyable(*leg) for fixes in found.values() for leg in pairwise(fixes))
-    positions = {(row["parsed_time"], position(row), (row["hex_ident"] or "").upper()) for row in rows}
-    assert sorted(fix for fixes in found.values() for fix in fixes) == sorted(filter(all, positions))
+    reports = {(r["parsed_time"], position(r), (r["hex_ident"] or "").upper()) for r in rows}
+    assert sorted(fix for fixes in found.values() for fix in fixes) == sorted(filter(all, reports))
