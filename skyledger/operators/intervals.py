@@ -64,7 +64,7 @@ def _per_bucket(intervals: DataFrame, points: DataFrame, key: str = "n_num") ->
     proper = intervals.filter(F.col("start_time") < F.col("end_time"))
     occupied = points.select(key, _bucket("parsed_time").alias("_bucket")).distinct()
     short = proper.filter(is_short).withColumn("_bucket", F.explode(F.sequence(first, last)))
-    long = proper.filter(~is_short).join(occupied, key)
+    long = occupied.join(proper.filter(~is_short), key)
     touched = long.filter(F.col("_bucket").between(first, last))
     return short.unionByName(touched).withColumnRenamed(key, "_key")
 

@@ -26,6 +26,17 @@ def read_capture(
     return _reader(spark, streaming, batch_files).schema(schema).parquet(path)
 
 
+def on_all_cores(lines: DataFrame) -> DataFrame:
+    """Spread a batch that has too few splits to keep the cores busy; leave a large one alone.
+
+    A micro-batch is often a single file, and parsing a line costs far more than moving it.
+    """
+    spark = lines.sparkSession
+    tasks_after_shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = min(spark.sparkContext.defaultParallelism, tasks_after_shuffle)
+    return lines.hint("rebalance") if lines.rdd.getNumPartitions() < 0.75 * cores else lines
+
+
 def _reader(
     spark: SparkSession, streaming: bool, batch_files: int | None
 ) -> DataFrameReader | DataStreamReader:
