@@ -4,7 +4,11 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+import signal
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +107,8 @@ def _stream(args: argparse.Namespace) -> None:
         job = stream_into_database(lines, warehouse, options, receiver, database, "arrival")
     else:
         job = ingest_stream(lines, warehouse, options, receiver, "arrival")
-    print(f"{job.wait()} rows written")
+    with _stop_signals() as stop_requested:
+        print(f"{job.wait(stop_requested)} rows written")
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -144,13 +149,13 @@ def _unused(args: argparse.Namespace) -> None:
 
 def _export(args: argparse.Namespace) -> None:
     """Write the message table out as feed text, map tiles, GeoJSON or without its repeats."""
-    EXPORTS[args.kind](_warehouse(args).squitters(), args.target)
+    EXPORTS[args.kind](_warehouse(args).squitters(args.first_day, args.last_day), args.target)
 
 
 def _sql(args: argparse.Namespace) -> None:
     """Query the three tables and five views."""
     warehouse = _warehouse(args)
-    register_warehouse(warehouse)
+    register_warehouse(warehouse, args.first_day, args.last_day)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -167,6 +172,18 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:28} {inspect.getdoc(plan)}")
 
 
+@contextmanager
+def _stop_signals() -> Iterator[Event]:
+    """An event that Ctrl-C or a service manager's stop sets, instead of ending the process."""
+    requested, numbers = Event(), (signal.SIGINT, signal.SIGTERM)
+    previous = [signal.signal(number, lambda *_: requested.set()) for number in numbers]
+    try:
+        yield requested
+    finally:
+        for number, handler in zip(numbers, previous):
+            signal.signal(number, handler)
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -195,8 +212,11 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, located, database, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    stored, days, located, database, output = shared
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
+    days.add_argument("--first-day", type=date.fromisoformat, help="skip earlier arrival days")
+    days.add_argument("--last-day", type=date.fromisoformat, help="skip later arrival days")
     located.add_argument("--lat", type=float, required=True, help="latitude of the receiver")
     located.add_argument("--lon", type=float, required=True, help="longitude of the receiver")
     database.add_argument("--database-url", help="JDBC URL; ingested messages go there instead")
@@ -210,9 +230,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(run)
-        command = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
+        command = commands.add_parser(name, parents=groups, help=purpose, description=purpose)
         command.set_defaults(command=run)
         return command
 
@@ -244,11 +264,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--table", default="squitters")
     command.add_argument("--grace-hours", type=float, default=GRACE / clock.HOUR)
 
-    command = add("export", _export, stored)
+    command = add("export", _export, stored, days)
     command.add_argument("kind", choices=EXPORTS)
     command.add_argument("target")
 
-    add("sql", _sql, stored, output).add_argument("statement")
+    add("sql", _sql, stored, days, output).add_argument("statement")
 
     command = add("run", _run, located, output)
     command.add_argument("name", choices=all_plans(), metavar="name")

@@ -11,7 +11,7 @@ from skyledger.functions.common import ColumnOrName, as_column, is_finite
 
 SEED = 7
 
-# Training data is dealt out in partitions of this many rows.
+# Training makes many short passes, which smaller partitions than this would only slow down.
 ROWS_PER_PARTITION = 25_000
 
 
@@ -39,4 +39,6 @@ def feature_vector(numbers: Sequence[ColumnOrName], missing: float = -1e6) -> Co
 
 def in_fixed_layout(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
     """Spark ML samples by partition and position, so fix both and a seed gives one model."""
-    return rows.repartition(1 + count // ROWS_PER_PARTITION, *key).sortWithinPartitions(*key)
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(1 + count // ROWS_PER_PARTITION, most)
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)

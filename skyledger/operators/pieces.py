@@ -35,24 +35,28 @@ Step = Callable[[Iterable[tuple], State], tuple[list[tuple], State]]
 def cut_into_pieces(
     rows: DataFrame, is_point: Column, points: DataFrame, size: int = PIECE_POINTS
 ) -> DataFrame:
-    """Gather `points` into rows of (aircraft, session_start, piece, points).
+    """Gather `points` into rows of (aircraft, session_start, is_cut, piece, points).
 
     Sessions are those of `rows`, and `points` has at most one row for each of them that passes
     `is_point`. An array holds at most `size` structs in time order: `micros` since the start of
-    the session, then the point's other columns.
+    the session, then the point's other columns. Unless `is_cut`, it is its whole session.
     """
     values = [name for name in points.columns if name not in ("aircraft", "parsed_time")]
-    in_session = Window.partitionBy(*SESSION_KEY).orderBy("slot")
+    session, room = Window.partitionBy(*SESSION_KEY), F.col("room")
     slots = session_slots(rows, room=(F.sum, is_point.eqNullSafe(True).cast("long"))).select(
-        *SESSION_KEY, "slot", (F.sum("room").over(in_session) - F.col("room")).alias("before")
+        *SESSION_KEY,
+        "slot",
+        (F.sum(room).over(session.orderBy("slot")) - room).alias("before"),
+        (F.sum(room).over(session) > size).alias("is_cut"),
     )
+    piece = quotient(F.col("before") + F.col("place"), size).alias("piece")
     in_slot = Window.partitionBy("aircraft", "slot").orderBy("parsed_time", *values)
     point = F.struct(clock.micros_between("session_start", "parsed_time").alias("micros"), *values)
     return (
         points.withColumn("slot", session_slot())
         .withColumn("place", F.row_number().over(in_slot) - 1)
         .join(slots, ["aircraft", "slot"])
-        .groupBy(*SESSION_KEY, quotient(F.col("before") + F.col("place"), size).alias("piece"))
+        .groupBy(*SESSION_KEY, "is_cut", piece)
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
     )
 
@@ -77,8 +81,10 @@ def scan(pieces: DataFrame, step: Step, result: StructType) -> DataFrame:
     """Add `results` to each piece, exactly as if `step` had run through its whole session."""
     run = _runner(step, result)
     pieces = materialize(pieces)
+    whole, cut = pieces.filter(~F.col("is_cut")), pieces.filter("is_cut")
     return (
-        pieces.join(_entry_states(pieces, run), PIECE_KEY, "left")
+        cut.join(_entry_states(cut, run), PIECE_KEY)
+        .unionByName(whole, allowMissingColumns=True)
         .withColumn("results", run("points", "entry")["results"])
         .drop("entry")
     )
@@ -96,7 +102,6 @@ def _entry_states(pieces: DataFrame, run: Callable[..., Column]) -> DataFrame:
     states = materialize(
         pieces.select(*PIECE_KEY)
         .withColumn("next_piece", F.lead("piece").over(order))
-        .filter(has_next | (F.col("piece") > 0))
         .withColumns({"entry": F.lit(None).cast(STATE_TYPE), "stale": has_next})
     )
     while not states.filter("stale").isEmpty():

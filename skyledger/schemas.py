@@ -1,5 +1,6 @@
 """Declared schemas of the stored tables and of the input files. Nothing is inferred."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -23,6 +24,11 @@ def struct(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of `schema`, in its order and types. A missing column is an error."""
+    return rows.select(*schema.names).to(schema)
+
+
 # Times of day are fixed-width 'HH:mm:ss.SSSSSS' text. Timestamps hold UTC wall time.
 SQUITTERS = struct(
     message_type=StringType(),

@@ -31,8 +31,13 @@ STORED = {
 }
 
 
+def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder is a warehouse that has the named table."""
+    return name in STORED and Folder(spark, data_dir).exists(f"{name}/{VERSIONS_FOLDER}")
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, in its declared schema."""
-    if name in STORED and Folder(spark, data_dir).exists(f"{name}/{VERSIONS_FOLDER}"):
+    if is_stored(spark, data_dir, name):
         return STORED[name](Warehouse(spark, data_dir)).select(*INPUTS[name].names)
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -1,21 +1,15 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
+import os
 import re
 import uuid
+from contextlib import suppress
 from datetime import UTC, datetime
-from typing import NamedTuple
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A child of a folder, and the number and total size of the files in or under it."""
-
-    name: str
-    files: int
-    size: int
-
-
 class Folder:
     """A folder addressed through Hadoop's file system API, with the session's credentials."""
 
@@ -28,16 +22,15 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def entries(self, name: str) -> list[Entry]:
-        """The children of a subfolder, leaving out those that Spark treats as hidden."""
-        found = []
-        for status in self._fs.listStatus(self._child(name)):
-            path = status.getPath()
-            child = path.getName()
-            if not child.startswith(("_", ".")):
-                content = self._fs.getContentSummary(path)
-                found.append(Entry(child, content.getFileCount(), content.getLength()))
-        return sorted(found)
+    def children(self, name: str = "") -> list[str]:
+        """The names in a subfolder, leaving out those that Spark treats as hidden."""
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
+        return sorted(child for child in names if not child.startswith(("_", ".")))
+
+    def measure(self, name: str) -> tuple[int, int]:
+        """The number of files under a subfolder, and their total size in bytes."""
+        content = self._fs.getContentSummary(self._child(name))
+        return content.getFileCount(), content.getLength()
 
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, which may lead through subfolders."""
@@ -58,18 +51,45 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear whole. Returns False, and leaves it be, if the name is taken."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        target, content = self._child(name), text.encode()
+        if self._fs.getUri().getScheme() == "file":
+            # Some mounted file systems have no hard links; those get the rename after all.
+            with suppress(OSError):
+                return _publish_by_link(Path(target.toUri().getPath()), content)
+        draft = target.suffix(_draft_suffix())
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        if not self.exists(name) and self._fs.rename(draft, self._child(name)):
+        if not self._fs.exists(target) and self._fs.rename(draft, target):
             return True
         self._fs.delete(draft, False)
-        if not self.exists(name):
-            raise OSError(f"Could not create {self.path}/{name}")
+        if not self._fs.exists(target):
+            raise OSError(f"Could not create {target}")
         return False
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def _publish_by_link(target: Path, content: bytes) -> bool:
+    """A POSIX rename would silently replace another writer's file, but a new link fails."""
+    draft = target.with_name(target.name + _draft_suffix())
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    with draft.open("xb") as file:
+        file.write(content)
+        file.flush()
+        os.fsync(file)
+    try:
+        target.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        with suppress(OSError):
+            draft.unlink()
+    return True
+
+
+def _draft_suffix() -> str:
+    return f".{uuid.uuid4().hex}.draft"

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.schemas import conformed
 from skyledger.sources.files import Folder
 
 VERSIONS_FOLDER = "_versions"
@@ -131,7 +132,7 @@ class Table:
         into few files per partition, and still splits a partition that is large.
         """
         folder = f"{_write_name(datetime.now(UTC))}-{uuid.uuid4().hex}"
-        rows = rows.to(self.schema)
+        rows = conformed(rows, self.schema)
         partition_by = []
         if self.partitioning is not None:
             partition_by = [self.partitioning.name]
@@ -170,12 +171,14 @@ class Table:
                 return True
 
     def _segments_in(self, folder: str) -> list[Segment]:
-        entries = self._folder.entries(folder)
         if self.partitioning is None:
-            return [Segment(folder, None, len(entries), sum(file.size for file in entries))]
+            partitions = {folder: None}
+        else:
+            names = self._folder.children(folder)
+            partitions = {f"{folder}/{name}": _partition(name) for name in names}
         return [
-            Segment(f"{folder}/{entry.name}", _partition(entry.name), entry.files, entry.size)
-            for entry in entries
+            Segment(path, partition, *self._folder.measure(path))
+            for path, partition in partitions.items()
         ]
 
 
@@ -222,9 +225,9 @@ def unused_paths(spark: SparkSession, path: str, grace: timedelta = GRACE) -> li
     unused = list(takewhile(root.exists, older))
 
     partly_used = {name.partition("/")[0] for name in used} - used
-    for write in (entry.name for entry in root.entries("")):
+    for write in root.children():
         if write in partly_used:
-            unused += {f"{write}/{entry.name}" for entry in root.entries(write)} - used
+            unused += {f"{write}/{name}" for name in root.children(write)} - used
         elif write not in used and write.startswith("write=") and write < _write_name(cutoff):
             unused.append(write)
     return [f"{root.path}/{name}" for name in sorted(unused)]

@@ -1,5 +1,6 @@
 """The standard tables under one folder."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,17 +72,13 @@ class Warehouse:
     def watchlist(self) -> Table:
         return self.table("plane_tracker", STORED_WATCHLIST)
 
-    def squitters(self, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
-        """The committed messages. With ISO dates, only those arrival days are listed and read."""
-        if first_day is None and last_day is None:
-            return self.messages.read()
-        return self.messages.read(
-            [
-                segment
-                for segment in self.messages.version().segments
-                if (day := segment.partition) and (first_day or day) <= day <= (last_day or day)
-            ]
-        )
+    def squitters(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The committed messages. With either bound, only those arrival days are even listed."""
+        segments = self.messages.version().segments
+        if first_day or last_day:
+            first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+            segments = [each for each in segments if first <= (each.partition or "") <= last]
+        return self.messages.read(segments)
 
     def flight_log(self, *bookkeeping: str) -> DataFrame:
         """The current flight log, with any of its bookkeeping columns."""

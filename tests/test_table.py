@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from skyledger.schemas import struct
+from skyledger.sources.files import Folder
 from skyledger.sources.merge import append_new, upsert
 from skyledger.sources.table import Batch, ConflictError, Partitioning, Table, unused_paths
 from tests.support import frame, tuples
@@ -95,12 +97,25 @@ def test_segments_can_be_replaced_beside_an_append_but_not_twice(open_table, row
 
 
 def test_concurrent_commits_all_land(open_table):
-    writers = [f"writer {number}" for number in range(24)]
+    writers = [f"writer {number}" for number in range(100)]
     with ThreadPoolExecutor(8) as pool:
         assert all(pool.map(lambda name: open_table().commit([], batch=Batch(name)), writers))
     assert set(open_table().version().batches) == set(writers)
 
 
+def test_commits_also_work_without_hard_links(spark, open_table, rows, monkeypatch):
+    monkeypatch.setattr(Path, "hardlink_to", Mock(side_effect=PermissionError))
+    table = open_table()
+    table.append(rows((1, "kept")))
+    assert not Folder(spark, table.path).publish_text("_versions/000000000001.json", "{}")
+    assert tuples(open_table().read()) == [(1, "kept")]
+
+
+def test_rows_that_lack_a_column_are_refused(open_table, rows):
+    with pytest.raises(PySparkException, match="UNRESOLVED_COLUMN"):
+        open_table().append(rows((1, "x")).drop("text"))
+
+
 def test_merges(open_table, rows):
     table = open_table()
     table.append(rows((1, "a"), (None, "a")))
