@@ -15,37 +15,23 @@ from skyledger.operators.timeline import with_running_max
 
 
 def flight_summaries(flight_log: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each logged flight with when it was heard, and how high, how fast and how far it flew.
-
-    Legs are measured once per tail number. A flight has those that end within it, less the one
-    that leads into it from before its start.
-    """
+    """Each logged flight with when it was heard, and how high, how fast and how far it flew."""
     flights = views.flights(flight_log)
     rows = views.only_tails(messages.filter(F.col("parsed_time").isNotNull()), flights)
-    positions = rows.filter(fields.has_position()).select("n_num", *FIX).distinct()
-    leg = F.struct(F.col("previous.parsed_time").alias("start"), "parsed_time", "leg_nm")
-    legs = with_legs(positions, "n_num").filter("is_flyable")
-    facts = rows.select("n_num", "parsed_time", "altitude", "ground_speed").unionByName(
-        legs.select("n_num", "parsed_time", leg.alias("leg")), allowMissingColumns=True
-    )
-    totals = interval_totals(
-        facts,
+    heard = interval_totals(
+        rows,
         flights,
         "log_id",
-        messages=(F.sum, F.isnull("leg").cast("long")),
+        messages=row_count(),
         first_seen=(F.min, "parsed_time"),
         last_seen=(F.max, "parsed_time"),
         max_altitude=(F.max, "altitude"),
         max_ground_speed=(F.max, "ground_speed"),
-        flown_nm=(F.sum, "leg.leg_nm"),
-        first_leg=(F.min, "leg"),
     )
-    lead_in = F.when(F.col("first_leg.start") <= F.col("start_time"), F.col("first_leg.leg_nm"))
     return (
-        flight_log.select("log_id", "n_num_log", "start_time")
-        .join(totals, "log_id", "left")
-        .withColumn("flown_nm", F.col("flown_nm") - lead_in.otherwise(0.0))
-        .drop("start_time", "first_leg")
+        flight_log.select("log_id", "n_num_log")
+        .join(heard, "log_id", "left")
+        .join(_flown(flights, rows), "log_id", "left")
         .fillna({"messages": 0, "flown_nm": 0.0})
     )
 
@@ -129,3 +115,18 @@ def proposed_ends(
         .agg(F.min("end_time").alias("proposed_end"))
     )
     return open_flights.join(proposals, "log_id", "left")
+
+
+def _flown(flights: DataFrame, rows: DataFrame) -> DataFrame:
+    """`flown_nm` per flight, leaving out impossible legs.
+
+    Legs are measured once per tail number. A flight has those that end within it, less the one
+    that leads into it from before its start.
+    """
+    positions = rows.filter(fields.has_position()).select("n_num", *FIX).distinct()
+    legs = with_legs(positions, "n_num").filter("is_flyable")
+    leg = F.struct(F.col("previous.parsed_time").alias("start"), "parsed_time", "leg_nm")
+    totals = interval_totals(legs, flights, "log_id", nm=(F.sum, "leg_nm"), first=(F.min, leg))
+    lead_in = F.when(F.col("first.start") <= F.col("start_time"), F.col("first.leg_nm"))
+    flown_nm = (F.col("nm") - lead_in.otherwise(0.0)).alias("flown_nm")
+    return totals.join(flights, "log_id").select("log_id", flown_nm)

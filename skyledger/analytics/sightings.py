@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions import clock, fields, geo
+from skyledger.functions import fields, geo
 from skyledger.functions.geo import Receiver
 from skyledger.operators.enrichment import with_tail_number
+from skyledger.operators.runs import runs
 from skyledger.operators.sessions import (
-    SESSION_GAP,
     SESSION_KEY,
     identified,
     row_count,
@@ -114,51 +114,23 @@ def circling_sessions(messages: DataFrame, min_sweep: float = 720.0) -> DataFram
 
 
 def flight_phases(messages: DataFrame, level_rate: int = 300) -> DataFrame:
-    """The longest runs of climb, level flight and descent, by vertical rate in feet per minute.
-
-    Runs are found within each slot. Only a slot's first and last run can continue in another,
-    so only those two are put in order with the rest of the aircraft's.
-    """
-    rate = F.max("vertical_rate")
-    phase = F.when(rate > level_rate, "climb").when(rate < -level_rate, "descent")
+    """The longest runs of climb, level flight and descent, by vertical rate in feet per minute."""
+    rate = F.col("rate")
+    sloping = F.when(rate > level_rate, "climb").when(rate < -level_rate, "descent")
     readings = (
         identified(messages)
         .filter(F.col("vertical_rate").isNotNull())
         .groupBy("aircraft", "parsed_time")
-        .agg(
-            session_slot().alias("slot"),
-            F.col("parsed_time").alias("phase_start"),
-            F.col("parsed_time").alias("phase_end"),
-            phase.otherwise("level").alias("phase"),
-            F.lit(1).alias("readings"),
-            rate.alias("rate_sum"),
-        )
-    )
-    start, slot = F.col("phase_start"), Window.partitionBy("aircraft", "slot")
-    is_inner = (start > F.min(start).over(slot)) & (start < F.max(start).over(slot))
-    runs = _join_runs(readings, "slot").withColumn("lane", F.when(is_inner, F.col("slot")))
-    mean_rate = (F.col("rate_sum") / F.col("readings")).alias("mean_rate")
-    phases = _join_runs(runs, "lane", across_slots=True)
-    return phases.select("aircraft", start, "phase_end", "phase", "readings", mean_rate)
-
-
-def _join_runs(runs: DataFrame, part: str, across_slots: bool = False) -> DataFrame:
-    """Join neighbouring runs of the same phase within each `part` of an aircraft's runs."""
-    order = Window.partitionBy("aircraft", part).orderBy("phase_start")
-    continues = F.lag("phase").over(order).eqNullSafe(F.col("phase")) & clock.within(
-        F.lag("phase_end").over(order), "phase_start", SESSION_GAP
+        .agg(F.max("vertical_rate").alias("rate"))
+        .withColumn("phase", sloping.otherwise("level"))
     )
-    if across_slots:
-        continues &= F.lag("slot").over(order) != F.col("slot")
-    return (
-        runs.withColumn("opening", F.when(~continues, F.col("phase_start")))
-        .withColumn("phase_start", F.max("opening").over(order))
-        .groupBy("aircraft", part, "phase_start", "phase")
-        .agg(
-            F.max("phase_end").alias("phase_end"),
-            F.sum("readings").alias("readings"),
-            F.sum("rate_sum").alias("rate_sum"),
-        )
+    return runs(readings, "phase", readings=row_count(), rate=(F.sum, rate)).select(
+        "aircraft",
+        F.col("run_start").alias("phase_start"),
+        F.col("run_end").alias("phase_end"),
+        "phase",
+        "readings",
+        (rate / F.col("readings")).alias("mean_rate"),
     )
 
 

@@ -8,6 +8,7 @@ import signal
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from hashlib import sha256
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,23 @@ EXPORTS = {
     "distinct": archive.deduplicate,
 }
 
+SHARED_OPTIONS = {
+    "warehouse": {"required": True, "help": "folder that holds the tables"},
+    "lat": {"type": float, "required": True, "help": "latitude of the receiver"},
+    "lon": {"type": float, "required": True, "help": "longitude of the receiver"},
+    "first-day": {"type": date.fromisoformat, "help": "skip earlier arrival days"},
+    "last-day": {"type": date.fromisoformat, "help": "skip later arrival days"},
+    "run-name": {"help": "a run of the same name can be repeated without adding rows twice"},
+    "database-url": {"help": "JDBC URL; ingested messages go there instead of the warehouse"},
+    "database-table": {"default": Database.table, "help": "default: %(default)s"},
+    "batch-size": {"type": int, "default": Database.batch_size, "help": "rows per database call"},
+    "output": {"help": "new folder for the whole result, as Parquet"},
+    "rows": {"type": int, "default": 20, "help": "rows to show without --output"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv`, or the process's own arguments, name."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
@@ -70,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(args: argparse.Namespace) -> None:
     """Ingest a folder of feed files once."""
-    warehouse, database = _warehouse(args), _database(args)
+    warehouse = _warehouse(args)
     batch = Batch(f"ingest:{args.run_name}") if args.run_name else None
     if args.format == "text":
         lines, at = read_feed(warehouse.spark, args.source), None
@@ -79,7 +95,8 @@ def _ingest(args: argparse.Namespace) -> None:
     else:
         reads = read_capture(warehouse.spark, args.source, schema=schemas.FEED_READS)
         lines, at = ingest.lines_of_reads(reads), "arrival"
-    if database:
+    if args.database_url:
+        database = _database(args.database_url, args)
         report = ingest.ingest_into_database(lines, database, warehouse, _receiver(args), at, batch)
     else:
         report = ingest.ingest_lines(lines, warehouse, _receiver(args), at, batch)
@@ -88,7 +105,7 @@ def _ingest(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on a folder in which feed files keep appearing."""
-    warehouse, database, receiver = _warehouse(args), _database(args), _receiver(args)
+    warehouse, receiver = _warehouse(args), _receiver(args)
     if args.format == "text":
         text = read_feed(warehouse.spark, args.source, True, args.batch_files)
         lines = text.withColumns({"line_id": F.lit(None).cast("long"), "arrival": clock.utc_now()})
@@ -103,7 +120,8 @@ def _stream(args: argparse.Namespace) -> None:
         job = RECORDERS[args.job](lines, warehouse, options, receiver, "arrival")
     elif args.job == "distinct-lines":
         job = recording.drop_repeated_lines(lines, warehouse, options)
-    elif database:
+    elif args.database_url:
+        database = _database(args.database_url, args)
         job = stream_into_database(lines, warehouse, options, receiver, database, "arrival")
     else:
         job = ingest_stream(lines, warehouse, options, receiver, "arrival")
@@ -112,18 +130,27 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """Add an archive of typed messages to the message table, once."""
+    """Add typed messages from Parquet files or a JDBC URL to the message table, once."""
     warehouse = _warehouse(args)
-    messages = read_capture(warehouse.spark, args.source, schema=schemas.ARCHIVE)
-    added = ingest.backfill(messages, warehouse, _receiver(args), args.source.rstrip("/"))
+    if args.source.startswith("jdbc:"):
+        messages = _database(args.source, args).read(warehouse.spark)
+    else:
+        messages = read_capture(warehouse.spark, args.source, schema=schemas.ARCHIVE)
+    source = f"{args.source.rstrip('/')} {args.database_table}"
+    name = args.run_name or sha256(source.encode()).hexdigest()
+    added = ingest.backfill(messages, warehouse, _receiver(args), name, args.gather)
     print(f"{added} rows added")
 
 
 def _load(args: argparse.Namespace) -> None:
-    """Load Parquet files into the flight log or the watch list."""
+    """Load Parquet files or a table at a JDBC URL into the flight log or the watch list."""
     warehouse = _warehouse(args)
     schema, job = LIST_JOBS[args.kind]
-    job(read_capture(warehouse.spark, args.source, schema=schema), warehouse)
+    if args.source.startswith("jdbc:"):
+        rows = _database(args.source, args).read_list(warehouse.spark, schema)
+    else:
+        rows = read_capture(warehouse.spark, args.source, schema=schema)
+    job(rows, warehouse)
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -196,12 +223,10 @@ def _receiver(args: argparse.Namespace) -> Receiver:
     return Receiver(args.lat, args.lon)
 
 
-def _database(args: argparse.Namespace) -> Database | None:
-    if not args.database_url:
-        return None
+def _database(url: str, args: argparse.Namespace) -> Database:
     credentials = {option: os.environ.get(name) for option, name in CREDENTIAL_VARIABLES.items()}
     given = {option: value for option, value in credentials.items() if value is not None}
-    return Database(args.database_url, args.database_table, args.batch_size, properties=given)
+    return Database(url, args.database_table, args.batch_size, properties=given)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -212,36 +237,25 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
-    stored, days, located, database, output = shared
-    stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
-    days.add_argument("--first-day", type=date.fromisoformat, help="skip earlier arrival days")
-    days.add_argument("--last-day", type=date.fromisoformat, help="skip later arrival days")
-    located.add_argument("--lat", type=float, required=True, help="latitude of the receiver")
-    located.add_argument("--lon", type=float, required=True, help="longitude of the receiver")
-    database.add_argument("--database-url", help="JDBC URL; ingested messages go there instead")
-    database.add_argument("--database-table", default=Database.table)
-    database.add_argument(
-        "--batch-size", type=int, default=Database.batch_size, help="rows per database insert"
-    )
-    output.add_argument("--output", help="new folder for the whole result, as Parquet")
-    output.add_argument("--rows", type=int, default=20, help="rows to show without --output")
-
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, *shared_options: str) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(run)
-        command = commands.add_parser(name, parents=groups, help=purpose, description=purpose)
+        command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(command=run)
+        for option in shared_options:
+            command.add_argument(f"--{option}", **SHARED_OPTIONS[option])
         return command
 
-    command = add("ingest", _ingest, stored, located, database)
+    table = ("database-table", "batch-size")
+    feed = ("warehouse", "lat", "lon", "database-url", *table)
+
+    command = add("ingest", _ingest, *feed, "run-name")
     command.add_argument("source")
     command.add_argument("--format", choices=["text", "lines", "reads"], default="text")
-    command.add_argument("--run-name", help="a named run can be repeated without adding rows twice")
 
-    command = add("stream", _stream, stored, located, database)
+    command = add("stream", _stream, *feed)
     command.add_argument("job", choices=["ingest", "distinct-lines", *RECORDERS, *MESSAGE_STREAMS])
     command.add_argument("source")
     command.add_argument("--format", choices=["text", "lines"], default="text")
@@ -249,28 +263,32 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--batch-files", type=int, help="most files per micro-batch")
     command.add_argument("--interval", help="such as '30 seconds'; default: catch up and end")
 
-    add("backfill", _backfill, stored, located).add_argument("source")
+    command = add("backfill", _backfill, "warehouse", "lat", "lon", *table, "run-name")
+    command.add_argument("source")
+    command.add_argument("--gather", action="store_true", help="for files that each mix many days")
 
-    command = add("load", _load, stored)
+    command = add("load", _load, "warehouse", *table)
     command.add_argument("kind", choices=LIST_JOBS)
     command.add_argument("source")
 
-    command = add("compact", _compact, stored)
+    command = add("compact", _compact, "warehouse")
     command.add_argument("--file-mb", type=int, default=archive.TARGET_FILE_BYTES // 2**20)
 
-    add("expire", _expire, stored).add_argument("--keep-days", type=int, default=archive.KEEP_DAYS)
+    command = add("expire", _expire, "warehouse")
+    command.add_argument("--keep-days", type=int, default=archive.KEEP_DAYS)
 
-    command = add("unused", _unused, stored)
+    command = add("unused", _unused, "warehouse")
     command.add_argument("--table", default="squitters")
     command.add_argument("--grace-hours", type=float, default=GRACE / clock.HOUR)
 
-    command = add("export", _export, stored, days)
+    command = add("export", _export, "warehouse", "first-day", "last-day")
     command.add_argument("kind", choices=EXPORTS)
     command.add_argument("target")
 
-    add("sql", _sql, stored, days, output).add_argument("statement")
+    command = add("sql", _sql, "warehouse", "first-day", "last-day", "output", "rows")
+    command.add_argument("statement")
 
-    command = add("run", _run, located, output)
+    command = add("run", _run, "lat", "lon", "output", "rows")
     command.add_argument("name", choices=all_plans(), metavar="name")
     command.add_argument("data_dir")
 

@@ -27,10 +27,12 @@ AIRCRAFT_SKETCHES = struct(date_seen=DateType(), messages=LongType(), sketch=Bin
 
 
 def callsign_summary(warehouse: Warehouse) -> Table:
+    """The table that `refresh_callsigns` keeps."""
     return warehouse.table("callsign_summary", CALLSIGN_SUMMARY, by_day("date_seen"))
 
 
 def aircraft_sketches(warehouse: Warehouse) -> Table:
+    """The table that `refresh_aircraft_sketches` keeps, with one row per day."""
     return warehouse.table("aircraft_sketches", AIRCRAFT_SKETCHES)
 
 

@@ -18,6 +18,7 @@ def with_cluster(
     coordinates: Sequence[str],
     clusters: int,
     tries: int = 1,
+    max_passes: int = 100,
     merge_within: float = 0.0,
 ) -> DataFrame:
     """Add the number of each sighting's `cluster`, from the tightest of several k-means runs.
@@ -30,7 +31,7 @@ def with_cluster(
         return sightings.withColumn("cluster", F.lit(0))
 
     points = sightings.withColumn("features", array_to_vector(point))
-    kmeans = KMeans(k=clusters, maxIter=100, tol=0.1, predictionCol="cluster")
+    kmeans = KMeans(k=clusters, maxIter=max_passes, tol=0.1, predictionCol="cluster")
     with cached(training.in_fixed_layout(points, count, SESSION_KEY)) as laid_out:
         runs = [kmeans.fit(laid_out, {kmeans.seed: training.SEED + run}) for run in range(tries)]
         model = min(runs, key=lambda run: run.summary.trainingCost)

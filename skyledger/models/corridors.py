@@ -86,7 +86,7 @@ def learn_corridors(
     shapes = materialize(track_shapes(messages, receiver))
     clusters = min(max_corridors, math.isqrt(3 * shapes.count()))
     same_shape = SAME_CORRIDOR_NM * math.sqrt(WAYPOINTS)
-    clustered = with_cluster(shapes, COORDINATES, clusters, merge_within=same_shape)
+    clustered = with_cluster(shapes, COORDINATES, clusters, max_passes=20, merge_within=same_shape)
     medians = (F.percentile_approx(name, 0.5).alias(name) for name in COORDINATES)
     # At most `max_corridors` rows.
     centres = F.broadcast(clustered.groupBy("cluster").agg(F.struct(*medians).alias("centre")))

@@ -28,6 +28,7 @@ def is_held_out() -> Column:
 
 
 def finite_or_null(number: ColumnOrName) -> Column:
+    """A number, with NaN and the infinities counting as not reported."""
     return F.when(is_finite(number), as_column(number))
 
 

@@ -10,7 +10,7 @@ from skyledger.functions import clock, registration
 from skyledger.operators import views
 from skyledger.operators.enrichment import with_receiver_distance, with_tail_number
 from skyledger.plans.inputs import archive, enriched_archive, new_warehouse, receiver_of
-from skyledger.sources.catalog import register_views
+from skyledger.sources import catalog
 from skyledger.sources.dataset import load
 from skyledger.streaming.ingest import ingest_stream
 from skyledger.streaming.replay import Replay
@@ -69,7 +69,7 @@ def catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     tables["squitters"] = enriched_archive(spark, data_dir)
     found = []
     for stage, given in (("empty", {}), ("loaded", tables), ("repeated", tables)):
-        for name in register_views(spark, **given):
+        for name in catalog.register_views(spark, **given):
             rows = spark.sql(f"SELECT * FROM {name}")
             labels = (F.lit(text) for text in (stage, name, ",".join(rows.columns)))
             found.append(rows.agg(*labels, F.count("*")))
@@ -88,7 +88,7 @@ def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = []
     for delivery, condition in enumerate((is_earlier, ~is_earlier), start=1):
         feed.deliver(lines.filter(condition))
-        for name, rows in views.all_views(warehouse.squitters(), *lists).items():
+        for name, rows in catalog.live_views(warehouse, *lists).items():
             answers.append(_per_tail(name, rows).select(F.lit(delivery), F.lit(name), "*"))
     return _union(answers).toDF("delivery", "view_name", "n_num", "amount", "latest")
 

@@ -20,6 +20,7 @@ class Folder:
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
 
     def exists(self, name: str) -> bool:
+        """Whether the folder holds a file or subfolder of this relative name."""
         return self._fs.exists(self._child(name))
 
     def children(self, name: str = "") -> list[str]:
@@ -39,10 +40,12 @@ class Folder:
         return matches[-1].getPath().getName() if matches else None
 
     def modified(self, name: str) -> datetime:
+        """When a file was last written."""
         millis = self._fs.getFileStatus(self._child(name)).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, UTC)
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

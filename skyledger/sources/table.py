@@ -68,6 +68,7 @@ class Version:
     batches: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
+        """Whether `batch` has been committed. An unnamed change never counts as done."""
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
 

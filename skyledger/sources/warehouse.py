@@ -51,25 +51,31 @@ class Warehouse:
     def table(
         self, name: str, schema: StructType, partitioning: Partitioning | None = None
     ) -> Table:
+        """Any table in this warehouse."""
         return Table(self.spark, f"{self.root}/{name}", schema, partitioning)
 
     def checkpoint(self, job: str) -> str:
+        """The usual place for a streaming job's checkpoint."""
         return f"{self.root}/_checkpoints/{job}"
 
     @cached_property
     def messages(self) -> Table:
+        """The table behind `squitters`."""
         return self.table("squitters", schemas.SQUITTERS, by_arrival_day())
 
     @cached_property
     def rejects(self) -> Table:
+        """The feed lines that could not be stored."""
         return self.table("rejects", schemas.REJECTS, by_arrival_day())
 
     @cached_property
     def flights(self) -> Table:
+        """The table behind `flight_log`."""
         return self.table("flight_log", STORED_FLIGHT_LOG)
 
     @cached_property
     def watchlist(self) -> Table:
+        """The table behind `plane_tracker`."""
         return self.table("plane_tracker", STORED_WATCHLIST)
 
     def squitters(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:

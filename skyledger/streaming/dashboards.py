@@ -34,14 +34,17 @@ TRAFFIC_WINDOWS = struct(
 
 
 def aircraft_state(warehouse: Warehouse) -> Table:
+    """The table with each aircraft's last known state."""
     return warehouse.table("aircraft_state", AIRCRAFT_STATE)
 
 
 def ranking(warehouse: Warehouse) -> Table:
+    """The table with each tail number's count of days seen."""
     return warehouse.table("most_seen", RANKING)
 
 
 def traffic_windows(warehouse: Warehouse) -> Table:
+    """The table with the totals of each sliding window."""
     return warehouse.table("traffic_windows", TRAFFIC_WINDOWS)
 
 

@@ -39,6 +39,7 @@ MAP_UPDATES = struct(
 
 
 def sightings(warehouse: Warehouse) -> Table:
+    """The table of sessions, partitioned by their last day so that open ones are in the latest."""
     return warehouse.table("sightings", SIGHTINGS, by_day("session_end"))
 
 

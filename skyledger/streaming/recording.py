@@ -41,18 +41,22 @@ DISTINCT_LINES = struct(line_text=StringType(), line_id=LongType(), arrival=Time
 
 
 def tracked_recordings(warehouse: Warehouse) -> Table:
+    """The table of messages from aircraft that were being watched when they arrived."""
     return warehouse.table("tracked_recordings", RECORDING, by_arrival_day())
 
 
 def flight_recordings(warehouse: Warehouse) -> Table:
+    """The table of messages per logged flight."""
     return warehouse.table("flight_recordings", FLIGHT_RECORDING, by_arrival_day())
 
 
 def alerts(warehouse: Warehouse) -> Table:
+    """The table of alerts raised so far."""
     return warehouse.table("alerts", ALERTS, by_day("date_seen"))
 
 
 def distinct_lines(warehouse: Warehouse) -> Table:
+    """The table of feed lines without their repeats."""
     return warehouse.table("distinct_lines", DISTINCT_LINES, by_day("arrival"))
 
 

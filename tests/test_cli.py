@@ -1,12 +1,15 @@
 """The command line, from an empty folder to answers. The feed lines are made up."""
 
+from contextlib import closing
+
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger import schemas
 from skyledger.cli import main
+from skyledger.sources.database import embedded_database
 from tests.example import FLIGHTS, LINES, WATCHLIST
-from tests.support import arrow_table, line
+from tests.support import arrow_table, at, frame, line, message, tuples
 
 PLACE = ("--lat", "40", "--lon", "-105")
 
@@ -49,6 +52,40 @@ def test_ingest_query_and_tidy_up(run, parquet, tmp_path):
     assert expired == "2024-01-01: 8 rows deleted\n2024-01-02: 2 rows deleted\n"
 
 
+def test_backfill_once_and_export_some_days(run, parquet, tmp_path):
+    rows = [message("A00001", at(days=day)) for day in (0, 0, 1, 1, 2)]
+    archive = parquet("archive", rows, schemas.ARCHIVE)
+    reports = [run("backfill", archive, "--gather", *PLACE) for _ in range(2)]
+    assert reports == ["5 rows added\n", "0 rows added\n"]
+    run("export", "distinct", tmp_path / "copy", "--first-day", at(days=1).date())
+    (copy,) = pq.read_table(tmp_path / "copy").to_pylist()
+    assert (copy["parsed_time"], copy["copies"]) == (at(days=1), 3)
+
+
+def test_raw_reads_into_a_database(spark, run, parquet):
+    sent = (line() + "\r\n").encode()
+    reads = parquet("reads", [(1, 1, sent[:9], at()), (2, 1, sent[9:], at(1))], schemas.FEED_READS)
+    with embedded_database(spark) as database:
+        run("ingest", reads, "--format", "reads", "--database-url", database.url, *PLACE)
+        assert tuples(database.read(spark), "n_num", "parsed_time") == [("N12345", at(1))]
+
+
+def test_moving_out_of_a_database_with_time_columns(spark, run, warehouse):
+    with embedded_database(spark) as database:
+        stored = frame(spark, [message("A00001", at())], schemas.SQUITTERS)
+        stored.drop("generated_time").write.jdbc(database.url, "squitters")
+        frame(spark, FLIGHTS, schemas.FLIGHT_LOG).write.jdbc(database.url, "flight_log")
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+            add_time = """ALTER TABLE squitters ADD "generated_time" TIME DEFAULT '03:04:05'"""
+            connection.createStatement().execute(add_time)
+        run("backfill", database.url, *PLACE)
+        run("load", "flight-log", database.url, "--database-table", "flight_log")
+
+    moved = tuples(warehouse.squitters(), "n_num", "generated_time", "parsed_time")
+    assert moved == [("N1", "03:04:05.000000", at())]
+    assert tuples(warehouse.flight_log()) == FLIGHTS
+
+
 @pytest.mark.parametrize("job", ["ingest", "distinct-lines", "most-seen"])
 def test_a_stream_resumes_where_it_ended(run, tmp_path, job):
     inbox = tmp_path / "inbox"

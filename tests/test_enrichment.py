@@ -1,4 +1,4 @@
-"""Tail numbers, addresses and distances."""
+"""Tail numbers, addresses and distances. The malformed ones are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F

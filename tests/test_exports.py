@@ -1,4 +1,4 @@
-"""Files written for other tools."""
+"""Files written for other tools. The broken callsigns here are made up for the tests."""
 
 import json
 from datetime import date
