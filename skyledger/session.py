@@ -4,12 +4,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that must be in place before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch can need more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to those of the cluster and of `spark-submit`.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state goes to disk instead of the heap, and only its changes are uploaded.
@@ -17,15 +25,15 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A micro-batch can need more generated classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and parallelism are left to `spark-submit`."""
-    config = {**DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("skyledger").config(map=config).getOrCreate()
+    config = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("skyledger").config(map=config).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in DEFAULTS.items():
+        if name not in config and not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark

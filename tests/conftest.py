@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from skyledger.session import build_session
@@ -8,7 +10,8 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    """The zone has daylight saving, so that anything which depends on it shows up."""
+    """The JVM is in UTC, but the session zone has daylight saving to expose what depends on it."""
+    os.environ["TZ"] = "UTC"
     session = build_session(
         {
             "spark.master": "local[*]",
