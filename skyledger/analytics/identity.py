@@ -11,6 +11,7 @@ from skyledger.operators import views
 from skyledger.operators.components import with_component
 from skyledger.operators.enrichment import with_icao_address, with_tail_number
 from skyledger.operators.sessions import identified, sessions
+from skyledger.operators.skew import for_skewed_join
 from skyledger.scratch import materialize
 
 
@@ -86,7 +87,7 @@ def callsign_sharing_groups(messages: DataFrame) -> DataFrame:
         .select("aircraft", "callsign")
         .distinct()
     )
-    first_users = uses.groupBy("callsign").agg(F.min("aircraft").alias("b"))
+    first_users = for_skewed_join(uses.groupBy("callsign").agg(F.min("aircraft").alias("b")))
     links = uses.join(first_users, "callsign").select(F.col("aircraft").alias("a"), "b")
     members = with_component(
         uses.groupBy("aircraft").agg(F.count("*").alias("callsigns")), "aircraft", links
@@ -94,7 +95,7 @@ def callsign_sharing_groups(messages: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("aircraft").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = members.join(groups, "component")
+    grouped = members.join(for_skewed_join(groups), "component")
     return grouped.select("aircraft", "group_id", "group_size", "callsigns")
 
 

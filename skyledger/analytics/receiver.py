@@ -9,6 +9,7 @@ from skyledger.functions import clock, fields, geo, wire
 from skyledger.functions.common import evaluated_once
 from skyledger.functions.geo import Receiver
 from skyledger.operators import ranking
+from skyledger.operators.skew import for_skewed_join
 from skyledger.operators.timeline import with_running_max
 
 SECTOR_DEGREES = 10
@@ -103,7 +104,7 @@ def clock_offsets(messages: DataFrame, late: timedelta = clock.MINUTE) -> DataFr
     counts = ranking.value_counts(offsets, hour, "offset")
     is_late = offset - F.col("lower_median") > late // clock.MICROSECOND
     return (
-        counts.join(ranking.middle_values(counts, hour, "offset"), hour)
+        counts.join(for_skewed_join(ranking.middle_values(counts, hour, "offset")), hour)
         .groupBy(*hour)
         .agg(
             F.sum(copies).alias("messages"),

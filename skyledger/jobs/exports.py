@@ -9,6 +9,7 @@ from skyledger.analytics import maps
 from skyledger.functions import clock, wire
 from skyledger.functions.common import evaluated_once
 from skyledger.operators.parsing import with_reason
+from skyledger.operators.skew import sort_salt
 from skyledger.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ def export_feed(messages: DataFrame, path: str) -> DataFrame:
     exported = checked.filter(F.col("reason").isNull()).drop("reason")
     (
         exported.withColumn("parsed_date", clock.day_of("parsed_time"))
-        .orderBy("parsed_date", "parsed_time", value)
+        .orderBy("parsed_date", "parsed_time", sort_salt())
         .select("parsed_date", value)
         .write.partitionBy("parsed_date")
         .text(f"{path}/feed", lineSep="\n")

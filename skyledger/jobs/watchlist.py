@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StringType
 
 from skyledger import schemas
 from skyledger.jobs.keys import append_with_unique_key, bad_keys, require_unique_key
+from skyledger.operators.skew import for_skewed_join
 from skyledger.scratch import materialize
 from skyledger.sources.merge import append_new
 from skyledger.sources.warehouse import Warehouse, without_removed
@@ -34,7 +35,8 @@ def import_watchlist(plane_tracker: DataFrame, warehouse: Warehouse) -> int:
 
 def refusals(uploads: DataFrame, listed: DataFrame) -> DataFrame:
     """Each upload with each of its keys that is null, already listed or uploaded twice."""
-    offending = bad_keys(listed.select(KEY).union(uploads.select(KEY)), KEY).toDF("offending")
+    all_keys = listed.select(KEY).union(uploads.select(KEY))
+    offending = for_skewed_join(bad_keys(all_keys, KEY)).toDF("offending")
     refused = uploads.join(offending, F.col(KEY).eqNullSafe(F.col("offending")), "left_semi")
     return refused.select(*REFUSALS.names).distinct()
 
@@ -49,7 +51,8 @@ def add_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     report = warehouse.table("refused_uploads", REFUSALS)
     offences = report.append(refused)
     log.info("%d offending keys of refused uploads listed in %s", offences, report.path)
-    accepted = uploads.join(refused.select("upload_id").distinct(), "upload_id", "left_anti")
+    refused_ids = for_skewed_join(refused.select("upload_id").distinct())
+    accepted = uploads.join(refused_ids, "upload_id", "left_anti")
     added = edit.append(edit.rows.limit(0).unionByName(accepted, allowMissingColumns=True))
     log.info("%d entries added to %s", added, warehouse.watchlist.path)
     return refused

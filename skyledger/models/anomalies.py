@@ -14,6 +14,7 @@ from skyledger.functions import clock, fields
 from skyledger.functions.geo import Receiver
 from skyledger.models.training import finite_or_null
 from skyledger.operators.sessions import SESSION_KEY, identified, with_session_start
+from skyledger.operators.skew import for_skewed_join
 from skyledger.scratch import materialize
 
 ASPECTS = ("path", "altitude", "speed", "hour")
@@ -102,7 +103,7 @@ def _surprises(observations: DataFrame) -> DataFrame:
     counted = observations
     for name, keys in groupings.items():
         others = observations.groupBy(*keys).agg((F.count_distinct(*SESSION_KEY) - 1).alias(name))
-        counted = counted.join(others, keys)
+        counted = counted.join(for_skewed_join(others), keys)
     in_area = (F.col("area_alike") + 0.5) / (F.col("area_all") + 1)
     expected = (F.col("own_alike") + AREA_WEIGHT * in_area) / (F.col("own_all") + AREA_WEIGHT)
     minutes = F.sum("minutes")

@@ -10,6 +10,7 @@ aggregated, never collected, so a node may have any number of them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import for_skewed_join
 from skyledger.scratch import materialize
 
 
@@ -44,7 +45,7 @@ def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
         return F.struct(shuffled.alias("place"), F.col(node).alias("node"))
 
     first = F.least(F.min(place("b")), place("a"))
-    return links.groupBy("a").agg(first["node"]).toDF("old_name", "new_name")
+    return for_skewed_join(links.groupBy("a").agg(first["node"])).toDF("old_name", "new_name")
 
 
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

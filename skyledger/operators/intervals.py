@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
+from skyledger.operators.skew import for_skewed_join
 from skyledger.operators.timeline import preceding
 
 BUCKET = clock.HOUR
@@ -29,8 +30,7 @@ def join_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
 def with_coverage(points: DataFrame, intervals: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether any interval holds the point. No point is multiplied."""
     bounds = intervals.select("n_num", "start_time", "end_time")
-    # Spark splits a hot join key only if both sides come to the join straight from a shuffle.
-    disjoint = _merge_overlaps(_per_bucket(bounds, points)).hint("rebalance")
+    disjoint = for_skewed_join(_merge_overlaps(_per_bucket(bounds, points)))
     matched = _join(points, disjoint, "left")
     return matched.withColumn(name, F.col("end_time").isNotNull()).drop("start_time", "end_time")
 

@@ -1,11 +1,12 @@
 """The five standard views over the enriched message table, the flight log and the watch list."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import fields
 from skyledger.functions.registration import is_decodable_tail
 from skyledger.operators.intervals import join_intervals
+from skyledger.operators.skew import sort_salt
 
 LOCATION_COLUMNS = ("hex_ident", "n_num", "parsed_time", "lon", "lat", "altitude", "distance_nm")
 
@@ -29,9 +30,6 @@ RECORDED_COLUMNS = (
     "parsed_time",
 )
 
-# Sorting on these too lets a range partitioning split the rows of one arrival time, or of none.
-_TIE_BREAKERS = ("generated_time", "hex_ident")
-
 
 def callsigns(squitters: DataFrame) -> DataFrame:
     """First and last sighting of each callsign, exactly as sent, per address and arrival day."""
@@ -47,10 +45,9 @@ def locations(squitters: DataFrame, min_lat: float = 0.0) -> DataFrame:
     return squitters.filter(F.col("lat") >= min_lat).select(*LOCATION_COLUMNS)
 
 
-def log_view(squitters: DataFrame, flight_log: DataFrame) -> DataFrame:
+def log_view(squitters: DataFrame, flight_log: DataFrame, salted: bool = True) -> DataFrame:
     """Messages that arrived during a logged flight, once per such flight and oldest first."""
-    recorded = during_flights(squitters, flight_log).select(*RECORDED_COLUMNS)
-    return recorded.orderBy("parsed_time", *_TIE_BREAKERS)
+    return _recorded(during_flights(squitters, flight_log), F.asc("parsed_time"), salted)
 
 
 def most_seen(squitters: DataFrame) -> DataFrame:
@@ -59,22 +56,24 @@ def most_seen(squitters: DataFrame) -> DataFrame:
     return squitters.groupBy("n_num").agg(days).orderBy(F.desc("count"), "n_num")
 
 
-def tracked_planes(squitters: DataFrame, plane_tracker: DataFrame) -> DataFrame:
+def tracked_planes(
+    squitters: DataFrame, plane_tracker: DataFrame, salted: bool = True
+) -> DataFrame:
     """All messages of the aircraft now active on the watch list, newest first."""
-    recorded = only_tails(squitters, watched_tails(plane_tracker)).select(*RECORDED_COLUMNS)
-    return recorded.orderBy(F.desc_nulls_first("parsed_time"), *_TIE_BREAKERS)
+    watched = only_tails(squitters, watched_tails(plane_tracker))
+    return _recorded(watched, F.desc_nulls_first("parsed_time"), salted)
 
 
 def all_views(
     squitters: DataFrame, flight_log: DataFrame, plane_tracker: DataFrame
 ) -> dict[str, DataFrame]:
-    """The five views by name."""
+    """The five views by name, without `sort_salt`, so that filters on them reach the scan."""
     return {
         "callsigns": callsigns(squitters),
         "locations": locations(squitters),
-        "log_view": log_view(squitters, flight_log),
+        "log_view": log_view(squitters, flight_log, salted=False),
         "most_seen": most_seen(squitters),
-        "tracked_planes": tracked_planes(squitters, plane_tracker),
+        "tracked_planes": tracked_planes(squitters, plane_tracker, salted=False),
     }
 
 
@@ -105,6 +104,11 @@ def with_listed(messages: DataFrame, listed: DataFrame, name: str) -> DataFrame:
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
+def _recorded(messages: DataFrame, order: Column, salted: bool) -> DataFrame:
+    ties = [sort_salt()] if salted else ["generated_time", "hex_ident"]
+    return messages.select(*RECORDED_COLUMNS).orderBy(order, *ties)
+
+
 def _tail_set(listed: DataFrame) -> DataFrame:
     """The tail numbers in a list that a message can have.
 

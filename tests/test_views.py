@@ -1,8 +1,10 @@
 """The five views, through both DataFrames and SQL."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import parsing, views
@@ -69,3 +71,16 @@ def test_tracked_planes_lead_with_messages_of_unknown_time(spark, tables):
 def test_a_flight_may_span_the_whole_calendar(spark, tables):
     endless = frame(spark, [(1, "N10", None, datetime.min, datetime.max)], schemas.FLIGHT_LOG)
     assert line_numbers(views.log_view(tables["squitters"], endless)) == [7, 8]
+
+
+def test_a_flood_of_copies_is_sorted_by_several_tasks(spark, tables):
+    copy = {each.name: F.lit(None).cast(each.dataType) for each in schemas.SQUITTERS}
+    flood = spark.range(8000, numPartitions=8).withColumns(copy | {"n_num": F.lit("N10")})
+    ordered = views.tracked_planes(materialize(flood), tables["plane_tracker"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = Counter(row[0] for row in ordered.select(F.spark_partition_id()).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks.total() == 8000
+    assert max(tasks.values()) <= 3000
