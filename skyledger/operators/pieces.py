@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructType
 
 import skyledger
 from skyledger.functions import clock
@@ -21,7 +21,8 @@ from skyledger.operators.sessions import SESSION_KEY, session_slot, session_slot
 from skyledger.schemas import struct
 from skyledger.scratch import materialize
 
-PIECE_POINTS = 50_000
+# A prime, so that pieces do not all begin at the same phase of a filter that goes in cycles.
+PIECE_POINTS = 49_999
 PIECE_KEY = [*SESSION_KEY, "piece"]
 
 State = Sequence[float] | None
@@ -82,41 +83,60 @@ def scan(pieces: DataFrame, step: Step, result: StructType) -> DataFrame:
     run = _runner(step, result)
     pieces = materialize(pieces)
     whole, cut = pieces.filter(~F.col("is_cut")), pieces.filter("is_cut")
-    return (
-        cut.join(_entry_states(cut, run), PIECE_KEY)
-        .unionByName(whole, allowMissingColumns=True)
-        .withColumn("results", run("points", "entry")["results"])
-        .drop("entry")
-    )
+    if cut.isEmpty():
+        entered = whole.withColumn("entry", _no_state())
+    else:
+        entries = _follow(_transitions(cut, run))
+        entered = cut.join(entries, PIECE_KEY, "left").unionByName(whole, allowMissingColumns=True)
+    return entered.withColumn("results", run("points", "entry")["results"]).drop("entry")
+
 
+def _no_state() -> Column:
+    return F.lit(None).cast(STATE_TYPE)
 
-def _entry_states(pieces: DataFrame, run: Callable[..., Column]) -> DataFrame:
-    """The state with which each piece of a long session begins.
 
-    All pieces first start as if they opened a session. Each then hands its final state to the
-    next, and those whose entry state changed run again, until none does. Every pass settles at
-    least one more piece per session; a filter that forgets its distant past settles all in two.
+def _transitions(pieces: DataFrame, run: Callable[..., Column]) -> DataFrame:
+    """The `exit` state of each piece for every `entry` state that it might have.
+
+    All pieces first run as if they opened a session. Each then runs from the states that the one
+    before it ended in, until no new state turns up. A filter that forgets its distant past needs
+    two passes. One that can only be in a few states needs a few more, to come across them all.
     """
     order = Window.partitionBy(*SESSION_KEY).orderBy("piece")
-    has_next = F.col("next_piece").isNotNull()
-    states = materialize(
-        pieces.select(*PIECE_KEY)
-        .withColumn("next_piece", F.lead("piece").over(order))
-        .withColumns({"entry": F.lit(None).cast(STATE_TYPE), "stale": has_next})
-    )
-    while not states.filter("stale").isEmpty():
-        handed_on = pieces.join(states.filter("stale"), PIECE_KEY).select(
-            *SESSION_KEY,
-            F.col("next_piece").alias("piece"),
-            run("points", "entry")["state"].alias("handed"),
-        )
-        entry = F.coalesce("handed", "entry")
-        states = materialize(
-            states.join(handed_on, PIECE_KEY, "left")
-            .withColumns({"entry": entry, "stale": has_next & ~entry.eqNullSafe(F.col("entry"))})
-            .drop("handed")
+    links = pieces.select(*PIECE_KEY, F.lead("piece").over(order).alias("next_piece"))
+    links = materialize(links.dropna(subset="next_piece"))
+    untried, tried = links.withColumn("entry", _no_state()), None
+    while tried is None or not untried.isEmpty():
+        exit_state = run("points", "entry")["state"].alias("exit")
+        latest = materialize(pieces.join(untried, PIECE_KEY).select(*untried.columns, exit_state))
+        tried = latest if tried is None else tried.unionByName(latest)
+        untried = materialize(
+            latest.select(*SESSION_KEY, "next_piece", "exit")
+            .toDF(*PIECE_KEY, "entry")
+            .subtract(tried.select(*PIECE_KEY, "entry"))
+            .join(links, PIECE_KEY)
         )
-    return states.select(*PIECE_KEY, "entry")
+    return tried
+
+
+def _follow(transitions: DataFrame) -> DataFrame:
+    """The true `entry` of each later piece, by following a session's few rows per piece."""
+    handover = ArrayType(struct(piece=LongType(), entry=STATE_TYPE))
+    arrow_handover = to_arrow_type(handover)
+
+    def walk(sessions: pa.Array) -> pa.Array:
+        paths = []
+        for options in sessions.to_pylist():
+            path = [(options[0]["piece"], None)]
+            for option in options:
+                if (option["piece"], option["entry"]) == path[-1]:
+                    path.append((option["next_piece"], option["exit"]))
+            paths.append(path[1:])
+        return pa.array(paths, arrow_handover)
+
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "entry", "next_piece", "exit")))
+    sessions = transitions.groupBy(*SESSION_KEY).agg(in_order.alias("options"))
+    return sessions.select(*SESSION_KEY, F.inline(arrow_function(walk, handover)("options")))
 
 
 def _runner(step: Step, result: StructType) -> Callable[..., Column]:

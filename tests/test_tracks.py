@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ import pytest
 
 from skyledger.analytics import filters, tracks
 from skyledger.analytics.shared_addresses import split_tracks
+from skyledger.operators import pieces
 from tests.support import RECEIVER, at, frame, haversine_nm, message, sample_data, tuples
 
 WHOLE = 100_000
@@ -73,10 +75,24 @@ def test_outlier_filter(spark, rows, piece_points):
     assert tuples(filters.flag_outliers(frame(spark, rows), piece_points)) == sorted(expected)
 
 
-def test_outlier_filter_is_exact_even_if_it_never_forgets_its_start(spark):
-    scattered = [message("A", at(seconds=step), lat=0.0, lon=float(step)) for step in range(18)]
-    verdicts = tuples(filters.flag_outliers(frame(spark, scattered), 3), "lon", "kept")
-    assert verdicts == [(step, step % 4 == 0) for step in range(18)]
+def test_a_filter_that_never_forgets_needs_no_more_passes_for_a_longer_session(spark, monkeypatch):
+    materialize = pieces.materialize
+
+    def checkpoints_for(points):
+        monkeypatch.setattr(pieces, "materialize", Mock(wraps=materialize))
+        scattered = [message("A", at(seconds=n), lat=0.0, lon=n % 90) for n in range(points)]
+        # The repeat shortens one piece, which shifts all later ones.
+        verdicts = filters.flag_outliers(frame(spark, scattered + scattered[:1]), 7)
+        expected = [(at(seconds=n), n % 4 == 0) for n in range(points)]
+        assert tuples(verdicts, "parsed_time", "kept") == expected
+        return pieces.materialize.call_count
+
+    assert checkpoints_for(1_000) == checkpoints_for(10_000)
+
+
+def test_a_session_that_is_long_only_in_copies_is_one_piece(spark):
+    copies = frame(spark, [message("A", at(), lat=1.0, lon=1.0)] * 50)
+    assert tuples(filters.flag_outliers(copies, 7), "kept") == [(True,)]
 
 
 @pytest.mark.parametrize("piece_points", [WHOLE, 60])
