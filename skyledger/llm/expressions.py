@@ -56,5 +56,5 @@ def paged(text: Column) -> Column:
 def excerpt(pages: Column, start: Column, end: Column) -> Column:
     """The code points of a `paged` text from `start`, counted from 0, up to `end`."""
     first, last = ((edge / _PAGE_CHARS).cast("int") for edge in (start, end))
-    near = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    near = F.array_join(F.transform(F.sequence(first, last), lambda i: F.get(pages, i)), "")
     return F.substring(near, start % _PAGE_CHARS + 1, end - start)

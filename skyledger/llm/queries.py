@@ -7,11 +7,17 @@ The tables are `documents(doc_id, text, lang, source, n_chars)`, `benchmark(item
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.capture_index import capture_histories
 from skyledger.llm.curriculum import plan_curriculum, rotating_schedules
 from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.language import identify_language, learn_languages
 from skyledger.llm.line_dedup import deduplicate_lines
 from skyledger.llm.near_duplicates import near_duplicate_groups
+from skyledger.llm.personal_data import KINDS, sanitise
+from skyledger.llm.quality import learn_quality, score_quality
+from skyledger.llm.substring_dedup import remove_repeated_substrings
+from skyledger.llm.warc import read_archives, write_archives
+from skyledger.scratch import scratch_folder
 
 # Training starts with an even mix and tilts steadily, to overall weights of 5, 2 and 1.
 TILTING_MIX = rotating_schedules([(1, 9), (1, 3), (1, 1)])
@@ -27,6 +33,27 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, and the terms around it that would give it away."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        own = F.filter("entity_spans", lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    return sanitise(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS),
+        F.sha2(listed(F.col("entity_spans")), 256).alias("base_sha256"),
+        listed(F.concat("entity_spans", "term_spans")).alias("spans"),
+        F.size("term_spans").cast("long").alias("n_term"),
+        F.sha2(F.coalesce("sanitised", F.lit("")), 256).alias("sanitised_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the curriculum takes from each document, and when, in order of first use."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
@@ -49,6 +76,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate(
+        "removed_spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]
+    )
+    return remove_repeated_substrings(docs).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document, learned from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -66,3 +108,22 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in the shared folder, and return the index of what is read back.
+
+    The pages carry no time of capture, so they are all dated at the epoch.
+    """
+    folder = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder, F.timestamp_seconds(F.lit(0)))
+    return capture_histories(read_archives(spark, folder, payloads=False)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of each document, learned from the labels that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_quality(docs, learn_quality(docs, labels.filter(~is_held_out())))
+    return scored.select("doc_id", is_held_out(), "score", "predicted")
