@@ -13,6 +13,8 @@ from skyledger.scratch import scratch_folder
 DOCUMENT_KEY = "struct<id: long, version: long>"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def boxed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns beside `row`, a struct that keeps all input columns out of harm's way."""
@@ -68,7 +70,7 @@ def stored(df: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Gives a form of `stored` whose tables, in a new folder, last until the block ends."""
     folder, numbers = scratch_folder(spark, purpose), count()
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

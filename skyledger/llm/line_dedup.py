@@ -10,7 +10,7 @@ Two exact shortcuts keep the join small. Equal lines enter it once. And `k` edit
 `k + 1` segments intact, so a line that shares no segment with another has no variant to share.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import GOLDEN, expand, list_array, mix
 from skyledger.llm.frames import (
     DOCUMENT_KEY,
+    Store,
     attach,
     boxed,
     document_key,
@@ -80,9 +81,7 @@ def within_edits(a: Sequence, b: Sequence, bound: int) -> bool:
     )
 
 
-def _near_repeats(
-    lines: DataFrame, texts: DataFrame, max_edits: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _near_repeats(lines: DataFrame, texts: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The `place` of each of these distinct lines that is within the bound of an earlier one."""
     segments = lines.select("place", F.explode("segments").alias("segment"))
     wanted = store(_numbers_by_document(with_sharers(segments, "segment")))

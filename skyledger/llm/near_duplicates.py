@@ -11,7 +11,6 @@ overlap are exact. Of those, only pairs within the bounds that still lie in diff
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import GOLDEN, expand, list_array, mix, offsets_of, runs
 from skyledger.llm.frames import (
+    Store,
     attach,
     boxed,
     document_key,
@@ -31,14 +31,12 @@ from skyledger.llm.frames import (
     with_sharers,
     workspace,
 )
+from skyledger.llm.groups import connected_groups, regrouped
 from skyledger.llm.texts import WHITESPACE, Texts, text_function, word_rule
-from skyledger.operators.components import with_component
 from skyledger.operators.skew import for_skewed_join
 
 _WORDS = word_rule(WHITESPACE, ignore_case=True)
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -109,47 +107,43 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(_smallest("doc").alias("doc"), F.first("sketch").alias("sketch"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = store(
-            _components(nodes, texts, similarity, store).join(nodes.drop("sketch"), "node", "right")
-        ).withColumn("component", F.coalesce("component", "node"))
-        leaders = members.groupBy("component").agg(_smallest("doc").alias("leader"))
-        led = members.join(for_skewed_join(leaders), "component").select("digest", "leader")
+        members = store(_nodes_with_group(nodes, texts, similarity, store))
+        leaders = members.groupBy("group").agg(_smallest("doc").alias("leader"))
+        led = members.join(for_skewed_join(leaders), "group").select("digest", "leader")
         everyone = sketches.join(led, "digest", "left")
         return stored(everyone.select("doc", "size", F.coalesce("leader", "doc").alias("leader")))
 
 
-def _components(
+def _nodes_with_group(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """The `component` of each `node` that may have a link."""
+    """The `digest` and `doc` of each node, with its `group`."""
     overlap = similarity.least_overlap(F.col("size"))
     agreement = F.least(overlap, F.lit(similarity.min_agreement))
-    lists = store(_inverted_lists(nodes, "sketch", agreement))
+    spokes = store(_with_hubs(store(_inverted_lists(nodes, "sketch", agreement)), similarity))
     shingles = text_function(partial(_full_sets, similarity=similarity), "array<long>")
-    listed = nodes.select("node", "doc", "size").join(lists.select("node").distinct(), "node")
+    listed = nodes.select("node", "doc", "size").join(spokes, "node", "semi")
     sets = store(
         attach(texts, listed, "inner")
         .dropDuplicates(["doc"])
         .select("node", "size", shingles("text").alias("shingles"))
     )
-    spokes = store(_with_hubs(lists, similarity))
-    promising = _estimated(_hub_pairs(spokes), nodes, similarity)
-    links = store(_confirmed(promising, sets, similarity))
-
-    unsettled = store(sets.join(_in_unconnected_lists(spokes, links), "node"))
-    if not unsettled.isEmpty():
-        within_reach = similarity.slack(F.col("left"), F.col("size"), F.col("least_size")) >= 0
-        exact_lists = store(_inverted_lists(unsettled, "shingles", overlap))
-        spokes = store(_with_hubs(exact_lists, similarity).filter(within_reach))
-        links = links.union(_confirmed(_hub_pairs(spokes), unsettled, similarity))
-    groups = store(with_component(sets.select("node"), "node", links))
+    links = store(_confirmed(_estimated(_hub_pairs(spokes), nodes, similarity), sets, similarity))
+
+    members = nodes.select("digest", "doc", F.col("node").alias("group"))
+    unsettled = store(sets.join(_in_unconnected_lists(spokes, links), "node", "semi"))
     if unsettled.isEmpty():
-        return groups
+        return regrouped(members, connected_groups(links, store))
 
-    remaining = _pairs_across_groups(store(spokes.join(groups, "node")), similarity)
-    bridges = _with_both(_confirmed(remaining, unsettled, similarity), groups, "component")
-    bridges = bridges.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-    return with_component(groups.toDF("node", "group"), "group", bridges).drop("group")
+    within_reach = similarity.slack(F.col("left"), F.col("size"), F.col("least_size")) >= 0
+    exact_lists = store(_inverted_lists(unsettled, "shingles", overlap))
+    spokes = store(_with_hubs(exact_lists, similarity).filter(within_reach))
+    links = links.union(store(_confirmed(_hub_pairs(spokes), unsettled, similarity, "ab")))
+    groups = store(connected_groups(links, store))
+    spokes = store(regrouped(spokes.withColumn("group", F.col("node")), groups))
+    bridges = _confirmed(_pairs_across_groups(spokes, similarity), unsettled, similarity)
+    bridges = store(bridges.select("group_a", "group_b").toDF("a", "b"))
+    return regrouped(regrouped(members, groups), connected_groups(bridges, store))
 
 
 def _inverted_lists(nodes: DataFrame, values: str, overlap: Column) -> DataFrame:
@@ -182,7 +176,8 @@ def _with_hubs(lists: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _hub_pairs(spokes: DataFrame) -> DataFrame:
-    return spokes.filter("node != hub").select("node", "hub").toDF("a", "b").distinct()
+    pairs = spokes.filter("node != hub").select("node", "hub").toDF("a", "b")
+    return pairs.repartition("a").distinct()
 
 
 def _in_unconnected_lists(spokes: DataFrame, links: DataFrame) -> DataFrame:
@@ -191,22 +186,23 @@ def _in_unconnected_lists(spokes: DataFrame, links: DataFrame) -> DataFrame:
         links.toDF("node", "hub"), ["node", "hub"], "anti"
     )
     values = for_skewed_join(failed.select("value").distinct())
-    return spokes.join(values, "value").select("node").distinct()
+    return spokes.join(values, "value").select("node")
 
 
 def _pairs_across_groups(lists: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs that their bounds allow, of a list's members outside its largest group with others."""
-    sizes = lists.groupBy("value", "component").count()
-    largest = sizes.groupBy("value").agg(F.max(F.struct("count", "component")).alias("largest"))
-    strays = lists.join(for_skewed_join(largest), "value").filter("component != largest.component")
-    bound = F.least("stray.left", "other.left")
+    sizes = lists.groupBy("value", "group").count()
+    largest = sizes.groupBy("value").agg(F.max(F.struct("count", "group")).alias("largest"))
+    strays = lists.join(for_skewed_join(largest), "value").filter("group != largest.group")
+    bound = F.least("a.left", "b.left")
     return (
-        strays.hint("rebalance")
-        .alias("stray")
-        .join(lists.alias("other"), "value")
-        .filter("other.component = largest.component OR other.component < stray.component")
-        .filter(similarity.slack(bound, F.col("stray.size"), F.col("other.size")) >= 0)
-        .select(F.col("stray.node").alias("a"), F.col("other.node").alias("b"))
+        for_skewed_join(strays)
+        .alias("a")
+        .join(lists.alias("b"), "value")
+        .filter("b.group = largest.group OR b.group < a.group")
+        .filter(similarity.slack(bound, F.col("a.size"), F.col("b.size")) >= 0)
+        .select("a.node", "b.node", "a.group", "b.group")
+        .toDF("a", "b", "group_a", "group_b")
         .distinct()
     )
 
@@ -216,20 +212,24 @@ def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     union = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, similarity.sketch_size)
     agreement = F.size(F.array_intersect(union, F.array_intersect("of_a", "of_b")))
     needed = F.least(similarity.least_overlap(F.size(union)), F.lit(similarity.min_agreement))
-    return _with_both(pairs, nodes, "sketch").filter(agreement >= needed).select("a", "b")
+    return _where_both(pairs, nodes.select("node", "sketch"), agreement >= needed, "ab")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed(
+    pairs: DataFrame, sets: DataFrame, similarity: Similarity, sides: str = "ba"
+) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     sizes = (F.size(side).cast("long") for side in ("of_a", "of_b"))
     slack = similarity.slack(F.size(F.array_intersect("of_a", "of_b")), *sizes)
-    return _with_both(pairs, sets, "shingles").filter(slack >= 0).select("a", "b")
+    return _where_both(pairs, sets.select("node", "shingles"), slack >= 0, sides)
 
 
-def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(nodes.select("node", column).toDF(side, f"of_{side}"), side)
-    return pairs
+def _where_both(pairs: DataFrame, values: DataFrame, condition: Column, sides: str) -> DataFrame:
+    """Filter on the values `of_a` and `of_b`. Naming the side last joined first saves a shuffle."""
+    joined = pairs
+    for side in sides:
+        joined = joined.join(values.toDF(side, f"of_{side}"), side)
+    return joined.filter(condition).select(*pairs.columns)
 
 
 def _smallest(doc: str) -> Column:
