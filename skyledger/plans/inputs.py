@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.functions.geo import Receiver
 from skyledger.operators.enrichment import enrich
 from skyledger.scratch import scratch_folder
-from skyledger.sources.dataset import is_stored, load
+from skyledger.sources.dataset import is_stored, load, stored_messages
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.replay import Replay, in_time_order
 from skyledger.streaming.runner import StreamingJob
@@ -30,7 +30,7 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed messages with their tail numbers and distances, which a warehouse has stored."""
     if is_stored(spark, data_dir, "squitters"):
-        return Warehouse(spark, data_dir).squitters()
+        return stored_messages(Warehouse(spark, data_dir))
     return enrich(archive(spark, data_dir), receiver_of(spark))
 
 

@@ -59,6 +59,9 @@ SQUITTERS = struct(
     parsed_time=TimestampNTZType(),
 )
 
+# The date of `parsed_time`, by which stored messages are partitioned.
+ARRIVAL_DAY = "parsed_date"
+
 DERIVED_COLUMNS = ("n_num", "distance_nm", "distance_miles")
 
 # Typed messages that have not been enriched yet.

@@ -4,11 +4,12 @@ A warehouse is such a folder too: its message table, flight log and watch list s
 files of those names.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.sources.files import Folder
-from skyledger.sources.table import VERSIONS_FOLDER
 from skyledger.sources.warehouse import Warehouse
 
 INPUTS = {
@@ -24,8 +25,18 @@ INPUTS = {
     "airfields": schemas.AIRFIELDS,
 }
 
+# Session settings that confine a warehouse's messages to a range of arrival days.
+DAY_SETTINGS = ("spark.skyledger.firstDay", "spark.skyledger.lastDay")
+
+
+def stored_messages(warehouse: Warehouse) -> DataFrame:
+    """The `dated_squitters` of the days that the session's `DAY_SETTINGS` allow."""
+    bounds = (warehouse.spark.conf.get(name, "") for name in DAY_SETTINGS)
+    return warehouse.dated_squitters(*(date.fromisoformat(day) if day else None for day in bounds))
+
+
 STORED = {
-    "squitters": Warehouse.squitters,
+    "squitters": stored_messages,
     "flight_log": Warehouse.flight_log,
     "plane_tracker": Warehouse.plane_tracker,
 }
@@ -33,7 +44,7 @@ STORED = {
 
 def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder is a warehouse that has the named table."""
-    return name in STORED and Folder(spark, data_dir).exists(f"{name}/{VERSIONS_FOLDER}")
+    return name in STORED and Folder(spark, data_dir).exists(name)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,11 +1,6 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
-import os
 import re
-import uuid
-from contextlib import suppress
-from datetime import UTC, datetime
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,31 +14,25 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
 
-    def exists(self, name: str) -> bool:
-        """Whether the folder holds a file or subfolder of this relative name."""
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or a file or subfolder of this relative name, exists."""
         return self._fs.exists(self._child(name))
 
-    def children(self, name: str = "") -> list[str]:
-        """The names in a subfolder, leaving out those that Spark treats as hidden."""
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
-        return sorted(child for child in names if not child.startswith(("_", ".")))
+    def matches(self, pattern: str) -> list[str]:
+        """The relative names that match a glob pattern, which may lead through subfolders."""
+        paths = (status.getPath().toString() for status in self._glob(pattern))
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name in the folder itself that matches a glob pattern."""
+        matches = self._glob(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def measure(self, name: str) -> tuple[int, int]:
         """The number of files under a subfolder, and their total size in bytes."""
         content = self._fs.getContentSummary(self._child(name))
         return content.getFileCount(), content.getLength()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, which may lead through subfolders."""
-        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
-        return matches[-1].getPath().getName() if matches else None
-
-    def modified(self, name: str) -> datetime:
-        """When a file was last written."""
-        millis = self._fs.getFileStatus(self._child(name)).getModificationTime()
-        return datetime.fromtimestamp(millis / 1000, UTC)
-
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -52,47 +41,32 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear whole. Returns False, and leaves it be, if the name is taken."""
-        target, content = self._child(name), text.encode()
-        if self._fs.getUri().getScheme() == "file":
-            # Some mounted file systems have no hard links; those get the rename after all.
-            with suppress(OSError):
-                return _publish_by_link(Path(target.toUri().getPath()), content)
-        draft = target.suffix(_draft_suffix())
-        stream = self._fs.create(draft, False)
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file, which must be new."""
+        stream = self._fs.create(self._child(name), False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if not self._fs.exists(target) and self._fs.rename(draft, target):
-            return True
-        self._fs.delete(draft, False)
-        if not self._fs.exists(target):
-            raise OSError(f"Could not create {target}")
-        return False
 
-    def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._child(name))
 
+    def move(self, path: str, name: str) -> None:
+        """Rename what is at a full `path` to a relative name that is still free."""
+        target = self._child(name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._hadoop_path(path), target):
+            raise OSError(f"Could not rename {path} to {target}")
 
-def _publish_by_link(target: Path, content: bytes) -> bool:
-    """A POSIX rename would silently replace another writer's file, but a new link fails."""
-    draft = target.with_name(target.name + _draft_suffix())
-    draft.parent.mkdir(parents=True, exist_ok=True)
-    with draft.open("xb") as file:
-        file.write(content)
-        file.flush()
-        os.fsync(file)
-    try:
-        target.hardlink_to(draft)
-    except FileExistsError:
-        return False
-    finally:
-        with suppress(OSError):
-            draft.unlink()
-    return True
-
-
-def _draft_suffix() -> str:
-    return f".{uuid.uuid4().hex}.draft"
+    def remove(self, name: str) -> None:
+        """Delete a subfolder with all that it holds."""
+        self._fs.delete(self._child(name), True)
+
+    def _glob(self, pattern: str):
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
+        return self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

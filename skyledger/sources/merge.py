@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.scratch import cached
 from skyledger.sources.table import Batch, Table
@@ -29,16 +28,3 @@ def append_new(
         edit = table.edit(table.partitions_of(rows))
         known = edit.rows.select(*keys).join(rows, list(keys), "left_semi")
         return edit.append(rows.join(known, list(keys), "left_anti"), batch)
-
-
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> int:
-    """Rewrite a table of one row per key with `rows`, which are read only once, taking priority."""
-    edit = table.edit()
-    values = F.struct(*(name for name in table.schema.names if name not in keys))
-    merged = (
-        edit.rows.withColumn("_priority", F.lit(0))
-        .unionByName(rows.withColumn("_priority", F.lit(1)))
-        .groupBy(*keys)
-        .agg(F.max_by(values, "_priority").alias("_values"))
-    )
-    return edit.replace(merged.select(*keys, "_values.*"), batch)

@@ -1,43 +1,52 @@
-"""Parquet tables whose changes appear all at once, and at most once.
+"""Partitioned Parquet folders whose changes appear all at once, and at most once.
 
-Spark's own Parquet sinks cannot share a folder between a stream and batch jobs, and overwriting
-loses data if the job stops midway. So Spark writes every change to a new folder, and a small
-numbered manifest then names the folders that make up the table:
+    <table>/write=<name>/<day column>=<date>/part-*.parquet
 
-    <table>/write=<time>-<id>/<partition column>=<value>/part-*.parquet
-    <table>/_versions/<number>.json
+Spark writes each change to a hidden folder, and one rename commits it. The folder is named after
+its batch, so a replay finds it there and adds nothing. There is no log or index: Spark's partition
+discovery lists and prunes the table, and any Parquet reader can open it.
 
-A job that stops before its manifest appears has changed nothing. Nothing is overwritten or
-deleted, so a query keeps the version it started with; `unused_paths` lists what an
-administrator may clear away.
+A change that replaces folders names them in a note, by which they are passed over until they are
+gone. Those that this run wrote are then deleted. Those of other runs never are: they are kept
+under `_superseded`, out of any reader's sight, for an administrator to decide on.
+
+Any number of jobs may append at once, beside one that edits, compacts or expires.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
-from datetime import UTC, datetime, timedelta
-from itertools import takewhile
+from collections.abc import Callable, Collection
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
-from skyledger.schemas import conformed
+from skyledger.schemas import conformed, struct
 from skyledger.sources.files import Folder
 
-VERSIONS_FOLDER = "_versions"
-GRACE = timedelta(days=1)
+SUPERSEDED_FOLDER = "_superseded"
+STAGING_FOLDER = "_staged"
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_OPEN_NOTE, _SETTLED_NOTE = "_replaces", "_replaced"
+_written_in_this_run: set[str] = set()
+
 Partition = str | None
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def as_stored(rows: DataFrame) -> DataFrame:
+    """The `combine` of a table whose stored rows are simply its rows."""
+    return rows
 
 
 class Partitioning(NamedTuple):
-    """A partition column that exists only in folder names, and the date or integer it holds."""
+    """A partition column that exists only in folder names, and the date it holds."""
 
     name: str
     value: Column
@@ -49,27 +58,18 @@ class Batch(NamedTuple):
     writer: str
     number: int = 0
 
+    @property
+    def folder(self) -> str:
+        """Where the change is stored. A writer's folders sort by number."""
+        label = re.sub("[^A-Za-z0-9]", "_", self.writer)[:40]
+        return f"write={label}_{sha256(self.writer.encode()).hexdigest()[:16]}-{self.number:012d}"
+
 
 class Segment(NamedTuple):
     """A folder of Parquet files: what one write added to one partition."""
 
     path: str
     partition: Partition
-    files: int
-    size: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """What a table holds at one moment, and each writer's last batch."""
-
-    number: int = 0
-    segments: tuple[Segment, ...] = ()
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def includes(self, batch: Batch | None) -> bool:
-        """Whether `batch` has been committed. An unnamed change never counts as done."""
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
 
 class ConflictError(RuntimeError):
@@ -77,7 +77,11 @@ class ConflictError(RuntimeError):
 
 
 class Table:
-    """A table at `path`. One that was never written to is empty."""
+    """A table at `path`. One that was never written to is empty.
+
+    With `combine`, the stored rows are updates, which that function folds into the table's rows
+    on every read. It must not depend on their order, nor fold rows of different partitions.
+    """
 
     def __init__(
         self,
@@ -85,116 +89,136 @@ class Table:
         path: str,
         schema: StructType,
         partitioning: Partitioning | None = None,
+        combine: Combine = as_stored,
     ):
         self.spark = spark
         self.schema = schema
-        self.partitioning = partitioning
-        self._folder = Folder(spark, path)
-        self._last_seen = Version()
-        self.path = self._folder.path
-
-    def read(self, segments: Collection[Segment] | None = None) -> DataFrame:
-        """The rows committed so far, or those of the given segments."""
-        chosen = self.version().segments if segments is None else segments
-        if not chosen:
+        self.partitioning = partitioning or Partitioning("day", F.lit(None).cast("date"))
+        self.combine = combine
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
+
+    def scan(self) -> DataFrame:
+        """The rows as stored, with the partition column, on which a filter skips whole folders."""
+        day = self.partitioning.name
+        layout = struct(self.schema, **{"write": StringType(), day: DateType()})
+        if not self.folder.exists():
+            return empty_frame(self.spark, layout).drop("write")
+        before, notes = None, self._notes()
+        while notes != before:
+            rows = self.spark.read.schema(layout).parquet(self.path)
+            before, notes = notes, self._notes()
+
+        partition = F.coalesce(F.col(day).cast("string"), F.lit(NULL_PARTITION))
+        segment = F.format_string(f"write=%s/{day}=%s", "write", partition)
+        for note in notes:
+            if note.endswith(_OPEN_NOTE):
+                rows = rows.filter(~segment.isin(json.loads(self.folder.read_text(note))))
+        return rows.drop("write")
+
+    def read(self, days: Column | None = None) -> DataFrame:
+        """The rows committed so far, of the partitions that meet the condition `days` or of all."""
+        rows = self.scan() if days is None else self.scan().filter(days)
+        return self.combine(rows.select(*self.schema.names))
+
+    def read_segments(self, segments: Collection[Segment]) -> DataFrame:
+        """The rows as stored in just these segments."""
+        if not segments:
             return empty_frame(self.spark, self.schema)
-        paths = [f"{self.path}/{segment.path}" for segment in chosen]
+        paths = [f"{self.path}/{segment.path}" for segment in segments]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def segments(self, partitions: Collection[Partition] | None = None) -> list[Segment]:
+        """The segments of some partitions, or of all, for a job that may go on to replace them."""
+        self._settle()
+        names = ["*"] if partitions is None else [name or NULL_PARTITION for name in partitions]
+        paths = self.folder.matches(f"write=*/{self.partitioning.name}={{{','.join(names)}}}")
+        values = (path.rpartition("=")[2] for path in paths)
+        return [Segment(p, None if v == NULL_PARTITION else v) for p, v in zip(paths, values)]
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that `rows` belong to."""
+        values = rows.select(self.partitioning.value).distinct().toDF("value")
+        return {row[0] for row in values.select(F.col("value").cast("string")).collect()}
+
+    def includes(self, batch: Batch | None) -> bool:
+        """Whether `batch` has been committed. An unnamed change never counts as done."""
+        if batch is None:
+            return False
+        return (self.folder.last_match(f"{_writer_of(batch.folder)}-*") or "") >= batch.folder
+
     def append(self, rows: DataFrame, batch: Batch | None = None, gather: bool = False) -> int:
         """Add `rows` and return their number, or 0 if `batch` was added before."""
-        if self.version().includes(batch):
+        if self.includes(batch):
             return 0
-        segments, count = self.stage(rows, gather)
-        return count if self.commit(segments, batch=batch) else 0
+        staged, count = self.stage(rows, gather)
+        return count if self.commit(staged, batch) else 0
 
     def edit(self, partitions: Collection[Partition] | None = None) -> "Edit":
         """Begin a change that depends on what the given partitions, or all, hold now."""
         return Edit(self, partitions)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that `rows` belong to."""
-        if self.partitioning is None:
-            return {None}
-        values = rows.select(self.partitioning.value).distinct().toDF("value")
-        return {row[0] for row in values.select(F.col("value").cast("string")).collect()}
-
-    def version(self) -> Version:
-        """The latest version."""
-        latest = _latest_number(self._folder)
-        if latest != self._last_seen.number:
-            self._last_seen = _read_version(self._folder, latest)
-        return self._last_seen
-
-    def stage(self, rows: DataFrame, gather: bool = False) -> tuple[list[Segment], int]:
-        """Write `rows` where no reader sees them yet; return the segments and the row count.
+    def stage(self, rows: DataFrame, gather: bool = False) -> tuple[str, int]:
+        """Write `rows` where no reader sees them yet; return that path and the row count.
 
         After a shuffle every task holds a little of every partition. `gather` regroups such rows
         into few files per partition, and still splits a partition that is large.
         """
-        folder = f"{_write_name(datetime.now(UTC))}-{uuid.uuid4().hex}"
-        rows = conformed(rows, self.schema)
-        partition_by = []
-        if self.partitioning is not None:
-            partition_by = [self.partitioning.name]
-            rows = rows.withColumn(*self.partitioning)
-            rows = rows.hint("rebalance", *partition_by) if gather else rows
+        staged, day = f"{self.path}/{_staging_name()}", self.partitioning.name
+        rows = conformed(rows, self.schema).withColumn(*self.partitioning)
+        rows = rows.hint("rebalance", day) if gather else rows
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(partition_by).parquet(f"{self.path}/{folder}")
-        count = written.get["rows"]
-        return self._segments_in(folder) if count else [], count
+        rows.observe(written, F.count("*").alias("rows")).write.partitionBy(day).parquet(staged)
+        return staged, written.get["rows"]
 
     def commit(
-        self,
-        added: Sequence[Segment],
-        removed: Collection[Segment] = (),
-        batch: Batch | None = None,
-        based_on: Version | None = None,
+        self, staged: str, batch: Batch | None = None, replaces: Collection[Segment] = ()
     ) -> bool:
-        """Swap segments in one step. Returns False if `batch` was committed before.
-
-        Other writers may have appended meanwhile, unless `based_on` demands a certain version.
-        """
-        gone = set(removed)
-        while True:
-            current = self.version()
-            if current.includes(batch):
-                return False
-            if not gone <= set(current.segments) or based_on not in (None, current):
-                raise ConflictError(f"{self.path} was changed by another job")
-            kept = [segment for segment in current.segments if segment not in gone]
-            manifest = {
-                "segments": [segment._asdict() for segment in [*kept, *added]],
-                "batches": current.batches | dict([batch] if batch else []),
-            }
-            if self._folder.publish_text(_manifest(current.number + 1), json.dumps(manifest)):
-                return True
-
-    def _segments_in(self, folder: str) -> list[Segment]:
-        if self.partitioning is None:
-            partitions = {folder: None}
+        """Swap staged rows in, and segments out. Returns False if `batch` was committed before."""
+        if self.includes(batch):
+            return False
+        if not all(self.folder.exists(segment.path) for segment in replaces):
+            raise ConflictError(f"{self.path} was changed by another job")
+        if replaces:
+            note = json.dumps([segment.path for segment in replaces])
+            Folder(self.spark, staged).write(_OPEN_NOTE, note.encode())
+        name = batch.folder if batch else f"write=run_{uuid.uuid4().hex}"
+        self.folder.move(staged, name)
+        _written_in_this_run.add(f"{self.path}/{name}")
+        if replaces:
+            self._settle()
+        return True
+
+    def _notes(self) -> list[str]:
+        return self.folder.matches(f"write=*/{{{_OPEN_NOTE},{_SETTLED_NOTE}}}")
+
+    def _settle(self) -> None:
+        """Take replaced segments out of the table, also those that a stopped job left behind."""
+        for note in self.folder.matches(f"write=*/{_OPEN_NOTE}"):
+            for path in filter(self.folder.exists, json.loads(self.folder.read_text(note))):
+                self._retire(path)
+            # A writer's last folder stays even if it is empty, to show how far that writer got.
+            writes = self.folder.matches("write=*")
+            needed = {_writer_of(name): name for name in writes if _writer_of(name)}.values()
+            filled = (path.partition("/")[0] for path in [note, *self.folder.matches("*=*/*=*")])
+            for name in set(writes).difference(needed, filled):
+                self._retire(name)
+            self.folder.move(f"{self.path}/{note}", note.removesuffix(_OPEN_NOTE) + _SETTLED_NOTE)
+
+    def _retire(self, name: str) -> None:
+        if f"{self.path}/{name.partition('/')[0]}" in _written_in_this_run:
+            self.folder.remove(name)
         else:
-            names = self._folder.children(folder)
-            partitions = {f"{folder}/{name}": _partition(name) for name in names}
-        return [
-            Segment(path, partition, *self._folder.measure(path))
-            for path, partition in partitions.items()
-        ]
+            self.folder.move(f"{self.path}/{name}", f"{SUPERSEDED_FOLDER}/{name.replace('/', ',')}")
 
 
 class Edit:
-    """Read, decide, write. The write fails with `ConflictError` if the table changed between."""
+    """Read, decide, write. The write fails with `ConflictError` if those rows changed between."""
 
     def __init__(self, table: Table, partitions: Collection[Partition] | None):
-        self._table = table
-        self._version = table.version()
-        self._segments = [
-            segment
-            for segment in self._version.segments
-            if partitions is None or segment.partition in partitions
-        ]
-        self.rows = table.read(self._segments)
+        self._table, self._partitions = table, partitions
+        self._segments = table.segments(partitions)
+        self.rows = table.combine(table.read_segments(self._segments))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add `rows` to those that were read, and return their number."""
@@ -204,60 +228,57 @@ class Edit:
         """Put `rows` in the place of those that were read, and return their number."""
         return self._write(rows, self._segments, batch)
 
-    def _write(self, rows: DataFrame, removed: Collection[Segment], batch: Batch | None) -> int:
-        if self._version.includes(batch):
+    def _write(self, rows: DataFrame, replaces: Collection[Segment], batch: Batch | None) -> int:
+        if self._table.includes(batch):
             return 0
-        added, count = self._table.stage(rows, gather=True)
-        return count if self._table.commit(added, removed, batch, self._version) else 0
+        staged, count = self._table.stage(rows, gather=True)
+        if self._table.segments(self._partitions) != self._segments:
+            raise ConflictError(f"{self._table.path} was changed by another job")
+        return count if self._table.commit(staged, batch, replaces) else 0
 
 
-def unused_paths(spark: SparkSession, path: str, grace: timedelta = GRACE) -> list[str]:
-    """The data folders and manifests that the table at `path` has not needed for `grace`.
+def append_split(
+    rows: DataFrame, is_aside: Column, main: Table, aside: Table, batch: Batch | None = None
+) -> tuple[int, int]:
+    """Deal `rows` to two tables of the same partitioning in one write, and count what each got.
 
-    They are safe to delete, even beside running jobs, if no query or write lasts that long.
+    The files of each also have the columns of the other, which should be null there.
     """
-    root, cutoff = Folder(spark, path), datetime.now(UTC) - grace
-    used, oldest = set(), 0
-    for oldest in range(_latest_number(root), 0, -1):
-        used |= {segment.path for segment in _read_version(root, oldest).segments}
-        if root.modified(_manifest(oldest)) <= cutoff or not root.exists(_manifest(oldest - 1)):
-            break
-    older = (_manifest(number) for number in range(oldest - 1, 0, -1))
-    unused = list(takewhile(root.exists, older))
-
-    partly_used = {name.partition("/")[0] for name in used} - used
-    for write in root.children():
-        if write in partly_used:
-            unused += {f"{write}/{name}" for name in root.children(write)} - used
-        elif write not in used and write.startswith("write=") and write < _write_name(cutoff):
-            unused.append(write)
-    return [f"{root.path}/{name}" for name in sorted(unused)]
+    if main.includes(batch) and aside.includes(batch):
+        return 0, 0
+    staging, written, day = _staging_name(), Observation(), main.partitioning.name
+    columns = dict.fromkeys(main.schema.names + aside.schema.names)
+    dealt = rows.select(*columns, is_aside.alias("aside"), main.partitioning.value.alias(day))
+    counts = F.count_if(~F.col("aside")).alias("false"), F.count_if("aside").alias("true")
+    writer = dealt.observe(written, *counts).write.partitionBy("aside", day)
+    writer.parquet(f"{main.path}/{staging}")
 
+    def commit(table: Table, side: str) -> int:
+        main.folder.make(f"{staging}/aside={side}")
+        is_new = table.commit(f"{main.path}/{staging}/aside={side}", batch)
+        return written.get[side] if is_new else 0
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop whatever depends on them."""
-    columns = (F.lit(None).cast(each.dataType).alias(each.name) for each in schema)
-    return spark.range(0).select(*columns).filter(F.lit(False))
-
+    added = commit(main, "false"), commit(aside, "true")
+    main.folder.remove(staging)
+    return added
 
-def _latest_number(root: Folder) -> int:
-    name = root.last_match(f"{VERSIONS_FOLDER}/*.json")
-    return int(name.removesuffix(".json")) if name else 0
 
+def unused_paths(spark: SparkSession, path: str) -> list[str]:
+    """The superseded and uncommitted folders of a table. A running job still needs the latter."""
+    root = Folder(spark, path)
+    names = root.matches(f"{{{SUPERSEDED_FOLDER},{STAGING_FOLDER}}}/*")
+    return [f"{root.path}/{name}" for name in names]
 
-def _read_version(root: Folder, number: int) -> Version:
-    stored = json.loads(root.read_text(_manifest(number)))
-    return Version(number, tuple(Segment(**each) for each in stored["segments"]), stored["batches"])
 
-
-def _write_name(began: datetime) -> str:
-    return f"write={began:%Y%m%dT%H%M%S.%f}"
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop whatever depends on them."""
+    columns = (F.lit(None).cast(each.dataType).alias(each.name) for each in schema)
+    return spark.range(0).select(*columns).filter(F.lit(False))
 
 
-def _manifest(number: int) -> str:
-    return f"{VERSIONS_FOLDER}/{number:012d}.json"
+def _staging_name() -> str:
+    return f"{STAGING_FOLDER}/{uuid.uuid4().hex}"
 
 
-def _partition(folder: str) -> Partition:
-    value = folder.partition("=")[2]
-    return None if value == NULL_PARTITION else value
+def _writer_of(folder: str) -> str:
+    return folder.rpartition("-")[0]

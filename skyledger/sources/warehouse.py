@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType, TimestampNTZTyp
 
 from skyledger import schemas
 from skyledger.functions import clock
-from skyledger.sources.table import Partitioning, Table
+from skyledger.sources.table import Combine, Partitioning, Table, as_stored
 
 # Each flight remembers the correction that last changed it, so an older one cannot undo that.
 STORED_FLIGHT_LOG = schemas.struct(
@@ -33,7 +33,7 @@ def by_day(column: str, name: str = "day") -> Partitioning:
 
 def by_arrival_day() -> Partitioning:
     """How messages are partitioned."""
-    return by_day("parsed_time", "parsed_date")
+    return by_day("parsed_time", schemas.ARRIVAL_DAY)
 
 
 def without_removed(stored_watchlist: DataFrame) -> DataFrame:
@@ -49,10 +49,14 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def table(
-        self, name: str, schema: StructType, partitioning: Partitioning | None = None
+        self,
+        name: str,
+        schema: StructType,
+        partitioning: Partitioning | None = None,
+        combine: Combine = as_stored,
     ) -> Table:
         """Any table in this warehouse."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partitioning)
+        return Table(self.spark, f"{self.root}/{name}", schema, partitioning, combine)
 
     def checkpoint(self, job: str) -> str:
         """The usual place for a streaming job's checkpoint."""
@@ -79,12 +83,19 @@ class Warehouse:
         return self.table("plane_tracker", STORED_WATCHLIST)
 
     def squitters(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The committed messages. With either bound, only those arrival days are even listed."""
-        segments = self.messages.version().segments
-        if first_day or last_day:
-            first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
-            segments = [each for each in segments if first <= (each.partition or "") <= last]
-        return self.messages.read(segments)
+        """The committed messages. With either bound, only those arrival days are read."""
+        return self.dated_squitters(first_day, last_day).drop(schemas.ARRIVAL_DAY)
+
+    def dated_squitters(
+        self, first_day: date | None = None, last_day: date | None = None
+    ) -> DataFrame:
+        """Like `squitters`, with the partition column, so that filters on it skip other days."""
+        rows = self.messages.scan()
+        if first_day:
+            rows = rows.filter(F.col(schemas.ARRIVAL_DAY) >= first_day.isoformat())
+        if last_day:
+            rows = rows.filter(F.col(schemas.ARRIVAL_DAY) <= last_day.isoformat())
+        return rows
 
     def flight_log(self, *bookkeeping: str) -> DataFrame:
         """The current flight log, with any of its bookkeeping columns."""

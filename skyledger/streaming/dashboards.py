@@ -2,9 +2,12 @@
 
 Their keys are aircraft, tail numbers and five-minute windows, so their state does not grow with
 the number of messages and Spark's state store can keep all of it, without a watermark. After each
-micro-batch the changed rows are upserted into a table that anyone can read.
+micro-batch just the changed rows are appended to a table. Every row has a count that only rises, so
+the one with the highest is current: readers see only that, and compaction drops the others.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType, TimestampNTZType
@@ -13,8 +16,7 @@ from skyledger.analytics import state
 from skyledger.functions import fields
 from skyledger.operators.enrichment import with_tail_number
 from skyledger.schemas import SQUITTERS, struct
-from skyledger.sources.merge import upsert
-from skyledger.sources.table import Batch, Table
+from skyledger.sources.table import Combine, Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamingJob, StreamOptions, aggregation_job
 
@@ -35,24 +37,24 @@ TRAFFIC_WINDOWS = struct(
 
 def aircraft_state(warehouse: Warehouse) -> Table:
     """The table with each aircraft's last known state."""
-    return warehouse.table("aircraft_state", AIRCRAFT_STATE)
+    return warehouse.table("aircraft_state", AIRCRAFT_STATE, combine=_highest("messages"))
 
 
 def ranking(warehouse: Warehouse) -> Table:
     """The table with each tail number's count of days seen."""
-    return warehouse.table("most_seen", RANKING)
+    return warehouse.table("most_seen", RANKING, combine=_highest("count"))
 
 
 def traffic_windows(warehouse: Warehouse) -> Table:
     """The table with the totals of each sliding window."""
-    return warehouse.table("traffic_windows", TRAFFIC_WINDOWS)
+    return warehouse.table("traffic_windows", TRAFFIC_WINDOWS, combine=_highest("messages"))
 
 
 def maintain_aircraft_state(
     messages: DataFrame, warehouse: Warehouse, options: StreamOptions
 ) -> StreamingJob:
     """Keep `aircraft_state` at each aircraft's latest values; a late row never overwrites them."""
-    return _maintain(state.last_state(messages), aircraft_state(warehouse), "aircraft", options)
+    return _maintain(state.last_state(messages), aircraft_state(warehouse), options)
 
 
 def maintain_ranking(
@@ -61,7 +63,7 @@ def maintain_ranking(
     """Keep `ranking` equal to the `most_seen` view. The state is a set of dates per tail number."""
     days = F.size(F.collect_set("generated_date")).alias("count")
     counts = with_tail_number(messages).groupBy("n_num").agg(days)
-    return _maintain(counts, ranking(warehouse), "n_num", options)
+    return _maintain(counts, ranking(warehouse), options)
 
 
 def maintain_traffic_windows(
@@ -83,11 +85,19 @@ def maintain_traffic_windows(
         .withColumn("window_start", F.col("window.start"))
         .drop("window")
     )
-    return _maintain(totals, traffic_windows(warehouse), "window_start", options)
+    return _maintain(totals, traffic_windows(warehouse), options)
+
+
+def _highest(count: str) -> Combine:
+    """Keep, for each value of the first column, the row with the highest `count`."""
+
+    def combine(updates: DataFrame) -> DataFrame:
+        key, *values = updates.columns
+        current = F.max_by(F.struct(*values), count).alias("current")
+        return updates.groupBy(key).agg(current).select(key, "current.*")
 
+    return combine
 
-def _maintain(totals: DataFrame, table: Table, key: str, options: StreamOptions) -> StreamingJob:
-    def write(changed: DataFrame, batch: Batch) -> int:
-        return upsert(table, changed, [key], batch)
 
-    return aggregation_job(totals, table, write, options)
+def _maintain(totals: DataFrame, table: Table, options: StreamOptions) -> StreamingJob:
+    return aggregation_job(totals, table, partial(table.append, gather=True), options)

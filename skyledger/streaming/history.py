@@ -1,8 +1,8 @@
 """Tables that grow with the feed, and in which a late message may still change any row.
 
 Spark's session windows and stream-stream joins bound their state with a watermark, which drops
-late rows. Here the stored table is the state: a micro-batch is summarised and merged into the
-partitions that it touches, usually just the latest, and the rest of history stays on disk.
+late rows. Here a micro-batch appends only its own updates to the stored table. Readers see them
+folded into the table's rows, and compaction folds them for good.
 """
 
 from datetime import timedelta
@@ -15,8 +15,7 @@ from skyledger.functions import clock, fields
 from skyledger.operators import sessions
 from skyledger.schemas import struct
 from skyledger.scratch import cached
-from skyledger.sources.merge import fold_into
-from skyledger.sources.table import Batch, Partitioning, Table
+from skyledger.sources.table import Batch, Table
 from skyledger.sources.warehouse import Warehouse, by_day
 from skyledger.streaming.runner import StreamingJob, StreamOptions
 
@@ -39,14 +38,13 @@ MAP_UPDATES = struct(
 
 
 def sightings(warehouse: Warehouse) -> Table:
-    """The table of sessions, partitioned by their last day so that open ones are in the latest."""
-    return warehouse.table("sightings", SIGHTINGS, by_day("session_end"))
+    """The table of sessions, by their last day. An update with negative `messages` retracts one."""
+    return warehouse.table("sightings", SIGHTINGS, by_day("session_end"), _net_sightings)
 
 
-def map_updates(warehouse: Warehouse, period: timedelta = clock.DAY) -> Table:
-    """A micro-batch rewrites whole periods, so give a busy feed a shorter one from the start."""
-    by_period = Partitioning("period", clock.slot_of("slot_start", period))
-    return warehouse.table("map_updates", MAP_UPDATES, by_period)
+def map_updates(warehouse: Warehouse) -> Table:
+    """The table of each aircraft's latest position and velocity per half minute."""
+    return warehouse.table("map_updates", MAP_UPDATES, by_day("slot_start"), _latest_halves)
 
 
 def paired_updates(warehouse: Warehouse) -> DataFrame:
@@ -64,26 +62,23 @@ def maintain_sightings(
 
     def write(rows: DataFrame, batch: Batch) -> int:
         with cached(sessions.sessions(rows, messages=sessions.row_count())) as fresh:
-            edit = table.edit(table.partitions_of(_within_reach(table, fresh)))
-            merged = sessions.merge_sessions(edit.rows.unionByName(fresh), messages=F.sum)
-            return edit.replace(merged, batch)
+            with cached(_within_reach(table, fresh)) as touched:
+                merged = sessions.merge_sessions(touched.unionByName(fresh), messages=F.sum)
+                retracted = touched.withColumn("messages", -F.col("messages"))
+                return table.append(_net_sightings(merged.union(retracted)), batch, gather=True)
 
     heard = sessions.identified(messages).select("aircraft", "parsed_time")
     return StreamingJob(heard, write, options)
 
 
 def maintain_map_updates(
-    messages: DataFrame, warehouse: Warehouse, options: StreamOptions, period: timedelta = clock.DAY
+    messages: DataFrame, warehouse: Warehouse, options: StreamOptions
 ) -> StreamingJob:
     """Keep each aircraft's latest position and velocity per half minute in `map_updates`."""
-    table = map_updates(warehouse, period)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        halves = (F.max(name).alias(name) for name in ("position", "velocity"))
-        return rows.groupBy("aircraft", "slot_start").agg(*halves)
+    table = map_updates(warehouse)
 
     def write(rows: DataFrame, batch: Batch) -> int:
-        return fold_into(table, latest(rows), latest, batch)
+        return table.append(_latest_halves(rows), batch, gather=True)
 
     has_velocity = F.col("ground_speed").isNotNull() & F.col("track").isNotNull()
     reports = sessions.identified(messages.filter(fields.has_position() | has_velocity)).select(
@@ -95,6 +90,16 @@ def maintain_map_updates(
     return StreamingJob(reports, write, options)
 
 
+def _latest_halves(updates: DataFrame) -> DataFrame:
+    halves = (F.max(name).alias(name) for name in ("position", "velocity"))
+    return updates.groupBy("aircraft", "slot_start").agg(*halves)
+
+
+def _net_sightings(updates: DataFrame) -> DataFrame:
+    spans = updates.groupBy(*sessions.SESSION_KEY, "session_end")
+    return spans.agg(F.sum("messages").alias("messages")).filter(F.col("messages") != 0)
+
+
 def _within_reach(table: Table, fresh: DataFrame) -> DataFrame:
     """The stored sessions on the days that a fresh one of their aircraft could reach."""
 
@@ -106,5 +111,6 @@ def _within_reach(table: Table, fresh: DataFrame) -> DataFrame:
 
     touched = days(fresh, sessions.SESSION_GAP)
     earliest = touched.agg(F.min("day").cast("string")).first()[0]
-    recent = [each for each in table.version().segments if earliest and each.partition >= earliest]
-    return days(table.read(recent), timedelta(0)).join(touched, ["aircraft", "day"], "left_semi")
+    recent = table.read(F.col(table.partitioning.name) >= F.lit(earliest).cast("date"))
+    near = days(recent, timedelta(0)).join(touched, ["aircraft", "day"], "left_semi")
+    return near.select(*SIGHTINGS.names).distinct()

@@ -17,7 +17,11 @@ def enriched(spark, rows):
 
 
 def files_per_day(table):
-    return Counter(Path(file).parent.name for file in table.read().inputFiles())
+    return Counter(file.parent.name for file in Path(table.path).rglob("*.parquet"))
+
+
+def bytes_on_disk(table):
+    return sum(file.stat().st_size for file in Path(table.path).rglob("*") if file.is_file())
 
 
 @pytest.fixture
@@ -29,7 +33,7 @@ def fragmented(spark, warehouse):
 
 
 def test_compaction_leaves_one_file_a_day_and_every_row(fragmented):
-    before = fragmented.read()
+    before = fragmented.read().toArrow()
     assert sorted(files_per_day(fragmented).values()) == [1, 3, 3, 3]
     assert set(archive.compact(fragmented)) == {"2025-03-08", "2025-03-09", None}
     assert sorted(files_per_day(fragmented).values()) == [1, 1, 1, 1]
@@ -40,14 +44,13 @@ def test_compaction_leaves_one_file_a_day_and_every_row(fragmented):
 def test_a_large_day_of_copies_is_compacted_into_several_files(spark, warehouse):
     table = warehouse.messages
     table.append(enriched(spark, [message("A00001", at())] * 400).repartition(20))
-    (day,) = table.version().segments
-    archive.compact(table, target_bytes=day.size // 8 + 1)
+    archive.compact(table, target_bytes=bytes_on_disk(table) // 8)
     assert 1 < len(table.read().inputFiles()) <= 8
     assert table.read().count() == 400
 
 
 def test_compaction_stops_at_a_wrong_count_and_a_rerun_finishes(fragmented, monkeypatch):
-    before, stage, calls = fragmented.read(), Table.stage, []
+    before, stage, calls = fragmented.read().toArrow(), Table.stage, []
 
     def lose_rows_the_second_time(table, rows):
         calls.append(rows)
@@ -78,11 +81,12 @@ def test_expiry_spares_recent_watched_logged_and_timeless_messages(spark, wareho
     logged = [(number, "N1A", None, *span) for number, span in enumerate(spans)]
     flights = frame(spark, logged, schemas.FLIGHT_LOG)
     watchlist = frame(spark, [("N1", True), ("N1A", False)], schemas.PLANE_TRACKER)
-    before = set(table.version().segments)
+    before, size = set(table.segments()), bytes_on_disk(table)
 
     assert archive.expire(table, flights, watchlist) == {"2025-03-08": 2, "2025-03-14": 1}
     assert_same_rows(table.read(), enriched(spark, kept))
-    untouched = {segment.partition for segment in before & set(table.version().segments)}
+    assert spark.read.parquet(table.path).count() == len(kept) and bytes_on_disk(table) < size
+    untouched = {segment.partition for segment in before & set(table.segments())}
     assert untouched == {"2025-03-09", "2025-03-15", "2025-03-28", None}
     assert archive.expire(table, flights, watchlist) == {}
 

@@ -1,9 +1,9 @@
 """Atomic, repeatable changes to stored tables."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from skyledger.schemas import struct
+from skyledger.sources import table as tables
 from skyledger.sources.files import Folder
-from skyledger.sources.merge import append_new, upsert
+from skyledger.sources.merge import append_new
 from skyledger.sources.table import Batch, ConflictError, Partitioning, Table, unused_paths
 from tests.support import frame, tuples
 
 SCHEMA = struct(key=IntegerType(), text=StringType())
+KEYS_UNDER_TEN = "1970-01-01"
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    by_tens = Partitioning("tens", F.floor(F.col("key") / 10))
+    by_tens = Partitioning("day", F.date_from_unix_date((F.col("key") / 10).cast("int")))
     return lambda: Table(spark, str(tmp_path / "a table"), SCHEMA, by_tens)
 
 
@@ -51,29 +53,53 @@ def test_failed_and_uncommitted_writes_are_invisible(open_table, rows):
     assert tuples(open_table().read()) == [(1, "kept")]
 
 
-def test_an_edit_replaces_only_its_partitions_and_deletes_no_file(open_table, rows):
+def plain_read(spark, path):
+    return tuples(spark.read.parquet(path), *SCHEMA.names)
+
+
+def test_an_edit_replaces_only_its_partitions_and_removes_what_this_run_wrote(open_table, rows):
     table = open_table()
     table.append(rows((1, "old"), (11, "other"), (None, "old")))
-    earlier = table.read()
-    edit = table.edit({"0", None})
+    edit = table.edit({KEYS_UNDER_TEN, None})
     edit.replace(edit.rows.dropna().withColumn("text", F.lit("new")))
 
     assert tuples(table.read()) == [(1, "new"), (11, "other")]
-    assert earlier.count() == 3
+    assert plain_read(table.spark, table.path) == tuples(table.read())
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 2
+
+
+def test_what_an_earlier_run_wrote_is_hidden_and_listed_but_kept(spark, open_table, rows):
+    table = open_table()
+    with patch.object(tables, "_written_in_this_run", set()):
+        table.append(rows((1, "old"), (11, "other")))
+    table.edit({KEYS_UNDER_TEN}).replace(rows((1, "new")))
+    table.stage(rows((2, "never committed")))
+
+    assert plain_read(spark, table.path) == [(1, "new"), (11, "other")]
+    unused = [plain_read(spark, path) for path in unused_paths(spark, table.path)]
+    assert unused == [[(2, "never committed")], [(1, "old")]]
+
+
+def test_a_stop_just_after_a_swap_doubles_nothing_and_the_next_job_finishes(open_table, rows):
+    table = open_table()
+    table.append(rows((1, "old"), (None, "old")))
+    with patch.object(Folder, "remove", side_effect=OSError), pytest.raises(OSError):
+        table.edit().replace(rows((1, "new")))
+    assert tuples(open_table().read()) == [(1, "new")]
+    assert tuples(open_table().edit().rows) == plain_read(table.spark, table.path) == [(1, "new")]
 
 
-def test_only_what_was_not_needed_lately_is_listed_as_unused(spark, open_table, rows):
+def test_commits_leave_no_metadata_and_replaced_batches_still_count(open_table, rows, tmp_path):
     table = open_table()
-    table.append(rows((1, "old"), (11, "other")))
-    table.edit({"0"}).replace(rows((1, "new")))
-    (abandoned,), _ = table.stage(rows((2, "never committed")))
-    assert unused_paths(spark, table.path) == []
+    template, _ = table.stage(rows((1, "x")))
+    for number in range(600):
+        table.commit(str(shutil.copytree(template, tmp_path / "next")), Batch("stream", number))
+    files = [path for path in Path(table.path).rglob("*") if path.is_file()]
+    assert {path.suffix for path in files if path.stat().st_size} == {".parquet", ".crc"}
 
-    unused = [Path(path) for path in unused_paths(spark, table.path, timedelta(0))]
-    expected = ["000000000001.json", "tens=0", Path(abandoned.path).parent.name]
-    assert [path.name for path in unused] == expected
-    unused[0].unlink()
-    assert tuples(open_table().read()) == [(1, "new"), (11, "other")]
+    table.commit(template, replaces=table.segments())
+    assert len(list(Path(table.path).glob("write=*"))) == 2
+    assert [table.includes(Batch("stream", n)) for n in (0, 599, 600)] == [True, True, False]
 
 
 def test_an_edit_fails_if_the_table_changed_meanwhile(open_table, rows):
@@ -87,28 +113,24 @@ def test_an_edit_fails_if_the_table_changed_meanwhile(open_table, rows):
 def test_segments_can_be_replaced_beside_an_append_but_not_twice(open_table, rows):
     table = open_table()
     table.append(rows((1, "old")))
-    old = table.version().segments
+    old = table.segments()
     new, _ = table.stage(rows((1, "new")))
     open_table().append(rows((2, "appended")))
-    table.commit(new, old)
+    table.commit(new, replaces=old)
     with pytest.raises(ConflictError):
-        table.commit(new, old)
+        table.commit(new, replaces=old)
     assert tuples(table.read()) == [(1, "new"), (2, "appended")]
 
 
-def test_concurrent_commits_all_land(open_table):
-    writers = [f"writer {number}" for number in range(100)]
-    with ThreadPoolExecutor(8) as pool:
-        assert all(pool.map(lambda name: open_table().commit([], batch=Batch(name)), writers))
-    assert set(open_table().version().batches) == set(writers)
-
+def test_concurrent_commits_all_land(open_table, tmp_path):
+    def commit(batch):
+        (tmp_path / batch.writer).mkdir()
+        return open_table().commit(str(tmp_path / batch.writer), batch)
 
-def test_commits_also_work_without_hard_links(spark, open_table, rows, monkeypatch):
-    monkeypatch.setattr(Path, "hardlink_to", Mock(side_effect=PermissionError))
-    table = open_table()
-    table.append(rows((1, "kept")))
-    assert not Folder(spark, table.path).publish_text("_versions/000000000001.json", "{}")
-    assert tuples(open_table().read()) == [(1, "kept")]
+    batches = [Batch(f"writer {number}") for number in range(100)]
+    with ThreadPoolExecutor(8) as pool:
+        assert all(pool.map(commit, batches))
+    assert all(map(open_table().includes, batches))
 
 
 def test_rows_that_lack_a_column_are_refused(open_table, rows):
@@ -116,9 +138,8 @@ def test_rows_that_lack_a_column_are_refused(open_table, rows):
         open_table().append(rows((1, "x")).drop("text"))
 
 
-def test_merges(open_table, rows):
+def test_only_new_keys_are_appended(open_table, rows):
     table = open_table()
     table.append(rows((1, "a"), (None, "a")))
     assert append_new(table, rows((1, "b"), (2, "b")), ["key"]) == 1
-    upsert(table, rows((None, "c"), (2, None), (30, "c")), ["key"])
-    assert tuples(table.read()) == [(None, "c"), (1, "a"), (2, None), (30, "c")]
+    assert tuples(table.read()) == [(None, "a"), (1, "a"), (2, "b")]
