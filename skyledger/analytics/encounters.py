@@ -1,18 +1,32 @@
 """Aircraft that came close to each other in the air."""
 
+import math
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from skyledger.functions import clock, fields, geo
+from skyledger.functions.common import quotient
 from skyledger.operators import grid
+from skyledger.operators.box_search import Boxes, BoxTree, best_pair
+from skyledger.operators.pieces import PIECE_POINTS, arrow_function
 from skyledger.operators.sessions import identified
+from skyledger.scratch import materialize
 
 # Cells are this many separations wide: larger ones copy fewer reports but compare more.
 CELL_SEPARATIONS = 4
 
+# If either aircraft has at most this many reports in a cell, a search would save nothing.
+FEW_REPORTS = 32
+
+_DAY_MICROS = clock.DAY // clock.MICROSECOND
+
 
 class Separation(NamedTuple):
     """Two reports are close if they differ by no more than all three of these."""
@@ -27,32 +41,27 @@ def close_approaches(messages: DataFrame, limit: Separation = Separation()) -> D
 
     Each report claims the cells of time, space and altitude within half a separation of it, so
     close reports share the cell of their midpoint. Reports are compared only in cells that two
-    different aircraft claim, and an aircraft's own reports never with each other.
+    different aircraft claim. Where both sent many, a search over bounding boxes picks out the
+    pairs that decide the result, which stays exact.
     """
-    airborne = (
-        fields.has_position() & F.col("altitude").isNotNull() & ~fields.flag_is_on("is_on_ground")
+    meetings = materialize(_meetings(messages, limit))
+    is_crowded = F.least(F.size("of_a"), F.size("of_b")) > FEW_REPORTS
+    pairs = (
+        meetings.filter(~is_crowded)
+        .withColumn("a", F.explode("of_a"))
+        .select("aircraft_a", "aircraft_b", "a", F.explode("of_b").alias("b"))
     )
-    report = ["parsed_time", "lat", "lon", "altitude"]
-    reports = identified(messages).filter(airborne).select("aircraft", *report).distinct()
-
-    seconds = clock.slot_of("parsed_time", clock.MICROSECOND) / 1e6
-    extents = [(seconds, limit.time.total_seconds()), (F.col("altitude"), limit.feet)]
-    extents += [(coordinate, limit.nm) for coordinate in geo.cartesian_nm("lat", "lon")]
-    axes = [grid.Axis(value, CELL_SEPARATIONS * extent, extent / 2) for value, extent in extents]
-    claims = grid.with_cells(reports, axes).select("cell", "aircraft", F.struct(*report))
+    if not (crowded := meetings.filter(is_crowded)).isEmpty():
+        decisive = F.transform(
+            _decisive_places(limit),
+            lambda places: F.struct(F.col("of_a")[places[0]], F.col("of_b")[places[1]]),
+        )
+        pairs = pairs.union(crowded.select("aircraft_a", "aircraft_b", F.inline(decisive)))
 
-    occupants = claims.select("cell", "aircraft").distinct()
-    neighbours = (
-        occupants.toDF("cell", "aircraft_a")
-        .join(occupants.toDF("cell", "aircraft_b"), "cell")
-        .filter(F.col("aircraft_a") < F.col("aircraft_b"))
-    )
     a, b = F.col("a"), F.col("b")
     time = F.least(a.parsed_time, b.parsed_time)
     return (
-        neighbours.join(claims.toDF("cell", "aircraft_a", "a"), ["cell", "aircraft_a"])
-        .join(claims.toDF("cell", "aircraft_b", "b"), ["cell", "aircraft_b"])
-        .filter(F.abs(a.parsed_time - b.parsed_time) <= F.lit(limit.time))
+        pairs.filter(F.abs(a.parsed_time - b.parsed_time) <= F.lit(limit.time))
         .filter(F.abs(a.altitude.cast("long") - b.altitude) <= limit.feet)
         .withColumn("distance", geo.distance_nm(a.lat, a.lon, b.lat, b.lon))
         .filter(F.col("distance") <= limit.nm)
@@ -63,3 +72,72 @@ def close_approaches(messages: DataFrame, limit: Separation = Separation()) -> D
             F.min("distance").alias("min_distance_nm"),
         )
     )
+
+
+def decisive_pairs(a: pa.StructArray, b: pa.StructArray, limit: Separation) -> list[tuple]:
+    """For each day, the places in `a` and `b` of the first, the last and the nearest close pair."""
+    midnight = a.field("parsed_time")[0].value // _DAY_MICROS * _DAY_MICROS
+    points = _coordinates(pa.concat_arrays([a, b]), midnight)
+    # Along their own principal axes, the boxes of straight tracks are thin and their bounds tight.
+    sides = np.hsplit(points, [len(a)])
+    spread = sum(np.cov(side[2:], bias=True) for side in sides)
+    points[2:] = np.linalg.eigh(spread)[1].T @ (points[2:] - points[2:, :1])
+    extents = np.ptp(points, axis=1).clip(1e-9)
+    trees = [BoxTree(side, np.array([*extents[:2], *[extents[2:].max()] * 3])) for side in sides]
+    max_chord = 2 * geo.EARTH_RADIUS_NM * math.sin(limit.nm / geo.EARTH_RADIUS_NM / 2)
+
+    def bound(one: Boxes, other: Boxes, day: int, goal: int) -> np.ndarray:
+        gaps = one.gaps(other)
+        chord = np.sqrt((gaps[2:] ** 2).sum(axis=0))
+        first = np.minimum(one.low[0], other.low[0]).clip(day * _DAY_MICROS)
+        last = np.minimum(one.high[0], other.high[0]).clip(None, (day + 1) * _DAY_MICROS - 1)
+        is_close = (gaps[0] <= limit.time / clock.MICROSECOND) & (gaps[1] <= limit.feet)
+        is_close &= (chord <= max_chord) & (first <= last)
+        return np.where(is_close, (first, -last, chord)[goal], np.inf)
+
+    days = np.unique(points[0] // _DAY_MICROS)
+    bounds = (partial(bound, day=day, goal=goal) for day in days for goal in range(3))
+    return sorted({best_pair(*trees, each) for each in bounds} - {None})
+
+
+def _meetings(messages: DataFrame, limit: Separation) -> DataFrame:
+    """Two aircraft and their reports, `of_a` and `of_b`, for each cell that they share."""
+    airborne = (
+        fields.has_position() & F.col("altitude").isNotNull() & ~fields.flag_is_on("is_on_ground")
+    )
+    report = ["parsed_time", "lat", "lon", "altitude"]
+    reports = identified(messages).filter(airborne).select("aircraft", *report).distinct()
+
+    seconds = clock.slot_of("parsed_time", clock.MICROSECOND) / 1e6
+    extents = [(seconds, limit.time.total_seconds()), (F.col("altitude"), limit.feet)]
+    extents += [(coordinate, limit.nm) for coordinate in geo.cartesian_nm("lat", "lon")]
+    axes = [grid.Axis(value, CELL_SEPARATIONS * extent, extent / 2) for value, extent in extents]
+    place = F.row_number().over(Window.partitionBy("cell", "aircraft").orderBy(*report))
+    occupants = (
+        grid.with_cells(reports, axes)
+        .withColumn("piece", quotient(place, PIECE_POINTS))
+        .groupBy("cell", "aircraft", "piece")
+        .agg(F.collect_list(F.struct(*report)))
+        .drop("piece")
+    )
+    return (
+        occupants.toDF("cell", "aircraft_a", "of_a")
+        .join(occupants.toDF("cell", "aircraft_b", "of_b"), "cell")
+        .filter(F.col("aircraft_a") < F.col("aircraft_b"))
+    )
+
+
+def _coordinates(reports: pa.StructArray, midnight: int) -> np.ndarray:
+    """Rows of microseconds since `midnight`, of feet, and of Earth-centred nautical miles."""
+    time, lat, lon, altitude = (column.to_numpy() for column in reports.flatten())
+    phi, lam = np.radians(lat), np.radians(lon)
+    place = np.array([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)])
+    return np.vstack([time.view(np.int64) - midnight, altitude, geo.EARTH_RADIUS_NM * place])
+
+
+def _decisive_places(limit: Separation) -> Column:
+    def search(of_a: pa.Array, of_b: pa.Array) -> pa.Array:
+        found = [decisive_pairs(a.values, b.values, limit) for a, b in zip(of_a, of_b)]
+        return pa.array(found, pa.list_(pa.list_(pa.int32())))
+
+    return arrow_function(search, ArrayType(ArrayType(IntegerType())))("of_a", "of_b")

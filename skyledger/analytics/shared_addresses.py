@@ -1,25 +1,20 @@
 """Telling apart aircraft that transmit the same address at the same time."""
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
-from skyledger.analytics.filters import TOP_SPEED_NM_PER_MICRO
+from skyledger.analytics.tracker import follow_tracks
 from skyledger.functions import fields
-from skyledger.functions.geo import EARTH_RADIUS_NM, POSITION_ERROR_NM
 from skyledger.operators.components import with_component
 from skyledger.operators.intervals import overlapping
-from skyledger.operators.pieces import PIECE_POINTS, State, cut_into_pieces, scan, unpack
+from skyledger.operators.pieces import PIECE_POINTS, cut_into_pieces, scan, unpack
 from skyledger.operators.sessions import SESSION_KEY, identified
 from skyledger.schemas import struct
 from skyledger.scratch import materialize
 
-# A track that was silent for five minutes could be anywhere in view, so it takes no more fixes.
-TRACK_TIMEOUT_MICROS = 300_000_000
-
 # Fewer fixes than this are decoding errors rather than a second aircraft.
 MIN_TRACK_POINTS = 5
 
@@ -32,7 +27,8 @@ ANCHOR = struct(
 def split_tracks(messages: DataFrame, piece_points: int = PIECE_POINTS) -> DataFrame:
     """Every distinct position, assigned to a track of its address in which each leg is flyable.
 
-    A fix continues the nearest open track that can reach it, or else opens a new one.
+    Of the open tracks that can reach its place and its altitude, a fix continues the one that was
+    heading nearest to it. If there is none, it opens a new one.
     `track_kind` is 'stray' for a mere handful of fixes, 'shared' if another track of the address
     that is no stray runs at the same time, and otherwise 'sole'.
     """
@@ -64,9 +60,10 @@ def split_tracks(messages: DataFrame, piece_points: int = PIECE_POINTS) -> DataF
 def _with_track(rows: DataFrame, piece_points: int) -> DataFrame:
     """The distinct positions, with a `component` that those of one track share."""
     columns = ["aircraft", "parsed_time", "lat", "lon"]
-    positions = rows.filter(fields.has_position()).select(*columns).distinct()
+    altitude = F.coalesce(F.min("altitude"), F.lit(math.inf)).alias("altitude")
+    positions = rows.filter(fields.has_position()).groupBy(*columns).agg(altitude)
     cut = cut_into_pieces(rows, fields.has_position(), positions, piece_points)
-    anchored = materialize(unpack(scan(cut, _follow_tracks, ANCHOR), "points", "results"))
+    anchored = materialize(unpack(scan(cut, follow_tracks, ANCHOR), "points", "results"))
     fixes = anchored.select(
         *columns,
         "inherited",
@@ -77,34 +74,3 @@ def _with_track(rows: DataFrame, piece_points: int) -> DataFrame:
     handed_on = fixes.filter("inherited").select(F.col("b").alias("a")).distinct()
     handovers = fixes.join(handed_on, "a", "left_semi")
     return with_component(fixes, "b", handovers).select(*columns, "component")
-
-
-def _follow_tracks(points: Iterable[tuple], state: State) -> tuple[list[tuple], State]:
-    """The state is the last fix of each open track, oldest first, as one flat list."""
-    state = state or []
-    inherited = [(int(state[at]), state[at + 1], state[at + 2]) for at in range(0, len(state), 3)]
-    open_tracks = [(fix, _unit_vector(fix), (fix, True)) for fix in inherited]
-    anchors = []
-    for fix in points:
-        here = _unit_vector(fix)
-        while open_tracks and fix[0] - open_tracks[0][0][0] > TRACK_TIMEOUT_MICROS:
-            del open_tracks[0]
-        nearest, shortest = None, math.inf
-        for index, (last, there, _) in enumerate(open_tracks):
-            chord = math.dist(here, there)
-            if chord < shortest and _is_flyable(chord, fix[0] - last[0]):
-                nearest, shortest = index, chord
-        anchor = (fix, False) if nearest is None else open_tracks.pop(nearest)[2]
-        open_tracks.append((fix, here, anchor))
-        anchors.append(anchor)
-    return anchors, [number for last, _, _ in open_tracks for number in last]
-
-
-def _unit_vector(fix: tuple) -> tuple[float, float, float]:
-    phi, lam = math.radians(fix[1]), math.radians(fix[2])
-    return math.cos(phi) * math.cos(lam), math.cos(phi) * math.sin(lam), math.sin(phi)
-
-
-def _is_flyable(chord: float, micros: int) -> bool:
-    distance = 2 * EARTH_RADIUS_NM * math.asin(min(chord / 2, 1.0))
-    return distance <= POSITION_ERROR_NM + TOP_SPEED_NM_PER_MICRO * micros

@@ -1,15 +1,11 @@
-"""The paths that aircraft flew: checking, resampling and thinning them."""
+"""The paths that aircraft flew: checking and resampling them."""
 
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import clock, fields, geo
-from skyledger.functions.geo import Receiver
-from skyledger.operators import pieces
+from skyledger.functions import clock, geo
 from skyledger.operators.sessions import fixes, identified
 from skyledger.operators.timeline import Neighbourhood, with_previous
 
@@ -66,55 +62,3 @@ def resample(
         .withColumn("tick", clock.slot_start("tick", step))
         .select("aircraft", "tick", interpolated("lat"), interpolated("lon"))
     )
-
-
-def simplify(
-    messages: DataFrame,
-    receiver: Receiver,
-    tolerance_nm: float = 0.1,
-    piece_points: int = 10_000,
-) -> DataFrame:
-    """The fixes needed to draw each sighting within `tolerance_nm`, by Douglas-Peucker.
-
-    A very long sighting is thinned in pieces, which keeps two more fixes at every cut.
-    """
-    rows = identified(messages)
-    tracks = pieces.cut_into_pieces(rows, fields.has_position(), fixes(rows), piece_points)
-    east, north = receiver.nm_per_degree
-
-    def thin(points: pa.Array) -> pa.Array:
-        flat = points.flatten()
-        bounds = points.offsets.to_numpy() - points.offsets[0].as_py()
-        plane = east * flat.field("lon").to_numpy() + 1j * north * flat.field("lat").to_numpy()
-        kept = _douglas_peucker(plane, bounds, tolerance_nm)
-        offsets = np.searchsorted(np.flatnonzero(kept), bounds).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, flat.filter(kept))
-
-    thinned = pieces.arrow_function(thin, tracks.schema["points"].dataType)("points")
-    kept_fixes = pieces.unpack(tracks.withColumn("points", thinned), "points")
-    return kept_fixes.select("aircraft", "parsed_time", "session_start", "lat", "lon")
-
-
-def _douglas_peucker(plane: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which of the complex points to keep. All tracks between `bounds` are split side by side."""
-    kept = np.zeros(len(plane), dtype=bool)
-    first, last = bounds[:-1], bounds[1:] - 1
-    kept[first] = kept[last] = True
-    while (is_open := last - first > 1).any():
-        first, last = first[is_open], last[is_open]
-        sizes = last - first - 1
-        starts = np.cumsum(sizes) - sizes
-        segment = np.repeat(np.arange(len(sizes)), sizes)
-        inner = np.arange(len(segment)) + (first + 1 - starts)[segment]
-
-        point, chord = plane[inner] - plane[first][segment], (plane[last] - plane[first])[segment]
-        along = (point / np.where(chord == 0, 1, chord)).real.clip(0, 1)
-        distance = np.abs(point - along * chord)
-
-        worst = np.maximum.reduceat(distance, starts)
-        at_worst = np.flatnonzero(distance == worst[segment])
-        too_far = worst > tolerance
-        split = inner[at_worst[np.searchsorted(at_worst, starts)]][too_far]
-        kept[split] = True
-        first, last = np.append(first[too_far], split), np.append(split, last[too_far])
-    return kept

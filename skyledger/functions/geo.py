@@ -86,6 +86,14 @@ def cartesian_nm(lat: ColumnOrName, lon: ColumnOrName) -> tuple[Column, Column,
     return from_axis * F.cos(lam), from_axis * F.sin(lam), F.sin(phi) * EARTH_RADIUS_NM
 
 
+def distance_to_segment(point: Column, start: Column, end: Column) -> Column:
+    """The distance in a plane, between structs of `x` and `y`."""
+    x, y, run, rise = point.x - start.x, point.y - start.y, end.x - start.x, end.y - start.y
+    along = F.try_divide(x * run + y * rise, run * run + rise * rise)
+    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    return F.hypot(x - along * run, y - along * rise)
+
+
 def map_tile(lat: ColumnOrName, lon: ColumnOrName, zoom: int) -> tuple[Column, Column]:
     """The column and row of the Web Mercator tile that holds a position."""
     across = (as_column(lon) + 180) / 360

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,11 +18,10 @@ def with_cluster(
     clusters: int,
     tries: int = 1,
     max_passes: int = 100,
-    merge_within: float = 0.0,
 ) -> DataFrame:
     """Add the number of each sighting's `cluster`, from the tightest of several k-means runs.
 
-    A cluster whose centre lies within `merge_within` of a larger one's is counted to that one.
+    Clusters are numbered from the largest.
     """
     point = F.array(*coordinates)
     count, differ = sightings.agg(F.count("*"), F.min(point) != F.max(point)).first()
@@ -35,20 +33,12 @@ def with_cluster(
     with cached(training.in_fixed_layout(points, count, SESSION_KEY)) as laid_out:
         runs = [kmeans.fit(laid_out, {kmeans.seed: training.SEED + run}) for run in range(tries)]
         model = min(runs, key=lambda run: run.summary.trainingCost)
-        numbers = _merged_numbers(model, merge_within)
+        numbers = _numbers_by_size(model)
     clustered = model.transform(points).drop("features")
     return clustered.withColumn("cluster", F.lit(numbers)[F.col("cluster")])
 
 
-def _merged_numbers(model: KMeansModel, merge_within: float) -> list[int]:
-    """A new number for each of the model's clusters, counting from the largest."""
-    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
-    kept, numbers = [], [0] * len(centres)
-    for cluster in sorted(range(len(centres)), key=lambda index: -sizes[index]):
-        distances = [np.linalg.norm(centres[cluster] - centre) for centre in kept]
-        if distances and min(distances) <= merge_within:
-            numbers[cluster] = int(np.argmin(distances))
-        else:
-            numbers[cluster] = len(kept)
-            kept.append(centres[cluster])
-    return numbers
+def _numbers_by_size(model: KMeansModel) -> list[int]:
+    clusters, sizes = range(len(model.clusterCenters())), model.summary.clusterSizes
+    largest_first = sorted(clusters, key=lambda cluster: -sizes[cluster])
+    return [largest_first.index(cluster) for cluster in clusters]

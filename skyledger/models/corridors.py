@@ -1,14 +1,20 @@
 """Airways and arrival and departure corridors, learned from the shapes of whole tracks."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions import clock, fields
+from skyledger.functions import clock, fields, geo
 from skyledger.functions.geo import Receiver
-from skyledger.models.clustering import with_cluster
-from skyledger.operators.sessions import SESSION_KEY, identified, session_slot, session_slots
+from skyledger.operators import grid
+from skyledger.operators.components import with_component
+from skyledger.operators.sessions import (
+    SESSION_KEY,
+    identified,
+    session_slot,
+    session_slots,
+    sessions,
+)
+from skyledger.operators.skew import for_skewed_join
 from skyledger.scratch import materialize
 
 WAYPOINTS = 6
@@ -20,8 +26,8 @@ FEET_PER_UNIT = 1000
 # A track that ends nearer to its start than this went nowhere, like a circuit or a patrol.
 MIN_LENGTH_NM = 10.0
 
-# Clusters whose waypoints lie this close, as a root mean square, are lanes of one corridor.
-SAME_CORRIDOR_NM = 12.0
+# Shapes whose waypoints lie this close, as a root mean square, may be lanes of one corridor.
+SAME_CORRIDOR_NM = 16.0
 
 # A corridor that gains or loses this much height is for departures or arrivals.
 CLIMB_FEET = 5000
@@ -73,42 +79,85 @@ def track_shapes(messages: DataFrame, receiver: Receiver) -> DataFrame:
 def learn_corridors(
     messages: DataFrame,
     receiver: Receiver,
-    max_corridors: int = 96,
+    reach_nm: float = SAME_CORRIDOR_NM,
     max_offset_nm: float = 15.0,
     min_flights: int = 3,
 ) -> DataFrame:
-    """One row per flight that keeps to a corridor, with the corridor's centre line and width.
+    """One row per sighting, with the centre line and width of the corridor that it keeps to.
 
-    Track shapes are clustered by k-means, and a cluster's median shape is its centre line. A flight
-    keeps to it if its mean distance from that line, `offset_nm`, is at most `max_offset_nm`.
-    `width_nm` takes in nine tenths of those flights. `centre_line` is a GeoJSON geometry.
+    Each peak in the density of track shapes is a corridor, so the data decide how many there are.
+    The median of its shapes is its `centre_line`, a GeoJSON geometry. A flight keeps to it if its
+    mean distance from that line, `offset_nm`, is at most `max_offset_nm`, and `width_nm` takes in
+    nine tenths of those flights. `status` is then 'in_corridor'. Other sightings have no corridor
+    and the status 'no_route' (too few fixes, or going nowhere), 'rare_route' or 'off_corridor'.
     """
-    shapes = materialize(track_shapes(messages, receiver))
-    clusters = min(max_corridors, math.isqrt(3 * shapes.count()))
-    same_shape = SAME_CORRIDOR_NM * math.sqrt(WAYPOINTS)
-    clustered = with_cluster(shapes, COORDINATES, clusters, max_passes=20, merge_within=same_shape)
+    clustered = materialize(_with_density_peak(track_shapes(messages, receiver), reach_nm))
     medians = (F.percentile_approx(name, 0.5).alias(name) for name in COORDINATES)
-    # At most `max_corridors` rows.
-    centres = F.broadcast(clustered.groupBy("cluster").agg(F.struct(*medians).alias("centre")))
-    offsets = clustered.join(centres, "cluster").select(
-        *SESSION_KEY, "cluster", "centre", _offset().alias("offset_nm")
+    centres = clustered.groupBy("component").agg(F.struct(*medians).alias("centre"))
+    offsets = materialize(
+        clustered.join(for_skewed_join(centres), "component").select(
+            *SESSION_KEY, "component", "centre", _offset().alias("offset_nm")
+        )
+    )
+    keeps_to_it = F.col("offset_nm") <= max_offset_nm
+    corridors = offsets.filter(keeps_to_it).groupBy("component")
+    corridors = corridors.agg(
+        F.xxhash64(F.min(F.struct("session_start", "aircraft"))).alias("corridor_id"),
+        F.count("*").alias("flights"),
+        (2 * F.percentile_approx("offset_nm", 0.9)).alias("width_nm"),
     )
-    members = materialize(offsets).filter(F.col("offset_nm") <= max_offset_nm)
-    corridors = members.groupBy("cluster").agg(
-        F.count("*").alias("flights"), (2 * F.percentile_approx("offset_nm", 0.9)).alias("width_nm")
+    status = (
+        F.when(F.isnull("component"), "no_route")
+        .when(F.coalesce("flights", F.lit(0)) < min_flights, "rare_route")
+        .when(~keeps_to_it, "off_corridor")
+        .otherwise("in_corridor")
     )
-    established = F.broadcast(corridors.filter(F.col("flights") >= min_flights))
-    return members.join(established, "cluster").select(
-        F.col("cluster").alias("corridor_id"),
-        _kind().alias("corridor_kind"),
-        _centre_line(receiver).alias("centre_line"),
-        "width_nm",
-        "flights",
-        *SESSION_KEY,
-        "offset_nm",
+    described = {
+        "corridor_id": F.col("corridor_id"),
+        "corridor_kind": _kind(),
+        "centre_line": _centre_line(receiver),
+        **{name: F.col(name) for name in ("width_nm", "flights", "offset_nm")},
+    }
+    is_member = status == "in_corridor"
+    shown = (F.when(is_member, value).alias(name) for name, value in described.items())
+    return (
+        sessions(identified(messages))
+        .join(offsets.join(for_skewed_join(corridors), "component", "left"), SESSION_KEY, "left")
+        .select(*SESSION_KEY, status.alias("status"), *shown)
     )
 
 
+def _with_density_peak(shapes: DataFrame, reach_nm: float) -> DataFrame:
+    """Add `component`, which the shapes around one peak share, by quick shift on a grid.
+
+    After Vedaldi and Soatto, "Quick shift and kernel methods for mode seeking" (2008). Shapes that
+    begin, pass and end in the same cells are pooled, so the work on neighbours is bounded by the
+    size of the airspace and not by its traffic. Each pool then joins its densest neighbour.
+    """
+    last = WAYPOINTS - 1
+    marks = (f"{axis}{number}" for number in (0, WAYPOINTS // 2, last) for axis in "xyz")
+    pool = grid.home_cell([grid.Axis(F.col(name), reach_nm / 2, 0.0) for name in marks])
+    shapes = materialize(shapes.withColumn("pool", pool))
+    mean = F.struct(*(F.round(F.avg(name), 6).alias(name) for name in COORDINATES))
+    pools = shapes.groupBy("pool").agg(mean.alias("shape"), F.count("*").alias("flights"))
+
+    ends = [f"{axis}{number}" for number in (0, last) for axis in "xy"]
+    # One waypoint may take up all of the distance that the root mean square allows.
+    farthest = reach_nm * WAYPOINTS**0.5
+    axes = [grid.Axis(F.col("shape")[name], 2 * farthest, farthest) for name in ends]
+    squares = sum((F.col("a.shape")[name] - F.col("b.shape")[name]) ** 2 for name in COORDINATES)
+    neighbours = materialize(
+        grid.with_cells(pools, axes)
+        .alias("a")
+        .join(pools.withColumn("cell", grid.home_cell(axes)).alias("b"), "cell")
+        .filter(squares <= farthest**2)
+        .select(F.col("a.pool").alias("a"), F.col("b.pool").alias("b"), "b.flights")
+    )
+    densities = neighbours.groupBy("a").agg(F.sum("flights")).toDF("b", "density")
+    densest = F.max(F.struct("density", "b"))["b"].alias("b")
+    return with_component(shapes, "pool", neighbours.join(densities, "b").groupBy("a").agg(densest))
+
+
 def _path(prefix: str = "") -> Column:
     return F.array(
         *(
@@ -124,18 +173,12 @@ def _offset() -> Column:
     starts, ends = F.slice(line, 1, WAYPOINTS - 1), F.slice(line, 2, WAYPOINTS - 1)
 
     def add_distance(total: Column, point: Column) -> Column:
-        return total + F.array_min(F.zip_with(starts, ends, lambda a, b: _to_segment(point, a, b)))
+        legs = F.zip_with(starts, ends, lambda a, b: geo.distance_to_segment(point, a, b))
+        return total + F.array_min(legs)
 
     return F.aggregate(_path(), F.lit(0.0), add_distance) / WAYPOINTS
 
 
-def _to_segment(point: Column, start: Column, end: Column) -> Column:
-    x, y, run, rise = point.x - start.x, point.y - start.y, end.x - start.x, end.y - start.y
-    along = F.try_divide(x * run + y * rise, run * run + rise * rise)
-    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(x - along * run, y - along * rise)
-
-
 def _kind() -> Column:
     gain = (F.col(f"centre.z{WAYPOINTS - 1}") - F.col("centre.z0")) * FEET_PER_UNIT
     sloping = F.when(gain >= CLIMB_FEET, "departure").when(gain <= -CLIMB_FEET, "arrival")

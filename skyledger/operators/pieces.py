@@ -8,18 +8,17 @@ in memory, each piece is one row holding an array, and the pieces are worked on
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructType
 
-import skyledger
 from skyledger.functions import clock
 from skyledger.functions.common import quotient
 from skyledger.operators.sessions import SESSION_KEY, session_slot, session_slots
 from skyledger.schemas import struct
 from skyledger.scratch import materialize
+from skyledger.shipping import ship_package
 
 # A prime, so that pieces do not all begin at the same phase of a filter that goes in cycles.
 PIECE_POINTS = 49_999
@@ -28,6 +27,11 @@ PIECE_KEY = [*SESSION_KEY, "piece"]
 State = Sequence[float] | None
 STATE_TYPE = ArrayType(DoubleType())
 
+# Runs from different starts end in states that differ by rounding error for ever. Numbers that
+# are this close count as the same.
+ABSOLUTE_TOLERANCE = 1e-9
+RELATIVE_TOLERANCE = 1e-14
+
 # Takes a piece's points and the state before them, which is None at the start of a session.
 # Returns one result per point and the state after them.
 Step = Callable[[Iterable[tuple], State], tuple[list[tuple], State]]
@@ -73,13 +77,13 @@ def unpack(pieces: DataFrame, *arrays: str) -> DataFrame:
 
 
 def arrow_function(function: Callable[..., pa.Array], result: DataType) -> Callable[..., Column]:
-    """An Arrow UDF that takes its code along, so executors need not have this package."""
-    cloudpickle.register_pickle_by_value(skyledger)
+    """An Arrow UDF that also runs on executors where this package is not installed."""
+    ship_package()
     return F.arrow_udf(function, result)
 
 
 def scan(pieces: DataFrame, step: Step, result: StructType) -> DataFrame:
-    """Add `results` to each piece, exactly as if `step` had run through its whole session."""
+    """Add `results` to each piece, as if `step` had run through its whole session."""
     run = _runner(step, result)
     pieces = materialize(pieces)
     whole, cut = pieces.filter(~F.col("is_cut")), pieces.filter("is_cut")
@@ -95,6 +99,14 @@ def _no_state() -> Column:
     return F.lit(None).cast(STATE_TYPE)
 
 
+def _is_same_state(one: Column, other: Column) -> Column:
+    def is_close(x: Column, y: Column) -> Column:
+        allowed = ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.least(F.abs(x), F.abs(y))
+        return ((x == y) | (F.abs(x - y) <= allowed)).eqNullSafe(True)
+
+    return ~F.array_contains(F.zip_with(one, other, is_close), False)
+
+
 def _transitions(pieces: DataFrame, run: Callable[..., Column]) -> DataFrame:
     """The `exit` state of each piece for every `entry` state that it might have.
 
@@ -113,30 +125,50 @@ def _transitions(pieces: DataFrame, run: Callable[..., Column]) -> DataFrame:
         untried = materialize(
             latest.select(*SESSION_KEY, "next_piece", "exit")
             .toDF(*PIECE_KEY, "entry")
-            .subtract(tried.select(*PIECE_KEY, "entry"))
+            .distinct()
+            .join(tried.groupBy(*PIECE_KEY).agg(F.collect_list("entry").alias("known")), PIECE_KEY)
+            .filter(~F.exists("known", lambda known: _is_same_state(known, F.col("entry"))))
+            .drop("known")
             .join(links, PIECE_KEY)
         )
     return tried
 
 
 def _follow(transitions: DataFrame) -> DataFrame:
-    """The true `entry` of each later piece, by following a session's few rows per piece."""
-    handover = ArrayType(struct(piece=LongType(), entry=STATE_TYPE))
-    arrow_handover = to_arrow_type(handover)
+    """The true `entry` of each later piece.
+
+    Each try of a piece has a number, and leads to a try of the next piece. Only those numbers, a
+    few for each piece, are gathered in order to follow them from the start of the session.
+    """
+    number = F.row_number().over(Window.partitionBy(*PIECE_KEY).orderBy("entry"))
+    tries = materialize(transitions.withColumn("number", number))
+    entries = tries.groupBy(*SESSION_KEY, F.col("piece").alias("next_piece")).agg(
+        F.collect_list(F.struct("number", "entry")).alias("entries")
+    )
+    matching = F.filter("entries", lambda each: _is_same_state(each["entry"], F.col("exit")))
+    step = F.struct("piece", "number", F.array_min(matching["number"]).alias("next_number"))
+    path_type = ArrayType(struct(piece=LongType(), number=LongType()))
+    arrow_path_type = to_arrow_type(path_type)
 
     def walk(sessions: pa.Array) -> pa.Array:
         paths = []
-        for options in sessions.to_pylist():
-            path = [(options[0]["piece"], None)]
-            for option in options:
-                if (option["piece"], option["entry"]) == path[-1]:
-                    path.append((option["next_piece"], option["exit"]))
-            paths.append(path[1:])
-        return pa.array(paths, arrow_handover)
-
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "entry", "next_piece", "exit")))
-    sessions = transitions.groupBy(*SESSION_KEY).agg(in_order.alias("options"))
-    return sessions.select(*SESSION_KEY, F.inline(arrow_function(walk, handover)("options")))
+        for steps in sessions.to_pylist():
+            leads_to = {(step["piece"], step["number"]): step["next_number"] for step in steps}
+            path, number = [], 1
+            for piece in sorted({piece for piece, _ in leads_to}):
+                path.append((piece, number))
+                number = leads_to[piece, number]
+            paths.append(path)
+        return pa.array(paths, arrow_path_type)
+
+    taken = (
+        tries.join(entries, [*SESSION_KEY, "next_piece"], "left")
+        .groupBy(*SESSION_KEY)
+        .agg(F.collect_list(step).alias("steps"))
+        .select(*SESSION_KEY, F.inline(arrow_function(walk, path_type)("steps")))
+    )
+    exits = tries.join(taken, [*PIECE_KEY, "number"]).select(*SESSION_KEY, "next_piece", "exit")
+    return exits.toDF(*PIECE_KEY, "entry")
 
 
 def _runner(step: Step, result: StructType) -> Callable[..., Column]:

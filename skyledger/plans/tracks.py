@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import filters, shared_addresses, tracks
+from skyledger.analytics import filters, shared_addresses, simplification, tracks
 from skyledger.jobs import exports
 from skyledger.plans.inputs import archive, receiver_of
 from skyledger.scratch import scratch_folder
@@ -25,7 +25,7 @@ def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixes needed to draw each sighting within a tenth of a nautical mile."""
-    return tracks.simplify(archive(spark, data_dir), receiver_of(spark))
+    return simplification.simplify(archive(spark, data_dir), receiver_of(spark))
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:

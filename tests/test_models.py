@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -162,7 +163,7 @@ def test_planted_corridors_are_found_with_their_flights(spark):
             rows += flight(f"{name}{number}", at(number), *lane, altitudes)
 
     found = corridors.learn_corridors(frame(spark, rows), RECEIVER).toPandas()
-    assert len(found) == 160
+    assert found.status.value_counts().to_dict() == {"in_corridor": 160, "no_route": 1}
     assert found.corridor_id.nunique() == 4
     for _, members in found.groupby("corridor_id"):
         (name,) = set(members.aircraft.str[0])
@@ -173,6 +174,20 @@ def test_planted_corridors_are_found_with_their_flights(spark):
         assert lats == pytest.approx([40 + north / 60] * 6, abs=1 / 60)
 
 
+def test_the_data_decide_the_number_of_corridors(spark):
+    rng, rows = random.Random(0), flight("LONE", at(), (0, -200), (0, 200), steps=12)
+    for number, copy in product(range(150), range(4)):
+        x, y = number % 10 * 44 - 220, number // 10 * 35 - 250 + rng.uniform(-2, 2)
+        rows += flight(f"{number}-{copy}", at(), (x, y), (x + 40, y), steps=12)
+
+    found = corridors.learn_corridors(frame(spark, rows), RECEIVER)
+    planted = F.collect_list(F.substring_index("aircraft", "-", 1))
+    members = [names for _, names in tuples(found.groupBy("corridor_id").agg(planted))]
+    assert members[0] == ["LONE"]
+    assert sorted(members[1:]) == sorted([str(n)] * 4 for n in range(150))
+    assert tuples(found.filter("corridor_id IS NULL"), "status") == [("rare_route",)]
+
+
 def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
     route = ((-100, 5), (100, 5))
     usual = (flight(f"A{n}", at(days=day), *route) for n in range(6) for day in range(10))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger.analytics import filters, tracks
+from skyledger.analytics import filters, simplification, tracker
 from skyledger.analytics.shared_addresses import split_tracks
 from skyledger.operators import pieces
 from tests.support import RECEIVER, at, frame, haversine_nm, message, sample_data, tuples
@@ -122,6 +122,25 @@ def test_altitude_smoothing(spark, rows, piece_points):
     ]
 
 
+def test_dense_readings_need_no_more_passes_for_a_longer_session(spark, monkeypatch):
+    materialize, piece_points = pieces.materialize, 15_000
+
+    def checkpoints_for(count):
+        readings = spark.range(count * piece_points).selectExpr(
+            "'A' AS hex_ident",
+            "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 MILLISECOND AS parsed_time",
+            "int(7000 + id / 100 + hash(id) % 50) AS altitude",
+        )
+        monkeypatch.setattr(pieces, "materialize", Mock(wraps=materialize))
+        cut = filters.smooth_altitudes(readings, piece_points).toArrow().sort_by("parsed_time")
+        checkpoints = pieces.materialize.call_count
+        whole = filters.smooth_altitudes(readings, 10**6).toArrow().sort_by("parsed_time")
+        np.testing.assert_allclose(cut["smoothed"], whole["smoothed"], rtol=1e-12)
+        return checkpoints
+
+    assert checkpoints_for(8) == checkpoints_for(32) <= 9
+
+
 def off_segment(point, start, end):
     point, start, end = (np.array([46 * lon, 60 * lat]) for _, (lat, lon) in (point, start, end))
     chord = end - start
@@ -141,7 +160,7 @@ def inner_points_needed(fixes):
 def test_simplification_is_within_tolerance_and_thrifty(spark, rows, piece_points, allowance):
     loop = [message("LOOP", at(n), lat=lat, lon=0.0) for n, lat in enumerate([0.0, 0.0, 1.0, 0.0])]
     messages = frame(spark, rows + loop)
-    kept = set(tuples(tracks.simplify(messages, RECEIVER, piece_points=piece_points)))
+    kept = set(tuples(simplification.simplify(messages, RECEIVER, piece_points=piece_points)))
     needed = accounted = 0
     for (aircraft, start), fixes in sessions_of(rows + loop, position).items():
         places = [n for n, (time, fix) in enumerate(fixes) if (aircraft, time, start, *fix) in kept]
@@ -154,6 +173,49 @@ def test_simplification_is_within_tolerance_and_thrifty(spark, rows, piece_point
     assert accounted == len(kept) <= allowance * needed
 
 
+def test_a_long_session_keeps_no_fix_for_being_cut_into_pieces(spark):
+    long = spark.range(35_000).selectExpr(
+        "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 SECOND AS parsed_time",
+        "id / 1e4 AS lon",
+        "stack(2, 'STRAIGHT', 0D, 'BENT', abs(id - 12345) / 1e4) AS (hex_ident, lat)",
+    )
+    kept = tuples(simplification.simplify(long, RECEIVER), "aircraft", "lon")
+    assert [lon for _, lon in kept] == [0, 1.2345, 3.4999, 0, 3.4999]
+
+
+def test_a_zigzag_that_splits_off_one_fix_at_a_time_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(simplification, "materialize", Mock(wraps=simplification.materialize))
+    zigzag = [message("A", at(seconds=n), lat=(-1) ** n * n / 99, lon=n / 9) for n in range(400)]
+    kept = simplification.simplify(frame(spark, zigzag), RECEIVER, piece_points=200)
+    assert kept.count() == 400 and simplification.materialize.call_count < 15
+
+
+@pytest.mark.parametrize("piece_points", [WHOLE, 16])
+@pytest.mark.parametrize("altitudes", [(10_000, 30_000), (None, None)])
+def test_crossing_aircraft_on_one_address_keep_their_own_tracks(spark, altitudes, piece_points):
+    def flying(delay, north, east, altitude):
+        return [
+            message("A", at(n / 6, seconds=delay), lat=north * n, lon=east * n, altitude=altitude)
+            for n in range(-20, 21)
+        ]
+
+    both = flying(0, 0.0, 1 / 60, altitudes[0]), flying(3, 1 / 60, 0.0, altitudes[1])
+    found = defaultdict(list)
+    for row in sorted(split_tracks(frame(spark, both[0] + both[1]), piece_points).collect()):
+        found[row.track_id].append(row.parsed_time)
+    assert sorted(found.values()) == [[row["parsed_time"] for row in own] for own in both]
+
+
+def test_scattered_fixes_are_compared_with_few_tracks_each(monkeypatch):
+    rng, misfit, comparisons = random.Random(0), tracker.Track.misfit, []
+    monkeypatch.setattr(tracker.Track, "misfit", lambda *a: comparisons.append(1) or misfit(*a))
+    for count in (2_000, 8_000):
+        comparisons.clear()
+        fixes = [(n * 1000, rng.uniform(35, 45), rng.uniform(0, 10), 0.0) for n in range(count)]
+        anchors, _ = tracker.follow_tracks(fixes, None)
+        assert len(set(anchors)) > 0.8 * count and len(comparisons) < 4 * count
+
+
 @pytest.mark.parametrize("piece_points", [WHOLE, 16])
 def test_two_aircraft_on_one_address_are_untangled(spark, piece_points):
     eastbound = [message("A1", at(seconds=10 * n), lat=40.0, lon=-105 + n / 50) for n in range(40)]
