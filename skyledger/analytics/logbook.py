@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.tracks import FIX, with_legs
@@ -12,17 +12,27 @@ from skyledger.operators.enrichment import with_tail_number
 from skyledger.operators.interval_totals import interval_totals
 from skyledger.operators.sessions import SESSION_KEY, identified, row_count, sessions
 from skyledger.operators.timeline import with_running_max
+from skyledger.scratch import materialize
+
+MAX_TAIL_LENGTH = 6
 
 
 def flight_summaries(flight_log: DataFrame, messages: DataFrame) -> DataFrame:
     """Each logged flight with when it was heard, and how high, how fast and how far it flew."""
     flights = views.flights(flight_log)
-    rows = views.only_tails(messages.filter(F.col("parsed_time").isNotNull()), flights)
+    rows = materialize(
+        views.only_tails(messages.filter(F.col("parsed_time").isNotNull()), flights)
+        .groupBy("n_num", *FIX)
+        .agg(
+            F.count("*").alias("messages"),
+            *(F.max(name).alias(name) for name in ("altitude", "ground_speed")),
+        )
+    )
     heard = interval_totals(
         rows,
         flights,
         "log_id",
-        messages=row_count(),
+        messages=(F.sum, "messages"),
         first_seen=(F.min, "parsed_time"),
         last_seen=(F.max, "parsed_time"),
         max_altitude=(F.max, "altitude"),
@@ -75,14 +85,52 @@ def audit(flight_log: DataFrame, messages: DataFrame) -> DataFrame:
         "no_duration": end <= start,
     }
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in flaws.items())))
-    rows = views.only_tails(messages, flights)
-    heard = interval_totals(rows, flights, "log_id", messages=row_count())
-    unheard = flights.filter(start < end).join(heard, "log_id", "left_anti")
     return (
         flights.select("log_id", F.explode(found).alias("problem"))
         .union(intervals.overlapping(flights).select("log_id", F.lit("overlap")))
-        .union(unheard.select("log_id", F.lit("unheard")))
+        .union(_unheard(flights, messages).select("log_id", F.lit("unheard")))
+    )
+
+
+def proposed_tails(flight_log: DataFrame, messages: DataFrame) -> DataFrame:
+    """For each entry that matches no message, the tail number that its pilot probably meant.
+
+    Candidates are issued tail numbers, heard during the flight, that are at most one edit from the
+    entry's letters and digits. The fewest `edits` win, and then the most `times_heard`. Spellings
+    meet where dropping a character from either makes them equal, so none is tried against all.
+    """
+    spelling = F.upper(F.regexp_replace("n_num", "[^A-Za-z0-9]", ""))
+    unheard = _unheard(views.flights(flight_log).dropna(subset="n_num"), messages)
+    entries = materialize(
+        unheard.withColumn("spelling", spelling).withColumnRenamed("n_num", "n_num_log")
     )
+    is_issued = registration.is_issued_rank(registration.address_rank("hex_ident"))
+    heard = messages.filter(is_issued).select("n_num", "parsed_time")
+    tails = heard.select("n_num").distinct().withColumn("variant", _less_one_character("n_num"))
+    options = materialize(
+        entries.filter(F.length("spelling") <= MAX_TAIL_LENGTH + 1)
+        .withColumn("variant", _less_one_character("spelling"))
+        .join(tails, "variant")
+        .withColumn("edits", F.levenshtein("spelling", "n_num"))
+        .filter(F.col("edits") <= 1)
+        .withColumn("option", F.struct("log_id", "edits", "n_num"))
+        .select("option", "n_num", "start_time", "end_time")
+        .distinct()
+    )
+    times = views.only_tails(heard, options).distinct()
+    best = F.min(F.struct("option.edits", (-F.col("times")).alias("fewer"), "option.n_num"))
+    proposals = (
+        interval_totals(times, options, "option", times=row_count())
+        .groupBy("option.log_id")
+        .agg(
+            F.count("*").alias("candidates"),
+            best["n_num"].alias("proposed_tail"),
+            best["edits"].alias("edits"),
+            (-best["fewer"]).alias("times_heard"),
+        )
+    )
+    listed = entries.select("log_id", "n_num_log")
+    return listed.join(proposals, "log_id", "left").fillna({"candidates": 0})
 
 
 def unlogged_sightings(flight_log: DataFrame, messages: DataFrame) -> DataFrame:
@@ -117,13 +165,25 @@ def proposed_ends(
     return open_flights.join(proposals, "log_id", "left")
 
 
+def _unheard(flights: DataFrame, messages: DataFrame) -> DataFrame:
+    rows = views.only_tails(messages, flights)
+    heard = interval_totals(rows, flights, "log_id", messages=row_count())
+    return flights.filter("start_time < end_time").join(heard, "log_id", "left_anti")
+
+
+def _less_one_character(text: str) -> Column:
+    """Generate the text itself, and the text without each of its characters."""
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.explode(F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1)))
+
+
 def _flown(flights: DataFrame, rows: DataFrame) -> DataFrame:
-    """`flown_nm` per flight, leaving out impossible legs.
+    """`flown_nm` per flight, from distinct positions and leaving out impossible legs.
 
     Legs are measured once per tail number. A flight has those that end within it, less the one
     that leads into it from before its start.
     """
-    positions = rows.filter(fields.has_position()).select("n_num", *FIX).distinct()
+    positions = rows.filter(fields.has_position()).select("n_num", *FIX)
     legs = with_legs(positions, "n_num").filter("is_flyable")
     leg = F.struct(F.col("previous.parsed_time").alias("start"), "parsed_time", "leg_nm")
     totals = interval_totals(legs, flights, "log_id", nm=(F.sum, "leg_nm"), first=(F.min, leg))

@@ -12,26 +12,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
+from skyledger.functions.registration import is_decodable_tail
 from skyledger.operators.skew import for_skewed_join
 from skyledger.operators.timeline import preceding
 
 BUCKET = clock.HOUR
 
-# Longer intervals are copied only to the buckets in which their tail number has points, so that
-# an entry that runs to the year 9999 costs no more than one that covers the data.
+# No interval is copied blindly to more buckets than this, so that an entry that runs to the year
+# 9999 costs no more than one that covers the data.
 SHORT_INTERVAL_BUCKETS = 24
 
+# Coarser buckets are 2 ** n hours long: up to 32 hours, six weeks and all of time.
+LEVEL_BITS = (0, 5, 10, 30)
+
 
 def join_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
-    """One row per point and interval that holds it, with the columns of both."""
-    return _join(points, _per_bucket(intervals, points), "inner")
+    """One row per point and interval that holds it, with the columns of both.
+
+    The points are read once. A long interval gets coarser buckets, and each point is offered at
+    just the levels that the intervals of its tail number use. Only tail numbers that an address
+    can decode to take part: under 1.2 million, so that their levels can always be broadcast.
+    """
+    hours = _bucket("end_time") - _bucket("start_time")
+    level = F.lit(LEVEL_BITS[-1])
+    for bits in reversed(LEVEL_BITS[:-1]):
+        level = F.when(hours <= SHORT_INTERVAL_BUCKETS << bits, bits).otherwise(level)
+    is_proper = is_decodable_tail("n_num") & (F.col("start_time") < F.col("end_time"))
+    levelled = intervals.filter(is_proper).withColumn("_bits", level)
+    levels = F.broadcast(levelled.groupBy("n_num").agg(F.collect_set("_bits").alias("_bits")))
+
+    def bucket(time: str) -> Column:
+        return F.call_function("shiftright", _bucket(time), F.col("_bits"))
+
+    spanned = F.explode(F.sequence(bucket("start_time"), bucket("end_time")))
+    return (
+        points.join(levels, "n_num")
+        .withColumn("_bits", F.explode("_bits"))
+        .withColumn("_bucket", bucket("parsed_time"))
+        .join(levelled.withColumn("_bucket", spanned), ["n_num", "_bits", "_bucket"])
+        .filter(_is_inside())
+        .drop("_bits", "_bucket")
+    )
 
 
 def with_coverage(points: DataFrame, intervals: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether any interval holds the point. No point is multiplied."""
     bounds = intervals.select("n_num", "start_time", "end_time")
     disjoint = for_skewed_join(_merge_overlaps(_per_bucket(bounds, points)))
-    matched = _join(points, disjoint, "left")
+    matched = _join(points, disjoint)
     return matched.withColumn(name, F.col("end_time").isNotNull()).drop("start_time", "end_time")
 
 
@@ -59,6 +87,7 @@ def _bucket(time: str) -> Column:
 
 
 def _per_bucket(intervals: DataFrame, points: DataFrame, key: str = "n_num") -> DataFrame:
+    """Copy short intervals to all their hours, and long ones to those that have points."""
     first, last = _bucket("start_time"), _bucket("end_time")
     is_short = last - first <= SHORT_INTERVAL_BUCKETS
     proper = intervals.filter(F.col("start_time") < F.col("end_time"))
@@ -85,8 +114,10 @@ def _merge_overlaps(bucketed: DataFrame) -> DataFrame:
     )
 
 
-def _join(points: DataFrame, bucketed: DataFrame, how: str) -> DataFrame:
-    time = F.col("parsed_time")
+def _is_inside() -> Column:
+    return (F.col("start_time") < F.col("parsed_time")) & (F.col("parsed_time") < F.col("end_time"))
+
+
+def _join(points: DataFrame, bucketed: DataFrame) -> DataFrame:
     same_bucket = (F.col("n_num") == F.col("_key")) & (_bucket("parsed_time") == F.col("_bucket"))
-    inside = (F.col("start_time") < time) & (time < F.col("end_time"))
-    return points.join(bucketed, same_bucket & inside, how).drop("_key", "_bucket")
+    return points.join(bucketed, same_bucket & _is_inside(), "left").drop("_key", "_bucket")

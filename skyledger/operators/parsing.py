@@ -126,15 +126,19 @@ def ingest_count(messages: DataFrame) -> DataFrame:
 
 def daily_counts(lines: DataFrame, at: str) -> DataFrame:
     """Account for every line per arrival day: ignored, rejected or added, with a running total."""
-    day = clock.day_of(at).alias("arrival_date")
-    read = lines.groupBy(day).agg(
-        F.count("*").alias("lines_read"), F.count_if(~has_content()).alias("ignored")
-    )
-    rejected = rejected_messages(lines, at).groupBy(day).agg(F.count("*").alias("rejected"))
+    is_ignored = F.col("is_ignored")
+    # A stand-in text carries the blank lines through the checks, so that one pass counts all.
+    marked = lines.withColumn("is_ignored", ~has_content())
+    marked = marked.withColumn("value", F.when(is_ignored, "blank").otherwise(F.col("value")))
     return (
-        read.join(rejected, "arrival_date", "left")
-        .fillna({"rejected": 0})
-        .withColumn("rows_added", F.col("lines_read") - F.col("ignored") - F.col("rejected"))
+        with_reason(marked, at)
+        .groupBy(clock.day_of(at).alias("arrival_date"))
+        .agg(
+            F.count("*").alias("lines_read"),
+            F.count_if(is_ignored).alias("ignored"),
+            F.count_if(~is_ignored & ~_is_accepted()).alias("rejected"),
+            F.count_if(_is_accepted()).alias("rows_added"),
+        )
         .withColumn("rows_added_total", F.sum("rows_added").over(day_by_day("arrival_date")))
     )
 

@@ -7,6 +7,7 @@ from skyledger.functions import fields
 from skyledger.functions.registration import is_decodable_tail
 from skyledger.operators.intervals import join_intervals
 from skyledger.operators.skew import sort_salt
+from skyledger.schemas import ARRIVAL_DAY
 
 LOCATION_COLUMNS = ("hex_ident", "n_num", "parsed_time", "lon", "lat", "altitude", "distance_nm")
 
@@ -33,9 +34,11 @@ RECORDED_COLUMNS = (
 
 def callsigns(squitters: DataFrame) -> DataFrame:
     """First and last sighting of each callsign, exactly as sent, per address and arrival day."""
+    # With the partition column as the day, Spark reads only the days that a query asks for.
+    day = F.col(ARRIVAL_DAY) if ARRIVAL_DAY in squitters.columns else fields.date_seen()
     return (
         squitters.filter(F.col("callsign") != "")
-        .groupBy("callsign", "hex_ident", "n_num", fields.date_seen())
+        .groupBy("callsign", "hex_ident", "n_num", day.alias("date_seen"))
         .agg(F.max("parsed_time").alias("last_seen"), F.min("parsed_time").alias("first_seen"))
     )
 
@@ -84,8 +87,7 @@ def flights(flight_log: DataFrame) -> DataFrame:
 
 def during_flights(messages: DataFrame, flight_log: DataFrame) -> DataFrame:
     """Each message beside each flight of its tail number that strictly contains its arrival."""
-    logged = flights(flight_log)
-    return join_intervals(only_tails(messages, logged), logged)
+    return join_intervals(messages, flights(flight_log))
 
 
 def watched_tails(plane_tracker: DataFrame) -> DataFrame:

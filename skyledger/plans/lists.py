@@ -23,6 +23,12 @@ def flight_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return logbook.audit(load(spark, data_dir, "flight_log"), enriched_archive(spark, data_dir))
 
 
+def flight_log_tail_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely tail number of each log entry that matches no message."""
+    flight_log = load(spark, data_dir, "flight_log")
+    return logbook.proposed_tails(flight_log, enriched_archive(spark, data_dir))
+
+
 def unlogged_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings of aircraft that keep a log but have no entry for that time."""
     flight_log = load(spark, data_dir, "flight_log")
