@@ -5,27 +5,31 @@ import inspect
 import logging
 import os
 import signal
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from hashlib import sha256
+from operator import attrgetter
 from threading import Event
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import clock
 from skyledger.functions.geo import Receiver
-from skyledger.jobs import archive, exports, flight_log, ingest, watchlist
+from skyledger.jobs import archive, exports, flight_log, ingest, migration, watchlist
 from skyledger.operators import parsing
 from skyledger.plans.index import all_plans
 from skyledger.plans.inputs import RECEIVER_SETTING
 from skyledger.session import build_session
-from skyledger.sources.catalog import register_warehouse
+from skyledger.sources.catalog import SqlSession
 from skyledger.sources.database import Database
+from skyledger.sources.dataset import DAY_SETTINGS
 from skyledger.sources.feed import read_capture, read_feed
-from skyledger.sources.table import GRACE, Batch, unused_paths
+from skyledger.sources.table import Batch, unused_paths
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import dashboards, history, recording
 from skyledger.streaming.ingest import ingest_stream, stream_into_database
@@ -61,7 +65,22 @@ EXPORTS = {
     "distinct": archive.deduplicate,
 }
 
+GROWING_TABLES = {
+    "squitters": attrgetter("messages"),
+    "rejects": attrgetter("rejects"),
+    "tracked_recordings": recording.tracked_recordings,
+    "flight_recordings": recording.flight_recordings,
+    "distinct_lines": recording.distinct_lines,
+    "alerts": recording.alerts,
+    "aircraft_state": dashboards.aircraft_state,
+    "most_seen": dashboards.ranking,
+    "traffic_windows": dashboards.traffic_windows,
+    "sightings": history.sightings,
+    "map_updates": history.map_updates,
+}
+
 SHARED_OPTIONS = {
+    "table": {"choices": GROWING_TABLES, "default": "squitters"},
     "warehouse": {"required": True, "help": "folder that holds the tables"},
     "lat": {"type": float, "required": True, "help": "latitude of the receiver"},
     "lon": {"type": float, "required": True, "help": "longitude of the receiver"},
@@ -97,6 +116,7 @@ def _ingest(args: argparse.Namespace) -> None:
         lines, at = ingest.lines_of_reads(reads), "arrival"
     if args.database_url:
         database = _database(args.database_url, args)
+        database.set_up(warehouse.spark)
         report = ingest.ingest_into_database(lines, database, warehouse, _receiver(args), at, batch)
     else:
         report = ingest.ingest_lines(lines, warehouse, _receiver(args), at, batch)
@@ -150,12 +170,30 @@ def _load(args: argparse.Namespace) -> None:
         rows = _database(args.source, args).read_list(warehouse.spark, schema)
     else:
         rows = read_capture(warehouse.spark, args.source, schema=schema)
-    job(rows, warehouse)
+    if job is flight_log.add_flights and args.run_name:
+        job(rows, warehouse, Batch(f"load:{args.run_name}"))
+    else:
+        job(rows, warehouse)
+
+
+def _deploy(args: argparse.Namespace) -> None:
+    """Create the tables and views in a database, and copy both lists into it if asked."""
+    database = _database(args.url, args)
+    database.set_up(_spark())
+    if args.lists_from:
+        warehouse = Warehouse(_spark(), args.lists_from)
+        database.load_lists(warehouse.flight_log(), warehouse.plane_tracker())
+
+
+def _import(args: argparse.Namespace) -> None:
+    """Copy a database's messages and lists into the warehouse; repeat it to catch up."""
+    copied = migration.import_database(_database(args.url, args), _warehouse(args))
+    print(f"{sum(copied.values())} rows of {len(copied)} days copied")
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite fragmented days of the message table into few large files."""
-    days = archive.compact(_warehouse(args).messages, args.file_mb * 2**20)
+    """Rewrite the fragmented days of a table into few large files."""
+    days = archive.compact(GROWING_TABLES[args.table](_warehouse(args)), args.file_mb * 2**20)
     print(f"{len(days)} days compacted")
 
 
@@ -168,9 +206,8 @@ def _expire(args: argparse.Namespace) -> None:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """List the folders and files that a table no longer needs. Nothing is deleted."""
-    grace = args.grace_hours * clock.HOUR
-    for path in unused_paths(_spark(), f"{args.warehouse}/{args.table}", grace):
+    """List a table's superseded and uncommitted folders. Nothing is deleted."""
+    for path in unused_paths(_spark(), f"{args.warehouse}/{args.table}"):
         print(path)
 
 
@@ -180,16 +217,24 @@ def _export(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Query the three tables and five views."""
-    warehouse = _warehouse(args)
-    register_warehouse(warehouse, args.first_day, args.last_day)
-    _deliver(warehouse.spark.sql(args.statement), args)
+    """Query the tables and views; without a statement, answer one per line of standard input."""
+    session = SqlSession(_warehouse(args), args.first_day, args.last_day)
+    if args.statement:
+        _deliver(session.sql(args.statement), args)
+        return
+    for statement in filter(str.strip, sys.stdin):
+        try:
+            session.sql(statement).show(args.rows, truncate=False)
+        except PySparkException as error:
+            print(error, file=sys.stderr)
 
 
 def _run(args: argparse.Namespace) -> None:
     """Run a report, model or job by name, on a warehouse or a folder of input files."""
     spark = _spark()
     spark.conf.set(RECEIVER_SETTING, f"{args.lat},{args.lon}")
+    for setting, day in zip(DAY_SETTINGS, (args.first_day, args.last_day)):
+        spark.conf.set(setting, str(day or ""))
     _deliver(all_plans()[args.name](spark, args.data_dir), args)
 
 
@@ -267,11 +312,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("source")
     command.add_argument("--gather", action="store_true", help="for files that each mix many days")
 
-    command = add("load", _load, "warehouse", *table)
+    command = add("load", _load, "warehouse", *table, "run-name")
     command.add_argument("kind", choices=LIST_JOBS)
     command.add_argument("source")
 
-    command = add("compact", _compact, "warehouse")
+    command = add("deploy", _deploy, *table)
+    command.add_argument("url")
+    command.add_argument("--lists-from", metavar="WAREHOUSE")
+
+    command = add("import", _import, "warehouse", *table)
+    command.add_argument("url")
+
+    command = add("compact", _compact, "warehouse", "table")
     command.add_argument("--file-mb", type=int, default=archive.TARGET_FILE_BYTES // 2**20)
 
     command = add("expire", _expire, "warehouse")
@@ -279,16 +331,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("unused", _unused, "warehouse")
     command.add_argument("--table", default="squitters")
-    command.add_argument("--grace-hours", type=float, default=GRACE / clock.HOUR)
 
     command = add("export", _export, "warehouse", "first-day", "last-day")
     command.add_argument("kind", choices=EXPORTS)
     command.add_argument("target")
 
     command = add("sql", _sql, "warehouse", "first-day", "last-day", "output", "rows")
-    command.add_argument("statement")
+    command.add_argument("statement", nargs="?")
 
-    command = add("run", _run, "lat", "lon", "output", "rows")
+    command = add("run", _run, "lat", "lon", "first-day", "last-day", "output", "rows")
     command.add_argument("name", choices=all_plans(), metavar="name")
     command.add_argument("data_dir")
 

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.identity import listed_addresses
 from skyledger.functions import clock, registration
+from skyledger.jobs.flight_log import correct_flights, import_flights
+from skyledger.jobs.ingest import backfill
+from skyledger.jobs.watchlist import apply_changes, import_watchlist
 from skyledger.operators import views
 from skyledger.operators.enrichment import with_receiver_distance, with_tail_number
 from skyledger.plans.inputs import archive, enriched_archive, new_warehouse, receiver_of
+from skyledger.scratch import materialize
 from skyledger.sources import catalog
 from skyledger.sources.dataset import load
 from skyledger.streaming.ingest import ingest_stream
-from skyledger.streaming.replay import Replay
+from skyledger.streaming.replay import Replay, in_time_order
 
 
 def callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +97,35 @@ def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(answers).toDF("delivery", "view_name", "n_num", "amount", "latest")
 
 
-def _per_tail(view_name: str, rows: DataFrame) -> DataFrame:
-    if view_name == "most_seen":
-        return rows.withColumn("latest", F.lit(None).cast("timestamp_ntz"))
-    time = "last_seen" if view_name == "callsigns" else "parsed_time"
-    return rows.groupBy("n_num").agg(F.count("*"), F.max(time))
+def sql_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one open SQL session sees after a backfill, a stream and edits of both lists."""
+    warehouse, receiver = new_warehouse(spark), receiver_of(spark)
+    table, session = partial(load, spark, data_dir), catalog.SqlSession(warehouse)
+
+    def answers(stage: int) -> DataFrame:
+        parts = (
+            _per_tail(name, session.sql(f"TABLE {name}")).select(F.lit(stage), F.lit(name), "*")
+            for name in catalog.TAIL_AND_TIME
+        )
+        names = ("stage", "object_name", "n_num", "amount", "latest")
+        return materialize(_union(list(parts)).toDF(*names))
+
+    import_flights(table("flight_log"), warehouse)
+    import_watchlist(table("plane_tracker"), warehouse)
+    backfill(table("squitters"), warehouse, receiver, "archive")
+    stages = [answers(1)]
+    feed = Replay(warehouse, partial(ingest_stream, receiver=receiver, at="arrival"))
+    feed.deliver_all(in_time_order(table("feed_lines"), "arrival"))
+    stages.append(answers(2))
+    correct_flights(table("flight_entries"), warehouse)
+    apply_changes(table("tracker_changes"), warehouse)
+    return _union([*stages, answers(3)])
+
+
+def _per_tail(name: str, rows: DataFrame) -> DataFrame:
+    tail, time = catalog.TAIL_AND_TIME[name]
+    amount = F.sum("count") if name == "most_seen" else F.count("*")
+    return rows.groupBy(tail).agg(amount, F.max(time or F.lit(None).cast("timestamp_ntz")))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The command line, from an empty folder to answers. The feed lines are made up."""
 
 from contextlib import closing
+from io import StringIO
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from skyledger import schemas
 from skyledger.cli import main
 from skyledger.sources.database import embedded_database
+from skyledger.sources.warehouse import Warehouse
 from tests.example import FLIGHTS, LINES, WATCHLIST
 from tests.support import arrow_table, at, frame, line, message, tuples
 
@@ -47,7 +49,8 @@ def test_ingest_query_and_tidy_up(run, parquet, tmp_path):
     assert pq.read_table(tmp_path / "result")["n_num"].to_pylist() == ["N10"] * 4
 
     assert run("compact") == "3 days compacted\n"
-    assert run("unused", "--grace-hours", 0).count("/write=") == 2
+    assert run("compact", "--table", "rejects") == "1 days compacted\n"
+    assert run("unused") == ""
     expired = run("expire", "--keep-days", 1)
     assert expired == "2024-01-01: 8 rows deleted\n2024-01-02: 2 rows deleted\n"
 
@@ -98,3 +101,25 @@ def test_a_stream_resumes_where_it_ended(run, tmp_path, job):
 def test_list_says_what_each_run_does(run):
     listing = dict(text.split(maxsplit=1) for text in run("list", warehouse=False).splitlines())
     assert listing["most_seen"].startswith("Tail numbers ranked")
+
+
+def test_a_named_load_of_new_flights_counts_once(run, parquet, warehouse):
+    entries = parquet("new", [(1, None, "N1", "pilot", at(), at(9), at())], schemas.FLIGHT_ENTRIES)
+    for name in ("monday", "monday", "tuesday"):
+        run("load", "new-flights", entries, "--run-name", name)
+    assert tuples(warehouse.flight_log(), "log_id") == [(1,), (2,)]
+
+
+def test_an_open_sql_session_outlives_a_mistake(run, monkeypatch):
+    statements = "SELECT nonsense\n\nSELECT count(*) + 41 FROM most_seen\n"
+    monkeypatch.setattr("sys.stdin", StringIO(statements))
+    assert "|41 " in run("sql")
+
+
+def test_lists_go_to_a_database_and_come_back(spark, run, parquet, tmp_path):
+    run("load", "flight-log", parquet("flights", FLIGHTS, schemas.FLIGHT_LOG))
+    with embedded_database(spark) as database:
+        run("deploy", database.url, "--lists-from", tmp_path / "warehouse", warehouse=False)
+        report = run("import", database.url, "--warehouse", tmp_path / "new", warehouse=False)
+    assert report == "0 rows of 0 days copied\n"
+    assert tuples(Warehouse(spark, str(tmp_path / "new")).flight_log()) == FLIGHTS

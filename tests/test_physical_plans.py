@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.analytics.logbook import flight_summaries
+from skyledger.jobs.ingest import ingest_lines
 from skyledger.operators import parsing
 from skyledger.operators.enrichment import enrich
-from skyledger.plans import flights, lists, monitoring, tracks, views
-from skyledger.sources.catalog import register_views
+from skyledger.plans import flights, ingest, lists, monitoring, tracks, views
+from skyledger.sources.catalog import SqlSession, register_views
 from skyledger.sources.dataset import load
 from tests.support import RECEIVER, sample_data
 
@@ -66,3 +69,30 @@ def test_a_filter_on_a_view_reaches_the_stored_messages(spark, data_dir, warehou
     plan = explain(spark.sql("SELECT altitude FROM log_view WHERE n_num = 'N1'"))
     scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*parsed_time", plan)
     assert scans and all("EqualTo(n_num,N1)" in filters for filters in scans)
+
+
+def test_a_query_for_one_day_reads_only_that_partition(spark, data_dir, warehouse, explain):
+    warehouse.messages.append(enrich(load(spark, data_dir, "squitters"), RECEIVER))
+    one_day = SqlSession(warehouse).sql("SELECT * FROM callsigns WHERE date_seen = '2025-10-20'")
+    assert re.search(r"PartitionFilters: .*parsed_date#\d+ = 2025-10-20", explain(one_day))
+    report = views.callsigns(spark, warehouse.root).filter("date_seen = '2025-10-20'")
+    assert re.search(r"PartitionFilters: .*parsed_date#\d+ = 2025-10-20", explain(report))
+
+
+@pytest.mark.parametrize(
+    "query, table", [(views.log_view, "squitters"), (ingest.ingest_counts, "feed_lines")]
+)
+def test_the_large_table_is_scanned_once(spark, data_dir, explain, query, table):
+    assert len(re.findall(f"Location: .*{table}", explain(query(spark, data_dir)))) == 1
+
+
+def test_jobs_of_several_steps_read_each_row_once(spark, data_dir, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    lines, messages = load(spark, data_dir, "feed_lines"), load(spark, data_dir, "squitters")
+
+    ingest_lines(lines.repartition(8).filter(counted()), warehouse, RECEIVER, "arrival")
+    assert reads.value == lines.count()
+    flight_log = load(spark, data_dir, "flight_log")
+    flight_summaries(flight_log, enrich(messages.filter(counted()), RECEIVER)).collect()
+    assert reads.value == lines.count() + messages.count()
