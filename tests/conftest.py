@@ -4,8 +4,7 @@ import pytest
 
 from skyledger.session import build_session
 from skyledger.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import tuples, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +29,13 @@ def spark():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a plan on the given tables, and returns the named columns of its rows, sorted."""
+
+    def run(plan, columns, **tables):
+        return tuples(plan(spark, write_dataset(tmp_path, **tables)), *columns.split())
+
+    return run

@@ -19,10 +19,14 @@ from skyledger.sources.dataset import INPUTS
 
 RECEIVER = Receiver(40.0, -105.0)
 START = datetime(2025, 3, 8, 22)
+TICK = timedelta(microseconds=1)
+NM_PER_DEGREE = 60.04054
 
 
 def sample_data(scale: str) -> str:
     """A folder of generated input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
