@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.additive_model import AdditiveModel, Boosting, fit
 from skyledger.llm.arrays import GOLDEN, expand, list_array, runs
-from skyledger.llm.frames import workspace
 from skyledger.llm.texts import WHITESPACE, Texts, text_function, word_rule
 
 # Classes of bytes. Those of characters beyond ASCII are in none of them.
@@ -52,14 +51,12 @@ def learn_quality(
     """
     known = labels.select("doc_id", (F.col("quality") == 1).cast("int").alias("good")).dropna()
     known = known.join(docs.select("doc_id"), "doc_id", "semi")
-    with workspace(docs.sparkSession, "quality") as store:
-        known = store(known)
-        draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
-        drawn = store(known.filter(draw < max_examples))
-        features = text_function(_feature_lists, "array<double>")("text").alias("features")
-        examples = docs.select("doc_id", "text").join(drawn.hint("shuffle_hash"), "doc_id")
-        examples = examples.select(F.xxhash64("doc_id").alias("draw"), features, "good")
-        sample = examples.orderBy(*examples.columns).limit(max_examples).toArrow()
+    known = known.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))))
+    drawn = known.filter(F.col("draw") < max_examples).orderBy("draw", "doc_id", "good")
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
+    features = text_function(_feature_lists, "array<double>")("text").alias("features")
+    examples = examples.select("draw", features, "good")
+    sample = examples.orderBy(*examples.columns).limit(max_examples).toArrow()
     values = sample["features"].combine_chunks().flatten().to_numpy()
     return fit(values.reshape(-1, len(FEATURES)), sample["good"].to_numpy(), settings)
 
