@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.llm.arrays import list_array, offsets_of, runs
 from skyledger.llm.frames import boxed, shuffle_width, stored, unboxed
+from skyledger.shipping import ship_package
 
 MAX_SAMPLED_KEYS = 500_000
 _SAMPLES_PER_RANGE = 16
@@ -45,6 +46,7 @@ def capture_histories(records: DataFrame, range_rows: int = 100_000) -> DataFram
     records, as long as `MAX_SAMPLED_KEYS` splitters allow.
     """
     spark = records.sparkSession
+    ship_package(spark)
     keyed = stored(boxed(records, url_key(F.col("url")).alias("url_key"), _sort_key()))
     splitters = spark.sparkContext.broadcast(_splitters(keyed, range_rows))
 

@@ -28,14 +28,14 @@ def rotating_schedules(schedules: Sequence[Sequence[float]]) -> Scheduler:
     """Deal the schedules out in turn to the sources, ordered by code point with null last."""
     if not schedules or any(len(weights) < 2 or min(weights) < 0 for weights in schedules):
         raise ValueError("A schedule needs at least two weights, none of them negative")
-    choices = F.lit([[float(weight) for weight in weights] for weights in schedules])
+    choices = [[float(weight) for weight in weights] for weights in schedules]
 
     def deal(sources: DataFrame) -> DataFrame:
         ordered = sources.orderBy(F.asc_nulls_last("source"))
         numbered = stored(ordered.withColumn("order", F.monotonically_increasing_id()))
         ranked = with_total_before(numbered, [], "order", F.lit(1), "rank")
         turn = (F.col("rank") % len(schedules)).cast("int")
-        return ranked.select("source", choices[turn].alias("schedule"))
+        return ranked.select("source", F.lit(choices)[turn].alias("schedule"))
 
     return deal
 

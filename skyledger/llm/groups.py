@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import mix
 from skyledger.llm.frames import Store
+from skyledger.shipping import ship_package
 
 BATCHES_AT_ONCE = 100
 
@@ -20,6 +21,7 @@ def connected_groups(links: DataFrame, store: Store) -> DataFrame:
     Every bounded lot of links is reduced to a root per node. Where lots give a node different
     roots, those become the links of the next, much smaller, pass.
     """
+    ship_package(links.sparkSession)
     local = links.mapInArrow(_roots_by_lot, "node long, root long, rank long")
     nodes = store(
         local.groupBy("node").agg(

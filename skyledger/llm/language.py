@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import offsets_of, slices_of
 from skyledger.llm.frames import workspace
 from skyledger.llm.texts import byte_sizes, chunks, text_function
+from skyledger.shipping import ship_package
 
 UNDETERMINED = "und"
 GRAM_SIZES = (1, 3, 5)
@@ -69,6 +70,7 @@ def learn_languages(
     and wrong labels out. Only the finished filters, at most `MAX_FILTER_BYTES`, leave the cluster.
     """
     spark = labelled.sparkSession
+    ship_package(spark)
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
     with workspace(spark, "language") as store:
         partial = rows.mapInArrow(_count_grams, "lang string, gram long, uses long")

@@ -32,6 +32,7 @@ from skyledger.llm.frames import (
 )
 from skyledger.llm.texts import WHITESPACE, Texts, chunks, text_function, word_rule
 from skyledger.operators.skew import for_skewed_join
+from skyledger.shipping import ship_package
 
 _WORDS = word_rule(WHITESPACE, ignore_case=False)
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
@@ -51,6 +52,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words")
+    ship_package(docs.sparkSession)
     texts = docs.select(document_key(), "text")
     with workspace(docs.sparkSession, "lines") as store:
         describe = partial(_describe_lines, max_edits=max_edits, min_words=min_words)

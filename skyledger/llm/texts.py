@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import expand, mix, offsets_of, slices_of
+from skyledger.shipping import ship_package
 
 # Working arrays are some tens of times the size of their text, and fastest while they are small.
 CHUNK_BYTES = 1 << 18
@@ -115,4 +116,5 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
         parts = slices_of(byte_sizes(columns[0]) + 1, CHUNK_BYTES)
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in parts])
 
+    ship_package()
     return F.arrow_udf(in_chunks, returns)

@@ -7,6 +7,7 @@ manifest. Readers go by the manifest, so a lost executor leaves no record missin
 
 import base64
 import hashlib
+import os
 import re
 import uuid
 import zlib
@@ -23,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.frames import shuffle_width, stored, workspace
 from skyledger.llm.texts import chunks
+from skyledger.shipping import ship_package
 
 RECORDS = pa.schema(
     {
@@ -63,6 +65,7 @@ def write_archives(
     null `captured_at` timestamp is the epoch. An archive is closed once it has `archive_bytes`.
     """
     spark = pages.sparkSession
+    ship_package(spark)
     seconds = F.coalesce(F.unix_seconds(captured_at), F.lit(0))
     in_utc = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -87,6 +90,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     A revisit has the size and the digest (base32 SHA-1) of the full payload, but no `payload`.
     """
+    ship_package(spark)
     names = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_width(spark), "archive")
     read = partial(_read_files, folder=folder, payloads=payloads)
     records = names.mapInArrow(read, from_arrow_schema(RECORDS))
@@ -106,7 +110,8 @@ def _originals(rows: DataFrame) -> DataFrame:
 
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", folder)))
+    location = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", folder))
+    return FileSystem.from_uri(location if "://" in location else os.path.abspath(location))
 
 
 def _write_files(
