@@ -1,33 +1,15 @@
 import random
-from itertools import combinations
 
 import pytest
 
 from skyledger.llm.frames import stored
 from skyledger.llm.groups import connected_groups
 from skyledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 from tests.support import tuples
 
 
-def shingles(text, width):
-    tokens = (text or "").encode().lower().split()
-    return {tuple(tokens[i : i + width]) for i in range(max(len(tokens) - width + 1, bool(tokens)))}
-
-
-def brute_force(texts, similarity):
-    sets = [shingles(text, similarity.shingle_words) for text in texts]
-    group = list(range(len(texts)))
-    for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and group[i] != group[j] and 100 * len(a & b) >= similarity.percent * len(a | b):
-            low, high = sorted((group[i], group[j]))
-            group = [low if name == high else name for name in group]
-    return {
-        i: {"doc_id": i, "n_shingles": len(own), "component_id": name, "kept": i == name}
-        for i, (own, name) in enumerate(zip(sets, group))
-    }
-
-
 def tangled_texts():
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Short TEXT", "short\ttext", "É", "é", "short text too"]
@@ -52,7 +34,7 @@ def tangled_texts():
 def test_groups_equal_those_of_comparing_all_pairs(spark, similarity):
     texts = tangled_texts()
     found = by_id(near_duplicate_groups(documents(spark, enumerate(texts)), similarity))
-    assert found == brute_force(texts, similarity)
+    assert found == plain.near_duplicate_groups(texts, similarity)
 
 
 def test_one_row_of_each_group_stays_and_a_null_id_gives_way(spark):
