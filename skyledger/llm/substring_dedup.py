@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
@@ -35,7 +35,6 @@ from skyledger.llm.arrays import (
     slices_of,
     unpacked,
 )
-from skyledger.llm.expressions import let
 from skyledger.llm.frames import (
     attach,
     boxed,
@@ -46,14 +45,21 @@ from skyledger.llm.frames import (
     workspace,
 )
 from skyledger.llm.suffix_array import common_prefixes, merge_runs, suffix_array
-from skyledger.llm.texts import CHUNK_BYTES, Texts, byte_sizes, eight_bytes, text_function
+from skyledger.llm.texts import Texts, byte_sizes, eight_bytes, text_function
 from skyledger.operators.skew import for_skewed_join
+from skyledger.shipping import ship_package
 
 _PIECE_WINDOWS = 32
+
+# Bytes of text that are hashed at once, dealt out at once, and gathered in one bucket.
+_HASHING_BYTES = 1 << 15
+_DEALING_BYTES = 1 << 21
 _BUCKET_BYTES = 1 << 23
+
 _PIECE = np.dtype(
     [("anchor", "<i4"), ("version", "<i8"), ("start", "<i4"), ("windows", "u1"), ("shared", "?")]
 )
+_PIECES_BY_TEXT = "version long, pieces array<struct<anchor: int, start: int, windows: int>>"
 _SPANS = "id long, version long, start long, end long"
 _SPANS_AND_RUNS = pa.schema(
     dict.fromkeys(("id", "version", "start", "end", "bucket"), pa.int64()) | {"run": pa.binary()}
@@ -73,6 +79,7 @@ def remove_repeated_substrings(
     if length < 8:
         raise ValueError("length must be at least 8")
     spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     texts = texts.select(document_key(), F.col("text").cast("binary"))
     with workspace(spark, "substrings") as store:
@@ -82,12 +89,15 @@ def remove_repeated_substrings(
         copies = digests.join(for_skewed_join(firsts), "digest").filter("doc != first")
 
         total = digests.agg(F.sum("size")).first()[0] or 0
-        n_buckets = max(4 * shuffle_width(spark), total // _BUCKET_BYTES)
+        n_buckets = max(2 * shuffle_width(spark), total // _BUCKET_BYTES)
         wanted = store(_shared_pieces(texts, firsts.select("first").toDF("doc"), length, n_buckets))
         search = partial(_search_shards, length=length, size=shard_pieces, n_buckets=n_buckets)
+        content = F.substring("text", F.col("start") + 1, F.col("windows") + length - 1)
         found = store(
             attach(texts, wanted, "inner")
-            .select("doc.*", F.inline(let(F.col("text"), partial(_cut_pieces, length=length))))
+            .select("doc.*", "text", F.inline("pieces"))
+            .select("id", "version", "start", "anchor", content.alias("text"))
+            .filter(F.length("text") >= length)
             .orderBy("anchor", "id")
             .mapInArrow(search, f"{_SPANS}, bucket long, run binary")
         )
@@ -97,8 +107,9 @@ def remove_repeated_substrings(
             .union(found.drop("bucket", "run").dropna())
             .union(across.applyInArrow(lambda rows: _search_runs(rows, length), _SPANS))
         )
-        by_document = spans.groupBy(F.struct("id", "version").alias("doc"))
-        removals = stored(by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+        packed = F.collect_list(F.shiftleft("start", 32) + F.col("end")).alias("spans")
+        by_document = spans.groupBy("id", "version").agg(packed)
+        removals = stored(by_document.select(F.struct("id", "version").alias("doc"), "spans"))
 
     cut = text_function(_cut_spans, "kept binary, spans array<struct<start: long, end: long>>")
     result = cut("row.text", "spans")
@@ -117,9 +128,9 @@ def _shared_pieces(texts: DataFrame, firsts: DataFrame, length: int, n_buckets:
         texts.select("doc.version", "text")
         .mapInArrow(deal, "bucket long, pieces binary")
         .groupBy("bucket")
-        .applyInArrow(_keep_shared, "version long, anchor int, start int, windows int")
+        .applyInArrow(_keep_shared, _PIECES_BY_TEXT)
         .groupBy("version")
-        .agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("pieces"))
+        .agg(F.flatten(F.collect_list("pieces")).alias("pieces"))
         .join(firsts, F.col("version") == F.col("doc.version"))
         .select("doc", "pieces")
     )
@@ -128,7 +139,8 @@ def _shared_pieces(texts: DataFrame, firsts: DataFrame, length: int, n_buckets:
 def _window_anchors(data: bytes, length: int) -> np.ndarray:
     """The anchor of each window that fits in `data`."""
     gram = max(8, length // 2)
-    parts = mix(eight_bytes(data).copy())
+    parts = eight_bytes(data) * GOLDEN
+    parts ^= parts >> 29
     n_grams = len(data) - gram + 1
     hashes = parts[:n_grams] * GOLDEN
     for skipped in range(8, gram - 7, 8):
@@ -141,27 +153,26 @@ def _window_anchors(data: bytes, length: int) -> np.ndarray:
     return hashes
 
 
-def _pieces(
-    texts: Texts, versions: np.ndarray, length: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The full anchors and the records of the pieces, chunk by chunk."""
+def _pieces(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
+    """The anchor, text, start and number of windows of each piece."""
     text_starts, past_windows = texts.offsets[:-1], texts.offsets[1:] - length
-    for origin in range(0, past_windows[-1], CHUNK_BYTES):
-        anchors = _window_anchors(texts.data[origin : origin + CHUNK_BYTES + length - 1], length)
-        is_edge = np.ones(len(anchors) + 1, bool)
-        is_edge[1:-1] = anchors[1:] != anchors[:-1]
-        is_edge[np.clip(np.append(text_starts, past_windows) - origin, 0, len(anchors))] = True
-        edges = np.flatnonzero(is_edge) + origin
-        text = np.searchsorted(text_starts, edges[:-1], "right") - 1
-        sizes = np.diff(edges) * (edges[:-1] < past_windows[text])
-        stretch, part = expand(-(-sizes // _PIECE_WINDOWS))
-
-        full = mix(anchors[edges[stretch] - origin])
-        pieces, text = np.zeros(len(stretch), _PIECE), text[stretch]
-        pieces["anchor"], pieces["version"] = full >> 32, versions[text]
-        pieces["start"] = edges[stretch] - text_starts[text] + part * _PIECE_WINDOWS
-        pieces["windows"] = np.minimum(sizes[stretch] - part * _PIECE_WINDOWS, _PIECE_WINDOWS)
-        yield full, pieces
+    is_edge = np.zeros(len(texts.data), bool)
+    is_edge[text_starts] = is_edge[past_windows] = is_edge[::_HASHING_BYTES] = True
+    edges, anchors = [], []
+    for origin in range(0, past_windows[-1] + 1, _HASHING_BYTES):
+        found = _window_anchors(texts.data[origin : origin + _HASHING_BYTES + length - 1], length)
+        changes = is_edge[origin : origin + len(found)]
+        changes[1:] |= found[1:] != found[:-1]
+        edges.append(np.flatnonzero(changes) + origin)
+        anchors.append(found[edges[-1] - origin])
+
+    edges = np.concatenate(edges)
+    text = np.searchsorted(text_starts, edges[:-1], "right") - 1
+    sizes = np.diff(edges) * (edges[:-1] < past_windows[text])
+    stretch, part = expand(-(-sizes // _PIECE_WINDOWS))
+    starts = (edges[:-1] - text_starts[text])[stretch] + part * _PIECE_WINDOWS
+    windows = np.minimum(sizes[stretch] - part * _PIECE_WINDOWS, _PIECE_WINDOWS)
+    return mix(np.concatenate(anchors)[stretch]), text[stretch], starts, windows
 
 
 def _deal_pieces(
@@ -170,13 +181,15 @@ def _deal_pieces(
     """Send pieces to their anchor's bucket. Of those known to be shared, one is enough there."""
     for batch in batches:
         batch = batch.take(np.unique(batch["version"].to_numpy(), return_index=True)[1])
-        for rows in slices_of(byte_sizes(batch["text"]), _BUCKET_BYTES):
-            texts, versions = Texts.of(batch["text"][rows]), batch["version"][rows].to_numpy()
-            anchors, pieces = map(np.concatenate, zip(*_pieces(texts, versions, length)))
-            shared, heads = _in_several_texts(anchors, pieces["version"])
-            pieces["shared"][shared] = True
+        for rows in slices_of(byte_sizes(batch["text"]), _DEALING_BYTES):
+            anchors, text, starts, windows = _pieces(Texts.of(batch["text"][rows]), length)
+            versions = batch["version"][rows].to_numpy()[text]
+            shared, heads = _in_several_texts(anchors, versions)
+            pieces = np.zeros(len(anchors), _PIECE)
+            pieces["anchor"], pieces["version"] = anchors >> 32, versions
+            pieces["start"], pieces["windows"], pieces["shared"][shared] = starts, windows, True
             targets = anchors.copy()
-            targets[shared] = mix(pieces["version"][shared] + pieces["start"][shared])
+            targets[shared] = mix(versions[shared] + starts[shared])
             targets[heads] = anchors[heads]
             yield pa.record_batch(_by_bucket(pieces, targets, n_buckets), ["bucket", "pieces"])
 
@@ -206,15 +219,9 @@ def _keep_shared(bucket: pa.Table) -> pa.Table:
     pieces = pieces.take(np.lexsort((pieces["start"], pieces["version"])))
     pieces = pieces.take(runs(pieces["version"], pieces["start"], pieces["windows"])[0])
     columns = {name: pieces[name].astype(np.int32) for name in ("anchor", "start", "windows")}
-    return pa.table({"version": pieces["version"].copy()} | columns)
-
-
-def _cut_pieces(text: Column, length: int) -> Column:
-    def cut(piece: Column) -> Column:
-        content = F.substring(text, piece["start"] + 1, piece["windows"] + length - 1)
-        return piece.withField("text", content).dropFields("windows")
-
-    return F.transform("pieces", cut)
+    starts, counts = runs(pieces["version"])
+    lists = list_array(pa.record_batch(columns).to_struct_array(), counts)
+    return pa.table({"version": pieces["version"][starts], "pieces": lists})
 
 
 def _window_record(length: int) -> np.dtype:
@@ -297,9 +304,9 @@ def _search_runs(bucket: pa.Table, length: int) -> pa.Table:
 
 
 def _cut_spans(column: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    texts, given = Texts.of(column), spans.flatten()
+    texts, given = Texts.of(column), spans.flatten().to_numpy()
     origins = np.repeat(texts.offsets[:-1], spans.value_lengths().fill_null(0).to_numpy())
-    starts, ends = merge_spans(*(edge.to_numpy() + origins for edge in given.flatten()))
+    starts, ends = merge_spans(*(edge + origins for edge in np.divmod(given, 1 << 32)))
     owner = np.searchsorted(texts.offsets, starts, "right") - 1
 
     edges = np.concatenate(([0], np.column_stack((starts, ends)).ravel(), texts.offsets[-1:]))

@@ -51,6 +51,8 @@ def common_prefixes(
     et al. (2001), in which a suffix starts from its predecessor's answer less one, with all those
     lanes advancing in step. The last symbol must be smaller than any within `limit` of a lane.
     """
+    padded = np.append(symbols, [0] * 3).astype("<u2")
+    four_symbols = np.ndarray(len(symbols), "<u8", padded, strides=(2,)).copy()
     offsets = offsets_of(counts)
     answers = np.zeros(offsets[-1], np.int64)
     lanes, matched = np.arange(len(starts)), np.zeros(len(starts), np.int64)
@@ -62,9 +64,10 @@ def common_prefixes(
         growing = np.arange(len(lanes))
         while len(growing):
             reach = matched[growing]
-            is_equal = symbols[own[growing] + reach] == symbols[before[growing] + reach]
-            growing = growing[is_equal & (reach < limit)]
-            matched[growing] += 1
+            unlike = four_symbols[own[growing] + reach] ^ four_symbols[before[growing] + reach]
+            reach += np.bitwise_count(~unlike & (unlike - 1)) // 16
+            matched[growing] = np.minimum(reach, limit)
+            growing = growing[(unlike == 0) & (reach < limit)]
         answers[offsets[lanes] + step] = matched
     return answers
 
