@@ -24,9 +24,11 @@ def boxed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 def unboxed(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns in `row`, with those `added` replacing them or following them."""
     names = rows.schema["row"].dataType.names
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    columns |= {name: column.alias(name) for name, column in added.items()}
-    return rows.select(*columns.values())
+    columns = {name.lower(): (name, F.col("row")[name]) for name in names}
+    columns |= {name: (name, column) for name, column in added.items()}
+    names, values = zip(*columns.values())
+    # Named only afterwards, since a lambda would take a name for an alias in the same select.
+    return rows.select(*(value.alias(f"_{n}") for n, value in enumerate(values))).toDF(*names)
 
 
 def document_key() -> Column:
