@@ -11,6 +11,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import offsets_of, slices_of
+from skyledger.llm.arrays import offsets_of
 from skyledger.llm.frames import workspace
-from skyledger.llm.texts import byte_sizes, chunks, text_function
+from skyledger.llm.texts import chunks, text_function
 from skyledger.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -31,7 +32,9 @@ MAX_SLOT_BITS = 22
 # Odd multipliers: one that rolls characters into a 32-bit n-gram hash, and one per Bloom probe.
 _ROLL = np.uint32(0x9E3779B1)
 _PROBES = (0x2C1B3C6D, 0x297A2D39, 0x7FEB352D)
-_COUNTING_BYTES = 1 << 21
+_BITS_OF_MASK = np.arange(256)[:, None] >> np.arange(8) & 1
+_BLOCK_LETTERS = 1 << 19
+_BLOCKS_PER_COUNT = 24
 _GAP = ord(" ")
 
 
@@ -46,16 +49,15 @@ class LanguageFilters:
     def shares(self, letters: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
         """Per text and language, the estimated share of the text's n-grams in that language."""
         shift = 32 - (self.masks.shape[1].bit_length() - 1)
-        histogram = np.zeros((len(self.masks), n_texts * 256), np.int64)
+        popcounts, n_grams = np.zeros((len(self.masks), n_texts, 8)), np.zeros((n_texts, 1))
         for grams, texts in _grams(letters, owner):
             slots = [(grams * np.uint32(probe) >> shift).astype(np.intp) for probe in _PROBES]
-            for plane, counts in zip(self.masks, histogram):
+            for plane, counts in zip(self.masks, popcounts):
                 found = np.bitwise_and.reduce([plane[slot] for slot in slots])
-                counts += np.bincount(texts * 256 + found, minlength=len(counts))
-        histogram = histogram.reshape(len(self.masks), n_texts, 256)
-        bits_of_mask = np.arange(256)[:, None] >> np.arange(8) & 1
-        popcounts = np.hstack(histogram @ bits_of_mask)[:, : len(self.languages)]
-        observed = popcounts / np.maximum(histogram[0].sum(axis=1, keepdims=True), 1)
+                histogram = np.bincount(texts * 256 + found, minlength=n_texts * 256)
+                counts += histogram.reshape(n_texts, 256) @ _BITS_OF_MASK
+            n_grams += histogram.reshape(n_texts, 256).sum(axis=1, keepdims=True)
+        observed = np.hstack(popcounts)[:, : len(self.languages)] / n_grams.clip(1)
         accidental = self.false_positive_rates
         return np.clip((observed - accidental) / np.maximum(1 - accidental, 1e-9), 0, 1)
 
@@ -143,11 +145,10 @@ def _slice_filters(
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
-            own = batch.filter(pc.equal(batch["lang"], language))
-            for rows in slices_of(byte_sizes(own["text"]) + 1, _COUNTING_BYTES):
-                parts = (_grams(*_letters(chunk["text"])) for chunk in chunks([own[rows]]))
-                found = np.concatenate([grams for part in parts for grams, _ in part])
-                grams, uses = np.unique(found, return_counts=True)
+            own = chunks([batch.filter(pc.equal(batch["lang"], language))])
+            blocks = (grams for part in own for grams, _ in _grams(*_letters(part["text"])))
+            while lot := list(islice(blocks, _BLOCKS_PER_COUNT)):
+                grams, uses = np.unique(np.concatenate(lot), return_counts=True)
                 columns = [pa.repeat(language, len(grams)), grams.astype(np.int64), uses]
                 yield pa.record_batch(columns, ["lang", "gram", "uses"])
 
@@ -176,11 +177,15 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(letters: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size of n-gram, the hashes of all that lie within a text, and those texts."""
-    hashes = letters * _ROLL
-    for size in range(1, max(GRAM_SIZES) + 1):
-        if size in GRAM_SIZES:
-            texts = owner[size - 1 :]
-            whole = texts == owner[: len(texts)] if size > 1 else letters != _GAP
-            yield hashes[whole], texts[whole]
-        hashes = ((hashes ^ hashes >> 15)[:-1] + letters[size:]) * _ROLL
+    """Blocks of the hashes of all n-grams that lie within a text, and of those texts."""
+    for start in range(0, len(letters), _BLOCK_LETTERS):
+        block = slice(start, start + _BLOCK_LETTERS + max(GRAM_SIZES) - 1)
+        own, owners = letters[block], owner[block]
+        hashes = own * _ROLL
+        for size in range(1, max(GRAM_SIZES) + 1):
+            if size in GRAM_SIZES:
+                texts = owners[size - 1 :]
+                whole = texts == owners[: len(texts)] if size > 1 else own != _GAP
+                whole[_BLOCK_LETTERS:] = False
+                yield hashes[whole], texts[whole]
+            hashes = ((hashes ^ hashes >> 15)[:-1] + own[size:]) * _ROLL
