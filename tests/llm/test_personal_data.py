@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 from skyledger.llm.personal_data import Policy, sanitise
 from tests.llm import plain

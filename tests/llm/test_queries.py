@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm import queries
+from skyledger.llm.__main__ import main
 from skyledger.llm.decontamination import Limits
 from skyledger.llm.near_duplicates import Similarity
 from tests.llm import plain
@@ -88,8 +89,9 @@ def test_near_dedup(spark):
     assert results(spark, queries.near_dedup, "sf0.001") == [*expected.values()]
 
 
-def test_web_archive(spark):
-    found = by_id(queries.web_archive(spark, sample_data("sf0.01")), "page_id")
+def test_web_archive_from_the_command_line(spark, tmp_path):
+    main(["web_archive", sample_data("sf0.01"), str(tmp_path / "index")])
+    found = by_id(spark.read.parquet(str(tmp_path / "index")), "page_id")
     assert {page: row["payload_digest"] for page, row in found.items()} == {
         page["page_id"]: base64.b32encode(hashlib.sha1(page["html"].encode()).digest()).decode()
         for page in table("sf0.01", "pages")
