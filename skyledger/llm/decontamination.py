@@ -1,25 +1,26 @@
 """Finding and cutting out passages of benchmark items in training documents.
 
-The items become a suffix automaton that every task streams its documents' words through, so the
-corpus is never shuffled. No match runs across two neighbouring words that are neighbours in no
-item; the stream is cut there beforehand, and stretches too short for a window are passed over.
+The items become a suffix automaton that every task streams its documents' words through. No match
+runs across two neighbouring words that are neighbours in no item, so the stream is cut there
+beforehand, and stretches too short for a window are passed over.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.common import evaluated_once
 from skyledger.llm.arrays import GOLDEN, merge_spans
 from skyledger.llm.automaton import Item, SuffixAutomaton
-from skyledger.llm.frames import boxed, stored, unboxed
+from skyledger.llm.frames import attach, boxed, document_key, stored, unboxed
 from skyledger.llm.texts import Texts, Words, text_function, word_rule
 from skyledger.operators.ranking import with_total_before
-from skyledger.scratch import materialize
 
 _WORDS = word_rule(bytes(byte for byte in range(128) if not chr(byte).isalnum()), ignore_case=True)
 _FINDINGS = pa.struct(
@@ -60,13 +61,25 @@ def find_contamination(
     without those runs. Items without words match nothing; one with a null id matches unnamed.
 
     One automaton holds `block_bytes` of the benchmark, plus the item that crosses that mark. A
-    larger benchmark takes one pass over the documents per block, with the same result.
+    larger benchmark takes one more scan of the documents per block, with the same result.
     """
-    rows = boxed(docs, F.lit(None).cast(_FINDINGS_DDL).alias("found"))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("found", _search(rows, _Matcher(block, limits)))
-    found = {field.name: F.col("found")[field.name] for field in _FINDINGS}
+    matchers = (_Matcher(block, limits) for block in _blocks(benchmark, block_bytes))
+    rows = boxed(docs, document_key())
+    search, nothing = _searcher(docs.sparkSession, next(matchers)), F.lit(None).cast(_FINDINGS_DDL)
+    so_far = nothing["hit_spans"], nothing["items"]
+    hits = []
+    for matcher in matchers:
+        more = evaluated_once(_searcher(docs.sparkSession, matcher)("row.text", *so_far))
+        found = rows.select("doc", more.alias("found")).filter("found.n_hit > 0")
+        hits.append(stored(found.select("doc", "found.hit_spans", "found.items").distinct()))
+    if hits:
+        so_far = "hit_spans", "items"
+        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in so_far)
+        all_hits = reduce(lambda first, second: first.union(second), hits)
+        rows = attach(rows, all_hits.groupBy("doc").agg(*gathered))
+
+    findings = search("row.text", *so_far)
+    found = {field.name: findings[field.name] for field in _FINDINGS}
     found["clean_text"] = F.coalesce(found["clean_text"].cast("string"), "row.text")
     return unboxed(rows, **found)
 
@@ -75,12 +88,12 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), max_hit_share: float = 0.5
 ) -> DataFrame:
     """Cut the matches out of each `text`, and drop documents that consist mostly of them."""
-    found = find_contamination(boxed(docs, "text"), benchmark, limits)
-    verdict = F.struct(
+    found = find_contamination(boxed(docs, "doc_id", "text"), benchmark, limits)
+    outcome = F.struct(
         (F.col("n_hit") <= max_hit_share * F.col("n_words")).alias("stays"), "clean_text"
     )
     # Behind a generator, the filter cannot move below the search and run it a second time.
-    judged = found.select("row", F.inline(F.array(verdict)))
+    judged = found.select("row", F.inline(F.array(outcome)))
     return unboxed(judged.filter("stays"), text=F.col("clean_text"))
 
 
@@ -139,9 +152,9 @@ class _Matcher:
         return self._slots(hashes[:-1] * GOLDEN + hashes[1:])
 
 
-def _search(rows: DataFrame, matcher: _Matcher) -> Column:
-    """What is `found` so far, with the matches of one more block."""
-    shared = rows.sparkSession.sparkContext.broadcast(matcher)
+def _searcher(spark: SparkSession, matcher: _Matcher) -> Callable[..., Column]:
+    """A function from a text, and the spans and items of other blocks, to the joint findings."""
+    shared = spark.sparkContext.broadcast(matcher)
 
     def search(column: pa.Array, spans_so_far: pa.Array, items_so_far: pa.Array) -> pa.Array:
         texts = Texts.of(column)
@@ -156,7 +169,7 @@ def _search(rows: DataFrame, matcher: _Matcher) -> Column:
         rows = enumerate(zip(spans, items))
         return pa.array([_findings(texts, words, row, *found) for row, found in rows], _FINDINGS)
 
-    return text_function(search, _FINDINGS_DDL)("row.text", "found.hit_spans", "found.items")
+    return text_function(search, _FINDINGS_DDL)
 
 
 def _findings(
