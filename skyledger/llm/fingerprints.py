@@ -19,6 +19,10 @@ from skyledger.llm.frames import boxed, unboxed
 
 WIDTH = 16
 
+# A longer paragraph counts as several, so that a text without line breaks is not all or nothing.
+PARAGRAPH_CHARS = 200
+
+_PARAGRAPH = rf"\S(?:[^\n]{{0,{PARAGRAPH_CHARS - 2}}}\S)?"
 _ROWS = 3
 _MAX_WIDENINGS = 12
 _MAX_PEELS = 24
@@ -45,11 +49,8 @@ def compare_versions(rows: DataFrame, base: str, others: Sequence[str]) -> DataF
 
 def paragraph_digests(text: Column) -> Column:
     """The distinct, positive digests of a text's lines, trimmed and without the blank ones."""
-    lines = F.transform(
-        F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\r"))
-    )
-    filled = F.filter(lines, lambda line: line != "")
-    digests = F.transform(filled, lambda line: F.shiftrightunsigned(F.xxhash64(line), 2) + 1)
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), 0)
+    digests = F.transform(parts, lambda part: F.shiftrightunsigned(F.xxhash64(part), 2) + 1)
     return F.array_distinct(digests)
 
 

@@ -1,8 +1,11 @@
 """Plain, slow versions of the operators, to hold their results against."""
 
 import re
+import string
 from itertools import combinations
 
+from skyledger.llm.fingerprints import PARAGRAPH_CHARS
+
 
 def digits(match):
     return [int(digit) for digit in re.findall("[0-9]", match)]
@@ -77,3 +80,17 @@ def near_duplicate_groups(texts, similarity):
         i: {"doc_id": i, "n_shingles": len(own), "component_id": name, "kept": i == name}
         for i, (own, name) in enumerate(zip(sets, group))
     }
+
+
+def paragraphs(text):
+    found = set()
+    for rest in (text or "").split("\n"):
+        while rest := rest.lstrip(string.whitespace):
+            found.add(rest[:PARAGRAPH_CHARS].rstrip(string.whitespace))
+            rest = rest[PARAGRAPH_CHARS:]
+    return found
+
+
+def likeness(text, other):
+    a, b = paragraphs(text), paragraphs(other)
+    return len(a & b) / len(a | b) if a | b else 1

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import fingerprints
 from skyledger.llm.fingerprints import WIDTH, compare_versions, paragraph_digests
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id
 
 VERSIONS = "doc_id int, old string, new string"
@@ -12,10 +13,6 @@ def numbered(start, stop):
     return "\n".join(f"paragraph {n}" for n in range(start, stop))
 
 
-def paragraphs(text):
-    return {line.strip(" \t\r") for line in (text or "").split("\n")} - {""}
-
-
 def compared(spark, pairs):
     rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], VERSIONS)
     return compare_versions(rows, "old", ["new"])
@@ -25,14 +22,13 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
     pairs = [(numbered(0, 80), numbered(n, 80 + 2 * n)) for n in range(80)]
     pairs += [(old, new) for old in ODD_TEXTS for new in ODD_TEXTS]
     old, new = paragraph_digests(F.col("old")), paragraph_digests(F.col("new"))
-    plain = {"gone": F.array_except(old, new), "come": F.array_except(new, old)}
-    for row in compared(spark, pairs).withColumns(plain).collect():
-        changes, before, after = row.new_changes, paragraphs(row.old), paragraphs(row.new)
+    direct = {"gone": F.array_except(old, new), "come": F.array_except(new, old)}
+    for row in compared(spark, pairs).withColumns(direct).collect():
+        changes, expected = row.new_changes, plain.likeness(row.old, row.new)
         assert changes.complete
         assert (changes.removed, changes.added) == (sorted(row.gone), sorted(row.come))
-        expected = len(before & after) / len(before | after) if before | after else 1
         assert changes.likeness == pytest.approx(expected)
-        assert (row.old_fingerprint == row.new_fingerprint) == (before == after)
+        assert (row.old_fingerprint == row.new_fingerprint) == (expected == 1)
 
 
 def test_width_follows_the_number_of_differences_and_not_the_length(spark):
