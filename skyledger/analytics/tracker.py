@@ -21,6 +21,9 @@ TOP_FEET_PER_SECOND = 200
 # In choosing between tracks, this much height counts like one nautical mile.
 FEET_PER_NM = 2000
 
+# A lone fix has no heading and is often an error, so its claim on later ones fades at this rate.
+LONE_FIX_NM_PER_SECOND = 0.05
+
 # A track's velocity is averaged over about this many seconds.
 VELOCITY_MEMORY = 5.0
 
@@ -52,7 +55,8 @@ class Track:
         ):
             return math.inf
         expected = [start + speed * seconds for start, speed in zip(self.place, self.velocity)]
-        return math.dist(place, expected) + climb / FEET_PER_NM
+        doubt = 0.0 if self.memory else LONE_FIX_NM_PER_SECOND * seconds
+        return math.dist(place, expected) + climb / FEET_PER_NM + doubt
 
     def extend(self, fix: tuple[int, float, float], place: Vector, altitude: float) -> None:
         """Move on to a new fix."""

@@ -1,5 +1,7 @@
 """Airways and arrival and departure corridors, learned from the shapes of whole tracks."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,46 +87,49 @@ def learn_corridors(
 ) -> DataFrame:
     """One row per sighting, with the centre line and width of the corridor that it keeps to.
 
-    Each peak in the density of track shapes is a corridor, so the data decide how many there are.
-    The median of its shapes is its `centre_line`, a GeoJSON geometry. A flight keeps to it if its
-    mean distance from that line, `offset_nm`, is at most `max_offset_nm`, and `width_nm` takes in
-    nine tenths of those flights. `status` is then 'in_corridor'. Other sightings have no corridor
-    and the status 'no_route' (too few fixes, or going nowhere), 'rare_route' or 'off_corridor'.
+    Each peak in the density of track shapes is a corridor, and the median of its shapes is its
+    `centre_line`, a GeoJSON geometry. A flight keeps to it if its mean distance from that line,
+    `offset_nm`, is at most `max_offset_nm`, and `width_nm` takes in nine tenths of those flights.
+    The flights left over are searched again until they yield no more corridors, so the data decide
+    how many there are. `status` is 'in_corridor', 'rare_route' for a flight that is still left
+    over, or 'no_route' for a sighting that has too few fixes or went nowhere.
     """
-    clustered = materialize(_with_density_peak(track_shapes(messages, receiver), reach_nm))
+    left_over, found = materialize(track_shapes(messages, receiver)), []
+    while not found or not found[-1].isEmpty():
+        found.append(_members(_with_density_peak(left_over, reach_nm), max_offset_nm, min_flights))
+        left_over = materialize(left_over.join(found[-1], SESSION_KEY, "left_anti"))
+
+    members = reduce(lambda first, second: first.union(second), found).select(
+        *SESSION_KEY,
+        F.lit("in_corridor").alias("status"),
+        "corridor_id",
+        _kind().alias("corridor_kind"),
+        _centre_line(receiver).alias("centre_line"),
+        "width_nm",
+        "flights",
+        "offset_nm",
+    )
+    rare = left_over.select(*SESSION_KEY, F.lit("rare_route").alias("status"))
+    routes = members.unionByName(rare, allowMissingColumns=True)
+    sightings = sessions(identified(messages)).select(*SESSION_KEY)
+    return sightings.join(routes, SESSION_KEY, "left").fillna({"status": "no_route"})
+
+
+def _members(clustered: DataFrame, max_offset_nm: float, min_flights: int) -> DataFrame:
+    """The flights near the `centre` of their component, where there are enough for a corridor."""
     medians = (F.percentile_approx(name, 0.5).alias(name) for name in COORDINATES)
     centres = clustered.groupBy("component").agg(F.struct(*medians).alias("centre"))
-    offsets = materialize(
-        clustered.join(for_skewed_join(centres), "component").select(
-            *SESSION_KEY, "component", "centre", _offset().alias("offset_nm")
-        )
+    offsets = clustered.join(for_skewed_join(centres), "component").select(
+        *SESSION_KEY, "component", "centre", _offset().alias("offset_nm")
     )
-    keeps_to_it = F.col("offset_nm") <= max_offset_nm
-    corridors = offsets.filter(keeps_to_it).groupBy("component")
-    corridors = corridors.agg(
+    near = materialize(offsets).filter(F.col("offset_nm") <= max_offset_nm)
+    corridors = near.groupBy("component").agg(
         F.xxhash64(F.min(F.struct("session_start", "aircraft"))).alias("corridor_id"),
         F.count("*").alias("flights"),
         (2 * F.percentile_approx("offset_nm", 0.9)).alias("width_nm"),
     )
-    status = (
-        F.when(F.isnull("component"), "no_route")
-        .when(F.coalesce("flights", F.lit(0)) < min_flights, "rare_route")
-        .when(~keeps_to_it, "off_corridor")
-        .otherwise("in_corridor")
-    )
-    described = {
-        "corridor_id": F.col("corridor_id"),
-        "corridor_kind": _kind(),
-        "centre_line": _centre_line(receiver),
-        **{name: F.col(name) for name in ("width_nm", "flights", "offset_nm")},
-    }
-    is_member = status == "in_corridor"
-    shown = (F.when(is_member, value).alias(name) for name, value in described.items())
-    return (
-        sessions(identified(messages))
-        .join(offsets.join(for_skewed_join(corridors), "component", "left"), SESSION_KEY, "left")
-        .select(*SESSION_KEY, status.alias("status"), *shown)
-    )
+    established = for_skewed_join(corridors.filter(F.col("flights") >= min_flights))
+    return materialize(near.join(established, "component"))
 
 
 def _with_density_peak(shapes: DataFrame, reach_nm: float) -> DataFrame:
@@ -137,7 +142,7 @@ def _with_density_peak(shapes: DataFrame, reach_nm: float) -> DataFrame:
     last = WAYPOINTS - 1
     marks = (f"{axis}{number}" for number in (0, WAYPOINTS // 2, last) for axis in "xyz")
     pool = grid.home_cell([grid.Axis(F.col(name), reach_nm / 2, 0.0) for name in marks])
-    shapes = materialize(shapes.withColumn("pool", pool))
+    shapes = shapes.withColumn("pool", pool)
     mean = F.struct(*(F.round(F.avg(name), 6).alias(name) for name in COORDINATES))
     pools = shapes.groupBy("pool").agg(mean.alias("shape"), F.count("*").alias("flights"))
 

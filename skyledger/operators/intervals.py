@@ -33,26 +33,10 @@ def join_intervals(points: DataFrame, intervals: DataFrame) -> DataFrame:
     just the levels that the intervals of its tail number use. Only tail numbers that an address
     can decode to take part: under 1.2 million, so that their levels can always be broadcast.
     """
-    hours = _bucket("end_time") - _bucket("start_time")
-    level = F.lit(LEVEL_BITS[-1])
-    for bits in reversed(LEVEL_BITS[:-1]):
-        level = F.when(hours <= SHORT_INTERVAL_BUCKETS << bits, bits).otherwise(level)
-    is_proper = is_decodable_tail("n_num") & (F.col("start_time") < F.col("end_time"))
-    levelled = intervals.filter(is_proper).withColumn("_bits", level)
+    levelled = _with_level(intervals.filter(is_decodable_tail("n_num")))
     levels = F.broadcast(levelled.groupBy("n_num").agg(F.collect_set("_bits").alias("_bits")))
-
-    def bucket(time: str) -> Column:
-        return F.call_function("shiftright", _bucket(time), F.col("_bits"))
-
-    spanned = F.explode(F.sequence(bucket("start_time"), bucket("end_time")))
-    return (
-        points.join(levels, "n_num")
-        .withColumn("_bits", F.explode("_bits"))
-        .withColumn("_bucket", bucket("parsed_time"))
-        .join(levelled.withColumn("_bucket", spanned), ["n_num", "_bits", "_bucket"])
-        .filter(_is_inside())
-        .drop("_bits", "_bucket")
-    )
+    offered = points.join(levels, "n_num").withColumn("_bits", F.explode("_bits"))
+    return _join_by_level(offered, _bucket("parsed_time"), levelled, "n_num").filter(_is_inside())
 
 
 def with_coverage(points: DataFrame, intervals: DataFrame, name: str) -> DataFrame:
@@ -86,16 +70,39 @@ def _bucket(time: str) -> Column:
     return clock.slot_of(time, BUCKET)
 
 
+def _with_level(intervals: DataFrame) -> DataFrame:
+    """The intervals that last some time, with the `_bits` of the finest level that suits them."""
+    hours = _bucket("end_time") - _bucket("start_time")
+    level = F.lit(LEVEL_BITS[-1])
+    for bits in reversed(LEVEL_BITS[:-1]):
+        level = F.when(hours <= SHORT_INTERVAL_BUCKETS << bits, bits).otherwise(level)
+    return intervals.filter(F.col("start_time") < F.col("end_time")).withColumn("_bits", level)
+
+
+def _join_by_level(offered: DataFrame, hour: Column, levelled: DataFrame, key: str) -> DataFrame:
+    """Pair rows with the intervals that touch their bucket at the level of their `_bits`."""
+
+    def coarse(bucket: Column) -> Column:
+        return F.call_function("shiftright", bucket, F.col("_bits"))
+
+    spanned = F.explode(F.sequence(coarse(_bucket("start_time")), coarse(_bucket("end_time"))))
+    return (
+        offered.withColumn("_coarse", coarse(hour))
+        .join(levelled.withColumn("_coarse", spanned), [key, "_bits", "_coarse"])
+        .drop("_bits", "_coarse")
+    )
+
+
 def _per_bucket(intervals: DataFrame, points: DataFrame, key: str = "n_num") -> DataFrame:
     """Copy short intervals to all their hours, and long ones to those that have points."""
     first, last = _bucket("start_time"), _bucket("end_time")
-    is_short = last - first <= SHORT_INTERVAL_BUCKETS
-    proper = intervals.filter(F.col("start_time") < F.col("end_time"))
+    levelled, is_short = _with_level(intervals), F.col("_bits") == 0
     occupied = points.select(key, _bucket("parsed_time").alias("_bucket")).distinct()
-    short = proper.filter(is_short).withColumn("_bucket", F.explode(F.sequence(first, last)))
-    long = occupied.join(proper.filter(~is_short), key)
+    offered = occupied.withColumn("_bits", F.explode(F.lit(list(LEVEL_BITS[1:]))))
+    short = levelled.filter(is_short).withColumn("_bucket", F.explode(F.sequence(first, last)))
+    long = _join_by_level(offered, F.col("_bucket"), levelled.filter(~is_short), key)
     touched = long.filter(F.col("_bucket").between(first, last))
-    return short.unionByName(touched).withColumnRenamed(key, "_key")
+    return short.drop("_bits").unionByName(touched).withColumnRenamed(key, "_key")
 
 
 def _merge_overlaps(bucketed: DataFrame) -> DataFrame:

@@ -206,6 +206,13 @@ def test_crossing_aircraft_on_one_address_keep_their_own_tracks(spark, altitudes
     assert sorted(found.values()) == [[row["parsed_time"] for row in own] for own in both]
 
 
+def test_a_circling_aircraft_does_not_pick_up_its_own_bad_fix():
+    orbit = [(n * 30_000_000, math.sin(n / 2) / 30, math.cos(n / 2) / 30, 0.0) for n in range(12)]
+    bad_fix = (62_000_000, *orbit[8][1:])
+    anchors, _ = tracker.follow_tracks(sorted([*orbit, bad_fix]), None)
+    assert sorted(map(anchors.count, set(anchors))) == [1, 12]
+
+
 def test_scattered_fixes_are_compared_with_few_tracks_each(monkeypatch):
     rng, misfit, comparisons = random.Random(0), tracker.Track.misfit, []
     monkeypatch.setattr(tracker.Track, "misfit", lambda *a: comparisons.append(1) or misfit(*a))
