@@ -104,9 +104,11 @@ class Table:
         layout = struct(self.schema, **{"write": StringType(), day: DateType()})
         if not self.folder.exists():
             return empty_frame(self.spark, layout).drop("write")
+        # Without a mark, Spark takes two listings of one folder for the same data and reuses one.
+        reader = self.spark.read.schema(layout).option("listing", uuid.uuid4().hex)
         before, notes = None, self._notes()
         while notes != before:
-            rows = self.spark.read.schema(layout).parquet(self.path)
+            rows = reader.parquet(self.path)
             before, notes = notes, self._notes()
 
         partition = F.coalesce(F.col(day).cast("string"), F.lit(NULL_PARTITION))

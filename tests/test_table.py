@@ -44,6 +44,14 @@ def test_a_batch_is_added_once_per_writer(open_table, rows):
     assert open_table().read().count() == 4
 
 
+def test_two_reads_in_one_query_each_keep_their_own_rows(open_table, rows):
+    table, counts = open_table(), []
+    for _ in range(2):
+        table.append(rows((1, "x")))
+        counts.append(table.read().groupBy("key").count())
+    assert tuples(counts[0].union(counts[1])) == [(1, 1), (1, 2)]
+
+
 def test_failed_and_uncommitted_writes_are_invisible(open_table, rows):
     table = open_table()
     table.append(rows((1, "kept")))
