@@ -12,7 +12,7 @@ overlap are exact. Of those, only pairs within the bounds that still lie in diff
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -37,6 +37,11 @@ from skyledger.operators.skew import for_skewed_join
 
 _WORDS = word_rule(WHITESPACE, ignore_case=True)
 
+# Each shingle flips one bit in this many 64-bit `parities`. Two sets differ in at least as many
+# shingles as those differ in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+_PARITY_WORDS = 16
+_FULL_SET = "shingles array<long>, parities array<long>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -118,32 +123,48 @@ def _nodes_with_group(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """The `digest` and `doc` of each node, with its `group`."""
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+
+    def store_small(rows: DataFrame) -> DataFrame:
+        """These tables are far smaller than the corpus that the shuffles are sized for."""
+        return store(rows.repartition(cores))
+
     overlap = similarity.least_overlap(F.col("size"))
     agreement = F.least(overlap, F.lit(similarity.min_agreement))
-    spokes = store(_with_hubs(store(_inverted_lists(nodes, "sketch", agreement)), similarity))
-    shingles = text_function(partial(_full_sets, similarity=similarity), "array<long>")
+    lists = store_small(_inverted_lists(nodes, "sketch", agreement))
+    spokes = store_small(_with_hubs(lists, similarity))
+    shingles = text_function(partial(_full_sets, similarity=similarity), _FULL_SET)
     listed = nodes.select("node", "doc", "size").join(spokes, "node", "semi")
     sets = store(
         attach(texts, listed, "inner")
         .dropDuplicates(["doc"])
-        .select("node", "size", shingles("text").alias("shingles"))
+        .select("node", "size", shingles("text").alias("full"))
+        .select("node", "size", "full.*")
     )
-    links = store(_confirmed(_estimated(_hub_pairs(spokes), nodes, similarity), sets, similarity))
+    promising = _estimated(_hub_pairs(spokes), nodes, similarity)
+    links = store_small(_confirmed(promising, sets, similarity))
 
     members = nodes.select("digest", "doc", F.col("node").alias("group"))
-    unsettled = store(sets.join(_in_unconnected_lists(spokes, links), "node", "semi"))
+    unsettled = store_small(sets.join(_in_unconnected_lists(spokes, links), "node", "semi"))
     if unsettled.isEmpty():
-        return regrouped(members, connected_groups(links, store))
+        return regrouped(members, connected_groups(links, store_small))
+    return reduce(regrouped, _settled_groups(unsettled, links, similarity, store_small), members)
+
 
+def _settled_groups(
+    sets: DataFrame, links: DataFrame, similarity: Similarity, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Add all links among `sets`. Gives groups of nodes, and then groups of those groups."""
+    lists = store(_inverted_lists(sets, "shingles", similarity.least_overlap(F.col("size"))))
     within_reach = similarity.slack(F.col("left"), F.col("size"), F.col("least_size")) >= 0
-    exact_lists = store(_inverted_lists(unsettled, "shingles", overlap))
-    spokes = store(_with_hubs(exact_lists, similarity).filter(within_reach))
-    links = links.union(store(_confirmed(_hub_pairs(spokes), unsettled, similarity, "ab")))
+    spokes = store(_with_hubs(lists, similarity).filter(within_reach))
+    links = links.union(store(_confirmed(_hub_pairs(spokes), sets, similarity)))
     groups = store(connected_groups(links, store))
-    spokes = store(regrouped(spokes.withColumn("group", F.col("node")), groups))
-    bridges = _confirmed(_pairs_across_groups(spokes, similarity), unsettled, similarity)
-    bridges = store(bridges.select("group_a", "group_b").toDF("a", "b"))
-    return regrouped(regrouped(members, groups), connected_groups(bridges, store))
+
+    placed = regrouped(sets.select("node", "parities", F.col("node").alias("group")), groups)
+    remaining = _pairs_across_groups(store(spokes.join(placed, "node")), similarity)
+    bridges = _confirmed(remaining, sets, similarity).select("group_a", "group_b")
+    return groups, connected_groups(store(bridges.toDF("a", "b")), store)
 
 
 def _inverted_lists(nodes: DataFrame, values: str, overlap: Column) -> DataFrame:
@@ -194,7 +215,9 @@ def _pairs_across_groups(lists: DataFrame, similarity: Similarity) -> DataFrame:
     sizes = lists.groupBy("value", "group").count()
     largest = sizes.groupBy("value").agg(F.max(F.struct("count", "group")).alias("largest"))
     strays = lists.join(for_skewed_join(largest), "value").filter("group != largest.group")
-    bound = F.least("a.left", "b.left")
+    mine, theirs = F.col("a.parities"), F.col("b.parities")
+    unshared = sum(F.bit_count(mine[i].bitwiseXOR(theirs[i])) for i in range(_PARITY_WORDS))
+    bound = F.least("a.left", "b.left", (F.col("a.size") + F.col("b.size") - unshared) / 2)
     return (
         for_skewed_join(strays)
         .alias("a")
@@ -212,22 +235,20 @@ def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     union = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, similarity.sketch_size)
     agreement = F.size(F.array_intersect(union, F.array_intersect("of_a", "of_b")))
     needed = F.least(similarity.least_overlap(F.size(union)), F.lit(similarity.min_agreement))
-    return _where_both(pairs, nodes.select("node", "sketch"), agreement >= needed, "ab")
+    return _where_both(pairs, nodes.select("node", "sketch"), agreement >= needed)
 
 
-def _confirmed(
-    pairs: DataFrame, sets: DataFrame, similarity: Similarity, sides: str = "ba"
-) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     sizes = (F.size(side).cast("long") for side in ("of_a", "of_b"))
     slack = similarity.slack(F.size(F.array_intersect("of_a", "of_b")), *sizes)
-    return _where_both(pairs, sets.select("node", "shingles"), slack >= 0, sides)
+    return _where_both(pairs, sets.select("node", "shingles"), slack >= 0)
 
 
-def _where_both(pairs: DataFrame, values: DataFrame, condition: Column, sides: str) -> DataFrame:
-    """Filter on the values `of_a` and `of_b`. Naming the side last joined first saves a shuffle."""
+def _where_both(pairs: DataFrame, values: DataFrame, condition: Column) -> DataFrame:
+    """Filter on the values `of_a` and `of_b`. Each join shuffles, so Spark can split a hub."""
     joined = pairs
-    for side in sides:
+    for side in ("a", "b"):
         joined = joined.join(values.toDF(side, f"of_{side}"), side)
     return joined.filter(condition).select(*pairs.columns)
 
@@ -258,8 +279,12 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values[distinct], np.bincount(owner[distinct], minlength=len(texts))
 
 
-def _full_sets(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
-    return list_array(*_shingle_sets(texts, similarity.shingle_words))
+def _full_sets(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
+    values, sizes = _shingle_sets(texts, similarity.shingle_words)
+    parities = np.zeros((len(texts), _PARITY_WORDS), np.int64)
+    np.bitwise_xor.at(parities, (expand(sizes)[0], values // 64 % _PARITY_WORDS), 1 << values % 64)
+    fields = [list_array(values, sizes), list_array(parities.ravel(), [_PARITY_WORDS] * len(texts))]
+    return pa.StructArray.from_arrays(fields, ["shingles", "parities"])
 
 
 def _summaries(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
