@@ -26,6 +26,7 @@ from skyledger.llm.frames import (
     attach,
     boxed,
     document_key,
+    shuffle_width,
     stored,
     unboxed,
     with_sharers,
@@ -123,11 +124,12 @@ def _nodes_with_group(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """The `digest` and `doc` of each node, with its `group`."""
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    spark = nodes.sparkSession
+    few_files = max(spark.sparkContext.defaultParallelism, shuffle_width(spark) // 16)
 
     def store_small(rows: DataFrame) -> DataFrame:
         """These tables are far smaller than the corpus that the shuffles are sized for."""
-        return store(rows.repartition(cores))
+        return store(rows.repartition(few_files))
 
     overlap = similarity.least_overlap(F.col("size"))
     agreement = F.least(overlap, F.lit(similarity.min_agreement))
