@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import (
@@ -46,7 +46,6 @@ from skyledger.llm.frames import (
 )
 from skyledger.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from skyledger.llm.texts import Texts, byte_sizes, eight_bytes, text_function
-from skyledger.operators.skew import for_skewed_join
 from skyledger.shipping import ship_package
 
 _PIECE_WINDOWS = 32
@@ -62,7 +61,8 @@ _PIECE = np.dtype(
 _PIECES_BY_TEXT = "version long, pieces array<struct<anchor: int, start: int, windows: int>>"
 _SPANS = "id long, version long, start long, end long"
 _SPANS_AND_RUNS = pa.schema(
-    dict.fromkeys(("id", "version", "start", "end", "bucket"), pa.int64()) | {"run": pa.binary()}
+    dict.fromkeys(("id", "version", "start", "end"), pa.int64())
+    | {"bucket": pa.int32(), "run": pa.binary()}
 )
 
 
@@ -86,10 +86,10 @@ def remove_repeated_substrings(
         digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text")
         digests = store(texts.select("doc", digest.alias("digest"), size.alias("size")))
         firsts = store(digests.groupBy("digest").agg(F.min("doc").alias("first")))
-        copies = digests.join(for_skewed_join(firsts), "digest").filter("doc != first")
+        copies = store(digests.join(firsts, "digest").filter("doc != first").select("doc", "size"))
 
         total = digests.agg(F.sum("size")).first()[0] or 0
-        n_buckets = max(2 * shuffle_width(spark), total // _BUCKET_BYTES)
+        n_buckets = max(shuffle_width(spark), total // _BUCKET_BYTES)
         wanted = store(_shared_pieces(texts, firsts.select("first").toDF("doc"), length, n_buckets))
         search = partial(_search_shards, length=length, size=shard_pieces, n_buckets=n_buckets)
         content = F.substring("text", F.col("start") + 1, F.col("windows") + length - 1)
@@ -99,9 +99,9 @@ def remove_repeated_substrings(
             .select("id", "version", "start", "anchor", content.alias("text"))
             .filter(F.length("text") >= length)
             .orderBy("anchor", "id")
-            .mapInArrow(search, f"{_SPANS}, bucket long, run binary")
+            .mapInArrow(search, f"{_SPANS}, bucket int, run binary")
         )
-        across = found.select("bucket", "run").dropna().groupBy("bucket")
+        across = _task_per_bucket(found.select("bucket", "run").dropna(), n_buckets)
         spans = (
             copies.select("doc.*", F.lit(0).alias("start"), F.col("size").alias("end"))
             .union(found.drop("bucket", "run").dropna())
@@ -124,10 +124,9 @@ def remove_repeated_substrings(
 def _shared_pieces(texts: DataFrame, firsts: DataFrame, length: int, n_buckets: int) -> DataFrame:
     """For the first document of each text, the `pieces` whose anchor another text has too."""
     deal = partial(_deal_pieces, length=length, n_buckets=n_buckets)
+    dealt = texts.select("doc.version", "text").mapInArrow(deal, "bucket int, pieces binary")
     return (
-        texts.select("doc.version", "text")
-        .mapInArrow(deal, "bucket long, pieces binary")
-        .groupBy("bucket")
+        _task_per_bucket(dealt, n_buckets)
         .applyInArrow(_keep_shared, _PIECES_BY_TEXT)
         .groupBy("version")
         .agg(F.flatten(F.collect_list("pieces")).alias("pieces"))
@@ -136,6 +135,10 @@ def _shared_pieces(texts: DataFrame, firsts: DataFrame, length: int, n_buckets:
     )
 
 
+def _task_per_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
+    return rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+
 def _window_anchors(data: bytes, length: int) -> np.ndarray:
     """The anchor of each window that fits in `data`."""
     gram = max(8, length // 2)
@@ -208,7 +211,7 @@ def _by_bucket(records: np.ndarray, hashes: np.ndarray, n_buckets: int) -> list[
     buckets = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     starts, counts = runs(buckets[order])
-    return [pa.array(buckets[order[starts]], pa.int64()), packed_array(records.take(order), counts)]
+    return [pa.array(buckets[order[starts]], pa.int32()), packed_array(records.take(order), counts)]
 
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
