@@ -10,7 +10,7 @@ from skyledger.functions import clock, fields, geo
 from skyledger.operators import grid, ranking
 from skyledger.operators.components import with_component
 from skyledger.operators.sessions import SESSION_GAP, identified
-from skyledger.operators.timeline import Neighbourhood
+from skyledger.operators.timeline import filter_by_neighbours
 from skyledger.scratch import materialize
 
 # A movement takes its place from a position report at most this far off in time.
@@ -44,21 +44,23 @@ def takeoffs_and_landings(messages: DataFrame, airfields: DataFrame) -> DataFram
 
 def airfield_routes(messages: DataFrame, airfields: DataFrame) -> DataFrame:
     """Flights, aircraft and the exact median duration for each pair of airfields."""
-    recent = Neighbourhood("aircraft", "event_time", back=LONGEST_FLIGHT)
-    before = F.lag(F.struct("event_time", "movement", "airfield_id")).over(recent.order)
-    route = ["origin_id", "destination_id"]
-    flights = (
-        recent.with_columns(takeoffs_and_landings(messages, airfields), before=before)
-        .filter((F.col("before.movement") == "takeoff") & (F.col("movement") == "landing"))
-        .filter(clock.within("before.event_time", "event_time", LONGEST_FLIGHT))
-        .select(
-            "aircraft",
-            F.col("before.airfield_id").alias("origin_id"),
-            F.col("airfield_id").alias("destination_id"),
-            clock.micros_between("before.event_time", "event_time").alias("duration"),
-        )
-        .dropna(subset=route)
+    event = F.struct("event_time", "movement", "airfield_id")
+    ends_flight = (
+        (F.col("before.movement") == "takeoff")
+        & (F.col("movement") == "landing")
+        & clock.within("before.event_time", "event_time", LONGEST_FLIGHT)
     )
+    movements = takeoffs_and_landings(messages, airfields).withColumn("event", event)
+    landings = filter_by_neighbours(
+        movements, "aircraft", "event_time", ends_flight, back=LONGEST_FLIGHT, before=("event", -1)
+    )
+    route = ["origin_id", "destination_id"]
+    flights = landings.select(
+        "aircraft",
+        F.col("before.airfield_id").alias("origin_id"),
+        F.col("airfield_id").alias("destination_id"),
+        clock.micros_between("before.event_time", "event_time").alias("duration"),
+    ).dropna(subset=route)
     totals = flights.groupBy(*route).agg(
         F.count("*").alias("flights"), F.count_distinct("aircraft").alias("aircraft_count")
     )
@@ -116,7 +118,7 @@ def ground_sites(
 
 def _movements(messages: DataFrame) -> DataFrame:
     """The movements, each with the position reported nearest in time or with nulls."""
-    readings = [F.col(name) for name in ("first", "second", "third", "fourth")]
+    readings = [F.col(name) for name in ("first", "second", "reading", "fourth")]
     first, second, third, fourth = (reading["value"] for reading in readings)
     is_movement = (first == second) & (second != third) & (third == fourth)
     for earlier, later in pairwise(readings):
@@ -126,39 +128,35 @@ def _movements(messages: DataFrame) -> DataFrame:
         off = F.abs(F.col(fix).parsed_time - F.col("parsed_time"))
         return F.when(off <= F.lit(PLACE_TOLERANCE), F.struct(off, F.col(fix).alias("fix")))
 
+    movements = filter_by_neighbours(
+        _instants(messages),
+        "aircraft",
+        "parsed_time",
+        is_movement,
+        back=2 * SESSION_GAP,
+        ahead=SESSION_GAP,
+        first=("reading", -2),
+        second=("reading", -1),
+        fourth=("reading", 1),
+        fix_before=("fix", 0),
+        fix_after=("fix", 1),
+    )
     place = F.least(ranked("fix_before"), ranked("fix_after"))["fix"]
-    return (
-        _ground_readings(messages)
-        .filter(is_movement)
-        .select(
-            "aircraft",
-            F.col("parsed_time").alias("event_time"),
-            F.when(third, "landing").otherwise("takeoff").alias("movement"),
-            place.lat.alias("lat"),
-            place.lon.alias("lon"),
-        )
+    return movements.select(
+        "aircraft",
+        F.col("parsed_time").alias("event_time"),
+        F.when(third, "landing").otherwise("takeoff").alias("movement"),
+        place.lat.alias("lat"),
+        place.lon.alias("lon"),
     )
 
 
-def _ground_readings(messages: DataFrame) -> DataFrame:
-    """Each instant's on-ground reading as the third of four in a row, with the fixes around it."""
+def _instants(messages: DataFrame) -> DataFrame:
+    """Each aircraft's on-ground `reading` and `fix`, for the instants that have one or both."""
     on_ground = F.max(F.col("is_on_ground") != 0)
-    instants = (
+    return (
         identified(messages)
         .filter(F.col("is_on_ground").isNotNull() | fields.has_position())
         .groupBy("aircraft", "parsed_time")
-        .agg(fields.timed(on_ground).alias("third"), F.min(fields.timed_position()).alias("fix"))
-    )
-    nearby = Neighbourhood("aircraft", "parsed_time", back=2 * SESSION_GAP, ahead=SESSION_GAP)
-
-    def skipping_nulls(call: str) -> Column:
-        return F.expr(f"{call} IGNORE NULLS").over(nearby.order)
-
-    return nearby.with_columns(
-        instants,
-        first=skipping_nulls("lag(third, 2)"),
-        second=skipping_nulls("lag(third)"),
-        fourth=skipping_nulls("lead(third)"),
-        fix_before=skipping_nulls("last(fix)"),
-        fix_after=skipping_nulls("lead(fix)"),
+        .agg(fields.timed(on_ground).alias("reading"), F.min(fields.timed_position()).alias("fix"))
     )

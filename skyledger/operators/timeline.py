@@ -6,6 +6,8 @@ operators partition by key and time slice instead, and give each slice what it n
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from skyledger.functions import clock
 
 SLICE = timedelta(minutes=15)
 
+# A column, and how many of its non-null values to go ahead, or back if negative. Zero stands for
+# the row's own value, or else the latest before it.
+Neighbour = tuple[str, int]
+
 
 def preceding(order: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
@@ -83,3 +89,50 @@ class Neighbourhood:
         """Add the named window columns to `rows`."""
         lent = rows.withColumn("_slice", F.explode(self._slices))
         return lent.withColumns(columns).filter(F.col("_slice") == self._home).drop("_slice")
+
+
+def filter_by_neighbours(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    condition: Column,
+    *,
+    back: timedelta,
+    ahead: timedelta = timedelta(0),
+    **neighbours: Neighbour,
+) -> DataFrame:
+    """The rows that meet `condition`, with their named neighbours. `time` is unique within a key.
+
+    This is for limits so wide that a `Neighbourhood` would leave a busy key with only a few slices.
+    Each minute is judged on its own first. Only the rows at its edges, and matches that still lack
+    a neighbour, go on to meet those of other minutes.
+
+    `condition` may use a column's neighbours only for rows that have a value there themselves.
+    Neighbours beyond `back` and `ahead` may or may not be found.
+    """
+    in_minute = Window.partitionBy(key, "_minute").orderBy(time)
+    edges = (
+        F.col(column).isNotNull() & _neighbour((column, side * (steps or 1)), in_minute).isNull()
+        for column, steps in neighbours.values()
+        for side in (-1, 1)
+    )
+    close = {name: _neighbour(wanted, in_minute) for name, wanted in neighbours.items()}
+    is_open = reduce(or_, map(F.isnull, neighbours), F.col("_at_edge"))
+    remaining = (
+        rows.withColumn("_minute", clock.slot_of(time, clock.MINUTE))
+        .withColumns({"_at_edge": reduce(or_, edges), **close})
+        .filter(F.col("_at_edge") | condition)
+        .withColumn("_lane", F.struct(key, F.when(~is_open, F.col("_minute"))))
+    )
+    wider = Neighbourhood("_lane", time, back, ahead)
+    found = {name: F.coalesce(name, _neighbour(neighbours[name], wider.order)) for name in close}
+    matches = wider.with_columns(remaining, **found).filter(condition)
+    return matches.drop("_minute", "_at_edge", "_lane")
+
+
+def _neighbour(wanted: Neighbour, order: WindowSpec) -> Column:
+    column, steps = wanted
+    if steps == 0:
+        return F.last(column, ignorenulls=True).over(order)
+    function = "lead" if steps > 0 else "lag"
+    return F.expr(f"{function}(`{column}`, {abs(steps)}) IGNORE NULLS").over(order)

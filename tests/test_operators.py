@@ -13,7 +13,7 @@ from skyledger.operators import ranking, views
 from skyledger.operators.components import with_component
 from skyledger.operators.interval_totals import BLOCK_BITS, interval_totals
 from skyledger.operators.sessions import row_count
-from skyledger.operators.timeline import with_previous
+from skyledger.operators.timeline import filter_by_neighbours, with_previous
 from skyledger.schemas import FLIGHT_LOG, SQUITTERS, struct
 from tests.support import at, frame, message, tuples
 
@@ -82,3 +82,40 @@ def test_interval_totals_at_and_beside_the_edges_of_every_block(spark):
     totals = interval_totals(points, intervals, "log_id", **measures)
     inside = [[time for time in times if start < time < end] for start, end in bounds]
     assert tuples(totals) == [(n, 2 * len(held), held[-1]) for n, held in enumerate(inside) if held]
+
+
+def test_neighbours_are_the_same_in_crowded_sparse_and_empty_minutes(spark):
+    rng, seconds, rows = random.Random(3), 0, []
+    for _ in range(4000):
+        seconds += rng.choices([1, 20, 60, 200], [30, 2, 1, 1])[0]
+        altitude = rng.randrange(4) if rng.random() < 0.6 else None
+        squawk = rng.randrange(7000) if rng.random() < 0.15 else None
+        rows.append(message("A", at(seconds=seconds), altitude=altitude, squawk=squawk))
+
+    altitudes, squawks = ([row[name] for row in rows] for name in ("altitude", "squawk"))
+
+    def first_two(values):
+        known = (value for value in values if value is not None)
+        return next(known, None), next(known, None)
+
+    expected = [
+        (row["parsed_time"], first_two(squawks[i::-1])[0], first_two(squawks[i + 1 :])[0])
+        for i, row in enumerate(rows)
+        if row["altitude"] is not None
+        and first_two(reversed(altitudes[:i]))[1] == row["altitude"]
+        and first_two(altitudes[i + 1 :])[0] not in (None, row["altitude"])
+    ]
+    matches = filter_by_neighbours(
+        frame(spark, rows + [message("B", row["parsed_time"], altitude=1) for row in rows]),
+        "hex_ident",
+        "parsed_time",
+        F.expr("two_back = altitude AND one_ahead != altitude"),
+        back=timedelta(hours=1),
+        ahead=timedelta(hours=1),
+        two_back=("altitude", -2),
+        one_ahead=("altitude", 1),
+        latest=("squawk", 0),
+        coming=("squawk", 1),
+    )
+    assert len(expected) > 300
+    assert tuples(matches, "parsed_time", "latest", "coming") == expected
