@@ -8,7 +8,7 @@ beforehand, and stretches too short for a window are passed over.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from skyledger.llm.frames import attach, boxed, document_key, stored, unboxed
 from skyledger.llm.texts import Texts, Words, text_function, word_rule
 from skyledger.operators.ranking import with_total_before
 
+BLOCK_BYTES = 1 << 21
+
 _WORDS = word_rule(bytes(byte for byte in range(128) if not chr(byte).isalnum()), ignore_case=True)
 _FINDINGS = pa.struct(
     {
@@ -51,7 +53,7 @@ class Limits:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), block_bytes: int = 1 << 21
+    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Hold each `text` against the `benchmark(item_id, text)`.
 
@@ -85,16 +87,35 @@ def find_contamination(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), max_hit_share: float = 0.5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    limits: Limits = Limits(),
+    max_hit_share: float = 0.5,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Cut the matches out of each `text`, and drop documents that consist mostly of them."""
-    found = find_contamination(boxed(docs, "doc_id", "text"), benchmark, limits)
-    outcome = F.struct(
-        (F.col("n_hit") <= max_hit_share * F.col("n_words")).alias("stays"), "clean_text"
+    """Cut the matches out of each `text`, so that no text of the result has one.
+
+    A document is dropped if its matches make up over `max_hit_share` of its words, or if the
+    words around a cut close up into a new match. Rows without a match, null and empty texts among
+    them, pass unchanged, and repeated rows fare alike.
+    """
+    search = partial(
+        find_contamination, benchmark=benchmark, limits=limits, block_bytes=block_bytes
     )
+    found = search(boxed(docs, "doc_id", "text"))
     # Behind a generator, the filter cannot move below the search and run it a second time.
-    judged = found.select("row", F.inline(F.array(outcome)))
-    return unboxed(judged.filter("stays"), text=F.col("clean_text"))
+    outcome = F.inline(F.array(F.struct("n_hit", "n_words", "clean_text")))
+    cut = (
+        found.select("row", "doc_id", outcome)
+        .filter(F.col("n_hit") <= max_hit_share * F.col("n_words"))
+        .select(
+            F.col("row").withField("text", F.col("clean_text")).alias("row"),
+            "doc_id",
+            # Only the texts that changed are searched again.
+            F.when(F.col("n_hit") > 0, F.col("clean_text")).alias("text"),
+        )
+    )
+    return unboxed(search(cut).filter(F.col("n_hit") == 0))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

@@ -39,6 +39,17 @@ def test_passages_are_cut_out_and_documents_made_of_them_go(spark):
     assert tuples(result, "doc_id", "text") == [(1, f"{clean} «: . {clean}"), *rows[2:]]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 50])
+def test_no_match_forms_where_a_passage_was_cut_out(spark, block_bytes):
+    outer, inner = words("outer", 12, "south"), prose("inner", 12, "south")
+    clean = prose("clean", 40, "east")
+    spliced = " ".join([clean, *outer[:6], inner, *outer[6:]])
+    benchmark = spark.createDataFrame([(0, " ".join(outer)), (1, inner)], BENCHMARK)
+    docs = documents(spark, [(1, spliced), (2, f"{clean} {inner}"), (3, clean)])
+    result = decontaminate(docs, benchmark, block_bytes=block_bytes)
+    assert tuples(result, "doc_id", "text") == [(2, f"{clean} "), (3, clean)]
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     docs = documents(spark, [(1, "some words")])
     found = find_contamination(docs, spark.createDataFrame([], BENCHMARK))
