@@ -36,7 +36,10 @@ from skyledger.shipping import ship_package
 
 _WORDS = word_rule(WHITESPACE, ignore_case=False)
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
-_LINES = f"doc {DOCUMENT_KEY}, number int, digest long, segments array<long>"
+_LINES = f"doc {DOCUMENT_KEY}, number int, summed long, rolled long, segments array<long>"
+
+# Two hashes of a line. With one alone, some 27,000 of a trillion lines would pass for another.
+_DIGEST = ("summed", "rolled")
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
@@ -45,7 +48,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -
     Lines end at line feeds, are ordered by `doc_id` (null first) and then by place, and are
     compared as sequences of words, so spacing does not matter. Two lines of at least `min_words`
     words match if `max_edits` insertions, deletions or replacements of a word turn one into the
-    other; shorter lines match if they are equal, going by a 64-bit digest. Blank lines stay, and
+    other; shorter lines match if they are equal, going by a 128-bit digest. Blank lines stay, and
     so does a null text. A line of `n` words has about `(2n) ** max_edits` variants.
 
     Adds `n_lines`, the number of lines before, and `removed_lines`, their numbers from 0.
@@ -57,8 +60,8 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -
     with workspace(docs.sparkSession, "lines") as store:
         describe = partial(_describe_lines, max_edits=max_edits, min_words=min_words)
         lines = store(texts.mapInArrow(describe, _LINES))
-        lines = lines.select(F.struct("doc", "number").alias("place"), "digest", "segments")
-        copies = store(_later_sharers(lines.select("place", "digest"), "digest").select("place"))
+        lines = lines.select(F.struct("doc", "number").alias("place"), *_DIGEST, "segments")
+        copies = store(_later_sharers(lines.select("place", *_DIGEST), *_DIGEST).select("place"))
         originals = lines.join(copies.hint("shuffle_hash"), "place", "anti")
         repeats = copies.union(_near_repeats(originals, texts, max_edits, store))
         removals = stored(_numbers_by_document(repeats))
@@ -104,11 +107,11 @@ def _near_repeats(lines: DataFrame, texts: DataFrame, max_edits: int, store: Sto
     return compared.filter(is_close("text", "other")).select("place")
 
 
-def _later_sharers(rows: DataFrame, key: str) -> DataFrame:
+def _later_sharers(rows: DataFrame, *key: str) -> DataFrame:
     """The rows whose `place` comes after the `earliest` one of their key."""
-    groups = rows.groupBy(key).agg(F.min("place").alias("earliest"), F.count("*").alias("sharers"))
+    groups = rows.groupBy(*key).agg(F.min("place").alias("earliest"), F.count("*").alias("sharers"))
     heads = for_skewed_join(groups.filter(F.col("sharers") > 1).drop("sharers"))
-    return rows.join(heads.hint("shuffle_hash"), key).filter(F.col("place") != F.col("earliest"))
+    return rows.join(heads.hint("shuffle_hash"), list(key)).filter("place != earliest")
 
 
 def _numbers_by_document(lines: DataFrame) -> DataFrame:
@@ -146,13 +149,15 @@ def _describe_lines(
         sizes = np.diff(stops, prepend=0)
         filled = sizes > 0
         firsts, sizes, hashes = (stops - sizes)[filled], sizes[filled], words.hashes()
-        digests = np.add.reduceat(mix(hashes + GOLDEN * expand(sizes)[1].view(np.uint64)), firsts)
+        summed = np.add.reduceat(mix(hashes + GOLDEN * expand(sizes)[1].view(np.uint64)), firsts)
+        ranges = _RangeHashes(hashes)
         yield pa.record_batch(
             {
                 "doc": chunk["doc"].take(owner[filled]),
                 "number": number[filled].astype(np.int32),
-                "digest": digests.view(np.int64),
-                "segments": _segments(_RangeHashes(hashes), firsts, sizes, max_edits, min_words),
+                "summed": summed.view(np.int64),
+                "rolled": ranges.between(firsts, firsts + sizes).view(np.int64),
+                "segments": _segments(ranges, firsts, sizes, max_edits, min_words),
             }
         )
 
