@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.common import evaluated_once
 from skyledger.llm.curriculum import plan_curriculum, training_order
 from skyledger.llm.decontamination import decontaminate
-from skyledger.llm.frames import boxed, stored, unboxed
+from skyledger.llm.frames import boxed, stored, unboxed, workspace
 from skyledger.llm.language import identify_language, learn_languages
 from skyledger.llm.line_dedup import deduplicate_lines
 from skyledger.llm.near_duplicates import drop_near_duplicates
@@ -50,7 +50,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of the benchmark, and drop documents of which they make up over half.
 
-    All other rows, null texts among them, pass unchanged.
+    So goes a document in which a cut would close up into another passage. All rows without one,
+    null texts among them, pass unchanged.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return _with_new_text(decontaminate(_beside_other_columns(docs), benchmark))
@@ -74,13 +75,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a folder of input tables."""
+    """Apply all stages to the `documents` of a folder of input tables.
+
+    Of the copies of the corpus between the stages, only the one that the result reads is left.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    (_, first), *later = STAGES
-    docs = first(spark, docs, sf_dir)
-    for _, stage in later:
-        docs = stage(spark, stored(docs), sf_dir)
-    return docs
+    *early, last_but_one, last = (stage for _, stage in STAGES)
+    with workspace(spark, "pipeline") as store:
+        for stage in early:
+            docs = store(stage(spark, docs, sf_dir))
+        docs = stored(last_but_one(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
 
 
 def _beside_other_columns(docs: DataFrame) -> DataFrame:
