@@ -50,6 +50,13 @@ def test_no_match_forms_where_a_passage_was_cut_out(spark, block_bytes):
     assert tuples(result, "doc_id", "text") == [(2, f"{clean} "), (3, clean)]
 
 
+def test_cutting_takes_one_search_and_one_recheck_without_a_shuffle(spark, capsys):
+    docs, benchmark = documents(spark, [(1, "a b")]), spark.createDataFrame([(0, "a")], BENCHMARK)
+    decontaminate(docs, benchmark).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("in_chunks(") == 2 and "Exchange" not in plan
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     docs = documents(spark, [(1, "some words")])
     found = find_contamination(docs, spark.createDataFrame([], BENCHMARK))

@@ -1,7 +1,11 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from skyledger.scratch import shared_folder
 from tests.llm.corpus import document_table, prose, words
 
 
@@ -27,3 +31,6 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_p
     assert all(row.n_chars == len(row.text) for row in mix)
     assert [row.position for row in mix] == sorted(row.position for row in mix)
     assert abs(sum(row.size for row in mix) - 1.5 * (40 * 120 + 100)) <= 60
+
+    shared = Path(urlparse(shared_folder(spark)).path)
+    assert any(shared.glob("table-*")) and not any(shared.glob("pipeline-*"))
