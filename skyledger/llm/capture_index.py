@@ -19,6 +19,7 @@ from skyledger.llm.frames import boxed, shuffle_width, stored, unboxed
 from skyledger.shipping import ship_package
 
 MAX_SAMPLED_KEYS = 500_000
+SAMPLED_BYTES = 1 << 25
 _SAMPLES_PER_RANGE = 16
 
 
@@ -43,7 +44,7 @@ def capture_histories(records: DataFrame, range_rows: int = 100_000) -> DataFram
 
     Ties follow `page_id`, nulls first, and then the place in the archives. The partitions are in
     that order too, and `position` rises along it, with gaps. A key range has about `range_rows`
-    records, as long as `MAX_SAMPLED_KEYS` splitters allow.
+    records, as long as a sample of `MAX_SAMPLED_KEYS` keys and about `SAMPLED_BYTES` allows.
     """
     spark = records.sparkSession
     ship_package(spark)
@@ -106,9 +107,10 @@ def _sort_key() -> Column:
 
 
 def _splitters(keyed: DataFrame, range_rows: int) -> list[bytes]:
-    total = keyed.count()
+    total, key_bytes = keyed.agg(F.count("*"), F.sum(F.length("key"))).first()
     n_ranges = max(shuffle_width(keyed.sparkSession), total // range_rows)
     step = max(1, total // min(_SAMPLES_PER_RANGE * n_ranges, MAX_SAMPLED_KEYS // 2))
+    step = max(step, (key_bytes or 0) // SAMPLED_BYTES + 1)
     sample = keyed.select("key").filter(F.xxhash64("key") % step == 0).limit(MAX_SAMPLED_KEYS)
     keys = sorted(sample.toArrow()["key"].to_pylist())
     return keys and sorted({keys[len(keys) * cut // n_ranges] for cut in range(1, n_ranges)})

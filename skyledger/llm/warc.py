@@ -3,6 +3,7 @@
 Each record is a gzip member of its own, so it can be fetched by offset. Every attempt of a task
 writes files under new names, and only those of the attempt that succeeded enter the folder's
 manifest. Readers go by the manifest, so a lost executor leaves no record missing or doubled.
+Archives that a crawler wrote have no manifest, and are read by listing their folder.
 """
 
 import base64
@@ -24,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.frames import shuffle_width, stored, workspace
 from skyledger.llm.texts import chunks
+from skyledger.operators.skew import for_skewed_join
 from skyledger.shipping import ship_package
 
 RECORDS = pa.schema(
@@ -90,8 +92,31 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     A revisit has the size and the digest (base32 SHA-1) of the full payload, but no `payload`.
     """
-    ship_package(spark)
-    names = spark.read.parquet(f"{folder}/manifest").repartition(shuffle_width(spark), "archive")
+    return _records_in(spark.read.parquet(f"{folder}/manifest"), folder, payloads)
+
+
+def read_crawl(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """Like `read_archives`, for the `*.warc.gz` files of a crawler, each record a gzip member.
+
+    Only HTTP responses and revisits are captures; all other records are passed over. Captures
+    have no `page_id`, payloads stay as they were sent, and a revisit's size may be unknown (null).
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+    files = listed.select(F.substring_index("path", "/", -1), "length").toDF("archive", "bytes")
+    return _records_in(files, folder, payloads)
+
+
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Give each revisit the `payload` of a response with its digest, or null if there is none."""
+    is_revisit = F.col("record_type") == "revisit"
+    responses, revisits = records.filter(~is_revisit), records.filter(is_revisit).drop("payload")
+    contents = responses.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
+    return responses.unionByName(revisits.join(for_skewed_join(contents), "payload_digest", "left"))
+
+
+def _records_in(files: DataFrame, folder: str, payloads: bool) -> DataFrame:
+    ship_package(files.sparkSession)
+    names = files.repartition(shuffle_width(files.sparkSession), "archive")
     read = partial(_read_files, folder=folder, payloads=payloads)
     records = names.mapInArrow(read, from_arrow_schema(RECORDS))
     return records if payloads else records.drop("payload")
@@ -142,9 +167,9 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
 
 
-def _page_id(record_id: str | None) -> int | None:
-    number = record_id and record_id.split(":")[2]
-    return int(number) if number else None
+def _page_id(record_id: str) -> int | None:
+    named = re.match(r"<urn:page:(-?[0-9]+):", record_id)
+    return int(named[1]) if named else None
 
 
 def _format_head(first_line: str, fields: dict) -> bytes:
@@ -153,8 +178,10 @@ def _format_head(first_line: str, fields: dict) -> bytes:
 
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, body = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
+    """The fields of a WARC or HTTP message, by their names in lower case, and what follows."""
+    head, *body = re.split(rb"\r?\n\r?\n", message, maxsplit=1)
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, b"".join(body)
 
 
 def _format_record(
@@ -184,22 +211,34 @@ def _format_record(
     return _format_head("WARC/1.1", fields) + block + _BLANK_LINE
 
 
-def _parse_record(record: bytes) -> dict:
+def _parse_capture(record: bytes) -> dict | None:
+    """What a response or a revisit tells, and None for any other record."""
     fields, rest = _split_head(record)
-    http, payload = _split_head(rest[: int(fields["Content-Length"])])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and _digest(payload) != digest:
-        raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest")
+    kind, block_bytes = fields["warc-type"], int(fields["content-length"])
+    if rest[block_bytes:].strip():
+        raise ValueError(f"{fields['warc-record-id']} does not have a gzip member to itself")
+    is_response = kind == "response" and "application/http" in fields.get("content-type", "")
+    if not is_response and kind != "revisit":
+        return None
+
+    http, payload = _split_head(rest[:block_bytes])
+    stated = re.fullmatch("SHA1:([A-Z2-7]{32})", fields.get("warc-payload-digest", "").upper())
+    if is_response:
+        digest, size = _digest(payload), len(payload)
+        if stated and stated[1] != digest:
+            raise ValueError(f"The payload of {fields['warc-record-id']} does not match its digest")
+    else:
+        length = re.fullmatch("[0-9]{1,18}", http.get("content-length", ""))
+        digest, size, payload = stated and stated[1], length and int(length[0]), None
     return {
-        "page_id": _page_id(fields["WARC-Record-ID"]),
-        "url": fields["WARC-Target-URI"],
-        "captured_at": fields["WARC-Date"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": _page_id(fields.get("WARC-Refers-To")),
+        "page_id": _page_id(fields["warc-record-id"]),
+        "url": fields["warc-target-uri"],
+        "captured_at": fields["warc-date"],
+        "record_type": kind,
+        "refers_to": _page_id(fields.get("warc-refers-to", "")),
         "payload_digest": digest,
-        "payload_bytes": int(http["Content-Length"]),
-        "payload": payload if is_response else None,
+        "payload_bytes": size,
+        "payload": payload,
     }
 
 
@@ -226,8 +265,9 @@ def _read_files(
         rows, held = [], 0
         with files.open_input_stream(f"{path}/{entry['archive']}", None, 1 << 20) as stream:
             for offset, length, record in _members(stream, entry["bytes"]):
-                place = {"archive": entry["archive"], "offset": offset, "length": length}
-                rows.append(_parse_record(record) | place | ({} if payloads else {"payload": None}))
+                if capture := _parse_capture(record):
+                    place = {"archive": entry["archive"], "offset": offset, "length": length}
+                    rows.append(capture | place | ({} if payloads else {"payload": None}))
                 held += len(record)
                 if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, RECORDS)

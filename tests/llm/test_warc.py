@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from skyledger.llm import capture_index
 from skyledger.llm.capture_index import capture_histories, loser_tree_merge, url_key
-from skyledger.llm.warc import read_archives, write_archives
+from skyledger.llm.warc import read_archives, read_crawl, resolve_revisits, write_archives
 from tests.llm.corpus import ODD_TEXTS, by_id, prose
 from tests.support import tuples
 
@@ -26,6 +27,20 @@ def archived(spark, folder, pages, **options):
     return read_archives(spark, str(folder))
 
 
+def crawler_record(kind, day, block, *fields, content_type="application/http;msgtype=response"):
+    head = [
+        "WARC/1.0",
+        f"warc-type: {kind}",
+        f"WARC-Record-ID: <urn:uuid:00000000-0000-0000-0000-00000000000{day}>",
+        f"WARC-Date: 2020-01-0{day}T00:00:00Z",
+        "WARC-Target-URI: http://crawled.example/",
+        f"Content-Type: {content_type}",
+        f"Content-Length:{len(block)}",
+        *fields,
+    ]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
 @pytest.mark.parametrize("least", [0, 4])
 def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path, least):
     htmls = [*ODD_TEXTS, RECORD_LOOKALIKE, prose(1, 100_000)] * 3
@@ -46,6 +61,48 @@ def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path, lea
         assert gzip.decompress(member).startswith(f"WARC/1.1\r\nWARC-Type: {expected[0]}".encode())
 
 
+def test_resolving_revisits_restores_every_page(spark, tmp_path):
+    pages = [(i, "u", html) for i, html in enumerate([*ODD_TEXTS, RECORD_LOOKALIKE] * 3)]
+    restored = resolve_revisits(archived(spark, tmp_path, pages, min_revisit_bytes=4))
+    assert tuples(restored, "page_id", "payload") == [(i, (h or "").encode()) for i, _, h in pages]
+
+
+def test_the_archives_of_a_crawler_give_a_capture_history(spark, tmp_path):
+    digest = f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(b'old').digest()).decode()}"
+    crawl = {
+        "later crawl.warc.gz": [
+            crawler_record("response", 3, b"HTTP/1.0 200 OK\nServer: \xff\nbroken\n\nnew\n\n"),
+            crawler_record("revisit", 2, b"", digest, "WARC-Refers-To: <urn:uuid:1>"),
+            crawler_record("revisit", 4, b"HTTP/1.1 304 Not Modified\r\n\r\n"),
+        ],
+        "first.warc.gz": [
+            crawler_record("warcinfo", 5, b"software: made up"),
+            crawler_record("response", 6, b"crawled.example. IN A", content_type="text/dns"),
+            crawler_record("request", 7, b"GET / HTTP/1.1\r\n\r\n"),
+            crawler_record("response", 1, b"HTTP/1.1 200 OK\r\n\r\nold", digest),
+        ],
+        "notes.txt": [b"no archive"],
+    }
+    for name, records in crawl.items():
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, records)))
+
+    history = capture_histories(resolve_revisits(read_crawl(spark, str(tmp_path)))).collect()
+    assert [(row.record_type, row.payload_bytes, row.payload) for row in history] == [
+        ("response", 3, b"old"),
+        ("revisit", None, b"old"),
+        ("response", 5, b"new\n\n"),
+        ("revisit", None, None),
+    ]
+    assert {(row.page_id, row.refers_to) for row in history} == {(None, None)}
+
+
+def test_records_that_share_a_gzip_member_are_not_silently_lost(spark, tmp_path):
+    records = [crawler_record("response", day, b"HTTP/1.1 200 OK\r\n\r\n") for day in (1, 2)]
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    with pytest.raises(PythonException, match="gzip member to itself"):
+        read_crawl(spark, str(tmp_path)).collect()
+
+
 def test_null_ids_and_repeated_rows_have_a_record_each(spark, tmp_path):
     pages = [(None, None, "a"), (1, "u", "a"), (1, "u", "a"), (None, "v", "b")]
     records = capture_histories(archived(spark, tmp_path, pages))
@@ -81,6 +138,15 @@ def test_histories_are_in_global_order_and_a_busy_url_is_spread(spark, tmp_path)
     assert len({row.task for row in rows if row.url == "hot.example"}) > 5
 
 
+def test_long_urls_thin_the_sample_of_splitters_but_keep_the_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(capture_index, "SAMPLED_BYTES", 100_000)
+    records = archived(spark, tmp_path, [(i, "long.example/" + "a" * 5000, "") for i in range(400)])
+    rows = capture_histories(records, range_rows=2).collect()
+    keys = [(row.captured_at, row.page_id) for row in rows]
+    assert len(keys) == 400 and keys == sorted(keys)
+    assert 1 < len({row.position >> 32 for row in rows}) < 60
+
+
 def test_spellings_of_one_url_share_a_key(spark):
     urls = ["https://WWW.Example.org:443/A/?y=1&x=2#top", "http://me@example.org./a?x=2&y=1"]
     keys = spark.range(1).select(*(url_key(F.lit(url)) for url in [*urls, "m.example.org:81"]))
