@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from skyledger.llm import queries
+from skyledger.llm import cleaning, queries
 from skyledger.session import build_session
 
 RUNS = (
@@ -19,6 +19,11 @@ RUNS = (
     queries.benchmark_contamination,
     queries.source_mix,
     queries.web_archive,
+    cleaning.without_personal_data,
+    cleaning.without_repeated_substrings,
+    cleaning.without_near_duplicates,
+    cleaning.without_benchmark_passages,
+    cleaning.without_poor_texts,
 )
 
 
