@@ -1,14 +1,14 @@
 """Runs that return the cleaned corpus itself, where those in `queries` report on it.
 
-Each result has the columns of `documents`, with `n_chars` counted anew where texts can change, so
+Each result has the columns of `documents`, with `n_chars` following any change to the text, so
 it can be written as the `documents.parquet` of the next run.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import decontaminate
-from skyledger.llm.frames import boxed, unboxed
+from skyledger.llm.frames import beside_other_columns, boxed, unboxed, with_new_text
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.personal_data import sanitise
 from skyledger.llm.quality import learn_quality, score_quality
@@ -18,7 +18,8 @@ from skyledger.llm.substring_dedup import remove_repeated_substrings
 
 def without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with their personal data, and the terms that give it away, masked."""
-    return _with_text(sanitise(_texts_to_edit(spark, data_dir)), F.col("sanitised"))
+    masked = sanitise(_texts_to_edit(spark, data_dir)).withColumn("text", F.col("sanitised"))
+    return with_new_text(masked, is_changed=F.size("entity_spans") > 0)
 
 
 def without_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,9 @@ def without_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame
 
     What a cut leaves of a character becomes U+FFFD, and a null text stays null.
     """
+    cut = remove_repeated_substrings(_texts_to_edit(spark, data_dir))
     kept = F.when(F.col("row.text").isNotNull(), F.make_valid_utf8(F.col("kept").cast("string")))
-    return _with_text(remove_repeated_substrings(_texts_to_edit(spark, data_dir)), kept)
+    return with_new_text(cut.withColumn("text", kept))
 
 
 def without_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def without_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with benchmark passages cut out, less those that mostly consist of them."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return _with_text(decontaminate(_texts_to_edit(spark, data_dir), benchmark), F.col("text"))
+    return with_new_text(decontaminate(_texts_to_edit(spark, data_dir), benchmark))
 
 
 def without_poor_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +51,4 @@ def without_poor_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts_to_edit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`doc_id` and `text` beside the whole `row`, in which the text's size stands in for it."""
-    row = F.struct("*").withField("text", F.octet_length("text"))
-    return read_table(spark, data_dir, "documents").select(row.alias("row"), "doc_id", "text")
-
-
-def _with_text(rows: DataFrame, text: Column) -> DataFrame:
-    changes, given = {"text": text}, rows.schema["row"].dataType
-    if "n_chars" in given.names:
-        length = F.length(text).cast(given["n_chars"].dataType)
-        changes["n_chars"] = F.coalesce(length, "row.n_chars")
-    return unboxed(rows, **changes)
+    return beside_other_columns(read_table(spark, data_dir, "documents"))

@@ -31,6 +31,24 @@ def unboxed(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*(value.alias(f"_{n}") for n, value in enumerate(values))).toDF(*names)
 
 
+def beside_other_columns(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text` for an operator to edit; in `row`, the text's size stands in for it."""
+    row = F.struct("*").withField("text", F.octet_length("text"))
+    return docs.select(row.alias("row"), "doc_id", "text")
+
+
+def with_new_text(rows: DataFrame, is_changed: Column | None = None) -> DataFrame:
+    """Undo `beside_other_columns`. `n_chars` follows a change, by default one of the size."""
+    if is_changed is None:
+        is_changed = F.octet_length("text") != F.col("row.text")
+    changes = {"text": F.col("text")}
+    given = rows.schema["row"].dataType
+    if "n_chars" in given.names:
+        length = F.length("text").cast(given["n_chars"].dataType)
+        changes["n_chars"] = F.when(is_changed, length).otherwise(F.col("row.n_chars"))
+    return unboxed(rows, **changes)
+
+
 def document_key() -> Column:
     """`doc`, which identifies a document in joins even if its id is null or used twice."""
     return F.struct(
