@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.common import evaluated_once
 from skyledger.llm.curriculum import plan_curriculum, training_order
 from skyledger.llm.decontamination import decontaminate
-from skyledger.llm.frames import boxed, stored, unboxed, workspace
+from skyledger.llm.frames import (
+    beside_other_columns,
+    boxed,
+    stored,
+    unboxed,
+    with_new_text,
+    workspace,
+)
 from skyledger.llm.language import identify_language, learn_languages
 from skyledger.llm.line_dedup import deduplicate_lines
 from skyledger.llm.near_duplicates import drop_near_duplicates
@@ -33,10 +40,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and blank texts pass unchanged. Repeated rows are one document and fare alike.
     """
-    trimmed = deduplicate_lines(_beside_other_columns(docs))
+    trimmed = deduplicate_lines(beside_other_columns(docs))
     trimmed = trimmed.withColumn("text", evaluated_once(F.col("text")))
     is_left = (F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")
-    return _with_new_text(trimmed.filter(is_left))
+    return with_new_text(trimmed.filter(is_left))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +61,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     null texts among them, pass unchanged.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return _with_new_text(decontaminate(_beside_other_columns(docs), benchmark))
+    return with_new_text(decontaminate(beside_other_columns(docs), benchmark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,19 +93,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         docs = stored(last_but_one(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
-
-
-def _beside_other_columns(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text` for a stage to edit; in `row`, the text's size stands in for it."""
-    row = F.struct("*").withField("text", F.octet_length("text"))
-    return docs.select(row.alias("row"), "doc_id", "text")
-
-
-def _with_new_text(rows: DataFrame) -> DataFrame:
-    changes = {"text": F.col("text")}
-    given = rows.schema["row"].dataType
-    if "n_chars" in given.names:
-        is_cut = F.octet_length("text") != F.col("row.text")
-        length = F.length("text").cast(given["n_chars"].dataType)
-        changes["n_chars"] = F.when(is_cut, length).otherwise(F.col("row.n_chars"))
-    return unboxed(rows, **changes)
