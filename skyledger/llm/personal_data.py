@@ -1,4 +1,4 @@
-"""Masking personal data, and the words around it that would still give it away.
+"""Masking personal data, and the words in its documents that would still give it away.
 
 Patterns find the protected entities. A term discloses an entity by the share of the entity's
 information content, -log P(entity), that their pointwise mutual information covers (Sánchez and
@@ -10,12 +10,12 @@ are shares of all the corpus's documents. Everything here is built-in Spark SQL.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.common import evaluated_once
 from skyledger.llm.expressions import excerpt, let, located_matches, paged, running_totals
-from skyledger.llm.frames import attach, boxed, document_key, stored, unboxed, workspace
+from skyledger.llm.frames import Store, attach, boxed, document_key, stored, unboxed, workspace
 from skyledger.operators.skew import for_skewed_join
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
@@ -74,11 +74,10 @@ KINDS = (
 class Policy:
     """When a term counts as disclosing.
 
-    It must stand within `context` characters of the entity, in at least `min_documents` documents.
+    It must share at least `min_documents` documents with the entity, at any distance from it.
     From a disclosure of `generalise_at` it is replaced by its class, and from `remove_at` dropped.
     """
 
-    context: int = 80
     min_documents: int = 2
     generalise_at: float = 0.8
     remove_at: float = 1.0
@@ -98,9 +97,10 @@ def sanitise(
     rows = rows.withColumn("entities", evaluated_once(_entities(F.col("row.text"), kinds)))
     has_entities = F.size("entities") > 0
     with workspace(docs.sparkSession, "disclosure") as store:
-        nearby = store(_terms_near_entities(rows.filter(has_entities), policy.context))
-        risks = term_disclosure(docs, nearby, policy.min_documents)
-        terms = stored(_term_spans(nearby, risks, policy))
+        holders = rows.filter(has_entities).select("doc", "row.text", "entities")
+        holders = store(holders.withColumn("row_number", F.monotonically_increasing_id()))
+        risks = store(_disclosing_terms(docs, holders, policy, store))
+        terms = stored(_term_spans(holders, risks, policy))
 
     none = F.array().cast(_SPANS)
     entity_spans = F.transform("entities", lambda found: found.dropFields("entity"))
@@ -118,23 +118,58 @@ def sanitise(
     return edited.union(untouched)
 
 
-def term_disclosure(docs: DataFrame, nearby: DataFrame, min_documents: int) -> DataFrame:
-    """The `disclosure` of each `entity` and `term` that enough rows of `docs` have `nearby`."""
-    rows = F.count_distinct("row_number")
-    together = nearby.groupBy("entity", "term").agg(rows.alias("with_both"))
-    entities = nearby.groupBy("entity").agg(rows.alias("with_entity"))
-    vocabulary = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))
-    terms = docs.select(F.explode(vocabulary).alias("term")).groupBy("term").count()
-
+def _disclosing_terms(
+    docs: DataFrame, holders: DataFrame, policy: Policy, store: Store
+) -> DataFrame:
+    """Each `term` that gives away an entity of its `doc`, with the highest such `disclosure`."""
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    entity_given_term = F.least(F.col("with_both") / F.col("count"), F.lit(1.0))
-    disclosure = 1 + F.try_divide(F.log(entity_given_term), information)
+
+    def disclosure(with_both: Column) -> Column:
+        share = 1 + F.try_divide(F.log(with_both / F.col("with_term")), information)
+        return F.when(with_both >= policy.min_documents, share)
+
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
+    term = F.explode(F.array_distinct(F.transform(spellings, lambda each: F.lower(each))))
+    counts = docs.select(term.alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = holders.select("doc", "row_number", term.alias("term"))
+    threshold = min(policy.generalise_at, policy.remove_at)
+    # A pair shares at most the documents of its rarer half, so this bound loses no disclosing term.
+    pairs = store(
+        terms.join(for_skewed_join(counts).hint("shuffle_hash"), "term")
+        .join(_entities_by_row(holders).hint("shuffle_hash"), "row_number")
+        .filter(disclosure(F.least("with_entity", "with_term")) >= threshold)
+        .drop("row_number")
+    )
+    risks = (
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .count()
+        .select("entity", "term", disclosure(F.col("count")).alias("disclosure"))
+        .filter(F.col("disclosure") >= threshold)
+    )
     return (
-        together.filter(F.col("with_both") >= min_documents)
-        .join(for_skewed_join(terms.filter(F.col("count") >= min_documents)), "term")
-        .join(for_skewed_join(entities), "entity")
-        .select("entity", "term", disclosure.alias("disclosure"))
+        pairs.join(risks.hint("shuffle_hash"), ["entity", "term"])
+        .groupBy("doc", "term")
+        .agg(F.max("disclosure").alias("disclosure"))
+    )
+
+
+def _entities_by_row(holders: DataFrame) -> DataFrame:
+    """Each row's entities, and the number of rows `with_entity`.
+
+    Entities of the very same rows, going by a 128-bit digest, are disclosed alike. One stands for
+    them all, so that a list of addresses does not pair each of them with each of its terms.
+    """
+    held = holders.select(
+        "row_number", F.explode(F.array_distinct("entities.entity")).alias("entity")
     )
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "row_number")) for seed in range(2)))
+    entities = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), digest.alias("rows"))
+        .groupBy("with_entity", "rows")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return held.join(entities.drop("rows").hint("shuffle_hash"), "entity")
 
 
 def _entities(text: Column, kinds: Sequence[Kind]) -> Column:
@@ -157,55 +192,32 @@ def _entities(text: Column, kinds: Sequence[Kind]) -> Column:
     return F.when(F.array_contains(F.array(*hints), True), found).otherwise(F.array())
 
 
-def _terms_near_entities(rows: DataFrame, context: int) -> DataFrame:
-    """A row per whole term beside each mention, or one with a null `term` if there is none."""
-
-    def surroundings(pages: Column, found: Column) -> Column:
-        # One more character on each side shows whether a term goes on beyond the context.
-        origin = F.greatest(found["start"] - context - 1, F.lit(0))
-        around = excerpt(pages, origin, found["end"] + context + 1)
-        return F.struct(found.alias("found"), origin.alias("origin"), around.alias("around"))
-
-    def is_beside(match: Column) -> Column:
-        start, end = match["start"] + F.col("origin"), match["end"] + F.col("origin")
-        is_near = (start >= F.col("found.start") - context) & (end <= F.col("found.end") + context)
-        return is_near & ((end <= F.col("found.start")) | (start >= F.col("found.end")))
-
-    mentions = let(
-        paged(F.col("row.text")),
-        lambda pages: F.transform("entities", lambda found: surroundings(pages, found)),
-    )
-    matches = F.filter(located_matches(F.col("around"), _TERM), is_beside)
-    return (
-        rows.withColumn("row_number", F.monotonically_increasing_id())
-        .select("doc", "row_number", F.inline(mentions))
-        .withColumn("match", F.explode_outer(matches))
-        .select(
-            "doc",
-            "row_number",
-            "found.entity",
-            F.lower("match.value").alias("term"),
-            *((F.col("match")[edge] + F.col("origin")).alias(edge) for edge in ("start", "end")),
-            _class_of(F.col("match.value")).alias("class"),
-        )
-    )
-
-
 def _class_of(term: Column) -> Column:
     number, name = term.rlike(r"\p{N}"), term.rlike(r"^\p{Lu}")
     return F.when(number, "[NUMBER]").when(name, "[NAME]").otherwise("[WORD]")
 
 
-def _term_spans(nearby: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
-    risky = risks.filter(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
-    replacement = F.when(F.max("disclosure") >= policy.remove_at, "").otherwise(F.col("class"))
+def _term_spans(holders: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
+    """Every occurrence of each document's disclosing terms, but for those inside an entity."""
+    texts = attach(holders, risks.select("doc").distinct(), "semi")
+    is_removed = F.col("disclosure") >= policy.remove_at
+    replacement = F.when(is_removed, "").otherwise(_class_of(F.col("value")))
+    terms = (
+        texts.select("doc", F.inline(located_matches(F.col("text"), _TERM)))
+        .withColumn("term", F.lower("value"))
+        .join(risks.hint("shuffle_hash"), ["doc", "term"])
+        .select("doc", "start", "end", replacement.alias("replacement"))
+    )
+    entities = holders.select("doc", F.inline("entities"))
+    masks = entities.select("doc", "start", F.col("end").alias("masked_to"))
+    masked_to = F.max("masked_to").over(Window.partitionBy("doc").orderBy("start"))
     span = F.struct(F.lit("term").alias("kind"), "start", "end", "replacement")
     return (
-        nearby.join(risky, ["entity", "term"])
-        .groupBy("doc", "start", "end", "class")
-        .agg(replacement.alias("replacement"))
+        terms.unionByName(masks, allowMissingColumns=True)
+        .withColumn("masked_to", F.coalesce(masked_to, F.lit(0)))
+        .filter(F.col("end") > F.col("masked_to"))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(span)).alias("term_spans"))
+        .agg(F.sort_array(F.collect_set(span)).alias("term_spans"))
     )
 
 

@@ -34,7 +34,7 @@ def is_held_out() -> Column:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document, and the terms around it that would give it away."""
+    """The personal data in each document, and the terms there that would give it away."""
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

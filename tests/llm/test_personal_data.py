@@ -33,35 +33,46 @@ def test_telling_terms_are_removed_or_generalised(spark):
     assert [found[i]["sanitised"] for i in range(3, len(texts))] == texts[3:]
 
 
+def test_a_telling_term_goes_wherever_it_stands_in_the_document(spark):
+    filler = "and so on " * 200
+    texts = [f"Quorra q@shop.example {filler}QUORRA, Fennwick"] * 2 + [filler] * 20
+    found = by_id(sanitise(documents(spark, enumerate(texts))))
+    assert found[0]["sanitised"] == f" [EMAIL] {filler}, "
+    assert len(found[1]["term_spans"]) == 3
+
+
 def test_term_spans_equal_counting_by_hand(spark):
-    rng, policy = random.Random(5), Policy(context=30, generalise_at=0.35)
+    rng, policy = random.Random(5), Policy(generalise_at=0.35)
     vocabulary = sorted(set(words("terms", 60, "east"))) + ["a@x.example", "b@x.example"]
     texts = [" ".join(rng.choices(vocabulary, k=8)) for _ in range(80)]
 
     def terms(text):
         return [(match[0], *match.span()) for match in re.finditer(r"\w+", text)]
 
-    nearby = [
+    def is_masked(text, start, end):
+        return any(first <= start and end <= last for _, first, last in plain.entity_spans(text))
+
+    pairs = [
         [
             (text[first:last], term, start, end)
             for _, first, last in plain.entity_spans(text)
             for term, start, end in terms(text)
-            if first - policy.context <= start < first or last < end <= last + policy.context
+            if not is_masked(text, start, end)
         ]
         for text in texts
     ]
 
     def discloses(entity, term):
-        both = sum(any(pair[:2] == (entity, term) for pair in own) for own in nearby)
+        with_term = [text for text in texts if term in [found[0] for found in terms(text)]]
+        both = sum(entity in text for text in with_term)
         p_entity = sum(entity in text for text in texts) / len(texts)
-        with_term = sum(term in [found[0] for found in terms(text)] for text in texts)
-        mutual = math.log(both / with_term / p_entity)
+        mutual = math.log(both / len(with_term) / p_entity)
         return both >= policy.min_documents and mutual >= -policy.generalise_at * math.log(p_entity)
 
-    expected = [sorted({("term", *at[2:]) for at in own if discloses(*at[:2])}) for own in nearby]
+    expected = [sorted({("term", *at[2:]) for at in own if discloses(*at[:2])}) for own in pairs]
     found = by_id(sanitise(documents(spark, enumerate(texts)), policy=policy))
     assert [spans(found[i], "term_spans") for i in range(len(texts))] == expected
-    assert 0 < sum(map(len, expected)) < sum(map(len, nearby)) / 2
+    assert 0 < sum(map(len, expected)) < sum(map(len, pairs)) / 2
 
 
 def test_long_runs_and_long_lists_stay_tractable(spark):
