@@ -5,6 +5,10 @@ information content, -log P(entity), that their pointwise mutual information cov
 Batet, "C-sanitized: a privacy model for document redaction and sanitization", 2016). That share is
 1 if the term is never used apart from the entity, and 0 if the two are independent. Probabilities
 are shares of all the corpus's documents. Everything here is built-in Spark SQL.
+
+One shared document may be chance, so such a pair is scored as if the term had also been seen once
+without the entity. A unique term beside a unique entity then comes close to 1 in a large corpus,
+but never reaches it.
 """
 
 from collections.abc import Callable, Sequence
@@ -74,11 +78,10 @@ KINDS = (
 class Policy:
     """When a term counts as disclosing.
 
-    It must share at least `min_documents` documents with the entity, at any distance from it.
+    Every term that shares a document with an entity is judged, at any distance from it.
     From a disclosure of `generalise_at` it is replaced by its class, and from `remove_at` dropped.
     """
 
-    min_documents: int = 2
     generalise_at: float = 0.8
     remove_at: float = 1.0
 
@@ -125,8 +128,8 @@ def _disclosing_terms(
     information = F.log(F.lit(docs.count()) / F.col("with_entity"))
 
     def disclosure(with_both: Column) -> Column:
-        share = 1 + F.try_divide(F.log(with_both / F.col("with_term")), information)
-        return F.when(with_both >= policy.min_documents, share)
+        with_term = F.col("with_term") + (with_both == 1).cast("long")
+        return 1 + F.try_divide(F.log(with_both / with_term), information)
 
     spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(_TERM), 0))
     term = F.explode(F.array_distinct(F.transform(spellings, lambda each: F.lower(each))))

@@ -41,6 +41,12 @@ def test_a_telling_term_goes_wherever_it_stands_in_the_document(spark):
     assert len(found[1]["term_spans"]) == 3
 
 
+def test_a_unique_name_beside_a_unique_address_is_generalised(spark):
+    texts = ["ask Quorra at q@shop.example today", *["ask at noon today"] * 60]
+    found = by_id(sanitise(documents(spark, enumerate(texts))))
+    assert found[0]["sanitised"] == "ask [NAME] at [EMAIL] today"
+
+
 def test_term_spans_equal_counting_by_hand(spark):
     rng, policy = random.Random(5), Policy(generalise_at=0.35)
     vocabulary = sorted(set(words("terms", 60, "east"))) + ["a@x.example", "b@x.example"]
@@ -66,8 +72,8 @@ def test_term_spans_equal_counting_by_hand(spark):
         with_term = [text for text in texts if term in [found[0] for found in terms(text)]]
         both = sum(entity in text for text in with_term)
         p_entity = sum(entity in text for text in texts) / len(texts)
-        mutual = math.log(both / len(with_term) / p_entity)
-        return both >= policy.min_documents and mutual >= -policy.generalise_at * math.log(p_entity)
+        mutual = math.log(both / (len(with_term) + (both == 1)) / p_entity)
+        return mutual >= -policy.generalise_at * math.log(p_entity)
 
     expected = [sorted({("term", *at[2:]) for at in own if discloses(*at[:2])}) for own in pairs]
     found = by_id(sanitise(documents(spark, enumerate(texts)), policy=policy))
