@@ -8,6 +8,9 @@ each needs comparing only with the earliest of them, however many there are.
 
 Two exact shortcuts keep the join small. Equal lines enter it once. And `k` edits leave one of
 `k + 1` segments intact, so a line that shares no segment with another has no variant to share.
+
+In a line of few words, as in scripts without spaces, one word is too much of the line to count as
+an edit. There the characters take the place of the words.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import GOLDEN, expand, list_array, mix
+from skyledger.llm.arrays import GOLDEN, expand, list_array, mix, offsets_of
 from skyledger.llm.frames import (
     DOCUMENT_KEY,
     Store,
@@ -30,7 +33,7 @@ from skyledger.llm.frames import (
     with_sharers,
     workspace,
 )
-from skyledger.llm.texts import WHITESPACE, Texts, chunks, text_function, word_rule
+from skyledger.llm.texts import WHITESPACE, Texts, Words, chunks, text_function, word_rule
 from skyledger.operators.skew import for_skewed_join
 from skyledger.shipping import ship_package
 
@@ -42,28 +45,34 @@ _LINES = f"doc {DOCUMENT_KEY}, number int, summed long, rolled long, segments ar
 _DIGEST = ("summed", "rolled")
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame, max_edits: int = 1, min_words: int = 5, min_chars: int = 10
+) -> DataFrame:
     """Take out of each `text` the lines that repeat an earlier line of the input.
 
     Lines end at line feeds, are ordered by `doc_id` (null first) and then by place, and are
     compared as sequences of words, so spacing does not matter. Two lines of at least `min_words`
     words match if `max_edits` insertions, deletions or replacements of a word turn one into the
-    other; shorter lines match if they are equal, going by a 128-bit digest. Blank lines stay, and
-    so does a null text. A line of `n` words has about `(2n) ** max_edits` variants.
+    other. Two lines of fewer words match by as many edits of a character, if both have at least
+    `min_chars` besides spaces. Any lines match if they are equal, going by a 128-bit digest. Blank
+    lines stay, and so does a null text. A line of `n` words, or characters, has about
+    `(2n) ** max_edits` variants.
 
     Adds `n_lines`, the number of lines before, and `removed_lines`, their numbers from 0.
     """
-    if not 0 <= max_edits < min_words:
-        raise ValueError("max_edits must be at least 0 and less than min_words")
+    if not 0 <= max_edits < min(min_words, min_chars):
+        raise ValueError("max_edits must be at least 0 and less than min_words and min_chars")
     ship_package(docs.sparkSession)
     texts = docs.select(document_key(), "text")
     with workspace(docs.sparkSession, "lines") as store:
-        describe = partial(_describe_lines, max_edits=max_edits, min_words=min_words)
+        describe = partial(
+            _describe_lines, max_edits=max_edits, min_words=min_words, min_chars=min_chars
+        )
         lines = store(texts.mapInArrow(describe, _LINES))
         lines = lines.select(F.struct("doc", "number").alias("place"), *_DIGEST, "segments")
         copies = store(_later_sharers(lines.select("place", *_DIGEST), *_DIGEST).select("place"))
         originals = lines.join(copies.hint("shuffle_hash"), "place", "anti")
-        repeats = copies.union(_near_repeats(originals, texts, max_edits, store))
+        repeats = copies.union(_near_repeats(originals, texts, max_edits, min_words, store))
         removals = stored(_numbers_by_document(repeats))
 
     text, numbers = F.col("row.text"), F.coalesce("numbers", F.array().cast("array<int>"))
@@ -86,7 +95,9 @@ def within_edits(a: Sequence, b: Sequence, bound: int) -> bool:
     )
 
 
-def _near_repeats(lines: DataFrame, texts: DataFrame, max_edits: int, store: Store) -> DataFrame:
+def _near_repeats(
+    lines: DataFrame, texts: DataFrame, max_edits: int, min_words: int, store: Store
+) -> DataFrame:
     """The `place` of each of these distinct lines that is within the bound of an earlier one."""
     segments = lines.select("place", F.explode("segments").alias("segment"))
     wanted = store(_numbers_by_document(with_sharers(segments, "segment")))
@@ -97,12 +108,13 @@ def _near_repeats(lines: DataFrame, texts: DataFrame, max_edits: int, store: Sto
         .select(F.struct("doc", "number").alias("place"), "text")
         .withColumn("line", F.monotonically_increasing_id())
     )
-    variants_of = text_function(partial(_variants, max_edits=max_edits), "array<long>")
+    rule = {"max_edits": max_edits, "min_words": min_words}
+    variants_of = text_function(partial(_variants, **rule), "array<long>")
     variants = suspects.select("line", F.explode(variants_of("text")).alias("variant"))
     shared = store(with_sharers(variants, "variant").join(suspects.drop("text"), "line"))
     pairs = _later_sharers(shared.select("place", "variant"), "variant").drop("variant").distinct()
     earlier = suspects.select(F.col("place").alias("earliest"), F.col("text").alias("other"))
-    is_close = text_function(partial(_are_close, max_edits=max_edits), "boolean")
+    is_close = text_function(partial(_are_close, **rule), "boolean")
     compared = pairs.join(suspects, "place").join(earlier, "earliest")
     return compared.filter(is_close("text", "other")).select("place")
 
@@ -137,8 +149,32 @@ class _RangeHashes:
         return (self._sums[stop] - self._sums[start]) * self._inverse_powers[start]
 
 
+def _characters(words: Words, firsts: np.ndarray, sizes: np.ndarray) -> Words:
+    """The characters, spaces aside, of the lines that have `sizes` words from `firsts` on."""
+    line, place = expand(words.ends[firsts + sizes - 1] - words.starts[firsts])
+    starts = words.starts[firsts][line] + place
+    codes = np.frombuffer(words.data, np.uint8)[starts]
+    # In UTF-8, the first byte of a character tells its width, and the others start with bits 10.
+    is_first = (codes != ord(" ")) & (codes >> 6 != 0b10)
+    starts, widths = starts[is_first], np.digitize(codes[is_first], [0, 0xC0, 0xE0, 0xF0])
+    counts = np.bincount(line[is_first], minlength=len(firsts))
+    return Words(words.data, starts, starts + widths, offsets_of(counts))
+
+
+def _edit_units(
+    words: Words, hashes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, min_words: int
+) -> tuple[_RangeHashes, np.ndarray, np.ndarray]:
+    """Hashes of the words and then of the short lines' characters, with each line's range."""
+    is_short = sizes < min_words
+    characters = _characters(words, firsts[is_short], sizes[is_short])
+    firsts, sizes = firsts.copy(), sizes.copy()
+    firsts[is_short], sizes[is_short] = len(hashes) + characters.offsets[:-1], characters.counts
+    # Inverted, so that a character never passes for a word of one letter.
+    return _RangeHashes(np.concatenate([hashes, ~characters.hashes()])), firsts, sizes
+
+
 def _describe_lines(
-    batches: Iterable[pa.RecordBatch], max_edits: int, min_words: int
+    batches: Iterable[pa.RecordBatch], max_edits: int, min_words: int, min_chars: int
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         texts = Texts.of(chunk["text"])
@@ -150,22 +186,23 @@ def _describe_lines(
         filled = sizes > 0
         firsts, sizes, hashes = (stops - sizes)[filled], sizes[filled], words.hashes()
         summed = np.add.reduceat(mix(hashes + GOLDEN * expand(sizes)[1].view(np.uint64)), firsts)
-        ranges = _RangeHashes(hashes)
+        ranges, first_units, n_units = _edit_units(words, hashes, firsts, sizes, min_words)
+        least = np.where(sizes < min_words, min_chars, min_words)
         yield pa.record_batch(
             {
                 "doc": chunk["doc"].take(owner[filled]),
                 "number": number[filled].astype(np.int32),
                 "summed": summed.view(np.int64),
                 "rolled": ranges.between(firsts, firsts + sizes).view(np.int64),
-                "segments": _segments(ranges, firsts, sizes, max_edits, min_words),
+                "segments": _segments(ranges, first_units, n_units, max_edits, least),
             }
         )
 
 
 def _segments(
-    hashes: _RangeHashes, firsts: np.ndarray, sizes: np.ndarray, max_edits: int, min_words: int
+    hashes: _RangeHashes, firsts: np.ndarray, sizes: np.ndarray, max_edits: int, least: np.ndarray
 ) -> pa.ListArray:
-    """Keys for the segments that a partner, `shorter` by some words, could have left intact.
+    """Keys for the segments that a partner, `shorter` by some units, could have left intact.
 
     The shifts that need trying are those of Li et al., "Pass-Join" (VLDB 2012).
     """
@@ -179,7 +216,7 @@ def _segments(
             if abs(shorter - shift) <= max_edits - part
         ]
     ).T
-    possible = sizes[:, None] - shorter >= min_words
+    possible = sizes[:, None] - shorter >= least[:, None]
     line, case = np.nonzero(possible)
     length, part, origin = sizes[line] - shorter[case], part[case], firsts[line] + shift[case]
     start, stop = (origin + length * edge // len(choices) for edge in (part, part + 1))
@@ -187,11 +224,12 @@ def _segments(
     return list_array(keys.view(np.int64), possible.sum(axis=1))
 
 
-def _variants(lines: pa.Array, max_edits: int) -> pa.ListArray:
-    """The hashed variants of each line. Every step marks a place and may delete the word there."""
+def _variants(lines: pa.Array, max_edits: int, min_words: int) -> pa.ListArray:
+    """The hashed variants of each line. Every step marks a place and may delete the unit there."""
     words = Texts.of(lines).words(_WORDS)
-    hashes, stops = _RangeHashes(words.hashes()), words.offsets[1:]
-    line, cursor = np.arange(len(lines)), words.offsets[:-1]
+    firsts = words.offsets[:-1]
+    hashes, cursor, sizes = _edit_units(words, words.hashes(), firsts, words.counts, min_words)
+    line, stops = np.arange(len(lines)), cursor + sizes
     keys, n_kept = np.zeros(len(lines), np.uint64), np.zeros(len(lines), np.int64)
     for _ in range(max_edits):
         parent, choice = expand(2 * (stops[line] - cursor) + 1)
@@ -208,9 +246,13 @@ def _as_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
-def _are_close(lines: pa.Array, others: pa.Array, max_edits: int) -> pa.Array:
+def _are_close(lines: pa.Array, others: pa.Array, max_edits: int, min_words: int) -> pa.Array:
+    def units(line: bytes) -> list[bytes] | str:
+        words = line.split()
+        return words if len(words) >= min_words else b"".join(words).decode(errors="replace")
+
     pairs = zip(_as_bytes(lines), _as_bytes(others))
-    return pa.array([within_edits(a.split(), b.split(), max_edits) for a, b in pairs])
+    return pa.array([within_edits(units(a), units(b), max_edits) for a, b in pairs])
 
 
 def _only_lines(texts: pa.Array, numbers: pa.ListArray) -> pa.ListArray:

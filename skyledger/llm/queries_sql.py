@@ -60,6 +60,7 @@ LEFT JOIN hits USING (doc_id)
 """
 
 # Two lines are within one edit if they read the same with a gap in, or in place of, one word.
+# Lines of under five words are read by character instead, and a tab marks those readings.
 LINE_DEDUP_SQL = f"""
 WITH lines AS (
     SELECT doc_id, line, regexp_extract_all(line, '{_BETWEEN_SPACES}') AS words,
@@ -69,14 +70,20 @@ WITH lines AS (
         FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
     )
 ),
+edited AS (
+    SELECT place, words AS units, chr(10) AS mark FROM lines WHERE len(words) >= 5
+    UNION ALL
+    SELECT place, regexp_extract_all(array_to_string(words, ''), '.'), chr(9) FROM lines
+    WHERE len(words) < 5 AND length(array_to_string(words, '')) >= 10
+),
 gaps AS (
     SELECT *, unnest([0, 1]) AS covered
-    FROM (SELECT *, unnest(range(len(words) + 1)) AS gap FROM lines WHERE len(words) >= 8)
+    FROM (SELECT *, unnest(range(len(units) + 1)) AS gap FROM edited)
 ),
 readings AS (
     SELECT place, words FROM lines WHERE len(words) > 0
     UNION ALL
-    SELECT place, words[:gap] || [chr(10)] || words[gap + covered + 1:] FROM gaps
+    SELECT place, units[:gap] || [mark] || units[gap + covered + 1:] FROM gaps
 ),
 repeats AS (
     SELECT DISTINCT place, true AS removed
