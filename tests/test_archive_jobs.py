@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger import schemas
@@ -49,6 +50,29 @@ def test_a_large_day_of_copies_is_compacted_into_several_files(spark, warehouse)
     assert table.read().count() == 400
 
 
+def test_each_compacted_file_is_sorted_by_a_task_of_its_own(spark, warehouse):
+    table, rows = warehouse.messages, [message("A00001", at(days=day)) for day in range(20)]
+    for _ in range(2):
+        table.append(enriched(spark, rows))
+    archive.compact(table)
+    tasks = [int(Path(file).name.split("-")[1]) for file in table.read().inputFiles()]
+    assert sorted(tasks) == list(range(20))
+
+
+def test_a_day_of_many_rows_is_split_however_little_disk_it_takes(spark, warehouse):
+    table, rows = warehouse.messages, [message("A00001", at(n / 60)) for n in range(900)]
+    table.append(enriched(spark, rows).repartition(10))
+    before = table.read().toArrow()
+    assert archive.compact(table, target_rows=300) == ["2025-03-08"]
+
+    files = Path(table.path).rglob("*.parquet")
+    arrivals = [pq.read_table(file)["parsed_time"].to_pylist() for file in files]
+    assert len(arrivals) == 3
+    assert all(len(times) < 360 and times == sorted(times) for times in arrivals)
+    assert_same_rows(table.read(), before)
+    assert archive.compact(table, target_rows=300) == []
+
+
 def test_compaction_stops_at_a_wrong_count_and_a_rerun_finishes(fragmented, monkeypatch):
     before, stage, calls = fragmented.read().toArrow(), Table.stage, []
 
