@@ -1,6 +1,9 @@
 """Airways and arrival and departure corridors, learned from the shapes of whole tracks."""
 
+import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from skyledger.functions import clock, fields, geo
 from skyledger.functions.geo import Receiver
 from skyledger.operators import grid
 from skyledger.operators.components import with_component
+from skyledger.operators.neighbours import heaviest_neighbours, neighbour_totals
 from skyledger.operators.sessions import (
     SESSION_KEY,
     identified,
@@ -31,6 +35,9 @@ MIN_LENGTH_NM = 10.0
 # Shapes whose waypoints lie this close, as a root mean square, may be lanes of one corridor.
 SAME_CORRIDOR_NM = 16.0
 
+# The width of the cells in which neighbours are sought. Wider ones mean fewer copies of a shape.
+CELL_REACHES = 4
+
 # A corridor that gains or loses this much height is for departures or arrivals.
 CLIMB_FEET = 5000
 
@@ -136,31 +143,44 @@ def _with_density_peak(shapes: DataFrame, reach_nm: float) -> DataFrame:
     """Add `component`, which the shapes around one peak share, by quick shift on a grid.
 
     After Vedaldi and Soatto, "Quick shift and kernel methods for mode seeking" (2008). Shapes that
-    begin, pass and end in the same cells are pooled, so the work on neighbours is bounded by the
-    size of the airspace and not by its traffic. Each pool then joins its densest neighbour.
+    begin, pass and end in the same cells are pooled. A pool's density is the number of flights in
+    the pools within reach of it, and each pool joins the densest of those.
     """
     last = WAYPOINTS - 1
     marks = (f"{axis}{number}" for number in (0, WAYPOINTS // 2, last) for axis in "xyz")
     pool = grid.home_cell([grid.Axis(F.col(name), reach_nm / 2, 0.0) for name in marks])
     shapes = shapes.withColumn("pool", pool)
-    mean = F.struct(*(F.round(F.avg(name), 6).alias(name) for name in COORDINATES))
-    pools = shapes.groupBy("pool").agg(mean.alias("shape"), F.count("*").alias("flights"))
+    mean = F.array(*(F.round(F.avg(name), 6) for name in COORDINATES))
+    pools = shapes.groupBy("pool").agg(mean, F.count("*"))
+    pools = materialize(pools.toDF("id", "place", "weight"))
 
-    ends = [f"{axis}{number}" for number in (0, last) for axis in "xy"]
-    # One waypoint may take up all of the distance that the root mean square allows.
+    # The distance over all waypoints together that the root mean square allows.
     farthest = reach_nm * WAYPOINTS**0.5
-    axes = [grid.Axis(F.col("shape")[name], 2 * farthest, farthest) for name in ends]
-    squares = sum((F.col("a.shape")[name] - F.col("b.shape")[name]) ** 2 for name in COORDINATES)
-    neighbours = materialize(
-        grid.with_cells(pools, axes)
-        .alias("a")
-        .join(pools.withColumn("cell", grid.home_cell(axes)).alias("b"), "cell")
-        .filter(squares <= farthest**2)
-        .select(F.col("a.pool").alias("a"), F.col("b.pool").alias("b"), "b.flights")
-    )
-    densities = neighbours.groupBy("a").agg(F.sum("flights")).toDF("b", "density")
-    densest = F.max(F.struct("density", "b"))["b"].alias("b")
-    return with_component(shapes, "pool", neighbours.join(densities, "b").groupBy("a").agg(densest))
+    axes = [grid.Axis(trend, CELL_REACHES * farthest, farthest) for trend in _trends("place")]
+    densities = neighbour_totals(pools, axes, farthest).toDF("id", "weight")
+    by_density = materialize(pools.drop("weight").join(densities, "id"))
+    densest = heaviest_neighbours(by_density, axes, farthest)
+    return with_component(shapes, "pool", _shortened(densest.toDF("a", "b")))
+
+
+def _shortened(links: DataFrame, doublings: int = 3) -> DataFrame:
+    """Move the end of each pool's link farther uphill: the same components, in fewer passes."""
+    for _ in range(doublings):
+        links = materialize(links)
+        links = links.toDF("a", "via").join(links.toDF("via", "b"), "via").drop("via")
+    return links
+
+
+def _trends(shape: str) -> Iterator[Column]:
+    """Where an array of `COORDINATES` lies and where it heads, to the east and to the north.
+
+    These hold most of the difference between two shapes. Each is a projection on a unit vector,
+    so it never sees them farther apart than they are.
+    """
+    level, slope = [1.0] * WAYPOINTS, [n - (WAYPOINTS - 1) / 2 for n in range(WAYPOINTS)]
+    for axis, weights in product("xy", (level, slope)):
+        values = (F.col(shape)[COORDINATES.index(f"{axis}{n}")] for n in range(WAYPOINTS))
+        yield sum(value * weight for value, weight in zip(values, weights)) / math.hypot(*weights)
 
 
 def _path(prefix: str = "") -> Column:

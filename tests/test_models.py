@@ -188,6 +188,23 @@ def test_the_data_decide_the_number_of_corridors(spark):
     assert tuples(found.filter("corridor_id IS NULL"), "status") == [("rare_route",)]
 
 
+def test_a_crowded_corridor_stores_no_row_for_each_pair_of_flights(spark, monkeypatch):
+    rng, rows, stored, materialize = random.Random(0), [], [], corridors.materialize
+    for number in range(200):
+        ends = [(x + rng.uniform(-9, 9), rng.uniform(-9, 9)) for x in (-100, 100)]
+        rows += flight(f"A{number}", at(), *ends, steps=12)
+
+    def counted(df):
+        df = materialize(df)
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(corridors, "materialize", counted)
+    found = corridors.learn_corridors(frame(spark, rows), RECEIVER)
+    assert tuples(found, "status", "flights") == [("in_corridor", 200)] * 200
+    assert max(stored) == 200
+
+
 def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
     route = ((-100, 5), (100, 5))
     usual = (flight(f"A{n}", at(days=day), *route) for n in range(6) for day in range(10))
